@@ -13,6 +13,7 @@ from ridelens.messages import envelopes
 from ridelens.metrics import keyed_results, replay, rows, stored
 from ridelens.reports import riders
 from ridelens.schemas import METRICS, ROUTE_LOG, TRIPS
+from ridelens.sources.database import DatabaseTable
 from ridelens.sources.inputs import read_table
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, DailyTable
@@ -63,6 +64,13 @@ def encode_envelopes(spark: SparkSession, *, metric_store: str, output: str, run
     return envelopes.encode_envelopes(metrics)
 
 
+def export_metrics(spark: SparkSession, *, metrics_table: str, output: str) -> DataFrame:
+    """Copy the rows of a metrics table that the database table at ``jdbc:url#table`` lacks, and list that table."""
+    database = DatabaseTable(spark, output)
+    database.insert_missing(MetricsTable(spark, metrics_table).read_with_extras().drop("unfit_extras"))
+    return database.read(METRICS)
+
+
 def metric_daily_summary(spark: SparkSession, *, metric_store: str, output: str) -> DataFrame:
     """Replace the days that ``metric_store`` covers in the daily summary table, and list the table."""
     summary = stored.metric_daily_summary(read_table(spark, metric_store, METRICS))

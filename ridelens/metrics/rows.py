@@ -21,11 +21,7 @@ from ridelens.routes.changelog import announced_routes
 
 UNKNOWN_TYPE = "Unknown"
 
-ROW_SCHEMA = (
-    "metrictype string, group_key string, metricvalue double, routeid long, "
-    "transporttype string, operatorname string, passengername string"
-)
-ROW_COLUMNS = tuple(column.split()[0] for column in ROW_SCHEMA.split(","))
+ROW_COLUMNS = ("metrictype", "group_key", "metricvalue", "routeid", "transporttype", "operatorname", "passengername")
 
 
 def metric_row(
@@ -37,7 +33,7 @@ def metric_row(
     transport_type: Column | str | None = None,
     passenger: Column | str | None = None,
 ) -> Column:
-    """The struct ``row`` with the fields of ``ROW_SCHEMA``. Strings name columns."""
+    """The struct ``row`` with the fields ``ROW_COLUMNS``. Strings name columns."""
 
     def given(column: Column | str | None, unused: int | str) -> Column:
         return F.lit(unused) if column is None else F.col(column) if isinstance(column, str) else column

@@ -29,8 +29,8 @@ def mark_first(rows: DataFrame, flag: str, *order: Column | str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import TimestampType
 SLICE = "_slice"
 
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
+SLICES_PER_CORE = 16
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 MAX_SALTED_KEYS = 256

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import history, messages, metrics, models, reports, routes, store, streams
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that the query modules define."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define themselves, by name."""
     return {
-        name: function
-        for module in (metrics, history, routes, messages, store, streams, reports, models)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every named query."""
+    return public_functions(metrics, history, routes, messages, store, streams, reports, models)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelens import schemas
+from ridelens.sources.database import DatabaseTable
 from ridelens.sources.files import ParquetSource
 from ridelens.sources.topics import KafkaTopic, open_topic
 
@@ -32,7 +33,9 @@ def open_source(
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """All rows that are at ``location`` now."""
+    """All rows that are at ``location`` now, which may also be a database table at ``jdbc:url#table``."""
+    if location.startswith("jdbc:"):
+        return DatabaseTable(spark, location).read(schema)
     return open_source(spark, location, schema).read()
 
 

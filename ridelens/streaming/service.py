@@ -36,7 +36,7 @@ _STAGES = {
 
 @dataclass(kw_only=True)
 class Publisher(StreamJob):
-    """Gives each changed value an id and a time, stores it, and sends the stored row as an envelope."""
+    """Append each changed value to the metrics table, and send it to the results topic as an envelope."""
 
     state: str
     results_topic: str
@@ -55,9 +55,8 @@ class Publisher(StreamJob):
         return self.follow(changes.folder.path, changes.schema).where(~F.col("is_withdrawn"))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.table.append(rows.stamped(batch, commit, "group_key"), commit)
-        messages = envelope_messages(self.table.read_with_provenance([commit]))
-        open_topic(self.spark, self.results_topic).publish(messages, commit)
+        self.table.append(batch, commit)
+        open_topic(self.spark, self.results_topic).publish(envelope_messages(batch), commit)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -85,10 +84,14 @@ class MetricsService:
         """Start all streams, each taking a micro-batch every ``interval``."""
         return [job.start(interval) for layer in self.layers() for job in layer]
 
-    def catch_up(self) -> DataFrame:
-        """Process all input that is there now, layer by layer, and return the :meth:`result`."""
+    def drain(self) -> None:
+        """Process all input that is there now, layer by layer."""
         for layer in self.layers():
             run_together(self.spark, *[job.drain for job in layer])
+
+    def catch_up(self) -> DataFrame:
+        """Process all input that is there now, and return the :meth:`result`."""
+        self.drain()
         return self.result()
 
     def result(self) -> DataFrame:

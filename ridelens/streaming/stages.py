@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 from ridelens.functions.occupancy import occupancy, occupancy_or_zero
 from ridelens.metrics import hourly, rows, totals
 from ridelens.metrics.names import Metric
 from ridelens.operators.picks import union_all
 from ridelens.routes.changelog import announced_routes, keyed_records
-from ridelens.schemas import ROUTE_LOG, TRIPS
+from ridelens.schemas import METRICS, ROUTE_LOG, TRIPS, schema_of
 from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.streaming.job import StreamJob
@@ -24,7 +25,7 @@ _TRIP_SCOPES = ("route_id", "msg_key", "transport_type", "passenger_name")
 
 def change_log(spark: SparkSession, output: str) -> AppendTable:
     """All changes of metric values. ``is_withdrawn`` says that a group has no value any more."""
-    return AppendTable(spark, f"{output}/changes", f"{rows.ROW_SCHEMA}, is_withdrawn boolean")
+    return AppendTable(spark, f"{output}/changes", schema_of(METRICS, group_key=StringType(), is_withdrawn=BooleanType()))
 
 
 @dataclass(kw_only=True)
@@ -39,9 +40,10 @@ class Stage(StreamJob):
 
     def emit(self, commit: str, *values: DataFrame) -> None:
         """Log frames of the struct ``row``, each with or without an ``is_withdrawn`` column."""
-        flagged = [each if "is_withdrawn" in each.columns else each.withColumn("is_withdrawn", F.lit(False)) for each in values]
-        changes = union_all(flagged).select("row.*", "is_withdrawn")
-        change_log(self.spark, self.output).append(changes, commit)
+        changes = union_all(values).select("*", "row.*")
+        is_withdrawn = F.coalesce("is_withdrawn", F.lit(False)) if "is_withdrawn" in changes.columns else F.lit(False)
+        stamped = rows.stamped(changes.withColumn("is_withdrawn", is_withdrawn), commit, "group_key")
+        change_log(self.spark, self.output).append(stamped, commit)
 
     def result(self) -> DataFrame:
         return change_log(self.spark, self.output).read()

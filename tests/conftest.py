@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from ridelens.session import build_session
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -30,3 +34,25 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the generated tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    """A folder with the small, tie-heavy tables of :func:`odd_tables`."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start ``check`` for the parameters of every selected case of a test, a few at a time.
+
+    Small Spark jobs mostly wait for each other's stages, so running them side by side saves minutes.
+    """
+    with ThreadPoolExecutor(5) as pool:
+
+        def start(test, check):
+            cases = [item.callspec.params for item in request.session.items if item.function is test]
+            return {frozenset(case.values()): pool.submit(check, **case) for case in cases}
+
+        yield start
+        pool.shutdown(cancel_futures=True)
