@@ -42,14 +42,6 @@ STREAMS = (
     CrowdingAlerts,
 )
 
-# State per passenger or route outgrows the executors' heap, where the default store keeps it.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -57,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ridelens").setLevel(logging.INFO)
     run = options.pop("run")
-    run(build_session(settings=_STREAM_SETTINGS if run is _run_stream else None), **options)
+    run(build_session(), **options)
 
 
 def _run_query(spark: SparkSession, target: Callable, tables: str, output: str | None, show: int) -> None:

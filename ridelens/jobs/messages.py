@@ -58,7 +58,8 @@ def merge_new_trips(spark: SparkSession, *, trips: str, trip_messages: str, outp
     table = KeyedTable(spark, f"{output}/trips", archived.schema, ["trip_id", "stand_in_id"], ["came_from", "seq"])
     table.replace(archived, ARCHIVE)
     decoded = _stored_once(records.decode_trips(read_table(spark, trip_messages, MESSAGES)))
-    AppendTable(spark, f"{output}/quarantine", MESSAGES).append(records.bad_messages(decoded), run_id)
+    quarantine = AppendTable(spark, f"{output}/quarantine", MESSAGES)
+    quarantine.append(records.bad_messages(decoded).join(quarantine.read(), "seq", "anti"), run_id)
     table.upsert(_newest_versions(records.accepted_trips(decoded), MESSAGE), f"{MESSAGE}-{run_id}")
     return table.read().drop("stand_in_id")
 

@@ -32,7 +32,8 @@ def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int
             F.transform("by_hour", lambda count: count / F.col("trip_count")).alias("profile"),
         )
     )
-    if routes.isEmpty():
+    # KMeans fails unless it has two different points.
+    if len(routes.select("profile").distinct().take(2)) < 2:
         assigned = routes.withColumn("cluster_id", F.lit(0))
     else:
         points = routes.withColumn("features", array_to_vector(F.col("profile")))

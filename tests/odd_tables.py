@@ -80,7 +80,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def metric(number: int) -> dict:
         return builders.metric(
             number,
-            metrictype=pick(["TotalPassengersPerRoute"] * 3 + ["totalpassengersperroute", "", "a/b=c"]),
+            metrictype=pick(["TotalPassengersPerRoute"] * 3 + ["PassengerWithMostTrips", "", "a/b=c"]),
             metricvalue=pick([0.0, 1.5, -2.0, 1e300, math.inf, -math.inf, math.nan]),
             metrictime=time(2**40 + 10 * number),
             routeid=pick([0, None, 2**40]),
