@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     for stream in STREAMS:
         command = add_stream(stream)
         _add_keyword_options(command, stream)
-        command.add_argument("--every", help="keep running with this interval, such as '30 seconds'; else catch up and stop")
+        command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     return parser
 
 

@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_PARALLEL_STEPS = 8
+
 Result = TypeVar("Result")
 
 
@@ -17,6 +19,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     Returns their results in order once all have ended. If any failed, the first failure is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

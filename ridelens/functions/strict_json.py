@@ -12,7 +12,7 @@ import re
 import sys
 from collections.abc import Callable, Mapping
 from decimal import Decimal
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, NoReturn
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,12 +27,16 @@ _DIGITS = re.compile(r"[+-]?[0-9]+")
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
+class Refused(Exception):
+    """A message, or a value in it, is not what the reader accepts."""
+
+
 class _Number(str):
     """A JSON number, as it was spelled."""
 
 
 class Reader(NamedTuple):
-    """Converts one JSON value (``None`` if null or missing), or raises ``ValueError``."""
+    """Converts one JSON value (``None`` if null or missing), or raises :class:`Refused`."""
 
     arrow_type: pa.DataType
     convert: Callable[[Any], Any]
@@ -41,12 +45,26 @@ class Reader(NamedTuple):
 def decode(value: Column | str, reader: Reader) -> Column:
     """The converted value; null unless the bytes are one UTF-8 JSON document that ``reader`` accepts."""
 
-    def decode_batch(values: pa.Array) -> pa.Array:
-        parser = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-        return pa.array([_decode_one(raw, parser, reader) for raw in values.to_pylist()], reader.arrow_type)
+    def convert_or_none(raw: bytes | None, parser: json.JSONDecoder) -> Any:
+        try:
+            return reader.convert(_parse(raw, parser))
+        except Refused:
+            return None
 
-    # Without the mark, the optimizer copies the call into every filter on its result.
-    return F.arrow_udf(decode_batch, from_arrow_type(reader.arrow_type)).asNondeterministic()(value)
+    return _per_message(convert_or_none, reader.arrow_type)(value)
+
+
+def refusal(value: Column | str, reader: Reader) -> Column:
+    """Why :func:`decode` gives null, in a few words that quote nothing of the message; null if it does not."""
+
+    def reason(raw: bytes | None, parser: json.JSONDecoder) -> str | None:
+        try:
+            reader.convert(_parse(raw, parser))
+        except Refused as refused:
+            return str(refused)
+        return None
+
+    return _per_message(reason, pa.string())(value)
 
 
 def record(members: Mapping[str, Reader]) -> Reader:
@@ -55,8 +73,14 @@ def record(members: Mapping[str, Reader]) -> Reader:
 
     def convert(value: Any) -> tuple:
         if type(value) is not dict:
-            _refuse(value)
-        return tuple([convert_member(value.get(name)) for name, convert_member in converters])
+            raise Refused("not an object")
+        fields = []
+        for name, convert_member in converters:
+            try:
+                fields.append(convert_member(value.get(name)))
+            except Refused as refused:
+                raise Refused(f"{name}: {refused}") from None
+        return tuple(fields)
 
     return Reader(pa.struct({name: member.arrow_type for name, member in members.items()}), convert)
 
@@ -65,7 +89,7 @@ def list_of(item: Reader) -> Reader:
     """An array whose items all convert."""
     return Reader(
         pa.list_(item.arrow_type),
-        lambda value: [item.convert(each) for each in value] if type(value) is list else _refuse(value),
+        lambda value: [item.convert(each) for each in value] if type(value) is list else _refuse("not a list"),
     )
 
 
@@ -87,28 +111,39 @@ def or_else(reader: Reader, fallback: Any) -> Reader:
     def convert(value: Any) -> Any:
         try:
             return reader.convert(value)
-        except ValueError:
+        except Refused:
             return fallback
 
     return Reader(reader.arrow_type, convert)
 
 
-def _decode_one(raw: bytes | None, parser: json.JSONDecoder, reader: Reader) -> Any:
+def _per_message(function: Callable[[bytes | None, json.JSONDecoder], Any], arrow_type: pa.DataType) -> Callable:
+    def decode_json(values: pa.Array) -> pa.Array:
+        parser = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=lambda _: _refuse("not JSON"))
+        return pa.array([function(raw, parser) for raw in values.to_pylist()], arrow_type)
+
+    # Without the mark, the optimizer copies the call into every filter on its result.
+    return F.arrow_udf(decode_json, from_arrow_type(arrow_type)).asNondeterministic()
+
+
+def _parse(raw: bytes | None, parser: json.JSONDecoder) -> Any:
     if raw is None:
-        return None
+        raise Refused("no value")
     try:
         text = raw.decode()
         document = parser.decode(text)
         if _SURROGATE_ESCAPE.search(text):
             # Half a surrogate pair has no UTF-8 form, and fails here.
             _spell(document).encode()
-        return reader.convert(document)
-    except (ValueError, RecursionError):
-        return None
+    except UnicodeError:
+        raise Refused("not UTF-8") from None
+    except (json.JSONDecodeError, RecursionError):
+        raise Refused("not JSON") from None
+    return document
 
 
-def _refuse(value: Any) -> None:
-    raise ValueError(f"Unexpected JSON value of type {type(value).__name__}")
+def _refuse(reason: str) -> NoReturn:
+    raise Refused(reason)
 
 
 def _spell(value: Any) -> str:
@@ -120,37 +155,37 @@ def _spell(value: Any) -> str:
 
 
 def _string(value: Any) -> str | None:
-    return value if type(value) is str or value is None else _refuse(value)
+    return value if type(value) is str or value is None else _refuse("not a string")
 
 
 def _text(value: Any) -> str | None:
     if type(value) is str or value is None:
         return value
-    return _refuse(value) if isinstance(value, (dict, list)) else _spell(value)
+    return _refuse("not text") if isinstance(value, (dict, list)) else _spell(value)
 
 
 def _double(value: Any) -> float:
-    return float(value) if type(value) is _Number else _refuse(value)
+    return float(value) if type(value) is _Number else _refuse("not a number")
 
 
 def _truncated(value: Any, bits: int) -> int | None:
     if value is None:
         return None
     if not (type(value) is _Number or (type(value) is str and _DIGITS.fullmatch(value))):
-        _refuse(value)
+        raise Refused("not a number")
     if len(value) < 10 and value.isdigit():
         return int(value)
     # The float settles extreme exponents before they can be expanded into digits.
     magnitude = abs(float(value))
     if magnitude > 2.0**bits:
-        _refuse(value)
+        raise Refused("out of range")
     number = int(Decimal(value)) if magnitude > 0.5 else 0
-    return number if -(1 << (bits - 1)) <= number < 1 << (bits - 1) else _refuse(value)
+    return number if -(1 << (bits - 1)) <= number < 1 << (bits - 1) else _refuse("out of range")
 
 
 def _exact_long(value: Any) -> int | None:
     is_integer = value is None or (type(value) is _Number and _DIGITS.fullmatch(value))
-    return _truncated(value, 64) if is_integer else _refuse(value)
+    return _truncated(value, 64) if is_integer else _refuse("not an integer")
 
 
 def _count(value: Any) -> int:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.messages import records
 from ridelens.operators.picks import last_per_key
-from ridelens.schemas import MESSAGES, ROUTE, TRIPS
+from ridelens.schemas import MESSAGES, QUARANTINE, ROUTE, ROUTE_LOG, TRIP, TRIPS
 from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.sources.topics import open_topic
@@ -18,6 +16,9 @@ from ridelens.workspace import materialize
 # Where a merged trip came from. A message is newer than any archived row, and sorts after it.
 ARCHIVE, MESSAGE = "archive", "message"
 
+_TRIP_KEY = ("trip_id", "stand_in_id")
+_TRIP_AGE = ("came_from", "seq")
+
 
 def publish_trips(spark: SparkSession, *, trips: str, output: str, run_id: str) -> DataFrame:
     """Send trips to the topic ``output`` as JSON messages keyed by route id, and list the topic."""
@@ -35,17 +36,18 @@ def publish_routes(spark: SparkSession, *, route_catalog: str, output: str, run_
 
 def decode_trips(spark: SparkSession, *, trip_messages: str, output: str, run_id: str) -> DataFrame:
     """Split trip messages into the tables ``trips`` and ``quarantine``, and list each with its status."""
-    decoded = records.decode_trips(read_table(spark, trip_messages, MESSAGES))
-    accepted, bad = _split(decoded, records.accepted_trips, f"{output}/trips", f"{output}/quarantine", run_id)
-    return _with_status(accepted.withColumn("status", F.lit(records.OK)), bad, decoded.columns)
+    decoded = materialize(records.decode_trips(read_table(spark, trip_messages, MESSAGES)))
+    AppendTable(spark, f"{output}/trips", TRIPS).append(records.accepted_trips(decoded), run_id)
+    _quarantine(records.bad_messages(decoded, TRIP), output, run_id)
+    return decoded.drop("msg_value")
 
 
 def decode_routes(spark: SparkSession, *, route_messages: str, output: str, run_id: str) -> DataFrame:
     """Split route messages into the tables ``route_log`` and ``quarantine``, and list each with its status."""
-    decoded = records.decode_routes(read_table(spark, route_messages, MESSAGES))
-    accepted, bad = _split(decoded, records.accepted_routes, f"{output}/route_log", f"{output}/quarantine", run_id)
-    status = F.when(F.col("is_delete"), records.DELETE).otherwise(records.OK)
-    return _with_status(accepted.withColumn("status", status), bad, decoded.columns)
+    decoded = materialize(records.decode_routes(read_table(spark, route_messages, MESSAGES)))
+    AppendTable(spark, f"{output}/route_log", ROUTE_LOG).append(records.accepted_routes(decoded), run_id)
+    _quarantine(records.bad_messages(decoded, ROUTE), output, run_id)
+    return decoded.drop("msg_value")
 
 
 def merge_new_trips(spark: SparkSession, *, trips: str, trip_messages: str, output: str, run_id: str) -> DataFrame:
@@ -54,40 +56,24 @@ def merge_new_trips(spark: SparkSession, *, trips: str, trip_messages: str, outp
     The first run copies the archive; later ones write only their messages. Which version is newest
     depends on the records alone, so merging old messages again changes nothing.
     """
-    archived = _newest_versions(read_table(spark, trips, TRIPS), ARCHIVE)
-    table = KeyedTable(spark, f"{output}/trips", archived.schema, ["trip_id", "stand_in_id"], ["came_from", "seq"])
-    table.replace(archived, ARCHIVE)
-    decoded = _stored_once(records.decode_trips(read_table(spark, trip_messages, MESSAGES)))
-    quarantine = AppendTable(spark, f"{output}/quarantine", MESSAGES)
-    quarantine.append(records.bad_messages(decoded).join(quarantine.read(), "seq", "anti"), run_id)
-    table.upsert(_newest_versions(records.accepted_trips(decoded), MESSAGE), f"{MESSAGE}-{run_id}")
+    decoded = materialize(records.decode_trips(read_table(spark, trip_messages, MESSAGES)))
+    _quarantine(records.bad_messages(decoded, TRIP), output, run_id)
+    arrivals = _as_versions(records.accepted_trips(decoded), MESSAGE)
+    table = KeyedTable(spark, f"{output}/trips", arrivals.schema, _TRIP_KEY, _TRIP_AGE)
+    if table.is_new():
+        both = _as_versions(read_table(spark, trips, TRIPS), ARCHIVE).unionByName(arrivals)
+        table.replace(last_per_key(both, _TRIP_KEY, *_TRIP_AGE), run_id)
+    else:
+        table.upsert(last_per_key(arrivals, _TRIP_KEY, "seq"), run_id)
     return table.read().drop("stand_in_id")
 
 
-def _stored_once(decoded: DataFrame) -> DataFrame:
-    """Decode once for all outputs, keeping the original bytes only of the messages that need them."""
-    return materialize(decoded.withColumn("msg_value", F.when(F.col("status") == records.BAD, F.col("msg_value"))))
-
-
-def _split(
-    decoded: DataFrame, accept: Callable[[DataFrame], DataFrame], typed_path: str, quarantine_path: str, run_id: str
-) -> tuple[DataFrame, DataFrame]:
-    stored = _stored_once(decoded)
-    accepted = accept(stored)
-    typed = AppendTable(stored.sparkSession, typed_path, accepted.schema)
-    quarantine = AppendTable(stored.sparkSession, quarantine_path, MESSAGES)
-    typed.append(accepted, run_id)
-    quarantine.append(records.bad_messages(stored), run_id)
-    return typed.read(run_id), quarantine.read(run_id)
-
-
-def _with_status(accepted: DataFrame, bad: DataFrame, columns: list[str]) -> DataFrame:
-    both = accepted.unionByName(bad.withColumn("status", F.lit(records.BAD)), allowMissingColumns=True)
-    return both.select(*columns).drop("msg_value")
+def _quarantine(bad: DataFrame, output: str, run_id: str) -> None:
+    table = AppendTable(bad.sparkSession, f"{output}/quarantine", QUARANTINE)
+    table.append(bad.join(table.read(), "seq", "anti"), run_id)
 
 
-def _newest_versions(trips: DataFrame, came_from: str) -> DataFrame:
+def _as_versions(trips: DataFrame, came_from: str) -> DataFrame:
     """A trip without an id is its own only version, so its place in its table stands in for the id."""
     stand_in = F.when(F.col("trip_id").isNull(), F.concat_ws(":", F.lit(came_from), "seq"))
-    labelled = trips.select(F.lit(came_from).alias("came_from"), "*", stand_in.alias("stand_in_id"))
-    return last_per_key(labelled, ["trip_id", "stand_in_id"], "seq")
+    return trips.select(F.lit(came_from).alias("came_from"), "*", stand_in.alias("stand_in_id"))

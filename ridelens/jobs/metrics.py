@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from ridelens.concurrency import run_together
 from ridelens.messages import envelopes
-from ridelens.metrics import keyed_results, replay, rows, stored
+from ridelens.metrics import rows, stored
+from ridelens.metrics.final import final_rows
+from ridelens.metrics.keyed_results import keyed_results
+from ridelens.metrics.names import Metric
+from ridelens.metrics.replay import history_parts
+from ridelens.operators.picks import union_all
 from ridelens.reports import riders
 from ridelens.schemas import METRICS, ROUTE_LOG, TRIPS
 from ridelens.sources.database import DatabaseTable
@@ -22,39 +27,30 @@ from ridelens.sources.topics import open_topic
 
 def all_metrics(spark: SparkSession, *, trips: str, route_log: str, output: str, run_id: str) -> DataFrame:
     """Append the final values of all metrics to the metrics table at ``output``, and list them."""
-    table = MetricsTable(spark, output).create()
-    commit = f"final-{run_id}"
-    if not table.has(commit):
-        values = rows.all_metrics(read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG))
-        table.append(rows.stamped(values, commit, "group_key"), commit)
-    return table.read_with_provenance([commit]).select(*rows.ROW_COLUMNS)
+    archive = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
+    parts = {f"final-{run_id}-{metric.value}": partial(final_rows, metric, *archive) for metric in Metric}
+    return _store_parts(MetricsTable(spark, output), parts, "group_key").select(*rows.ROW_COLUMNS)
 
 
 def metrics_backfill(spark: SparkSession, *, trips: str, route_log: str, output: str, run_id: str) -> DataFrame:
-    """Append every metric's value after every record to the metrics table at ``output``, and list them.
-
-    The history is stored in parts, and a retry computes only the parts that are missing.
-    """
-    table = MetricsTable(spark, output).create()
-    parts = replay.history_parts(read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG))
-    commits = {f"history-{run_id}-{name}": compute for name, compute in parts.items()}
-
-    def store(commit: str, compute: Callable[[], DataFrame]) -> None:
-        if not table.has(commit):
-            values = compute().withColumnRenamed("seq", "source_seq")
-            table.append(rows.stamped(values, commit, "record_kind", "source_seq"), commit)
-
-    run_together(spark, *[partial(store, commit, compute) for commit, compute in commits.items()])
-    history = table.read_with_provenance(list(commits))
+    """Append every metric's value after every record to the metrics table at ``output``, and list them."""
+    archive = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
+    parts = {f"history-{run_id}-{name}": compute for name, compute in history_parts(*archive).items()}
+    history = _store_parts(MetricsTable(spark, output), parts, "record_kind", "source_seq")
     return history.select("record_kind", F.col("source_seq").alias("seq"), *rows.ROW_COLUMNS)
 
 
 def raw_results(spark: SparkSession, *, trips: str, route_log: str, output: str, run_id: str) -> DataFrame:
-    """Write each metric's own keyed results to a folder per metric under ``output``, and list them."""
-    results = keyed_results.keyed_results(read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG))
-    table = AppendTable(spark, output, results.schema, ["metrictype"])
-    table.append(results, run_id)
-    return table.read(run_id)
+    """Write each metric's own keyed results to a table of its name under ``output``, and list them."""
+    archive = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
+
+    def publish(metric: Metric) -> DataFrame:
+        results = keyed_results(metric, *archive)
+        table = AppendTable(spark, f"{output}/{metric.value}", results.schema)
+        table.append(results, run_id)
+        return table.read(run_id).select(F.lit(metric.value).alias("metrictype"), "*")
+
+    return union_all(run_together(spark, *[partial(publish, metric) for metric in Metric]))
 
 
 def encode_envelopes(spark: SparkSession, *, metric_store: str, output: str, run_id: str) -> DataFrame:
@@ -85,3 +81,15 @@ def approx_weekly_riders(spark: SparkSession, *, trips: str, output: str) -> Dat
     table = DailyTable(spark, output, sketches.schema, "trip_date")
     table.replace_dates(sketches)
     return riders.approx_weekly_riders(table.read())
+
+
+def _store_parts(table: MetricsTable, parts: dict[str, Callable[[], DataFrame]], *identity: str) -> DataFrame:
+    """Store each part as a commit of its name, so that a retry computes only what is missing, and read them back."""
+
+    def store(commit: str) -> None:
+        if not table.has(commit):
+            table.append(rows.stamped(parts[commit](), commit, *identity), commit)
+
+    table.create()
+    run_together(table.spark, *[partial(store, commit) for commit in parts])
+    return table.read_with_provenance(list(parts))

@@ -40,12 +40,12 @@ def route_catalog_service(spark: SparkSession, *, route_catalog: str, route_requ
         )
         return decisions
 
-    entries = journal.names("requests-*")
     waiting = read_table(spark, route_requests, ROUTE_REQUESTS)
-    if entries:
-        waiting = waiting.where(F.col("seq") > carry_out(entries[-1]).agg(F.max("seq")).first()[0])
+    last_entry = next(journal.names_backwards("[0-9]*"), None)
+    if last_entry:
+        waiting = waiting.where(F.col("seq") > carry_out(last_entry).agg(F.max("seq")).first()[0])
     if not waiting.isEmpty():
-        entry = f"requests-{len(entries):010d}"
+        entry = f"{int(last_entry or 0) + 1:010d}"
         journal.add(entry, catalog.decide_requests(routes.read(), waiting))
         carry_out(entry)
     return routes.read()
@@ -81,7 +81,8 @@ def route_edit_messages(
 ) -> DataFrame:
     """Send every save to the routes topic and every real update also to the change topic, and list both."""
     routes = read_table(spark, route_catalog, ROUTE)
-    saves = materialize(catalog.saves(catalog.decide_requests(routes, read_table(spark, route_requests, ROUTE_REQUESTS))))
+    requests = read_table(spark, route_requests, ROUTE_REQUESTS)
+    saves = materialize(catalog.saves(catalog.decide_requests(routes, requests)))
     by_topic = {catalog.ROUTES_TOPIC: saves, catalog.CHANGES_TOPIC: materialize(catalog.real_updates(saves))}
     for name, edits in by_topic.items():
         open_topic(spark, f"{output}/{name}").publish(_in_request_order(edits), run_id)

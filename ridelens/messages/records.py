@@ -51,13 +51,18 @@ def encode_routes(routes: DataFrame) -> DataFrame:
 
 
 def decode_trips(messages: DataFrame) -> DataFrame:
-    """Add a ``status``, ``ok`` or ``bad``, and the trip columns, which are null unless it is ``ok``."""
-    return _decode(messages, TRIP, F.lit(BAD))
+    """Add a ``status``, ``ok`` or ``bad``, and the trip columns. Only bad messages keep their ``msg_value``."""
+    decoded = _decode(messages, TRIP, F.lit(BAD))
+    return decoded.withColumn("msg_value", F.when(F.col("status") == BAD, F.col("msg_value")))
 
 
 def decode_routes(messages: DataFrame) -> DataFrame:
-    """Add a ``status`` and the route columns. A null value is a ``delete``; an empty one is ``bad``."""
-    return _decode(messages, ROUTE, F.when(F.col("msg_value").isNull(), DELETE).otherwise(BAD))
+    """Add a ``status`` and the route columns. Only messages that yield no id keep their ``msg_value``.
+
+    A null value is a ``delete``, while an empty one is ``bad``.
+    """
+    decoded = _decode(messages, ROUTE, F.when(F.col("msg_value").isNull(), DELETE).otherwise(BAD))
+    return decoded.withColumn("msg_value", F.when(F.col("id").isNull(), F.col("msg_value")))
 
 
 def accepted_trips(decoded: DataFrame) -> DataFrame:
@@ -71,9 +76,10 @@ def accepted_routes(decoded: DataFrame) -> DataFrame:
     return accepted.withColumn("is_delete", F.col("status") == DELETE).select(*ROUTE_LOG.names)
 
 
-def bad_messages(decoded: DataFrame) -> DataFrame:
-    """The messages that could not be decoded, with their original bytes."""
-    return decoded.where(F.col("status") == BAD).select(*MESSAGES.names)
+def bad_messages(decoded: DataFrame, record: StructType) -> DataFrame:
+    """The messages that did not decode to the ``record`` schema, with their original bytes and the ``reason``."""
+    reason = strict_json.refusal("msg_value", _reader(record))
+    return decoded.where(F.col("status") == BAD).select(*MESSAGES.names, reason.alias("reason"))
 
 
 def trip_json_fields(messages: DataFrame) -> DataFrame:
@@ -96,10 +102,13 @@ def trip_json_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def _reader(schema: StructType) -> strict_json.Reader:
+    return strict_json.record({wire_name(field.name): _READERS[field.dataType] for field in schema})
+
+
 def _decode(messages: DataFrame, schema: StructType, failure: Column) -> DataFrame:
-    reader = strict_json.record({wire_name(field.name): _READERS[field.dataType] for field in schema})
     record = F.col("_record")
-    return messages.withColumn("_record", strict_json.decode("msg_value", reader)).select(
+    return messages.withColumn("_record", strict_json.decode("msg_value", _reader(schema))).select(
         *MESSAGES.names,
         F.when(record.isNotNull(), OK).otherwise(failure).alias("status"),
         *[record[wire_name(name)].alias(name) for name in schema.names],

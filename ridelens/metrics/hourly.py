@@ -67,9 +67,9 @@ def with_stream_time(typed: DataFrame) -> DataFrame:
     return Timeline.of(typed).running(stream_time=highest("ts")).rows
 
 
-def is_late(stream_time: Column) -> Column:
+def is_late(stream_time: Column, grace_hours: int = GRACE_HOURS) -> Column:
     """Whether the trip's hour and the grace after it are over by ``stream_time``."""
-    return stream_time >= shifted("hour_start", (1 + GRACE_HOURS) * HOUR)
+    return stream_time >= shifted("hour_start", (1 + grace_hours) * HOUR)
 
 
 def late_data(trips: DataFrame) -> DataFrame:

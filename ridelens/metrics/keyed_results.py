@@ -2,60 +2,54 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.concurrency import run_together
 from ridelens.messages.records import json_object, wire_fields
 from ridelens.metrics import hourly, leaders, totals
 from ridelens.metrics.names import Metric
-from ridelens.operators.picks import union_all
+from ridelens.routes.changelog import announced_routes
 from ridelens.schemas import ROUTE_ATTRIBUTES, TRIP
 
 # The keys of the one-row metrics, and what stands for the occupancy of a trip without seats.
 CAPACITY_KEY, NETWORK_KEY, NO_OCCUPANCY = "totalCapacity", "global", "N/A"
 
 
-def keyed_results(trips: DataFrame, route_log: DataFrame) -> DataFrame:
-    """The ``metrictype``, ``msg_key`` and JSON ``msg_value`` of every final result.
+def keyed_results(metric: Metric, trips: DataFrame, route_log: DataFrame) -> DataFrame:
+    """One metric's final results as a ``msg_key`` and a JSON ``msg_value``.
 
     Passenger totals of unknown routes are included. The two hourly metrics give every hour's count
-    or sum, keyed by type; ``hour_start`` says which hour, and is null for all other metrics.
+    or sum, keyed by type, and add the ``hour_start``.
     """
-    per_route, peaks, emptiest = run_together(
-        trips.sparkSession,
-        partial(totals.passengers_per_route, trips, route_log),
-        partial(totals.type_with_max_passengers, trips),
-        partial(leaders.least_occupied_route_per_type, trips, route_log),
-    )
-    hours = hourly.hourly_occupancy_sums(trips)
-    value, by_type, by_key, network = F.col("metricvalue"), F.col("transport_type"), F.col("msg_key"), F.lit(NETWORK_KEY)
-    results = {
-        Metric.PASSENGERS_PER_ROUTE: (per_route, F.col("route_id"), _route_total_json()),
-        Metric.AVAILABLE_SEATS: (totals.available_seats_per_route(route_log), F.col("id"), value),
-        Metric.OCCUPANCY_PER_TRIP: (totals.occupancy_per_trip(trips), by_key, _trip_json()),
-        Metric.TOTAL_PASSENGERS: (totals.total_passengers(trips), by_key, value),
-        Metric.TOTAL_CAPACITY: (totals.total_seating_capacity(route_log), F.lit(CAPACITY_KEY), value),
-        Metric.TOTAL_OCCUPANCY: (totals.total_occupancy(trips, route_log), network, value),
-        Metric.AVERAGE_PASSENGERS: (totals.avg_passengers_per_type(trips), by_type, value),
-        Metric.PEAK_PASSENGERS: (peaks, by_type, value),
-        Metric.LEAST_OCCUPIED_ROUTE: (emptiest, by_type, _pair_json("route_id")),
-        Metric.MAX_OPERATOR_OCCUPANCY: (leaders.operator_with_max_occupancy(trips), network, _pair_json("label")),
-        Metric.PASSENGER_WITH_MOST_TRIPS: (leaders.passenger_with_most_trips(trips), F.col("passenger_name"), value),
-        Metric.MOST_USED_TYPE: (hours, by_type, F.col("trip_count")),
-        Metric.LEAST_OCCUPIED_TYPE: (hours, by_type, F.col("occupancy_sum")),
-    }
-    return union_all(
-        source.select(
-            F.lit(metric.value).alias("metrictype"),
-            key.cast("string").alias("msg_key"),
-            payload.cast("string").alias("msg_value"),
-            F.col("hour_start") if source is hours else F.lit(None).cast("timestamp_ltz").alias("hour_start"),
-        )
-        for metric, (source, key, payload) in results.items()
-    )
+    key, value, period = F.col("transport_type"), F.col("metricvalue"), []
+    match metric:
+        case Metric.PASSENGERS_PER_ROUTE:
+            source, key, value = totals.passengers_per_route(trips, route_log), F.col("route_id"), _route_total_json()
+        case Metric.AVAILABLE_SEATS:
+            source, key, value = announced_routes(route_log), F.col("msg_key"), F.col("capacity")
+        case Metric.OCCUPANCY_PER_TRIP:
+            source, key, value = totals.occupancy_per_trip(trips), F.col("msg_key"), _trip_json()
+        case Metric.TOTAL_PASSENGERS:
+            source, key = totals.total_passengers(trips), F.col("msg_key")
+        case Metric.TOTAL_CAPACITY:
+            source, key = totals.total_seating_capacity(route_log), F.lit(CAPACITY_KEY)
+        case Metric.TOTAL_OCCUPANCY:
+            source, key = totals.total_occupancy(trips, route_log), F.lit(NETWORK_KEY)
+        case Metric.AVERAGE_PASSENGERS:
+            source = totals.avg_passengers_per_type(trips)
+        case Metric.PEAK_PASSENGERS:
+            source = totals.type_with_max_passengers(trips)
+        case Metric.LEAST_OCCUPIED_ROUTE:
+            source, value = leaders.least_occupied_route_per_type(trips, route_log), _pair_json("route_id")
+        case Metric.MAX_OPERATOR_OCCUPANCY:
+            source, key, value = leaders.operator_with_max_occupancy(trips), F.lit(NETWORK_KEY), _pair_json("label")
+        case Metric.PASSENGER_WITH_MOST_TRIPS:
+            source, key = leaders.passenger_with_most_trips(trips), F.col("passenger_name")
+        case Metric.MOST_USED_TYPE:
+            source, value, period = hourly.hourly_occupancy_sums(trips), F.col("trip_count"), ["hour_start"]
+        case Metric.LEAST_OCCUPIED_TYPE:
+            source, value, period = hourly.hourly_occupancy_sums(trips), F.col("occupancy_sum"), ["hour_start"]
+    return source.select(key.alias("msg_key"), value.cast("string").alias("msg_value"), *period)
 
 
 def _route_total_json() -> Column:

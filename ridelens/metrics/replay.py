@@ -17,7 +17,7 @@ from ridelens.workspace import materialize
 def history_parts(trips: DataFrame, route_log: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The history in independent parts, by name, so that each can be computed and stored by itself.
 
-    A part has the ``record_kind`` and ``seq`` of each record, followed by the uniform metric columns.
+    A part has the ``record_kind`` and ``source_seq`` of each record, followed by the uniform metric columns.
     """
     return {
         "route-passengers": lambda: _route_passengers(trips, route_log),
@@ -47,13 +47,12 @@ def history_parts(trips: DataFrame, route_log: DataFrame) -> dict[str, Callable[
         ),
         "operators": lambda: _emit(history.operator_occupancy_history(trips), rows.operator_record_row("overall_max")),
         "passengers": lambda: _emit(
-            history.running_leader(trips),
-            rows.metric_row(Metric.PASSENGER_WITH_MOST_TRIPS, "leader_trips", passenger="leader_name"),
+            history.running_leader(trips), rows.passenger_leader_row("leader_trips", "leader_name")
         ),
         "hours": lambda: _emit(
             history.hourly_leader_history(trips),
-            rows.metric_row(Metric.MOST_USED_TYPE, "most_used_trips", transport_type="most_used_type"),
-            rows.metric_row(Metric.LEAST_OCCUPIED_TYPE, "least_occupancy", transport_type="least_occupied_type"),
+            rows.hourly_record_row(Metric.MOST_USED_TYPE, "most_used_trips", "most_used_type"),
+            rows.hourly_record_row(Metric.LEAST_OCCUPIED_TYPE, "least_occupancy", "least_occupied_type"),
         ),
     }
 
@@ -71,4 +70,4 @@ def _route_passengers(trips: DataFrame, route_log: DataFrame) -> DataFrame:
 
 def _emit(records: DataFrame, *metric_rows: Column, kind: Column | None = None) -> DataFrame:
     kind = F.lit(TRIP_RECORD) if kind is None else kind
-    return records.select(kind.alias("record_kind"), "seq", F.inline(F.array(*metric_rows)))
+    return records.select(kind.alias("record_kind"), F.col("seq").alias("source_seq"), F.inline(F.array(*metric_rows)))

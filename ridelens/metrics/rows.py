@@ -5,19 +5,14 @@ A dimension that a metric does not use holds 0 or the empty string, never null.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.concurrency import run_together
 from ridelens.functions.clock import whole_second
 from ridelens.functions.identifiers import route_number, stable_uuid
 from ridelens.functions.occupancy import rounded_occupancy
-from ridelens.metrics import hourly, leaders, totals
+from ridelens.metrics.leaders import record_label
 from ridelens.metrics.names import Metric
-from ridelens.operators.picks import union_all
-from ridelens.routes.changelog import announced_routes
 
 UNKNOWN_TYPE = "Unknown"
 
@@ -81,42 +76,21 @@ def emptiest_route_row(value: str, route_key: str) -> Column:
 
 def operator_record_row(value: str) -> Column:
     """The highest occupancy of any operator. Its label travels in the passenger dimension."""
-    label = leaders.record_label(F.col(value))
+    label = record_label(F.col(value))
     return metric_row(Metric.MAX_OPERATOR_OCCUPANCY, F.greatest(value, F.lit(0.0)), passenger=label)
 
 
+def passenger_leader_row(value: str, name: str) -> Column:
+    """The trips of the passenger who has made the most."""
+    return metric_row(Metric.PASSENGER_WITH_MOST_TRIPS, value, passenger=name)
+
+
+def hourly_record_row(metric: Metric, value: str, holder: str = "transport_type") -> Column:
+    """One of the two all-time hourly records, with the type that holds it."""
+    return metric_row(metric, value, transport_type=holder)
+
+
 def stamped(rows: DataFrame, commit: str, *identity: str) -> DataFrame:
     """Add the emission time, and a UUID derived from the commit, the metric and the ``identity`` columns."""
     metric_id = stable_uuid(F.lit(commit), "metrictype", *identity)
     return rows.withColumns({"metricid": metric_id, "metrictime": whole_second(F.current_timestamp())})
-
-
-def all_metrics(trips: DataFrame, route_log: DataFrame) -> DataFrame:
-    """The final values of all metrics. A passenger total whose route is unknown gives no row."""
-    per_route, peaks, emptiest, lowest_hour = run_together(
-        trips.sparkSession,
-        partial(totals.passengers_per_route, trips, route_log, ["id", "transport_type"]),
-        partial(totals.type_with_max_passengers, trips),
-        partial(leaders.least_occupied_route_per_type, trips, route_log),
-        partial(hourly.least_occupied_type_hourly, trips),
-    )
-    value = "metricvalue"
-    sources = [
-        (per_route.where("matched"), route_passengers_row(value, "id", "transport_type")),
-        (announced_routes(route_log), seats_row()),
-        (trips, trip_occupancy_row()),
-        (totals.total_passengers(trips), metric_row(Metric.TOTAL_PASSENGERS, value, group="msg_key")),
-        (totals.total_seating_capacity(route_log), metric_row(Metric.TOTAL_CAPACITY, value)),
-        (totals.total_occupancy(trips, route_log), metric_row(Metric.TOTAL_OCCUPANCY, value)),
-        (totals.avg_passengers_per_type(trips), type_row(Metric.AVERAGE_PASSENGERS, value)),
-        (peaks, type_row(Metric.PEAK_PASSENGERS, value)),
-        (emptiest, emptiest_route_row(value, "route_id")),
-        (leaders.operator_with_max_occupancy(trips), operator_record_row(value)),
-        (
-            leaders.passenger_with_most_trips(trips),
-            metric_row(Metric.PASSENGER_WITH_MOST_TRIPS, value, passenger="passenger_name"),
-        ),
-        (hourly.most_used_type_hourly(trips), metric_row(Metric.MOST_USED_TYPE, value, transport_type="transport_type")),
-        (lowest_hour, metric_row(Metric.LEAST_OCCUPIED_TYPE, value, transport_type="transport_type")),
-    ]
-    return union_all(source.select(row) for source, row in sources).select("row.*")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import utc_date
 from ridelens.functions.identifiers import canonical_uuid
+from ridelens.metrics.names import Metric
 from ridelens.operators.skew import salted_join
+from ridelens.operators.timeline import Timeline, highest
 from ridelens.schemas import METRICS
 
 SERIES = ("metrictype", "routeid", "transporttype", "operatorname", "passengername")
@@ -19,6 +21,9 @@ LIST_ALL, BY_ID, BY_TYPE = "all", "id", "type"
 # The HTTP status codes with which a lookup is answered.
 OK, NO_CONTENT, BAD_REQUEST, NOT_FOUND = 200, 204, 400, 404
 
+_RISING_RECORDS = (Metric.MAX_OPERATOR_OCCUPANCY, Metric.PASSENGER_WITH_MOST_TRIPS, Metric.MOST_USED_TYPE)
+_FALLING_RECORDS = (Metric.LEAST_OCCUPIED_ROUTE, Metric.LEAST_OCCUPIED_TYPE)
+
 
 def metrics_by_type(metrics: DataFrame, metric_type: str) -> DataFrame:
     """The whole history of the metric with exactly this name."""
@@ -75,7 +80,7 @@ def metric_daily_summary(metrics: DataFrame) -> DataFrame:
     """Count, range, mean, opening and closing value of every series on every UTC date, over finite values."""
     order = F.struct("metrictime", "metricid")
     return (
-        _as_series(metrics.where(F.abs("metricvalue") < math.inf))
+        _as_series(metrics.where(_is_finite()))
         .groupBy(*SERIES, utc_date("metrictime").alias("metric_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -88,6 +93,36 @@ def metric_daily_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
+def metric_regressions(metrics: DataFrame) -> DataFrame:
+    """For each stored all-time record, the moments at which it was worse than at an earlier one.
+
+    A record can only improve, so a regression points to a writer that lost its state, or to a late
+    route record that took a trip away. Of several values at one moment, the best counts.
+    """
+    metric_type = F.col("metrictype")
+    sign = F.when(metric_type.isin([each.value for each in _RISING_RECORDS]), 1).otherwise(-1)
+    group = F.when(metric_type == Metric.LEAST_OCCUPIED_ROUTE.value, F.col("transporttype")).otherwise("")
+    keys = ["metrictype", "group_key"]
+    scored = (
+        _as_series(metrics)
+        .where(metric_type.isin([each.value for each in (*_RISING_RECORDS, *_FALLING_RECORDS)]) & _is_finite())
+        .select("metrictype", group.alias("group_key"), "metrictime", (sign * F.col("metricvalue")).alias("score"))
+    )
+    moments = scored.groupBy(*keys, "metrictime").agg(F.max("score").alias("score"))
+    compared = Timeline.of(moments, keys, ["metrictime"], like=scored).running(best=highest("score")).rows
+    setback = F.col("best") - F.col("score")
+    return compared.groupBy(*keys).agg(
+        F.count("*").alias("moment_count"),
+        F.count_if(setback > 0).alias("regression_count"),
+        F.min(F.when(setback > 0, F.col("metrictime"))).alias("first_regression"),
+        F.max(setback).alias("largest_setback"),
+    )
+
+
+def _is_finite() -> Column:
+    return F.abs("metricvalue") < math.inf
+
+
 def _as_series(metrics: DataFrame) -> DataFrame:
     """Some writers leave an unused dimension null and others 0 or empty; both mean the same series."""
     return metrics.fillna({"routeid": 0, "transporttype": "", "operatorname": "", "passengername": ""})

@@ -68,9 +68,8 @@ def forecast_hourly_trips(trips: DataFrame) -> DataFrame:
     level = (F.col("weekday_trips") + PRIOR_DAYS * ordinary_day) / (F.col("weekday_days") + PRIOR_DAYS)
     network_share = F.coalesce(_shares_by_hour(counts.where(is_past)).scalar()[hour], F.lit(0.0))
     share = (F.col("hour_trips") + PRIOR_TRIPS * network_share) / (F.col("day_kind_trips") + PRIOR_TRIPS)
-    return learned.where(~is_past & (F.col("type_trips") > 0)).select(
-        "transport_type", "hour_start", F.col("trip_count").alias("actual_trips"), (level * share).alias("forecast_trips")
-    )
+    held_out = learned.where(~is_past & (F.col("type_trips") > 0)).withColumnRenamed("trip_count", "actual_trips")
+    return held_out.select("transport_type", "hour_start", "actual_trips", (level * share).alias("forecast_trips"))
 
 
 def _hourly_counts(trips: DataFrame) -> DataFrame:

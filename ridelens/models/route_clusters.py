@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.concurrency import run_together
 from ridelens.functions.clock import hour_of_day
 from ridelens.workspace import materialize
 
 _HOURS = range(24)
 
 
-def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int = 20, seed: int = 1) -> DataFrame:
+def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int = 20, starts: int = 5) -> DataFrame:
     """Cluster routes by k-means on the shares of their trips in each UTC hour.
 
     Each route gets its ``peak_hour`` and the ``squared_distance`` of its shares from its cluster's mean.
+    One start of k-means often ends in a poor local optimum, so the best of several is kept.
     """
     by_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in _HOURS])
     routes = materialize(
@@ -37,7 +41,9 @@ def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int
         assigned = routes.withColumn("cluster_id", F.lit(0))
     else:
         points = routes.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+        attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+        models = run_together(trips.sparkSession, *[partial(each.fit, points) for each in attempts])
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     centres = assigned.groupBy("cluster_id").agg(mean_profile.alias("centre"))
     gaps = F.zip_with("profile", "centre", lambda share, mean: share - mean)

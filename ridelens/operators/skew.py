@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import TypeVar
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,13 @@ SLICES_PER_CORE = 16
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 MAX_SALTED_KEYS = 256
+MIN_SALTED_ROWS = 50_000
 
 # Bucketizer compares doubles, which tell integers and their halves apart up to this size.
 _EXACT_IN_DOUBLE = 2**52
 
+Digit = TypeVar("Digit", int, Column)
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -46,7 +50,7 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose the cuts from a sample of ``rows``. A key is hot if it fills two slices or more."""
-        sample = sorted(_sample(rows, _position(rows, keys, order)))
+        sample = sorted(_sample(rows.select(*_position(rows, keys, order)), rows.count()))
         by_key = [list(positions) for _, positions in groupby(sample, lambda each: each[0] if keys else None)]
         step = SAMPLES_PER_SLICE
         cuts = [cut for positions in by_key for cut in positions[step : len(positions) - step + 1 : step]]
@@ -62,19 +66,14 @@ class Slices:
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
         *leading, last = [sorted({float(value) for value in values}) for values in zip(*self.cuts)]
-        # A leading value gets an odd rank to itself. Only a row that has it ties, and needs its next digit.
+        # A second border just above each leading value gives that value an odd rank all to itself.
         borders = [[border for value in values for border in (value, value + 0.5)] for values in leading] + [last]
         ranked, ranks = _rank(rows, _position(rows, self.keys, self.order)[: len(borders)], borders)
         if leading:
-            weights = [math.prod(len(each) + 1 for each in borders[i + 1 :]) for i in range(len(borders))]
-            number = ranks[-1]
-            for rank, weight in zip(reversed(ranks[:-1]), reversed(weights[:-1])):
-                number = rank * weight + (rank % 2) * number
-            cut_numbers = {
-                float(sum(weight * bisect_right(each, float(part)) for part, each, weight in zip(cut, borders, weights)))
-                for cut in self.cuts
-            }
-            ranked, ranks = _rank(ranked, [number], [sorted(cut_numbers)])
+            bases = [len(each) + 1 for each in borders]
+            cut_ranks = [[bisect_right(each, float(part)) for each, part in zip(borders, cut)] for cut in self.cuts]
+            cut_numbers = sorted({float(_as_number(each, bases)) for each in cut_ranks})
+            ranked, ranks = _rank(ranked, [_as_number(ranks, bases)], [cut_numbers])
         return ranked.select(*rows.columns, ranks[0].cast("int").alias(SLICE))
 
     def is_split(self) -> Column:
@@ -94,7 +93,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the hottest keys in a sample of ``rows``. All other keys join unsalted."""
-        counts = Counter(key_hash for (key_hash,) in _sample(rows, [F.expr(_hash_sql(keys))]))
+        row_count = rows.count()
+        sample = _sample(rows.selectExpr(_hash_sql(keys)), row_count) if row_count >= MIN_SALTED_ROWS else []
+        counts = Counter(key_hash for (key_hash,) in sample)
         shards = {key: count // SAMPLES_PER_SLICE for key, count in counts.most_common(MAX_SALTED_KEYS)}
         return cls(keys, {key: count for key, count in shards.items() if count > 1})
 
@@ -119,15 +120,18 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return HotKeys.find(rows, keys).join(rows, table, how)
 
 
-def _sample(rows: DataFrame, columns: Sequence[Column]) -> list[tuple]:
-    """About ``SAMPLES_PER_SLICE`` values for each slice that the size of ``rows`` calls for."""
-    row_count = rows.count()
+def _sample(rows: DataFrame, row_count: int) -> list[tuple]:
+    """About ``SAMPLES_PER_SLICE`` rows for each slice.
+
+    There are enough slices to bound their size, and to keep all cores busy as long as that does not
+    make more slices than a slice has rows.
+    """
     if row_count == 0:
         return []
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slice_count = min(MAX_SLICES, max(SLICES_PER_CORE * cores, math.ceil(row_count / ROWS_PER_SLICE)))
+    for_cores = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, math.isqrt(row_count))
+    slice_count = min(MAX_SLICES, max(for_cores, math.ceil(row_count / ROWS_PER_SLICE)))
     fraction = min(1.0, slice_count * SAMPLES_PER_SLICE / row_count)
-    return [tuple(row) for row in rows.select(*columns).sample(fraction=fraction, seed=0).collect()]
+    return [tuple(row) for row in rows.sample(fraction=fraction, seed=0).collect()]
 
 
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
@@ -153,6 +157,13 @@ def _rank(rows: DataFrame, values: Sequence[Column], borders: Sequence[list[floa
     return ranked, [F.col(name).cast("long") for name in outputs]
 
 
+def _as_number(ranks: Sequence[Digit], bases: Sequence[int]) -> Digit:
+    """Read ranks as digits. Only an odd rank ties with a cut, so only then do the digits after it count."""
+    if len(ranks) == 1:
+        return ranks[0]
+    return ranks[0] * math.prod(bases[1:]) + (ranks[0] % 2) * _as_number(ranks[1:], bases[1:])
+
+
 def _hash_sql(keys: Sequence[str]) -> str:
     """A 52-bit hash of the key."""
     return f"shiftright(xxhash64(`{'`, `'.join(keys)}`), 12)"

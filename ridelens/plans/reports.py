@@ -98,3 +98,18 @@ def place_rank(spark: SparkSession, folder: str) -> DataFrame:
 def trip_flow_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of trips and of their defects."""
     return quality.trip_flow_counters(*read_inputs(spark, folder, "trips"))
+
+
+def message_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Why messages of the two input topics cannot be decoded."""
+    return quality.message_defects(*read_inputs(spark, folder, "trip_messages", "route_messages"))
+
+
+def grace_period_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips each choice of grace period would drop as late."""
+    return quality.grace_period_losses(*read_inputs(spark, folder, "trips"))
+
+
+def route_headways(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps between each route's departures, and the wait that they cause."""
+    return journeys.route_headways(*read_inputs(spark, folder, "trips"))

@@ -50,3 +50,8 @@ def latest_metric_values(spark: SparkSession, folder: str) -> DataFrame:
 def metric_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored series and day, written to a summary table."""
     return run_job(jobs.metric_daily_summary, spark, folder)
+
+
+def metric_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each stored all-time record got worse, which it never should."""
+    return stored.metric_regressions(*read_inputs(spark, folder, "metric_store"))

@@ -71,3 +71,13 @@ def stream_last_hour_leaders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_crowding_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of three or more crowded trips in a row on a route."""
     return run_stream(alerts.CrowdingAlerts, spark, folder)
+
+
+def read_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip archive that the trips topic fills."""
+    return run_stream(ingest.TripIngest, spark, folder)
+
+
+def read_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The route changelog that the routes topic fills."""
+    return run_stream(ingest.RouteIngest, spark, folder)

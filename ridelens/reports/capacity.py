@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.clock import DAY, day_of_week, hour_of_day
+from ridelens.functions.clock import DAY, day_of_week, hour_of_day, shifted
 from ridelens.functions.occupancy import occupancy
+from ridelens.operators.picks import union_all
 from ridelens.operators.skew import HotKeys
 from ridelens.operators.timeline import Timeline, total
 from ridelens.routes.changelog import announced_routes, latest_routes
@@ -42,7 +43,11 @@ def capacity_changes(route_log: DataFrame) -> DataFrame:
     records = announced_routes(route_log).select("seq", "msg_key", "ts", "capacity")
     compared = Timeline.of(records, ["msg_key"], ["ts", "seq"]).with_previous("capacity").rows
     return compared.where(F.col("capacity") != F.col("previous.capacity")).select(
-        "seq", "msg_key", "ts", F.col("previous.capacity").alias("old_capacity"), F.col("capacity").alias("new_capacity")
+        "seq",
+        "msg_key",
+        "ts",
+        F.col("previous.capacity").alias("old_capacity"),
+        F.col("capacity").alias("new_capacity"),
     )
 
 
@@ -53,13 +58,10 @@ def capacity_change_effect(route_log: DataFrame, trips: DataFrame, days: int = 7
     with many changes and many trips never pairs them up.
     """
     changes = materialize(capacity_changes(route_log))
-    readings = changes.withColumn("mark", F.explode(F.lit([-1, 0, 1]).cast("array<long>"))).select(
-        "msg_key", (F.unix_micros("ts") + F.col("mark") * (days * DAY)).alias("at"), F.lit(0).alias("trips"), "seq", "mark"
-    )
-    rides = trips.where(F.col("msg_key").isNotNull()).select(
-        "msg_key", F.unix_micros("ts").alias("at"), F.lit(1).alias("trips"), "seq", "current_passengers"
-    )
-    timeline = Timeline.of(readings.unionByName(rides, allowMissingColumns=True), ["msg_key"], ["at", "trips", "seq"])
+    marks = changes.select("msg_key", "ts", "seq", F.explode(F.lit([-1, 0, 1]).cast("array<long>")).alias("mark"))
+    readings = marks.withColumns({"ts": shifted("ts", F.col("mark") * (days * DAY)), "trips": F.lit(0)})
+    rides = trips.dropna(subset="msg_key").select("msg_key", "ts", "seq", "current_passengers", F.lit(1).alias("trips"))
+    timeline = Timeline.of(union_all([readings, rides]), ["msg_key"], ["ts", "trips", "seq"])
     totals = timeline.running(trips_so_far=total("trips"), people_so_far=total("current_passengers")).rows
 
     def gain(running: str, start: int) -> Column:

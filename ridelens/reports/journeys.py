@@ -1,11 +1,11 @@
-"""How passengers chain their trips."""
+"""Trips in sequence: how passengers chain them, and how evenly routes space them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.clock import MINUTE, SECOND
+from ridelens.functions.clock import MINUTE, SECOND, utc_date
 from ridelens.operators.picks import first_per_key
 from ridelens.operators.timeline import Timeline, total
 from ridelens.workspace import materialize
@@ -48,7 +48,9 @@ def route_transfers(trips: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUTES
         & (F.col("route_id") != F.col("previous.route_id"))
     )
     return transfers.groupBy(
-        F.col("origin").alias("place"), F.col("previous.route_id").alias("from_route"), F.col("route_id").alias("to_route")
+        F.col("origin").alias("place"),
+        F.col("previous.route_id").alias("from_route"),
+        F.col("route_id").alias("to_route"),
     ).agg(
         F.count("*").alias("transfer_count"),
         F.count_distinct("passenger_name").alias("rider_count"),
@@ -56,6 +58,27 @@ def route_transfers(trips: DataFrame, max_pause_minutes: int = MAX_PAUSE_MINUTES
     )
 
 
+def route_headways(trips: DataFrame) -> DataFrame:
+    """Per route, the minutes between its departures within a day, and how long a passenger waits for one.
+
+    Trips of a route at the same instant are one departure. Someone who turns up at a random moment
+    more likely hits a long gap, so uneven spacing lifts the expected wait above half the mean gap.
+    """
+    dated = trips.where(F.col("route_id").isNotNull()).select("route_id", "ts")
+    departures = Timeline.of(dated.distinct(), ["route_id"], ["ts"], like=dated).with_previous().rows
+    gap = _pause() / MINUTE
+    return (
+        departures.where(utc_date() == utc_date("previous.ts"))
+        .groupBy("route_id")
+        .agg(
+            F.count("*").alias("gap_count"),
+            F.avg(gap).alias("avg_gap_minutes"),
+            F.max(gap).alias("max_gap_minutes"),
+            (F.sum(gap * gap) / (2 * F.sum(gap))).alias("expected_wait_minutes"),
+        )
+    )
+
+
 def _legs(trips: DataFrame, detail: str) -> Timeline:
     """Each named passenger's trips in order of time. A re-send may carry another name, so it goes first."""
     originals = without_resends(trips.select("trip_id", "seq", "ts", "passenger_name", "origin", "destination", detail))

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import utc_date
+from ridelens.messages import records
+from ridelens.metrics import hourly
+from ridelens.operators.picks import union_all
+from ridelens.schemas import ROUTE, TRIP
+
+GRACE_CHOICES = (0, 1, 3, 6, 12, hourly.GRACE_HOURS, 48, 168)
 
 
 def trip_counters() -> list[Column]:
@@ -47,3 +55,32 @@ def trip_flow_counters(trips: DataFrame) -> DataFrame:
     )
     resent = F.col("identified") - F.coalesce("originals", F.lit(0))
     return daily.join(originals, "trip_date", "left").withColumn("resent", resent).drop("identified", "originals")
+
+
+def message_defects(trip_messages: DataFrame, route_messages: DataFrame) -> DataFrame:
+    """Per topic and ``reason``, how many messages cannot be decoded, and the first and last of them."""
+    by_topic = {
+        "trips": records.bad_messages(records.decode_trips(trip_messages), TRIP),
+        "routes": records.bad_messages(records.decode_routes(route_messages), ROUTE),
+    }
+    return (
+        union_all(bad.withColumn("topic", F.lit(topic)) for topic, bad in by_topic.items())
+        .groupBy("topic", "reason")
+        .agg(F.count("*").alias("message_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    )
+
+
+def grace_period_losses(trips: DataFrame, choices: Sequence[int] = GRACE_CHOICES) -> DataFrame:
+    """Per type and choice of ``grace_hours``, the trips that the live hourly metrics would drop as late.
+
+    A longer grace loses fewer trips but keeps more hours open; this shows what each hour buys.
+    """
+    losses = {hours: F.count_if(hourly.is_late(F.col("stream_time"), hours)) for hours in choices}
+    entries = [F.struct(F.lit(hours).alias("grace_hours"), late.alias("late_trips")) for hours, late in losses.items()]
+    return (
+        hourly.with_stream_time(hourly.typed_trips(trips))
+        .groupBy("transport_type")
+        .agg(F.count("*").alias("trip_count"), F.array(*entries).alias("choices"))
+        .select("transport_type", F.inline("choices"), "trip_count")
+        .withColumn("late_share", F.col("late_trips") / F.col("trip_count"))
+    )

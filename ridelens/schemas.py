@@ -54,6 +54,8 @@ TRIP = schema_of(
 
 MESSAGES = schema_of(_HEADER, msg_value=BinaryType())
 
+QUARANTINE = schema_of(MESSAGES, reason=StringType())
+
 TRIPS = schema_of(_HEADER, TRIP)
 
 ROUTE_LOG = schema_of(schema_of(_HEADER, is_delete=BooleanType()), ROUTE)

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # With a file open for each metric, writes to the metrics table need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # One micro-batch of the metrics service generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

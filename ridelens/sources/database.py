@@ -4,11 +4,27 @@ from __future__ import annotations
 
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 CONNECTIONS = 16
 
+_SQL_TYPES = {
+    "boolean": "BOOLEAN",
+    "tinyint": "SMALLINT",
+    "smallint": "SMALLINT",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "float": "REAL",
+    "double": "DOUBLE PRECISION",
+    "timestamp": "TIMESTAMP",
+}
+
+# The databases whose type for text of any length is CLOB rather than TEXT.
+_USES_CLOB = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:", "jdbc:oracle:")
+
 # The columns that the database's metrics table names differently.
 _DATABASE_NAMES = {"metricvalue": "value", "metrictime": "timestamp"}
 
@@ -33,13 +49,14 @@ class DatabaseTable:
         return rows.withColumnsRenamed({theirs: ours for ours, theirs in _DATABASE_NAMES.items()}).to(schema)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Insert the rows whose key the table lacks, first creating the table and any new columns."""
+        """Insert the rows whose key the table lacks, first creating the table and any new columns.
+
+        The primary key stops a task that runs twice from inserting twice. The job then fails, and
+        calling it again inserts the rest.
+        """
         key = rows.schema.fields[0]
         renamed = rows.withColumnsRenamed(_DATABASE_NAMES)
-        key_type = "BIGINT" if isinstance(key.dataType, LongType) else "VARCHAR(36)"
-        creation = renamed.limit(0).write.option("createTableColumnTypes", f"{key.name} {key_type}")
-        creation.jdbc(self.url, self.name, mode="ignore")
-        self._add_columns(renamed.schema)
+        self._ensure_columns(renamed.schema)
         missing = renamed.join(self.read(StructType([key])), key.name, "anti")
         missing.repartition(CONNECTIONS, key.name).write.jdbc(self.url, self.name, mode="append")
 
@@ -48,17 +65,22 @@ class DatabaseTable:
         low, high = (value or 0 for value in self.spark.read.jdbc(self.url, extremes).first())
         return [low + (high - low) * i // CONNECTIONS for i in range(1, CONNECTIONS)]
 
-    def _add_columns(self, schema: StructType) -> None:
-        present = self.spark.read.jdbc(self.url, self.name).columns
-        java = self.spark._jvm
-        jdbc = java.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
-        dialect = java.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        with closing(java.java.sql.DriverManager.getConnection(self.url)) as connection:
-            for field in schema:
-                if field.name not in present:
-                    kind = jdbc.getJdbcType(self.spark._jsparkSession.parseDataType(field.dataType.json()), dialect)
-                    change = dialect.getAddColumnQuery(self.name, field.name, kind.databaseTypeDefinition())
-                    connection.createStatement().executeUpdate(change)
+    def _ensure_columns(self, schema: StructType) -> None:
+        key, *others = schema.fields
+        key_type = "BIGINT" if isinstance(key.dataType, LongType) else "VARCHAR(36)"
+        text_type = "CLOB" if self.url.startswith(_USES_CLOB) else "TEXT"
+        try:
+            present, statements = self.spark.read.jdbc(self.url, self.name).columns, []
+        except (PySparkException, Py4JJavaError):
+            # Databases word a missing table differently. Any other trouble comes up again on creating it.
+            present, statements = [], [f'CREATE TABLE {self.name} ("{key.name}" {key_type} NOT NULL PRIMARY KEY)']
+        for field in others:
+            if field.name not in present:
+                kind = _SQL_TYPES.get(field.dataType.simpleString(), text_type)
+                statements.append(f'ALTER TABLE {self.name} ADD "{field.name}" {kind}')
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
 
 
 def _uuid_borders() -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +54,10 @@ class Folder:
         """Whether the child is present."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the children that match a glob."""
+    def names_backwards(self, pattern: str) -> Iterator[str]:
+        """The names of the children that match a glob, from the last in sorted order to the first."""
         matches = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return (matches[i].getPath().getName() for i in reversed(range(len(matches))))
 
     def create(self) -> None:
         """Make the folder if it is absent."""

@@ -105,9 +105,7 @@ class MetricsTable:
         """One row per extra field, with its declaration and how many rows have a value for it."""
         columns = self._extra_columns()
         rows = self._table(columns).read()
-        in_columns = F.array(*[F.when(F.col(each.stored_as).isNotNull(), each.column_name) for each in columns])
-        unfit = F.coalesce(F.map_keys("unfit_extras"), F.array())
-        filled = F.concat(F.array_compact(in_columns), unfit)
+        filled = F.concat(_filled_fields(columns), F.coalesce(F.map_keys("unfit_extras"), F.array()))
         counts = rows.select(F.explode(filled).alias("column_name")).groupBy("column_name").count()
         return (
             self.extra_fields.read()
@@ -142,8 +140,12 @@ def _column_type(column: Row) -> DataType:
     return _DECLARED_TYPES.get(column.declared_type, StringType())
 
 
+def _filled_fields(columns: list[Row]) -> Column:
+    """The names of the extra fields whose column has a value in this row."""
+    return F.array_compact(F.array(*[F.when(F.col(each.stored_as).isNotNull(), each.column_name) for each in columns]))
+
+
 def _with_extra_columns(rows: DataFrame, columns: list[Row]) -> DataFrame:
     typed = {each.stored_as: F.col("extras")[F.lit(each.column_name)].try_cast(_column_type(each)) for each in columns}
-    fitted = F.array_compact(F.array(*[F.when(F.col(each.stored_as).isNotNull(), each.column_name) for each in columns]))
-    unfit = F.map_filter("extras", lambda name, _: ~F.array_contains(fitted, name))
+    unfit = F.map_filter("extras", lambda name, _: ~F.array_contains(_filled_fields(columns), name))
     return rows.withColumns(typed).withColumn("unfit_extras", unfit)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,8 @@ from ridelens.sources.files import Folder, ParquetSource, no_rows
 CHANGES_PER_SNAPSHOT = 16
 
 _COMMIT_NAME = re.compile(r"[A-Za-z0-9._-]+")
+_NUMBER = "[0-9]" * 10
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class AppendTable:
@@ -36,9 +37,9 @@ class AppendTable:
         self.partition_by = partition_by
         self.folder = Folder(spark, path)
 
-    def commits(self) -> list[str]:
-        """The names of the finished commits, sorted."""
-        return [name.removeprefix("commit=") for name in self.folder.names("commit=*")]
+    def last_commit(self) -> str | None:
+        """The name that sorts last among the finished commits, if there are any."""
+        return next((name.removeprefix("commit=") for name in self.folder.names_backwards("commit=*")), None)
 
     def has(self, commit: str) -> bool:
         """Whether the commit has finished."""
@@ -57,8 +58,10 @@ class AppendTable:
 
     def read_with_commit(self) -> DataFrame:
         """All rows, each with the name of the ``commit`` that added it."""
-        self.folder.create()
-        return ParquetSource(self.spark, self.folder.path, schema_of(self.schema, commit=StringType())).read()
+        schema = schema_of(self.schema, commit=StringType())
+        if self.last_commit() is None:
+            return no_rows(self.spark, schema)
+        return ParquetSource(self.spark, self.folder.path, schema).read()
 
 
 class DailyTable:
@@ -70,8 +73,7 @@ class DailyTable:
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their dates."""
-        commits = self.writes.commits()
-        number = int(commits[-1]) + 1 if commits else 0
+        number = int(self.writes.last_commit() or 0) + 1
         self.writes.append(rows.hint("rebalance", self.date), f"{number:010d}")
 
     def read(self) -> DataFrame:
@@ -110,32 +112,30 @@ class KeyedTable:
         self.folder = Folder(spark, path)
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those that the commit ``before`` found, so that a retry sees the same."""
-        versions = self._since_snapshot(self._versions(before))
-        snapshot = self._load([each for each in versions if each.kind == "snapshot"])
-        changed = [each for each in versions if each.kind == "changes"]
-        if not changed:
-            return snapshot.drop("_version")
-        changes = self._load(changed)
-        return (changes if len(versions) == 1 else self._overlay(snapshot, changes)).drop("_version")
+        """The current rows. ``before`` names the commit being made, which a retry must not see."""
+        versions = self._live_versions(before)
+        snapshot = self._load([each for each in versions if each.kind == _SNAPSHOT])
+        changed = [each for each in versions if each.kind == _CHANGES]
+        return (self._overlay(snapshot, self._load(changed)) if changed else snapshot).drop("_version")
 
     def is_new(self, before: str | None = None) -> bool:
-        """Whether nothing has been written yet, or had been when the commit ``before`` was made."""
-        return not self._versions(before)
+        """Whether nothing has been written yet, apart from the commit ``before``."""
+        return not self._live_versions(before)
 
     def replace(self, rows: DataFrame, commit: str) -> None:
         """Make ``rows`` the whole table, unless this commit has been made before."""
-        self._write(rows, "snapshot", commit)
+        self._write(rows, _SNAPSHOT, commit)
 
     def upsert(self, changes: DataFrame, commit: str) -> None:
         """Insert or replace rows, at most one per key, unless this commit has been made before."""
-        versions = self._versions()
-        if len(self._since_snapshot(versions)) <= CHANGES_PER_SNAPSHOT:
-            self._write(changes, "changes", commit)
+        live_count = len(self._live_versions())
+        if live_count == 0:
+            self.replace(changes, commit)
+        elif live_count <= CHANGES_PER_SNAPSHOT:
+            self._write(changes, _CHANGES, commit)
         else:
             current = self.read().withColumn("_version", F.lit(0))
-            merged = self._overlay(current, changes.to(self.schema).withColumn("_version", F.lit(1)))
-            self.replace(merged, commit)
+            self.replace(self._overlay(current, changes.to(self.schema).withColumn("_version", F.lit(1))), commit)
 
     def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Only touched keys are regrouped, so a few changes do not make the snapshot shuffle."""
@@ -144,24 +144,27 @@ class KeyedTable:
         return rows_with_keys(snapshot, changes, self.keys, "anti").unionByName(resolved)
 
     def _write(self, rows: DataFrame, kind: str, commit: str) -> None:
-        versions = self._versions()
-        if all(each.commit != commit for each in versions):
-            number = int(versions[-1].number) + 1 if versions else 0
-            name = "-".join(_Version(f"{number:010d}", kind, _checked(commit)))
-            self.folder.add(name, rows.to(self.schema).withColumn("_version", F.lit(number).cast("long")))
+        if any(self.folder.names_backwards(f"{_NUMBER}-{{{_SNAPSHOT},{_CHANGES}}}-{_checked(commit)}")):
+            return
+        number = max((int(each.number) for each in self._live_versions()), default=0) + 1
+        name = "-".join(_Version(f"{number:010d}", kind, commit))
+        self.folder.add(name, rows.to(self.schema).withColumn("_version", F.lit(number).cast("long")))
 
     def _load(self, versions: Sequence[_Version]) -> DataFrame:
         stored = schema_of(self.schema, _version=LongType())
         paths = [self.folder.child("-".join(each)) for each in versions]
         return self.spark.read.schema(stored).parquet(*paths) if paths else no_rows(self.spark, stored)
 
-    def _versions(self, before: str | None = None) -> list[_Version]:
-        versions = [_Version(*name.split("-", 2)) for name in self.folder.names("[0-9]*")]
-        return list(takewhile(lambda each: each.commit != before, versions))
-
-    @staticmethod
-    def _since_snapshot(versions: list[_Version]) -> list[_Version]:
-        return versions[max((i for i, each in enumerate(versions) if each.kind == "snapshot"), default=0) :]
+    def _live_versions(self, before: str | None = None) -> list[_Version]:
+        """The last snapshot, if any, and the changes since."""
+        live: list[_Version] = []
+        for name in self.folder.names_backwards(f"{_NUMBER}-*"):
+            version = _Version(*name.split("-", 2))
+            if version.commit != before:
+                live.append(version)
+                if version.kind == _SNAPSHOT:
+                    break
+        return live
 
 
 def save_snapshot(rows: DataFrame, path: str, commit: str) -> DataFrame:

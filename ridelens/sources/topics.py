@@ -5,33 +5,39 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.schemas import MESSAGES
-from ridelens.sources.tables import AppendTable
+from ridelens.sources.tables import AppendTable, KeyedTable
 
-MAX_KAFKA_PARTITIONS = 4096
+MAX_KAFKA_PARTITIONS = 2**16
+MAX_TASKS = 2**22
 
 
 class FolderTopic:
-    """A topic as Parquet files. Publishing is exactly once per commit name."""
+    """A topic as Parquet files, for a single writer. Publishing is exactly once per commit name."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = AppendTable(spark, path, MESSAGES)
+        self.last_seq = KeyedTable(spark, f"{path}/_numbering/last_seq", "seq long")
 
     def publish(self, messages: DataFrame, commit: str) -> None:
         """Append keyed messages. Without a ``ts`` they get the present time.
 
-        Readers take messages in ``seq`` order. Those that bring no ``seq`` are numbered after all
-        that the topic holds, in no particular order among themselves.
+        Readers take messages in ``seq`` order. Either all messages of a topic bring their ``seq``, or
+        none does; then each commit's are numbered after those before, in no particular order.
         """
-        if "seq" not in messages.columns:
-            last_seq = self.read().agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
-            messages = messages.withColumn("seq", F.monotonically_increasing_id() + (last_seq + 1))
+        messages = messages.withColumn("msg_value", F.col("msg_value").cast("binary"))
         if "ts" not in messages.columns:
             messages = messages.withColumn("ts", F.current_timestamp())
-        self.table.append(messages.withColumn("msg_value", F.col("msg_value").cast("binary")), commit)
+        if "seq" in messages.columns:
+            self.table.append(messages, commit)
+            return
+        highest = F.coalesce(F.max("seq"), F.lit(0)).alias("seq")
+        earlier = self.last_seq.read(before=commit)
+        self.table.append(messages.withColumn("seq", _unique_number() + (earlier.agg(highest).first().seq + 1)), commit)
+        self.last_seq.replace(self.table.read(commit).select("seq").union(earlier).agg(highest), commit)
 
     def read(self) -> DataFrame:
         """All messages that are there now."""
@@ -101,3 +107,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def _unique_number() -> Column:
+    """Row numbers interleaved across tasks. Spark's own row id skips 2 ** 33 per task, and would run out."""
+    return F.monotonically_increasing_id() % 2**33 * MAX_TASKS + F.spark_partition_id()

@@ -71,6 +71,3 @@ class CrowdingAlerts(StreamJob):
         with cached(runs):
             self.table.upsert(runs.where(F.col("trip_count") >= self.min_trips), commit)
             self.open_runs.upsert(last_per_key(runs, ["route_id"], F.struct("after")), commit)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

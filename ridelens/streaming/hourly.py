@@ -36,9 +36,6 @@ class HourlyTripCounts(StreamJob):
     def store(self, batch: DataFrame, commit: str) -> None:
         self.table.upsert(batch, commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass(kw_only=True)
 class LastHourLeaders(StreamJob):
@@ -53,7 +50,9 @@ class LastHourLeaders(StreamJob):
 
     @property
     def usage(self) -> KeyedTable:
-        schema = "period_start timestamp_ltz, transport_type string, trip_count long, occupancy_sum double, last_seq long"
+        schema = (
+            "period_start timestamp_ltz, transport_type string, trip_count long, occupancy_sum double, last_seq long"
+        )
         return KeyedTable(self.spark, f"{self.output}/usage", schema, ["period_start", "transport_type"])
 
     @property
@@ -84,6 +83,3 @@ class LastHourLeaders(StreamJob):
             )
         )
         self.table.upsert(board, commit)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelens.messages import records
 from ridelens.metrics import rows
 from ridelens.operators.matching import unseen_rows
-from ridelens.schemas import MESSAGES, ROUTE_LOG, TRIPS
+from ridelens.schemas import MESSAGES, QUARANTINE, ROUTE, ROUTE_LOG, TRIP, TRIPS
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable
 from ridelens.streaming.job import StreamJob
@@ -24,8 +24,8 @@ class DecodingJob(StreamJob):
 
     @property
     def quarantine(self) -> AppendTable:
-        """The messages that the job could not use, with their original bytes."""
-        return AppendTable(self.spark, f"{self.output}/quarantine", MESSAGES)
+        """The messages that the job could not use, with their original bytes and the reason."""
+        return AppendTable(self.spark, f"{self.output}/quarantine", QUARANTINE)
 
     def report(self, unusable: DataFrame, commit: str) -> None:
         """Keep and log a batch's unusable messages, if it has any."""
@@ -52,12 +52,9 @@ class TripIngest(DecodingJob):
         return records.decode_trips(self.follow(self.trip_messages, MESSAGES))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.report(records.bad_messages(batch), commit)
+        self.report(records.bad_messages(batch, TRIP), commit)
         self.table.append(records.accepted_trips(batch), commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass(kw_only=True)
 class RouteIngest(DecodingJob):
@@ -76,12 +73,9 @@ class RouteIngest(DecodingJob):
         return records.decode_routes(self.follow(self.route_messages, MESSAGES))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.report(records.bad_messages(batch), commit)
+        self.report(records.bad_messages(batch, ROUTE), commit)
         self.table.append(records.accepted_routes(batch), commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass(kw_only=True)
 class OccupancyPerTrip(DecodingJob):
@@ -100,7 +94,7 @@ class OccupancyPerTrip(DecodingJob):
         return records.decode_trips(self.follow(self.trip_messages, MESSAGES))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.report(records.bad_messages(batch), commit)
+        self.report(records.bad_messages(batch, TRIP), commit)
         values = records.accepted_trips(batch).select(F.col("seq").alias("source_seq"), rows.trip_occupancy_row())
         self.table.append(rows.stamped(values.select("source_seq", "row.*"), commit, "source_seq"), commit)
 
@@ -132,6 +126,3 @@ class UniqueTrips(StreamJob):
     def store(self, batch: DataFrame, commit: str) -> None:
         anonymous = batch.where(F.col("trip_id").isNull())
         self.table.append(unseen_rows(batch, self.table.read(), "trip_id").unionByName(anonymous), commit)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridelens.sources.inputs import open_source
+from ridelens.sources.metrics_table import MetricsTable
+from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.workspace import cached
 
 _log = logging.getLogger(__name__)
@@ -38,6 +40,11 @@ class StreamJob(ABC):
     #: Whether a batch is a plain file scan, which is cheaper to read again than to cache.
     is_plain_scan: ClassVar[bool] = False
 
+    @property
+    @abstractmethod
+    def table(self) -> AppendTable | KeyedTable | MetricsTable:
+        """Where the job keeps its result."""
+
     def prepare(self) -> None:
         """Create what must exist before the first batch."""
 
@@ -49,9 +56,9 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, commit: str) -> None:
         """Write one micro-batch under the given commit name."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """What has been stored so far."""
+        return self.table.read()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take a micro-batch every ``interval``, or without one, process what is there and stop."""

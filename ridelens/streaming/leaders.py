@@ -56,9 +56,6 @@ class Leaders(StreamJob):
         contenders = batch.unionByName(self.table.read(before=commit))
         self.table.replace(first_per_key(contenders, ["board"], -F.col("score"), "reached_seq"), commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass(kw_only=True)
 class LeastOccupiedRoute(StreamJob):
@@ -112,4 +109,5 @@ def _affected_trips(trips: DataFrame, route_records: DataFrame) -> DataFrame:
     since = route_records.agg(F.min(F.unix_micros("ts"))).first()[0]
     if since is None:
         return trips.limit(0)
-    return narrowed(trips.where(F.col("ts") >= F.timestamp_micros(F.lit(since))), "msg_key", route_records.select("msg_key"))
+    recent = trips.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
+    return narrowed(recent, "msg_key", route_records.select("msg_key"))

@@ -40,7 +40,7 @@ class RouteTable(DecodingJob):
         return records.decode_routes(self.follow(self.route_messages, MESSAGES))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.report(records.bad_messages(batch), commit)
+        self.report(records.bad_messages(batch, ROUTE), commit)
         self.table.upsert(_newest_records(records.accepted_routes(batch), MESSAGE), commit)
 
     def result(self) -> DataFrame:
@@ -62,7 +62,8 @@ class RouteCache(DecodingJob):
 
     def store(self, batch: DataFrame, commit: str) -> None:
         has_id = F.col("id").isNotNull()
-        self.report(batch.where(~has_id), commit)
+        anonymous = batch.where(~has_id & (F.col("status") == records.OK)).select(*MESSAGES.names, F.lit("id: missing"))
+        self.report(records.bad_messages(batch, ROUTE).union(anonymous), commit)
         self.table.upsert(last_per_key(batch.where(has_id).select("seq", *ROUTE.names), ["id"], "seq"), commit)
 
     def result(self) -> DataFrame:

@@ -58,9 +58,6 @@ class Publisher(StreamJob):
         self.table.append(batch, commit)
         open_topic(self.spark, self.results_topic).publish(envelope_messages(batch), commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass
 class MetricsService:

@@ -25,7 +25,8 @@ _TRIP_SCOPES = ("route_id", "msg_key", "transport_type", "passenger_name")
 
 def change_log(spark: SparkSession, output: str) -> AppendTable:
     """All changes of metric values. ``is_withdrawn`` says that a group has no value any more."""
-    return AppendTable(spark, f"{output}/changes", schema_of(METRICS, group_key=StringType(), is_withdrawn=BooleanType()))
+    schema = schema_of(METRICS, group_key=StringType(), is_withdrawn=BooleanType())
+    return AppendTable(spark, f"{output}/changes", schema)
 
 
 @dataclass(kw_only=True)
@@ -35,18 +36,19 @@ class Stage(StreamJob):
     trips: str
     route_log: str
 
+    @property
+    def table(self) -> AppendTable:
+        return change_log(self.spark, self.output)
+
     def prepare(self) -> None:
-        change_log(self.spark, self.output).folder.create()
+        self.table.folder.create()
 
     def emit(self, commit: str, *values: DataFrame) -> None:
         """Log frames of the struct ``row``, each with or without an ``is_withdrawn`` column."""
         changes = union_all(values).select("*", "row.*")
         is_withdrawn = F.coalesce("is_withdrawn", F.lit(False)) if "is_withdrawn" in changes.columns else F.lit(False)
         stamped = rows.stamped(changes.withColumn("is_withdrawn", is_withdrawn), commit, "group_key")
-        change_log(self.spark, self.output).append(stamped, commit)
-
-    def result(self) -> DataFrame:
-        return change_log(self.spark, self.output).read()
+        self.table.append(stamped, commit)
 
 
 class PerRecordStage(Stage):
@@ -121,9 +123,7 @@ class TotalsStage(Stage):
             changed("transport_type", "seq").select(
                 rows.type_row(Metric.AVERAGE_PASSENGERS, F.col("total_passengers") / F.col("trip_count"))
             ),
-            self.passenger_leader.read().select(
-                rows.metric_row(Metric.PASSENGER_WITH_MOST_TRIPS, "trip_count", passenger="key")
-            ),
+            self.passenger_leader.read().select(rows.passenger_leader_row("trip_count", "key")),
             routes.select(
                 rows.route_passengers_row("total_passengers", "id", "transport_type"),
                 (~F.col("matched")).alias("is_withdrawn"),
@@ -193,25 +193,33 @@ class HourlyStage(Stage):
         )
         self.hours.upsert(_continue_hours(stored, added), commit)
         hours = self.hours.read()
+        busiest, emptiest = hours.orderBy(*hourly.most_used_first()).limit(1), hours.orderBy("low").limit(1)
         self.emit(
             commit,
-            hours.orderBy(*hourly.most_used_first())
-            .limit(1)
-            .select(rows.metric_row(Metric.MOST_USED_TYPE, "trip_count", transport_type="transport_type")),
-            hours.orderBy("low")
-            .limit(1)
-            .select(rows.metric_row(Metric.LEAST_OCCUPIED_TYPE, "low.value", transport_type="transport_type")),
+            busiest.select(rows.hourly_record_row(Metric.MOST_USED_TYPE, "trip_count")),
+            emptiest.select(rows.hourly_record_row(Metric.LEAST_OCCUPIED_TYPE, "low.value")),
         )
 
 
-class EmptiestRouteStage(Stage, LeastOccupiedRoute):
+class EmptiestRouteStage(Stage):
     """The emptiest route of each type. A late route record can leave a type without any trip."""
 
+    is_plain_scan = True
+
+    @property
+    def tracker(self) -> LeastOccupiedRoute:
+        return LeastOccupiedRoute(
+            self.spark, trips=self.trips, route_log=self.route_log, output=self.output, checkpoint=self.checkpoint
+        )
+
+    def updates(self) -> DataFrame:
+        return self.tracker.updates()
+
     def store(self, batch: DataFrame, commit: str) -> None:
-        super().store(batch, commit)
+        self.tracker.store(batch, commit)
         row = rows.emptiest_route_row("occupancy", "msg_key")
-        current = self.table.read()
-        vanished = self.table.read(before=commit).join(current, "transport_type", "anti")
+        current = self.tracker.table.read()
+        vanished = self.tracker.table.read(before=commit).join(current, "transport_type", "anti")
         self.emit(commit, current.select(row), vanished.select(row, F.lit(True).alias("is_withdrawn")))
 
 

@@ -48,7 +48,9 @@ class PassengersPerRoute(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        schema = "route_id string, total_passengers long, last_seq long, matched boolean, id long, transport_type string"
+        schema = (
+            "route_id string, total_passengers long, last_seq long, matched boolean, id long, transport_type string"
+        )
         return KeyedTable(self.spark, f"{self.output}/route_totals", schema, ["route_id"])
 
     def updates(self) -> DataFrame:
@@ -59,9 +61,6 @@ class PassengersPerRoute(StreamJob):
     def store(self, batch: DataFrame, commit: str) -> None:
         self.table.upsert(describe_route_totals(batch, read_table(self.spark, self.route_log, ROUTE_LOG)), commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass(kw_only=True)
 class TypeTotals(StreamJob):
@@ -73,7 +72,9 @@ class TypeTotals(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        schema = "transport_type string, trip_count long, total_passengers long, avg_passengers double, is_leader boolean"
+        schema = (
+            "transport_type string, trip_count long, total_passengers long, avg_passengers double, is_leader boolean"
+        )
         return KeyedTable(self.spark, f"{self.output}/type_totals", schema)
 
     def updates(self) -> DataFrame:
@@ -82,9 +83,6 @@ class TypeTotals(StreamJob):
     def store(self, batch: DataFrame, commit: str) -> None:
         self.table.replace(mark_first(batch, "is_leader", -F.col("total_passengers"), "transport_type"), commit)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 @dataclass(kw_only=True)
 class NetworkOccupancy(StreamJob):
@@ -134,6 +132,3 @@ class NetworkOccupancy(StreamJob):
             for basis in ("announced", "current")
         }
         self.table.replace(self.per_route.read().agg(*sums).dropna().withColumns(occupancies), commit)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from ridelens.operators import skew
 from ridelens.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
@@ -30,6 +31,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def salt_small_tables():
+    """Have small inputs take the same join plans as large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_SALTED_ROWS", 0)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at several scales."""

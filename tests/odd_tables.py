@@ -12,11 +12,13 @@ from datetime import datetime, timedelta
 from tests import builders
 
 KEYS = ["1"] * 6 + ["2", "3", "4", "5", "017", "17 ", "R-17", "", "9" * 19, "1\n", None]
-TYPES = ["Bus"] * 3 + ["bus", "Bus ", "", "Café", "Café", "Ａ", "\U0001f68c", None]
+TYPES = ["Bus"] * 3 + ["bus", "Bus ", "", "Caf\u00e9", "Cafe\u0301", "\uff21", "\U0001f68c", None]
 PLACES = ["A", "A", "B", "C", 'say "hi"\\\n\x1f', "", None]
 NAMES = ["Ada"] * 3 + ["Bo", "Cy", "", None]
 CAPACITIES = [0, -4, 1, 32, 32, 32, 64, 2**30]
 COUNTS = [0, 0, 1, 1, -1, -16, 16, 30, 32, 32, 64, 64]
+ROUTE_IDS = [1, 1, 1, 2, 3, 4, 41, 99, None]
+ARGUMENTS = [builders.metric_id(1), builders.metric_id(1).upper(), builders.metric_id(999), "a/b=c", "x", "", None]
 BROKEN = [None, b"", b"{oops", b"\xff\xfe", b"[{}]", b"7", b"{'id':1}", b'{"capacity":"many"}', b'{"origin":[]}']
 
 
@@ -87,8 +89,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             transporttype=pick(["", None, "Bus"]),
         )
 
-    ids = [1, 1, 1, 2, 3, 4, 41, 99, None]
-    arguments = [builders.metric_id(1), builders.metric_id(1).upper(), builders.metric_id(999), "a/b=c", "x", "", None]
+    def request(seq: int) -> dict:
+        verb = pick(["POST", "PUT", "PUT", "put"])
+        return builders.request(seq, verb, path_id=pick(ROUTE_IDS), body_id=pick(ROUTE_IDS), **attributes())
+
+    def lookup() -> dict:
+        kind = pick(["all", "id", "id", "type", "ID"])
+        return {"ts": builders.MONDAY, "lookup_kind": kind, "lookup_arg": pick(ARGUMENTS)}
+
     extreme = {"capacity": 2**30, "current_passengers": 2**31 - 1}
     return {
         "trips": [trip(seq) | (extreme if seq % 50 == 0 else {}) for seq in seqs(600)],
@@ -97,13 +105,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "route_messages": messages([builders.as_message(route_record(seq)) for seq in seqs(120)]),
         "result_messages": messages([result(seq) for seq in seqs(100)]),
         "route_catalog": [builders.route(each, **attributes() | {"capacity": 50}) for each in [-1, *range(1, 41)]],
-        "route_requests": [
-            builders.request(seq, pick(["POST", "PUT", "PUT", "put"]), path_id=pick(ids), body_id=pick(ids), **attributes())
-            for seq in seqs(250)
-        ],
+        "route_requests": [request(seq) for seq in seqs(250)],
         "metric_store": [metric(number) for number in range(60)],
-        "metric_requests": [
-            {"ts": builders.MONDAY, "lookup_kind": pick(["all", "id", "id", "type", "ID"]), "lookup_arg": pick(arguments)}
-            for _ in range(300)
-        ],
+        "metric_requests": [lookup() for _ in range(300)],
     }

@@ -86,8 +86,9 @@ def test_occupancy_predictions_beat_the_mean(spark, generated):
 
 
 def test_the_forecast_beats_a_flat_rate(spark, generated):
-    sql = f"""SELECT transport_type, count(*) / 24 / (SELECT count(DISTINCT day) FROM {SPLIT_TRIPS} WHERE NOT is_held_out)
-              FROM {SPLIT_TRIPS} WHERE NOT is_held_out AND transport_type IS NOT NULL GROUP BY 1"""
+    earlier = f"{SPLIT_TRIPS} WHERE NOT is_held_out"
+    sql = f"""SELECT transport_type, count(*) / 24 / (SELECT count(DISTINCT day) FROM {earlier})
+              FROM {earlier} AND transport_type IS NOT NULL GROUP BY 1"""
     flat_rates = dict(rows_of(run_sql(generated, sql)))
     sql = f"SELECT transport_type, date_trunc('hour', ts), count(*) FROM {SPLIT_TRIPS} WHERE is_held_out GROUP BY 1, 2"
     busy_hours = [row for row in rows_of(run_sql(generated, sql)) if row[0] in flat_rates]

@@ -23,7 +23,8 @@ def test_occupancy_halves_go_away_from_zero(spark):
     counts = [*range(-40, 41), 201, -(2**31), 2**31 - 1]
     pairs = [(count, seats) for count in counts for seats in (1, 3, 32, 160, 4000, 20_000, 2**31 - 1)]
     trips = as_frame(spark, "trips", [trip(0, current_passengers=count, capacity=seats) for count, seats in pairs])
-    exact = [(*pair, float((Decimal(100 * pair[0]) / pair[1]).quantize(Decimal("0.01"), ROUND_HALF_UP))) for pair in pairs]
+    cent = Decimal("0.01")
+    exact = [(*pair, float((Decimal(100 * pair[0]) / pair[1]).quantize(cent, ROUND_HALF_UP))) for pair in pairs]
     assert rows_of(trips.select("current_passengers", "capacity", rounded_occupancy())) == sorted(exact)
 
 

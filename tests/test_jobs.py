@@ -94,9 +94,9 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path, stoppe
     arrivals = [as_message(trip(1, trip_id="a")), as_message(trip(2, trip_id=None)), message(3, b"\xff")]
     write_tables(tmp_path, trips=archive, trip_messages=arrivals)
     places = input_paths(str(tmp_path), "trips", "trip_messages") | {"output": str(tmp_path / "out")}
-    with stopped_before("-changes-"):
-        messages.merge_new_trips(spark, **places, run_id="one")
-    for run_id in ("one", "two"):
+    for run_id, last_write in [("one", "-snapshot-"), ("two", "-changes-")]:
+        with stopped_before(last_write):
+            messages.merge_new_trips(spark, **places, run_id=run_id)
         merged = messages.merge_new_trips(spark, **places, run_id=run_id)
         assert rows_of(merged, "came_from", "seq") == [("archive", 2), ("archive", 12), ("message", 1), ("message", 2)]
         assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "seq", "msg_value") == [(3, b"\xff")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelens.messages import envelopes, records
 from ridelens.plans import store
+from ridelens.reports.quality import message_defects
 from ridelens.schemas import METRICS, TRIP
 from ridelens.sources.inputs import read_inputs
 from tests.builders import as_frame, envelope, message, metric_id, route
@@ -56,7 +57,21 @@ def test_good_trip_messages_convert(spark):
 
 def test_bad_trip_messages_keep_their_bytes(spark):
     decoded = records.decode_trips(messages_of(spark, BAD_TRIPS))
-    assert rows_of(records.bad_messages(decoded), "seq", "msg_value") == list(enumerate(BAD_TRIPS))
+    assert rows_of(records.bad_messages(decoded, TRIP), "seq", "msg_value") == list(enumerate(BAD_TRIPS))
+
+
+def test_defects_are_counted_by_reason(spark):
+    trips = [None, b"{oops", b"{}", b"", b"\xff", b"[]", {"capacity": "many"}, {"capacity": 2**31}, {"origin": []}]
+    assert rows_of(message_defects(messages_of(spark, trips), messages_of(spark, [None, {"id": "R-1"}]))) == [
+        ("routes", "id: not a number", 1, 1, 1),
+        ("trips", "capacity: not a number", 1, 6, 6),
+        ("trips", "capacity: out of range", 1, 7, 7),
+        ("trips", "no value", 1, 0, 0),
+        ("trips", "not JSON", 2, 1, 3),
+        ("trips", "not UTF-8", 1, 4, 4),
+        ("trips", "not an object", 1, 5, 5),
+        ("trips", "origin: not text", 1, 8, 8),
+    ]
 
 
 def test_a_null_route_value_is_a_delete_and_an_empty_one_is_bad(spark):

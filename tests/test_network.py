@@ -14,7 +14,7 @@ from tests.compare import assert_rows
 
 
 def catalog_of(spark, links):
-    routes = [route(number, origin=origin, destination=destination) for number, (origin, destination) in enumerate(links)]
+    routes = [route(number, origin=ends[0], destination=ends[1]) for number, ends in enumerate(links)]
     return as_frame(spark, "route_catalog", routes)
 
 

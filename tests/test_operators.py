@@ -98,8 +98,8 @@ def test_as_of_join_takes_the_last_version_not_after_the_row(spark):
     log = [route_record(seq, 1, **stamp(seq)) for seq in range(150)]
 
     def applying(row):
-        known = [each for each in log if row["msg_key"] and each["msg_key"] == row["msg_key"] and each["ts"] <= row["ts"]]
-        return max(known, key=lambda each: (each["ts"], each["seq"]))["seq"] if known else None
+        known = [each for each in log if each["msg_key"] == row["msg_key"] and each["ts"] <= row["ts"]]
+        return max(known, key=lambda each: (each["ts"], each["seq"]))["seq"] if known and row["msg_key"] else None
 
     joined = as_of_join(as_frame(spark, "trips", trips), as_frame(spark, "route_log", log), "msg_key", "route")
     assert_rows(joined.select("seq", F.col("route.seq").alias("found")), [(row["seq"], applying(row)) for row in trips])
@@ -108,7 +108,7 @@ def test_as_of_join_takes_the_last_version_not_after_the_row(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     rows = series(spark, skewed).repartition(5, "seq")
-    table = series(spark, [(key, 0, 1) for key in ("hot", "cold1", "absent", None)]).select("key", F.lit(1).alias("hit"))
+    table = series(spark, [(key, 0, 1) for key in ("hot", "cold1", "absent", None)]).toDF("key", "zero", "one")
     hot_keys = HotKeys.find(rows, ["key"])
     assert len(hot_keys.shards) == 2
     assert_rows(hot_keys.join(rows, table, how), rows_of(rows.join(table, "key", how)))

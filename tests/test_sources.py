@@ -42,10 +42,11 @@ def test_upserts_survive_compaction_and_retries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.replace(pairs(spark, kept=0, changed=0), "initial")
-    for step in [1, 2, 3, 3, 4, 2]:
+    for step in [1, 2, 3, 3, 4]:
         table.upsert(pairs(spark, changed=step, **{f"new{step}": step}), f"step-{step}")
+        assert dict(rows_of(table.read(before=f"step-{step}")))["changed"] == step - 1
+    table.upsert(pairs(spark, changed=-1), "step-2")
     assert dict(rows_of(table.read())) == {"kept": 0, "changed": 4, "new1": 1, "new2": 2, "new3": 3, "new4": 4}
-    assert dict(rows_of(table.read(before="step-2"))) == {"kept": 0, "changed": 1, "new1": 1}
     assert not any("initial" in path or "step-2" in path for path in table.read().inputFiles())
 
 

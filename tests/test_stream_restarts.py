@@ -26,6 +26,8 @@ STREAMS = {
     "metrics_service": (service.MetricsService, ["trip_messages", "route_messages"]),
     "load_metrics": (loader.MetricsLoader, ["result_messages"]),
     "ensure_metrics_table": (loader.EvolvingMetricsLoader, ["result_messages"]),
+    "read_trips": (ingest.TripIngest, ["trip_messages"]),
+    "read_routes": (ingest.RouteIngest, ["route_messages"]),
     "stream_unique_trips": (ingest.UniqueTrips, ["trips"]),
     "stream_route_table": (routes.RouteTable, ["route_messages"]),
     "routes_by_payload_id": (routes.RouteCache, ["route_messages"]),

@@ -84,7 +84,7 @@ def test_the_route_cache_reports_bad_messages_and_null_ids(feed):
     values = [b"{oops", {"origin": "North"}, {"id": "4"}, None]
     job = feed(RouteCache, route_messages=[message(seq, value, msg_key="4") for seq, value in enumerate(values)])
     assert rows_of(job.catch_up(), "id", "seq") == [(4, 2)]
-    assert rows_of(job.quarantine.read(), "seq") == [(0,), (1,)]
+    assert rows_of(job.quarantine.read(), "seq", "reason") == [(0, "not JSON"), (1, "id: missing")]
 
 
 def test_declared_fields_become_typed_columns(feed):

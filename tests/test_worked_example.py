@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from ridelens.metrics import history, hourly, keyed_results, leaders, rows, totals
+from ridelens.metrics import history, hourly, leaders, totals
+from ridelens.metrics.final import final_rows
+from ridelens.metrics.keyed_results import keyed_results
 from ridelens.metrics.names import Metric
 from ridelens.routes.changelog import route_change_feed
 from tests.builders import as_frame, at, route_record, trip
@@ -78,14 +80,10 @@ def trips(spark):
     return as_frame(spark, "trips", records)
 
 
-@pytest.fixture(scope="module")
-def metric_rows(trips, route_log):
-    return rows_of(rows.all_metrics(trips, route_log).drop("operatorname"))
-
-
 @pytest.mark.parametrize("metric", Metric)
-def test_published_metric(metric_rows, metric):
-    assert [row[1:] for row in metric_rows if row[0] == metric.value] == EXPECTED[metric]
+def test_published_metric(trips, route_log, metric):
+    expected = [(metric.value, *row[:-1], "", row[-1]) for row in EXPECTED[metric]]
+    assert rows_of(final_rows(metric, trips, route_log)) == expected
 
 
 def test_metrics_as_their_names_read(trips, route_log):
@@ -112,8 +110,8 @@ def test_only_the_update_is_a_change(route_log):
 
 def test_keyed_results(spark, trips, route_log):
     seatless = trip(10, route_id=None, transport_type=None, passenger_name=None, capacity=0, current_passengers=0)
-    found = rows_of(keyed_results.keyed_results(trips.union(as_frame(spark, "trips", [seatless])), route_log))
-    results = {metric: [row[1:3] for row in found if row[0] == metric.value] for metric in Metric}
+    all_trips = trips.union(as_frame(spark, "trips", [seatless]))
+    results = {each: rows_of(keyed_results(each, all_trips, route_log), "msg_key", "msg_value") for each in Metric}
 
     assert dict(results[Metric.PASSENGERS_PER_ROUTE])["2"] == (
         '{"routeID":2,"origin":"North","destination":"South","capacity":100,'
