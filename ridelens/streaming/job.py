@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
@@ -11,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridelens.session import fitting_state_partitions
+from ridelens.sources.files import no_rows
 from ridelens.sources.inputs import open_source
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.workspace import cached
 
+ROWS_PER_TASK = 100_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,7 +70,8 @@ class StreamJob(ABC):
         self.prepare()
         writer = self.updates().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.trigger(**trigger).foreachBatch(self._handle).start()
+        with fitting_state_partitions(self.spark):
+            return writer.trigger(**trigger).foreachBatch(self._handle).start()
 
     def drain(self) -> None:
         """Process all input that is there now."""
@@ -90,4 +96,11 @@ class StreamJob(ABC):
             row_count = batch.count()
             _log.info("%s: batch %d has %d rows", type(self).__name__, number, row_count)
             if row_count:
-                self.store(batch, commit)
+                self.store(self._sized_to_fit(batch, row_count), commit)
+
+    def _sized_to_fit(self, batch: DataFrame, row_count: int) -> DataFrame:
+        """Keep a small batch from becoming one task and one file per state partition.
+
+        The union moves it from the stream's session, where adaptive execution is off, to the job's own.
+        """
+        return no_rows(self.spark, batch.schema).union(batch).coalesce(math.ceil(row_count / ROWS_PER_TASK))

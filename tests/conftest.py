@@ -13,6 +13,9 @@ from ridelens.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+# On small inputs the JVM's optimising compiler costs more time than it saves.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{QUICK_COMPILER_ONLY} -Dderby.system.home={scratch}",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
