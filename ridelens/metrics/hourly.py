@@ -9,6 +9,7 @@ from ridelens.functions.clock import HOUR, hour_start, shifted
 from ridelens.functions.occupancy import occupancy_or_zero
 from ridelens.operators.picks import first_per_key, mark_first
 from ridelens.operators.timeline import Timeline, highest, row_count, total
+from ridelens.workspace import materialize
 
 #: How long after its end an hour still takes trips in the live metrics.
 GRACE_HOURS = 23
@@ -111,5 +112,5 @@ def least_occupied_type_hourly_as_named(trips: DataFrame) -> DataFrame:
 
 
 def _hourly_winners(trips: DataFrame, order: list[Column]) -> DataFrame:
-    winners = first_per_key(usage_per_type(typed_trips(trips)), ["hour_start"], *order)
+    winners = materialize(first_per_key(usage_per_type(typed_trips(trips)), ["hour_start"], *order))
     return mark_first(winners, "is_last_hour", -F.unix_micros("hour_start"))

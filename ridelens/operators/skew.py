@@ -46,6 +46,8 @@ class Slices:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[tuple]
+    #: Roughly the share of all rows that belong to split keys.
+    split_share: float = 0.0
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -55,7 +57,8 @@ class Slices:
         step = SAMPLES_PER_SLICE
         cuts = [cut for positions in by_key for cut in positions[step : len(positions) - step + 1 : step]]
         exact = [cut for cut in cuts if all(abs(part) < _EXACT_IN_DOUBLE for part in cut[:-1])]
-        return cls(keys, order, _shortest_distinct(exact[: MAX_SLICES - 1], 2 if keys else 1))
+        split_share = sum(len(positions) / len(sample) for positions in by_key if len(positions) >= 2 * step)
+        return cls(keys, order, _shortest_distinct(exact[: MAX_SLICES - 1], 2 if keys else 1), split_share)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column: the number of cuts at or before each row.

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.skew import SLICE, Slices
 
+_NEARLY_ALL = 0.9
+
 
 class Measure(NamedTuple):
     """An aggregate that can be computed in parts. Like Spark's own, it skips nulls."""
@@ -125,9 +127,15 @@ class Timeline:
         return Timeline(rows, self.slices)
 
     def _summarize(self, aggregates: dict[str, Column]) -> DataFrame:
-        """One row for each slice of each split key."""
-        split = self.sliced.where(self.slices.is_split())
-        return split.groupBy(*self.slices.keys, SLICE).agg(*[each.alias(name) for name, each in aggregates.items()])
+        """One row for each slice of each split key.
+
+        Filtering out the other keys first normally leaves little to aggregate. Where it would leave
+        nearly everything, filtering last lets a chained step reuse the shuffle of the step before.
+        """
+        group, named = [*self.slices.keys, SLICE], [each.alias(name) for name, each in aggregates.items()]
+        if self.slices.split_share < _NEARLY_ALL:
+            return self.sliced.where(self.slices.is_split()).groupBy(*group).agg(*named)
+        return self.sliced.groupBy(*group).agg(*named, F.bool_or(self.slices.is_split()).alias("_kept")).where("_kept")
 
     def _with_context(self, rows: DataFrame, summary: DataFrame, fields: dict[str, Column]) -> DataFrame:
         """Give each row the struct ``_context`` from its slice's summary; null if its key is not split."""

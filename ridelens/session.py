@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # This check takes the temporary file that a kill during a stream's first start leaves for another query's data.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # With a file open for each metric, writes to the metrics table need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # One micro-batch of the metrics service generates more classes than the default cache holds.

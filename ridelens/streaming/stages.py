@@ -12,6 +12,7 @@ from ridelens.functions.occupancy import occupancy, occupancy_or_zero
 from ridelens.metrics import hourly, rows, totals
 from ridelens.metrics.names import Metric
 from ridelens.operators.picks import union_all
+from ridelens.reports.quality import tap
 from ridelens.routes.changelog import announced_routes, keyed_records
 from ridelens.schemas import METRICS, ROUTE_LOG, TRIPS, schema_of
 from ridelens.sources.inputs import read_table
@@ -66,7 +67,10 @@ class PerRecordStage(Stage):
 
 
 class TotalsStage(Stage):
-    """The seven metrics made of sums, counts and maxima, from one aggregation keyed by ``scope`` and ``key``."""
+    """The seven metrics made of sums, counts and maxima, from one aggregation keyed by ``scope`` and ``key``.
+
+    The stream's progress reports each batch's trips and their defects under ``trip_flow``.
+    """
 
     output_mode = "update"
 
@@ -76,7 +80,7 @@ class TotalsStage(Stage):
 
     def updates(self) -> DataFrame:
         network = F.lit("")
-        trips = self.follow(self.trips, TRIPS).select(
+        trips = tap(self.follow(self.trips, TRIPS), "trip_flow").select(
             _scopes(network=network, **{name: F.col(name) for name in _TRIP_SCOPES}),
             "seq",
             "ts",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ridelens.plans.directory import named_queries
@@ -13,6 +15,10 @@ from tests.compare import assert_matches_sql
 QUERIES = named_queries()
 
 
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, run_ahead, data_root, odd_folder, tmp_path_factory):
     folders = {
@@ -23,6 +29,7 @@ def outcomes(spark, run_ahead, data_root, odd_folder, tmp_path_factory):
 
     def check(name, tables):
         result = QUERIES[name](spark, str(folders[tables]))
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
         if has_expected_sql(name):
             assert_matches_sql(result, name, folders[tables])
         else:
@@ -35,3 +42,9 @@ def outcomes(spark, run_ahead, data_root, odd_folder, tmp_path_factory):
 @pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
 def test_query(outcomes, name, tables):
     outcomes[frozenset([name, tables])].result()
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, odd_folder):
+    assert "EqualTo(metrictype,TotalPassengersPerRoute)" in plan_of(QUERIES["metrics_by_type"](spark, str(odd_folder)))
+    scans = re.findall("ReadSchema: (.*)", plan_of(QUERIES["running_leader"](spark, str(odd_folder))))
+    assert set(scans) == {"struct<seq:bigint,passenger_name:string>"}

@@ -15,6 +15,7 @@ from ridelens.streaming.ingest import OccupancyPerTrip
 from ridelens.streaming.loader import EvolvingMetricsLoader
 from ridelens.streaming.routes import RouteCache
 from ridelens.streaming.service import MetricsService
+from ridelens.streaming.totals import TypeTotals
 from tests.builders import as_frame, as_message, at, envelope, message, metric, route_record, trip, write_tables
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -79,6 +80,13 @@ def test_files_can_be_taken_one_at_a_time(feed):
     assert rows_of(job.catch_up(), "seq") == [(0,), (1,), (2,)]
 
 
+def test_a_kill_during_the_first_start_does_not_block_the_next(feed, tmp_path):
+    offsets = tmp_path / "checkpoint" / "offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    assert rows_of(feed(TypeTotals, trips=[trip(1)]).catch_up()) == [("Bus", 1, 25, 25.0, True)]
+
+
 def test_the_route_cache_reports_bad_messages_and_null_ids(feed):
     # The first message is made up to be undecodable.
     values = [b"{oops", {"origin": "North"}, {"id": "4"}, None]
@@ -120,6 +128,8 @@ def test_the_running_service_withdraws_values_when_a_delete_arrives_late(feed, t
     finally:
         for query in queries:
             query.stop()
+    observed = [progress.observedMetrics for query in queries for progress in query.recentProgress]
+    assert sum(each["trip_flow"].trip_count for each in observed if "trip_flow" in each) == 1
     assert len(before) == 13
     assert before - after == {"TotalPassengersPerRoute", "RoutesWithLeastOccupancyPerTransportType"}
 
