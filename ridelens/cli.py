@@ -1,4 +1,4 @@
-"""The command line: ``query`` runs a named query, ``job`` a batch job, and ``stream`` a streaming job."""
+"""The command line: named queries, batch jobs, streaming jobs, and listings of what they stored."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.jobs import messages, metrics, routes
+from ridelens.jobs import listings, messages, metrics, routes
 from ridelens.plans.directory import named_queries, public_functions
 from ridelens.session import build_session
 from ridelens.streaming.alerts import CrowdingAlerts
@@ -48,66 +49,61 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ridelens").setLevel(logging.INFO)
-    run = options.pop("run")
-    run(build_session(), **options)
-
-
-def _run_query(spark: SparkSession, target: Callable, tables: str, output: str | None, show: int) -> None:
-    result = target(spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
+    run, show, save = options.pop("run"), options.pop("show"), options.pop("save")
+    result = run(build_session(), **options)
+    if save:
+        result.write.parquet(save)
+    elif show:
         result.show(show, truncate=40)
 
 
-def _run_job(spark: SparkSession, target: Callable, **options: str) -> None:
-    target(spark, **options)
-
-
-def _run_stream(spark: SparkSession, target: type, every: str | None, **options: str) -> None:
-    job = target(spark, **options)
-    if every:
-        job.start(every)
-        spark.streams.awaitAnyTermination()
-    else:
-        job.drain()
+def _run_stream(job_class: type, spark: SparkSession, every: str | None, **options: str) -> DataFrame:
+    job = job_class(spark, **options)
+    if every is None:
+        return job.catch_up()
+    job.start(every)
+    spark.streams.awaitAnyTermination()
+    return job.result()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridelens", description="Analytics for public-transport trips and routes.")
     kinds = parser.add_subparsers(required=True)
 
-    def commands(kind: str, summary: str, run: Callable) -> Callable[[Callable], argparse.ArgumentParser]:
-        names = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
-
-        def add(target: Callable) -> argparse.ArgumentParser:
-            name = re.sub(r"(?<=.)([A-Z])", r"_\1", target.__name__).lower()
-            description = inspect.getdoc(target).replace("``", "")
-            command = names.add_parser(name, help=description.splitlines()[0], description=description)
-            command.set_defaults(run=run, target=target)
-            return command
+    def group(kind: str, summary: str) -> Callable[..., argparse.ArgumentParser]:
+        return kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME").add_parser
 
-        return add
-
-    add_query = commands("query", "run a named query over a folder of tables", _run_query)
+    add_query = group("query", "run a named query over a folder of tables")
     for query in named_queries().values():
-        command = add_query(query)
-        command.add_argument("--tables", required=True, help="the folder that holds <table>.parquet")
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        command.add_argument("--show", type=int, default=20, help="how many rows to show")
+        command = _add_command(add_query, query, query, show=20)
+        command.add_argument("--tables", dest="folder", required=True, help="the folder that holds <table>.parquet")
 
-    add_job = commands("job", "run a batch job between locations", _run_job)
+    add_job = group("job", "run a batch job between locations")
     for job in public_functions(metrics, routes, messages).values():
-        _add_keyword_options(add_job(job), job)
+        _add_command(add_job, job, job, show=0)
 
-    add_stream = commands("stream", "run a streaming job", _run_stream)
+    add_stream = group("stream", "run a streaming job")
     for stream in STREAMS:
-        command = add_stream(stream)
-        _add_keyword_options(command, stream)
+        command = _add_command(add_stream, stream, partial(_run_stream, stream), show=0)
         command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+
+    for listing in public_functions(listings).values():
+        _add_command(kinds.add_parser, listing, listing, show=20)
     return parser
 
 
+def _add_command(add_parser: Callable, target: Callable, run: Callable, show: int) -> argparse.ArgumentParser:
+    """A command with the name, description and keyword parameters of ``target``."""
+    name = re.sub(r"(?<=.)([A-Z])", r"_\1", target.__name__).lower()
+    description = inspect.getdoc(target).replace("``", "")
+    command = add_parser(name, help=description.splitlines()[0], description=description)
+    command.set_defaults(run=run)
+    _add_keyword_options(command, target)
+    command.add_argument("--show", type=int, default=show, help="how many rows of the result to print")
+    command.add_argument("--save", help="write the result to this new Parquet folder instead")
+    return command
+
+
 def _add_keyword_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:

@@ -17,7 +17,8 @@ def canonical_uuid(text: Column) -> Column:
 def stable_uuid(*parts: Column | str) -> Column:
     """A name-based UUID (version 3 layout): a task that runs again gives the same row the same id."""
     digest = F.md5(F.concat_ws("\x1f", *parts))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    with_version, with_variant = F.concat(F.lit("3"), digest.substr(14, 3)), F.concat(F.lit("8"), digest.substr(18, 3))
+    return F.concat_ws("-", digest.substr(1, 8), digest.substr(9, 4), with_version, with_variant, digest.substr(21, 12))
 
 
 def route_number(route_id: Column) -> Column:

@@ -12,32 +12,44 @@ from ridelens.routes import catalog, changelog
 from ridelens.schemas import ROUTE, ROUTE_LOG, ROUTE_REQUESTS
 from ridelens.sources.files import Folder
 from ridelens.sources.inputs import read_table
-from ridelens.sources.tables import AppendTable, KeyedTable, save_snapshot
+from ridelens.sources.route_table import route_table
+from ridelens.sources.tables import AppendTable, save_snapshot
 from ridelens.sources.topics import open_topic
 from ridelens.workspace import materialize
 
 
-def route_catalog_service(spark: SparkSession, *, route_catalog: str, route_requests: str, output: str) -> DataFrame:
+def route_catalog_service(
+    spark: SparkSession,
+    *,
+    route_catalog: str,
+    route_requests: str,
+    output: str,
+    routes_topic: str | None = None,
+    changes_topic: str | None = None,
+) -> DataFrame:
     """Apply the requests not applied before to the stored route table, publish the saves, and list the table.
 
-    The table starts as ``route_catalog``. What each request does is first recorded in a journal, and
-    the table, the rejects and the topic are written from there. A run begins by completing the last
-    journal entry, so after a stop at any point every request still takes effect exactly once.
+    The table starts as ``route_catalog``. Saves go to ``routes_topic``, by default a folder under
+    ``output``; real updates also go to ``changes_topic`` if one is given.
+
+    What each request does is first recorded in a journal, and everything else is written from there.
+    A run begins by completing the last journal entry, so after a stop at any point every request
+    still takes effect exactly once.
     """
-    initial = read_table(spark, route_catalog, ROUTE).withColumn("last_seq", F.lit(None).cast("long"))
-    routes = KeyedTable(spark, f"{output}/routes", initial.schema, ["id"])
-    routes.replace(initial, "initial")
+    routes = route_table(spark, output)
+    if routes.is_new():
+        routes.replace(read_table(spark, route_catalog, ROUTE).withColumn("last_seq", F.lit(None)), "initial")
     journal = Folder(spark, f"{output}/journal")
+    saves_topic = routes_topic or f"{output}/topics/{catalog.ROUTES_TOPIC}"
 
     def carry_out(entry: str) -> DataFrame:
         decisions = spark.read.parquet(journal.child(entry))
-        topic = open_topic(spark, f"{output}/topics/{catalog.ROUTES_TOPIC}")
-        run_together(
-            spark,
-            lambda: routes.upsert(catalog.saved_routes(decisions), entry),
-            lambda: _store_rejects(catalog.rejections(decisions), output, entry),
-            lambda: topic.publish(_in_request_order(catalog.saves(decisions)), entry),
-        )
+        if not routes.has(entry):
+            _store_rejects(catalog.rejections(decisions), output, entry)
+            _publish_in_order(catalog.saves(decisions), saves_topic, entry)
+            if changes_topic:
+                _publish_in_order(catalog.real_updates(decisions), changes_topic, entry)
+            routes.upsert(catalog.saved_routes(decisions), entry)
         return decisions
 
     waiting = read_table(spark, route_requests, ROUTE_REQUESTS)
@@ -85,7 +97,7 @@ def route_edit_messages(
     saves = materialize(catalog.saves(catalog.decide_requests(routes, requests)))
     by_topic = {catalog.ROUTES_TOPIC: saves, catalog.CHANGES_TOPIC: materialize(catalog.real_updates(saves))}
     for name, edits in by_topic.items():
-        open_topic(spark, f"{output}/{name}").publish(_in_request_order(edits), run_id)
+        _publish_in_order(edits, f"{output}/{name}", run_id)
     return union_all(
         edits.select(F.lit(name).alias("topic"), "seq", F.col("id").cast("string").alias("msg_key"), *ROUTE.names)
         for name, edits in by_topic.items()
@@ -95,7 +107,7 @@ def route_edit_messages(
 def route_change_feed(spark: SparkSession, *, route_log: str, output: str, run_id: str) -> DataFrame:
     """Send the new image of every real route update to the topic ``output``, and list the updates."""
     feed = materialize(changelog.route_change_feed(read_table(spark, route_log, ROUTE_LOG)))
-    open_topic(spark, output).publish(_in_request_order(feed), run_id)
+    _publish_in_order(feed, output, run_id)
     return feed
 
 
@@ -104,9 +116,10 @@ def route_versions(spark: SparkSession, *, route_log: str, output: str, run_id:
     return save_snapshot(changelog.route_versions(read_table(spark, route_log, ROUTE_LOG)), output, run_id)
 
 
-def _in_request_order(routes: DataFrame) -> DataFrame:
+def _publish_in_order(routes: DataFrame, topic: str, commit: str) -> None:
     """Ranges of ``seq`` keep each route's messages in order and still spread a much-edited route over tasks."""
-    return encode_routes(routes.repartitionByRange("seq").sortWithinPartitions("seq"))
+    ordered = routes.repartitionByRange("seq").sortWithinPartitions("seq")
+    open_topic(routes.sparkSession, topic).publish(encode_routes(ordered), commit)
 
 
 def _store_rejects(rejects: DataFrame, output: str, commit: str) -> None:

@@ -16,14 +16,10 @@ from ridelens.workspace import materialize
 _HOURS = range(24)
 
 
-def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int = 20, starts: int = 5) -> DataFrame:
-    """Cluster routes by k-means on the shares of their trips in each UTC hour.
-
-    Each route gets its ``peak_hour`` and the ``squared_distance`` of its shares from its cluster's mean.
-    One start of k-means often ends in a poor local optimum, so the best of several is kept.
-    """
+def route_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
+    """Each route with enough trips, its ``peak_hour``, and its ``profile``: the share of its trips in each UTC hour."""
     by_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in _HOURS])
-    routes = materialize(
+    return (
         trips.where(F.col("route_id").isNotNull())
         .select("route_id", hour_of_day().alias("hour"))
         .groupBy("route_id")
@@ -36,18 +32,26 @@ def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int
             F.transform("by_hour", lambda count: count / F.col("trip_count")).alias("profile"),
         )
     )
+
+
+def cluster_routes_by_hours(trips: DataFrame, clusters: int = 4, min_trips: int = 20, starts: int = 5) -> DataFrame:
+    """Each route's k-means cluster, and the ``squared_distance`` of its profile from the cluster's mean.
+
+    One start of k-means often ends in a poor local optimum, so the best of several is kept.
+    """
+    routes = materialize(route_profiles(trips, min_trips))
+    described = routes.drop("profile").columns
     # KMeans fails unless it has two different points.
     if len(routes.select("profile").distinct().take(2)) < 2:
-        assigned = routes.withColumn("cluster_id", F.lit(0))
-    else:
-        points = routes.withColumn("features", array_to_vector(F.col("profile")))
-        attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
-        models = run_together(trips.sparkSession, *[partial(each.fit, points) for each in attempts])
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        return routes.select(*described, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("squared_distance"))
+
+    points = routes.withColumn("features", array_to_vector(F.col("profile")))
+    attempts = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts)]
+    models = run_together(trips.sparkSession, *[partial(each.fit, points) for each in attempts])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     centres = assigned.groupBy("cluster_id").agg(mean_profile.alias("centre"))
     gaps = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
-        "route_id", "trip_count", "peak_hour", "cluster_id", distance.alias("squared_distance")
-    )
+    distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap).alias("squared_distance")
+    return assigned.join(F.broadcast(centres), "cluster_id").select(*described, "cluster_id", distance)

@@ -17,7 +17,7 @@ from typing import TypeVar
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 SLICE = "_slice"
 
@@ -31,6 +31,9 @@ MIN_SALTED_ROWS = 50_000
 # Bucketizer compares doubles, which tell integers and their halves apart up to this size.
 _EXACT_IN_DOUBLE = 2**52
 
+# A sum of doubles can differ in its last bit when a task runs again, so no salt may depend on one.
+_REPRODUCIBLE_TYPES = (IntegralType, StringType, TimestampType)
+
 Digit = TypeVar("Digit", int, Column)
 
 
@@ -105,16 +108,18 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``table`` with few rows per key, by an inner, left, semi or anti join.
 
-        A hot key's rows are dealt to its shards by the partition they come from, which spreads even
-        identical rows, and its entries in ``table`` are copied to every shard.
+        A hot key's entries in ``table`` are copied to all its shards. Its rows are dealt to them by
+        their content and by the partition they come from, which spreads even identical rows.
         """
         if not self.shards:
             return rows.join(table, list(self.keys), how)
         entries = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
         listed = F.expr(f"map({entries})[{_hash_sql(self.keys)}]")
-        shard_count = F.when(_hash_is_among(self.keys, self.shards), listed).otherwise(1)
-        dealt = rows.withColumn("_shard", F.spark_partition_id() % shard_count)
-        copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
+        is_hot = _hash_is_among(self.keys, self.shards)
+        content = [field.name for field in rows.schema if isinstance(field.dataType, _REPRODUCIBLE_TYPES)]
+        salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *content), listed)).otherwise(0)
+        dealt = rows.withColumn("_shard", salt)
+        copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.when(is_hot, listed - 1).otherwise(0))))
         return dealt.join(copied, [*self.keys, "_shard"], how).drop("_shard")
 
 

@@ -118,6 +118,10 @@ class KeyedTable:
         changed = [each for each in versions if each.kind == _CHANGES]
         return (self._overlay(snapshot, self._load(changed)) if changed else snapshot).drop("_version")
 
+    def has(self, commit: str) -> bool:
+        """Whether the commit has finished."""
+        return any(self.folder.names_backwards(f"{_NUMBER}-{{{_SNAPSHOT},{_CHANGES}}}-{_checked(commit)}"))
+
     def is_new(self, before: str | None = None) -> bool:
         """Whether nothing has been written yet, apart from the commit ``before``."""
         return not self._live_versions(before)
@@ -144,7 +148,7 @@ class KeyedTable:
         return rows_with_keys(snapshot, changes, self.keys, "anti").unionByName(resolved)
 
     def _write(self, rows: DataFrame, kind: str, commit: str) -> None:
-        if any(self.folder.names_backwards(f"{_NUMBER}-{{{_SNAPSHOT},{_CHANGES}}}-{_checked(commit)}")):
+        if self.has(commit):
             return
         number = max((int(each.number) for each in self._live_versions()), default=0) + 1
         name = "-".join(_Version(f"{number:010d}", kind, commit))

@@ -14,15 +14,15 @@ from ridelens.plans.expected import expected_sql
 from ridelens.sources.inputs import INPUT_SCHEMAS
 
 
-def run_sql(folder: Path, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables in ``folder``."""
+def run_sql(folder: Path, statement: str) -> pa.Table:
+    """Run the named SQL statement in DuckDB over the input tables in ``folder``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = folder / f"{name}.parquet"
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.sql(sql).to_arrow_table()
+        return database.sql(expected_sql(statement)).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -43,7 +43,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(actual: DataFrame, name: str, folder: Path) -> None:
     """The same columns, types and rows as the query's SQL statement gives."""
-    found, expected = actual.toArrow(), run_sql(folder, expected_sql(name))
+    found, expected = actual.toArrow(), run_sql(folder, name)
     assert [(each.name, _plain(each.type)) for each in found.schema] == [
         (each.name, _plain(each.type)) for each in expected.schema
     ]

@@ -6,13 +6,15 @@ import pytest
 
 from ridelens.cli import main
 from ridelens.schemas import TRIP
+from ridelens.sources.metrics_table import MetricsTable
+from tests.builders import as_frame, metric, metric_id
 from tests.compare import assert_matches_sql, rows_of
 
 
 def test_a_query_is_shown_or_written(spark, odd_folder, tmp_path, capsys):
     main(["query", "passenger_with_most_trips", "--tables", str(odd_folder)])
     assert "Ada" in capsys.readouterr().out
-    main(["query", "total_passengers", "--tables", str(odd_folder), "--output", f"{tmp_path}/totals"])
+    main(["query", "total_passengers", "--tables", str(odd_folder), "--save", f"{tmp_path}/totals"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/totals"), "total_passengers", odd_folder)
 
 
@@ -26,6 +28,18 @@ def test_a_stream_reads_what_a_job_published(spark, odd_folder, tmp_path):
     assert rows_of(received, "seq", "ts", *TRIP.names) == rows_of(spark.read.parquet(trips), "seq", "ts", *TRIP.names)
 
 
+@pytest.mark.parametrize(
+    ("filters", "found"),
+    [([], [1, 2]), (["--metric-type", "Trial"], [2]), (["--metric-id", metric_id(1).upper()], [1])],
+)
+def test_stored_metrics_are_listed(spark, tmp_path, capsys, filters, found):
+    stored = as_frame(spark, "metric_store", [metric(1), metric(2, metrictype="Trial")])
+    MetricsTable(spark, str(tmp_path)).create(stored)
+    main(["list_metrics", "--metrics-table", str(tmp_path), *filters])
+    printed = capsys.readouterr().out
+    assert [number for number in (1, 2) if metric_id(number) in printed] == found
+
+
 def test_a_missing_location_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["job", "all_metrics", "--trips", "somewhere"])

@@ -15,12 +15,6 @@ from ridelens.sources.inputs import read_inputs
 from tests.builders import as_frame, trip
 from tests.compare import assert_rows, rows_of, run_sql
 
-SPLIT_TRIPS = """(
-    SELECT *, CAST(ts AS DATE) AS day, 1e2 * current_passengers / capacity AS occupancy,
-           dense_rank() OVER (ORDER BY day DESC) <= 7 AS is_held_out
-    FROM trips
-)"""
-
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
 def generated(request, data_root):
@@ -40,22 +34,14 @@ def assert_close_counts(estimates, truths):
 
 
 def test_riders_per_route(spark, large_or_odd):
-    sql = "SELECT route_id, count(*), count(DISTINCT passenger_name) FROM trips WHERE route_id IS NOT NULL GROUP BY 1"
-    *expected, truths = zip(*rows_of(run_sql(large_or_odd, sql)))
+    *expected, truths = zip(*rows_of(run_sql(large_or_odd, "exact_riders_per_route")))
     *found, estimates = zip(*rows_of(reports.approx_riders_per_route(spark, str(large_or_odd))))
     assert found == expected
     assert_close_counts(estimates, truths)
 
 
 def test_weekly_riders(spark, large_or_odd):
-    sql = f"""
-        WITH named AS (SELECT * FROM {SPLIT_TRIPS} WHERE transport_type IS NOT NULL AND passenger_name IS NOT NULL)
-        SELECT d.transport_type, d.day, count(*) FILTER (n.day = d.day),
-               count(DISTINCT passenger_name) FILTER (n.day = d.day), count(DISTINCT passenger_name)
-        FROM (SELECT DISTINCT transport_type, day FROM named) d
-        JOIN named n ON n.transport_type = d.transport_type AND n.day BETWEEN d.day - 6 AND d.day
-        GROUP BY 1, 2"""
-    *expected, true_day, true_week = zip(*rows_of(run_sql(large_or_odd, sql)))
+    *expected, true_day, true_week = zip(*rows_of(run_sql(large_or_odd, "exact_weekly_riders")))
     *found, day, week = zip(*rows_of(reports.approx_weekly_riders(spark, str(large_or_odd))))
     assert found == expected
     assert_close_counts(day, true_day)
@@ -63,9 +49,7 @@ def test_weekly_riders(spark, large_or_odd):
 
 
 def test_occupancy_quantiles(spark, large_or_odd):
-    sql = f"""SELECT operator_name, list(occupancy ORDER BY occupancy) FROM {SPLIT_TRIPS}
-              WHERE operator_name IS NOT NULL AND capacity > 0 GROUP BY 1"""
-    exact = dict(rows_of(run_sql(large_or_odd, sql)))
+    exact = dict(rows_of(run_sql(large_or_odd, "sorted_operator_occupancies")))
     found = rows_of(reports.approx_occupancy_quantiles(spark, str(large_or_odd)))
     assert [row[:2] for row in found] == [(name, len(values)) for name, values in exact.items()]
     for name, count, *estimates in found:
@@ -75,32 +59,26 @@ def test_occupancy_quantiles(spark, large_or_odd):
             assert exact[name][low - 1] <= estimate <= exact[name][high - 1]
 
 
+def errors_beside_baseline(result, baseline):
+    """The errors of two tables that agree in all but their last column, which estimates the one before it."""
+    found, expected = rows_of(result), rows_of(baseline)
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    return [np.array([row[-1] - row[-2] for row in rows]) for rows in (found, expected)]
+
+
 def test_occupancy_predictions_beat_the_mean(spark, generated):
-    rated = f"{SPLIT_TRIPS} WHERE capacity > 0 AND"
-    ((mean,),) = rows_of(run_sql(generated, f"SELECT avg(occupancy) FROM {rated} NOT is_held_out"))
-    result = models.predict_trip_occupancy(spark, str(generated)).toArrow()
-    held_out = run_sql(generated, f"SELECT seq, occupancy FROM {rated} is_held_out")
-    assert_rows(result.drop_columns("predicted_occupancy"), rows_of(held_out))
-    actual, predicted = result["actual_occupancy"].to_numpy(), result["predicted_occupancy"].to_numpy()
-    assert np.abs(actual - predicted).mean() <= 0.7 * np.abs(actual - mean).mean()
+    result = models.predict_trip_occupancy(spark, str(generated))
+    errors, baseline = errors_beside_baseline(result, run_sql(generated, "mean_occupancy_prediction"))
+    assert np.abs(errors).mean() <= 0.7 * np.abs(baseline).mean()
 
 
 def test_the_forecast_beats_a_flat_rate(spark, generated):
-    earlier = f"{SPLIT_TRIPS} WHERE NOT is_held_out"
-    sql = f"""SELECT transport_type, count(*) / 24 / (SELECT count(DISTINCT day) FROM {earlier})
-              FROM {earlier} AND transport_type IS NOT NULL GROUP BY 1"""
-    flat_rates = dict(rows_of(run_sql(generated, sql)))
-    sql = f"SELECT transport_type, date_trunc('hour', ts), count(*) FROM {SPLIT_TRIPS} WHERE is_held_out GROUP BY 1, 2"
-    busy_hours = [row for row in rows_of(run_sql(generated, sql)) if row[0] in flat_rates]
-
-    found = rows_of(models.forecast_hourly_trips(spark, str(generated)))
-    assert len({row[:2] for row in found}) == len(found) == len(flat_rates) * 7 * 24
-    assert [row[:3] for row in found if row[2]] == busy_hours
-    assert all(0 <= row[3] < math.inf for row in found)
-    error = sum((actual - forecast) ** 2 for _, _, actual, forecast in found)
-    flat_error = sum((actual - flat_rates[kind]) ** 2 for kind, _, actual, _ in found)
+    result = models.forecast_hourly_trips(spark, str(generated)).toArrow()
+    errors, baseline = errors_beside_baseline(result, run_sql(generated, "flat_rate_forecast"))
+    assert result["forecast_trips"].to_numpy().min() >= 0
     # A sparse week is mostly chance, which no forecast can follow.
-    assert error <= (0.75 if sum(row[2] for row in found) >= 2000 else 1.0) * flat_error
+    is_dense = result["actual_trips"].to_numpy().sum() >= 2000
+    assert (errors**2).sum() <= (0.75 if is_dense else 1.0) * (baseline**2).sum()
 
 
 def test_models_do_not_see_the_held_out_days(spark, odd_folder):
@@ -121,8 +99,7 @@ def test_unseen_and_null_routes_get_a_prediction(spark):
 
 
 def test_clusters_are_tighter_than_one_group(spark, generated):
-    sql = "SELECT route_id, list(hour(ts)) FROM trips WHERE route_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 20"
-    hours = dict(rows_of(run_sql(generated, sql)))
+    hours = dict(rows_of(run_sql(generated, "route_trip_hours")))
     profiles = np.array([np.bincount(each, minlength=24) / len(each) for each in hours.values()])
     found = rows_of(models.cluster_routes_by_hours(spark, str(generated)))
     assert [row[:3] for row in found] == list(zip(hours, map(len, hours.values()), profiles.argmax(axis=1)))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from ridelens.jobs import messages, metrics, routes
+from ridelens.jobs import listings, messages, metrics, routes
 from ridelens.schemas import ROUTE
 from ridelens.sources.files import Folder
 from ridelens.sources.inputs import input_paths
@@ -53,7 +53,8 @@ def catalog_places(tmp_path):
 
 
 def test_each_request_takes_effect_once_across_a_stop_and_new_requests(spark, tmp_path, catalog_places, stopped_before):
-    with stopped_before("/topics/"):
+    catalog_places["changes_topic"] = f"{tmp_path}/updates"
+    with stopped_before("/updates/"):
         routes.route_catalog_service(spark, **catalog_places)
     write_tables(tmp_path, route_requests=[request(7, "POST", capacity=70), request(8, "PUT", path_id=8, capacity=80)])
     routes.route_catalog_service(spark, **catalog_places)
@@ -63,6 +64,8 @@ def test_each_request_takes_effect_once_across_a_stop_and_new_requests(spark, tm
     sent = rows_of(open_topic(spark, f"{tmp_path}/out/topics/Routes").read(), "seq", "msg_key", "msg_value")
     assert [row[:2] for row in sent] == [(1, "8"), (2, "7"), (3, "7"), (5, "3"), (7, "9"), (8, "8")]
     assert json.loads(sent[0][2])["capacity"] == 0
+    assert rows_of(open_topic(spark, f"{tmp_path}/updates").read(), "seq") == [(2,), (5,), (8,)]
+    assert rows_of(listings.list_routes(spark, service_output=catalog_places["output"])) == rows_of(table)
     rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
     assert rows_of(rejects, "seq", "reason") == [(4, "not_found"), (6, "unknown_verb")]
 

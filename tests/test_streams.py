@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Observation
 
-from ridelens.plans.expected import expected_sql
 from ridelens.plans.streams import stream_occupancy_per_trip
 from ridelens.reports.quality import tap
 from ridelens.sources.inputs import input_paths
@@ -58,13 +57,7 @@ def test_an_alert_appears_at_the_third_trip_and_grows(feed):
 
 
 def test_occupancy_rows_equal_the_batch_metric(spark, odd_folder):
-    decoded = f"SELECT * FROM ({expected_sql('decode_trips')}) WHERE status = 'ok'"
-    expected = run_sql(
-        odd_folder,
-        f"""WITH trips AS ({decoded})
-        SELECT CAST(group_key AS BIGINT), metrictype, metricvalue, routeid, transporttype
-        FROM ({expected_sql("all_metrics")}) WHERE metrictype = 'OccupancyPercentagePerTrip'""",
-    )
+    expected = run_sql(odd_folder, "occupancy_rows_without_ids")
     result = stream_occupancy_per_trip(spark, str(odd_folder))
     assert_rows(result.drop("metricid"), rows_of(expected))
     assert len(set(rows_of(result, "metricid"))) == expected.num_rows
