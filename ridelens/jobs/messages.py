@@ -68,6 +68,14 @@ def merge_new_trips(spark: SparkSession, *, trips: str, trip_messages: str, outp
     return table.read().drop("stand_in_id")
 
 
+def replay_in_order(spark: SparkSession, *, source: str, output: str, files: int, run_id: str) -> DataFrame:
+    """Copy a table or topic into so many files of consecutive ``seq``, which a stream can take a few at a time."""
+    rows = spark.read.parquet(source).drop("commit")
+    table = AppendTable(spark, output, rows.schema)
+    table.append_in_order(rows.repartitionByRange(files, "seq").sortWithinPartitions("seq"), run_id)
+    return table.read(run_id)
+
+
 def _quarantine(bad: DataFrame, output: str, run_id: str) -> None:
     table = AppendTable(bad.sparkSession, f"{output}/quarantine", QUARANTINE)
     table.append(bad.join(table.read(), "seq", "anti"), run_id)

@@ -117,9 +117,7 @@ def route_versions(spark: SparkSession, *, route_log: str, output: str, run_id:
 
 
 def _publish_in_order(routes: DataFrame, topic: str, commit: str) -> None:
-    """Ranges of ``seq`` keep each route's messages in order and still spread a much-edited route over tasks."""
-    ordered = routes.repartitionByRange("seq").sortWithinPartitions("seq")
-    open_topic(routes.sparkSession, topic).publish(encode_routes(ordered), commit)
+    open_topic(routes.sparkSession, topic).publish_in_order(encode_routes(routes), commit)
 
 
 def _store_rejects(rejects: DataFrame, output: str, commit: str) -> None:

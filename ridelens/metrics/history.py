@@ -78,21 +78,24 @@ def least_occupied_route_history(trips: DataFrame, route_log: DataFrame) -> Data
     )
 
 
-def operator_occupancy_history(trips: DataFrame) -> DataFrame:
-    """After every trip, its operator's highest occupancy, and the overall record above 0 with its holder."""
-    rated = leaders.operator_trips(trips)
-    per_operator = Timeline.of(rated, ["operator_name"]).running(operator_max=highest("occupancy")).rows
+def with_occupancy_record(rated: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``overall_max``, the highest occupancy so far but at least 0, and the ``leader_name`` who set it above 0."""
     contender = F.when(F.col("occupancy") > 0, _entry(-F.col("occupancy"), "operator_name"))
-    overall = Timeline.of(per_operator, like=rated).running(leader=lowest(contender)).rows
+    overall = Timeline.of(rated, like=like).running(leader=lowest(contender)).rows
     return overall.select(
-        "seq",
-        "operator_name",
-        "operator_max",
+        *rated.columns,
         F.coalesce(-F.col("leader.score"), F.lit(0.0)).alias("overall_max"),
         F.col("leader.holder").alias("leader_name"),
     )
 
 
+def operator_occupancy_history(trips: DataFrame) -> DataFrame:
+    """After every trip, its operator's highest occupancy, and the overall record with its holder."""
+    rated = leaders.operator_trips(trips)
+    per_operator = Timeline.of(rated, ["operator_name"]).running(operator_max=highest("occupancy")).rows
+    return with_occupancy_record(per_operator, like=rated).drop("occupancy")
+
+
 def running_leader(trips: DataFrame) -> DataFrame:
     """After every trip, the passenger with the most trips so far. Drawing level does not take the lead."""
     named = trips.where(F.col("passenger_name").isNotNull()).select("seq", "passenger_name")

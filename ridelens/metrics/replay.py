@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.metrics import history, rows
 from ridelens.metrics.history import ROUTE_RECORD, TRIP_RECORD
+from ridelens.metrics.leaders import operator_trips
 from ridelens.metrics.names import Metric
 from ridelens.routes.changelog import announced_routes, with_route
 from ridelens.workspace import materialize
@@ -45,7 +46,9 @@ def history_parts(trips: DataFrame, route_log: DataFrame) -> dict[str, Callable[
             history.least_occupied_route_history(trips, route_log),
             rows.emptiest_route_row("min_occupancy", "leader_route"),
         ),
-        "operators": lambda: _emit(history.operator_occupancy_history(trips), rows.operator_record_row("overall_max")),
+        "operators": lambda: _emit(
+            history.with_occupancy_record(operator_trips(trips)), rows.operator_record_row("overall_max")
+        ),
         "passengers": lambda: _emit(
             history.running_leader(trips), rows.passenger_leader_row("leader_trips", "leader_name")
         ),

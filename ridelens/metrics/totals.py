@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.occupancy import occupancy_or_zero, rounded_occupancy
+from ridelens.operators.picks import union_all
 from ridelens.operators.timeline import Timeline
 from ridelens.routes.changelog import announced_routes, latest_routes, with_route
 from ridelens.schemas import ROUTE
@@ -98,8 +99,7 @@ def type_with_max_passengers_as_named(trips: DataFrame) -> DataFrame:
 
 
 def _network_totals(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    both = trips.select("current_passengers").unionByName(routes.select("capacity"), allowMissingColumns=True)
-    totals = both.agg(
+    totals = union_all([trips.select("current_passengers"), routes.select("capacity")]).agg(
         F.sum("current_passengers").alias("total_passengers"),
         F.count("capacity").alias("route_count"),
         F.sum("capacity").alias("total_capacity"),

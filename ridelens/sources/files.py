@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -65,8 +66,23 @@ class Folder:
 
     def add(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` under a name that Parquet readers skip, then reveal them as the child ``name``."""
+        self._reveal(self._stage(rows, partition_by), name)
+
+    def add_in_order(self, name: str, rows: DataFrame) -> None:
+        """Like :meth:`add`, and date the files by their partition's number, since a stream takes the oldest first."""
+        staging = self._stage(rows, ())
+        paths = [file.getPath() for file in self._files.globStatus(self._hadoop_path(f"{staging}/part-*"))]
+        first_millisecond = int(time.time() * 1000) - len(paths)
+        for path in paths:
+            self._files.setTimes(path, first_millisecond + int(path.getName().split("-")[1]), -1)
+        self._reveal(staging, name)
+
+    def _stage(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         staging = self.child(f"_staging-{uuid.uuid4().hex}")
         rows.write.parquet(staging, partitionBy=list(partition_by) or None)
+        return staging
+
+    def _reveal(self, staging: str, name: str) -> None:
         if not self._files.rename(self._hadoop_path(staging), self._hadoop_path(self.child(name))):
             raise OSError(f"Could not rename {staging} to {self.child(name)}")
 

@@ -50,6 +50,11 @@ class AppendTable:
         if not self.has(commit):
             self.folder.add(f"commit={commit}", rows.to(self.schema), self.partition_by)
 
+    def append_in_order(self, rows: DataFrame, commit: str) -> None:
+        """Like :meth:`append`, such that a stream takes the partitions of ``rows`` in their order."""
+        if not self.has(commit):
+            self.folder.add_in_order(f"commit={commit}", rows.to(self.schema))
+
     def read(self, commit: str | None = None) -> DataFrame:
         """All rows, or those of one commit."""
         if commit is None:

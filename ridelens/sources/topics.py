@@ -28,9 +28,7 @@ class FolderTopic:
         Readers take messages in ``seq`` order. Either all messages of a topic bring their ``seq``, or
         none does; then each commit's are numbered after those before, in no particular order.
         """
-        messages = messages.withColumn("msg_value", F.col("msg_value").cast("binary"))
-        if "ts" not in messages.columns:
-            messages = messages.withColumn("ts", F.current_timestamp())
+        messages = _as_stored(messages)
         if "seq" in messages.columns:
             self.table.append(messages, commit)
             return
@@ -39,6 +37,10 @@ class FolderTopic:
         self.table.append(messages.withColumn("seq", _unique_number() + (earlier.agg(highest).first().seq + 1)), commit)
         self.last_seq.replace(self.table.read(commit).select("seq").union(earlier).agg(highest), commit)
 
+    def publish_in_order(self, messages: DataFrame, commit: str) -> None:
+        """Append messages so that files and rows follow ``seq``. Ranges of it spread even a busy key over tasks."""
+        self.table.append_in_order(_as_stored(messages).repartitionByRange("seq").sortWithinPartitions("seq"), commit)
+
     def read(self) -> DataFrame:
         """All messages that are there now."""
         return self.table.read()
@@ -57,6 +59,10 @@ class KafkaTopic:
         writer = to_kafka_records(messages, commit).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
+    def publish_in_order(self, messages: DataFrame, commit: str) -> None:
+        """Send each key's messages in ``seq`` order, which Kafka keeps only if one producer sends them all."""
+        self.publish(messages.repartition("msg_key").sortWithinPartitions("seq"), commit)
+
     def read(self) -> DataFrame:
         """All messages that are there now."""
         return from_kafka_records(self.spark.read.load(format="kafka", **self._subscription))
@@ -109,6 +115,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _as_stored(messages: DataFrame) -> DataFrame:
+    timed = messages if "ts" in messages.columns else messages.withColumn("ts", F.current_timestamp())
+    return timed.withColumn("msg_value", F.col("msg_value").cast("binary"))
+
+
 def _unique_number() -> Column:
     """Row numbers interleaved across tasks. Spark's own row id skips 2 ** 33 per task, and would run out."""
     return F.monotonically_increasing_id() % 2**33 * MAX_TASKS + F.spark_partition_id()

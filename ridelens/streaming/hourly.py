@@ -18,6 +18,7 @@ class HourlyTripCounts(StreamJob):
     """Keep trip counts and occupancy sums per type and hour, and forget an hour once its grace is over.
 
     The watermark moves between micro-batches, so a trip that is late within its own batch still counts.
+    It starts at 1970, so earlier hours are closed from the outset.
     """
 
     trips: str

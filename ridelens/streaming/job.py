@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from abc import ABC, abstractmethod
+from concurrent.futures import Future
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
@@ -32,7 +33,8 @@ class StreamJob(ABC):
     the query's lasting id and the batch number, and the tables skip a commit that they already hold.
 
     Jobs whose results depend on the order of arrival expect files to appear in ``seq`` order. Within
-    one micro-batch any order will do.
+    one micro-batch any order will do, and by default a batch takes all files that are waiting. To
+    take an archive ``files_per_batch`` at a time, first put it in order with ``replay_in_order``.
     """
 
     spark: SparkSession
@@ -70,8 +72,12 @@ class StreamJob(ABC):
         self.prepare()
         writer = self.updates().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        query_id: Future[str] = Future()
+        writer = writer.foreachBatch(lambda batch, number: self._handle(batch, f"{query_id.result()}-{number:010d}"))
         with fitting_state_partitions(self.spark):
-            return writer.trigger(**trigger).foreachBatch(self._handle).start()
+            query = writer.trigger(**trigger).start()
+        query_id.set_result(query.id)
+        return query
 
     def drain(self) -> None:
         """Process all input that is there now."""
@@ -86,15 +92,14 @@ class StreamJob(ABC):
         """An input as a stream with a fixed schema."""
         return open_source(self.spark, location, schema, self.files_per_batch).stream()
 
-    def _handle(self, batch: DataFrame, number: int) -> None:
-        commit = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number:010d}"
+    def _handle(self, batch: DataFrame, commit: str) -> None:
         if self.is_plain_scan:
             self.store(batch, commit)
             return
         with cached(batch):
             # Spark saves a batch's state only if all of it is computed, also when its writes are skipped.
             row_count = batch.count()
-            _log.info("%s: batch %d has %d rows", type(self).__name__, number, row_count)
+            _log.info("%s: batch %s has %d rows", type(self).__name__, commit, row_count)
             if row_count:
                 self.store(self._sized_to_fit(batch, row_count), commit)
 

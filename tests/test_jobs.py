@@ -29,18 +29,18 @@ REQUESTS = [
 
 @pytest.fixture
 def stopped_before(monkeypatch):
-    """A context in which a job fails when it is about to write to a path that contains the given text."""
-    add = Folder.add
+    """A context in which a job fails just before it completes a write to a path that contains the given text."""
+    reveal = Folder._reveal
 
     @contextmanager
     def stop(text):
-        def add_or_fail(folder, name, *arguments):
+        def reveal_or_fail(folder, staging, name):
             if text in folder.child(name):
                 raise RuntimeError("planned failure")
-            add(folder, name, *arguments)
+            reveal(folder, staging, name)
 
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="planned failure"):
-            patch.setattr(Folder, "add", add_or_fail)
+            patch.setattr(Folder, "_reveal", reveal_or_fail)
             yield
 
     return stop

@@ -8,12 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ridelens.messages.envelopes import decode_envelopes
 from ridelens.metrics.rows import ROW_COLUMNS
 from ridelens.schemas import METRICS
 from ridelens.sources.inputs import INPUT_SCHEMAS, input_paths
 from ridelens.sources.metrics_table import MetricsTable
-from ridelens.sources.topics import open_topic
 from ridelens.streaming import alerts, hourly, ingest, leaders, loader, routes, service, totals
 from ridelens.streaming.job import StreamJob
 from tests.builders import write_tables
@@ -59,7 +57,8 @@ def assert_service_outputs_agree(spark, job: service.MetricsService) -> None:
     stored = MetricsTable(spark, f"{job.output}/metrics").read_with_provenance()
     assert set(rows_of(job.result())) <= set(rows_of(stored, *ROW_COLUMNS))
     assert stored.groupBy("metricid").count().where(F.col("count") > 1).isEmpty()
-    published = decode_envelopes(open_topic(spark, f"{job.output}/results").read())
+    places = {"output": f"{job.output}/copy", "checkpoint": f"{job.checkpoint}/copy"}
+    published = loader.MetricsLoader(spark, result_messages=f"{job.output}/results", **places).catch_up()
     assert_rows(published.select(*METRICS.names), rows_of(stored, *METRICS.names))
 
 

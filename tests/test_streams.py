@@ -5,18 +5,19 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Observation
 
+from ridelens.jobs.messages import replay_in_order
 from ridelens.plans.streams import stream_occupancy_per_trip
 from ridelens.reports.quality import tap
 from ridelens.sources.inputs import input_paths
 from ridelens.streaming.alerts import CrowdingAlerts
 from ridelens.streaming.hourly import HourlyTripCounts
-from ridelens.streaming.ingest import OccupancyPerTrip
+from ridelens.streaming.ingest import OccupancyPerTrip, UniqueTrips
 from ridelens.streaming.loader import EvolvingMetricsLoader
 from ridelens.streaming.routes import RouteCache
 from ridelens.streaming.service import MetricsService
 from ridelens.streaming.totals import TypeTotals
 from tests.builders import as_frame, as_message, at, envelope, message, metric, route_record, trip, write_tables
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -73,6 +74,15 @@ def test_files_can_be_taken_one_at_a_time(feed):
     assert rows_of(job.catch_up(), "seq") == [(0,), (1,), (2,)]
 
 
+def test_a_replayed_archive_streams_in_seq_order(spark, odd_folder, tmp_path):
+    replay_in_order(spark, source=f"{odd_folder}/trips.parquet", output=f"{tmp_path}/trips", files=4, run_id="one")
+    places = {"trips": f"{tmp_path}/trips", "output": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint"}
+    job = UniqueTrips(spark, **places, files_per_batch=1)
+    assert_matches_sql(job.catch_up(), "stream_unique_trips", odd_folder)
+    commits = [commit for _, commit in rows_of(job.table.read_with_commit(), "seq", "commit")]
+    assert commits == sorted(commits) and len(set(commits)) == 4
+
+
 def test_a_kill_during_the_first_start_does_not_block_the_next(feed, tmp_path):
     offsets = tmp_path / "checkpoint" / "offsets"
     offsets.mkdir(parents=True)
