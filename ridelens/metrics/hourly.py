@@ -78,6 +78,12 @@ def late_data(trips: DataFrame) -> DataFrame:
     return with_stream_time(typed_trips(trips).drop("occupancy")).where(is_late(F.col("stream_time")))
 
 
+def hourly_trip_counts(trips: DataFrame) -> DataFrame:
+    """Per type and hour, all its trips and those that came in time for the live metrics to count them."""
+    on_time = F.count_if(~is_late(F.col("stream_time"))).alias("on_time_trips")
+    return with_stream_time(typed_trips(trips)).groupBy(*TYPE_AND_HOUR).agg(F.count("*").alias("trip_count"), on_time)
+
+
 def hourly_occupancy_sums(trips: DataFrame) -> DataFrame:
     """Trip count and summed occupancy per type and hour."""
     usage = usage_per_type(typed_trips(trips))

@@ -58,17 +58,28 @@ def occupancy_per_trip(trips: DataFrame) -> DataFrame:
 
 
 def total_passengers(trips: DataFrame) -> DataFrame:
-    """Passengers summed per message key. The grand total is in :func:`total_occupancy_as_named`."""
+    """Passengers summed per message key. This is not a grand total, whatever the name says."""
     keyed = trips.where(F.col("msg_key").isNotNull())
     return keyed.groupBy("msg_key").agg(F.sum("current_passengers").alias("metricvalue"))
 
 
+def total_passengers_as_named(trips: DataFrame) -> DataFrame:
+    """The grand total of passengers over all trips, with or without a key; no row if there is no trip."""
+    return trips.agg(F.count("*").alias("trip_count"), F.sum("current_passengers").alias("total_passengers")).dropna()
+
+
 def total_seating_capacity(route_log: DataFrame) -> DataFrame:
     """Capacity summed over every route record: re-sends add again, and deletes take nothing back."""
     totals = announced_routes(route_log).agg(F.count("*").alias("record_count"), F.sum("capacity").alias("metricvalue"))
     return totals.where(F.col("record_count") > 0)
 
 
+def total_seating_capacity_as_named(route_log: DataFrame) -> DataFrame:
+    """The seats of the current routes, each counted once; no row if there is no route."""
+    routes = latest_routes(route_log, ["capacity"])
+    return routes.agg(F.count("*").alias("route_count"), F.sum("capacity").alias("total_capacity")).dropna()
+
+
 def total_occupancy(trips: DataFrame, route_log: DataFrame) -> DataFrame:
     """All passengers as a percentage of all capacity ever announced; no row until there are both."""
     totals = _network_totals(trips, announced_routes(route_log))

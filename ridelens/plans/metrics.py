@@ -40,11 +40,21 @@ def total_passengers(spark: SparkSession, folder: str) -> DataFrame:
     return totals.total_passengers(*read_inputs(spark, folder, "trips"))
 
 
+def total_passengers_as_named(spark: SparkSession, folder: str) -> DataFrame:
+    """The grand total of passengers."""
+    return totals.total_passengers_as_named(*read_inputs(spark, folder, "trips"))
+
+
 def total_seating_capacity(spark: SparkSession, folder: str) -> DataFrame:
     """Capacity summed over every route record ever sent."""
     return totals.total_seating_capacity(*read_inputs(spark, folder, "route_log"))
 
 
+def total_seating_capacity_as_named(spark: SparkSession, folder: str) -> DataFrame:
+    """The seats of the current routes."""
+    return totals.total_seating_capacity_as_named(*read_inputs(spark, folder, "route_log"))
+
+
 def total_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """All passengers as a percentage of all capacity ever announced."""
     return totals.total_occupancy(*read_inputs(spark, folder, "trips", "route_log"))
@@ -110,6 +120,11 @@ def least_occupied_type_hourly_as_named(spark: SparkSession, folder: str) -> Dat
     return hourly.least_occupied_type_hourly_as_named(*read_inputs(spark, folder, "trips"))
 
 
+def hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per type and hour, in all and as the live metrics count them."""
+    return hourly.hourly_trip_counts(*read_inputs(spark, folder, "trips"))
+
+
 def hourly_occupancy_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Trip count and summed occupancy per type and hour."""
     return hourly.hourly_occupancy_sums(*read_inputs(spark, folder, "trips"))

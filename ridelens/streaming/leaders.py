@@ -59,10 +59,10 @@ class Leaders(StreamJob):
 
 @dataclass(kw_only=True)
 class LeastOccupiedRoute(StreamJob):
-    """Keep the emptiest trip of each transport type, judged by its route as it was at the trip's time.
+    """Keep the emptiest trip of each transport type, going by its route as it was at the trip's time.
 
-    The two inputs may arrive in any order. A route record makes the job judge again the trips that
-    it could apply to. Only if that moves a leader out of its type are all trips read again.
+    The two inputs may arrive in any order. A route record makes the job look up again the trips
+    that it could apply to. Only if that moves a leader out of its type are all trips read again.
     """
 
     trips: str
@@ -90,8 +90,8 @@ class LeastOccupiedRoute(StreamJob):
         holders = self.table.read(before=commit).withColumnRenamed("transport_type", "held_type")
         challengers = batch.where(is_trip).unionByName(_affected_trips(archive, batch.where(~is_trip)))
         with cached(challengers.unionByName(holders, allowMissingColumns=True)) as field:
-            judged = leaders.with_route_type(field, narrowed(route_log, "msg_key", field.select("msg_key")))
-            with cached(first_per_key(judged, ["transport_type", "held_type"], "occupancy", "seq")) as best:
+            typed = leaders.with_route_type(field, narrowed(route_log, "msg_key", field.select("msg_key")))
+            with cached(first_per_key(typed, ["transport_type", "held_type"], "occupancy", "seq")) as best:
                 all_hold = best.where(F.col("transport_type") == F.col("held_type")).count() == holders.count()
                 self._keep_best(best if all_hold else leaders.with_route_type(archive, route_log), commit)
 
@@ -100,8 +100,8 @@ class LeastOccupiedRoute(StreamJob):
             "transport_type", F.col("msg_key").alias("route_id"), "seq", F.col("occupancy").alias("min_occupancy")
         )
 
-    def _keep_best(self, judged: DataFrame, commit: str) -> None:
-        self.table.replace(leaders.emptiest_per_type(judged), commit)
+    def _keep_best(self, typed: DataFrame, commit: str) -> None:
+        self.table.replace(leaders.emptiest_per_type(typed), commit)
 
 
 def _affected_trips(trips: DataFrame, route_records: DataFrame) -> DataFrame:

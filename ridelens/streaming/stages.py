@@ -148,12 +148,14 @@ class PeakStage(Stage):
         return self.follow(self.trips, TRIPS).select("seq", "transport_type", "current_passengers")
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        start = F.coalesce("total", F.lit(0))
-        both = self.peaks.read(before=commit).join(totals.type_with_max_passengers(batch), "transport_type", "full")
-        merged = both.select(
-            "transport_type",
-            (start + F.coalesce("total_passengers", F.lit(0))).alias("total"),
-            F.greatest("peak", start + F.col("metricvalue")).alias("peak"),
+        start = F.coalesce(F.max("total"), F.lit(0))
+        merged = (
+            union_all([self.peaks.read(before=commit), totals.type_with_max_passengers(batch)])
+            .groupBy("transport_type")
+            .agg(
+                (start + F.coalesce(F.max("total_passengers"), F.lit(0))).alias("total"),
+                F.greatest(F.max("peak"), start + F.max("metricvalue")).alias("peak"),
+            )
         )
         self.peaks.replace(merged, commit)
         self.emit(commit, self.peaks.read().select(rows.type_row(Metric.PEAK_PASSENGERS, "peak")))
@@ -162,7 +164,7 @@ class PeakStage(Stage):
 class HourlyStage(Stage):
     """The two hourly records over the trips that are on time.
 
-    Lateness is judged trip by trip, against the latest time among all trips before it. A watermark
+    Lateness is decided trip by trip, against the latest time among all trips before it. A watermark
     moves only between micro-batches, which would make the records depend on where batches end.
     """
 

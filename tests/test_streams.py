@@ -8,6 +8,7 @@ from pyspark.sql import Observation
 from ridelens.jobs.messages import replay_in_order
 from ridelens.plans.streams import stream_occupancy_per_trip
 from ridelens.reports.quality import tap
+from ridelens.sources import metrics_table
 from ridelens.sources.inputs import input_paths
 from ridelens.streaming.alerts import CrowdingAlerts
 from ridelens.streaming.hourly import HourlyTripCounts
@@ -115,6 +116,14 @@ def test_declared_fields_become_typed_columns(feed):
     ]
 
 
+def test_fields_beyond_the_widest_table_keep_their_values(feed, monkeypatch):
+    monkeypatch.setattr(metrics_table, "MAX_EXTRA_COLUMNS", 1)
+    declared = [("doors", "int32"), ("night", "boolean")]
+    job = feed(EvolvingMetricsLoader, result_messages=[message(1, envelope(1, declared, doors=3, night=True))])
+    assert rows_of(job.catch_up()) == [("doors", "int32", 1, 1, 0), ("night", "boolean", 1, 1, 0)]
+    assert rows_of(job.table.read_with_extras(), "doors", "unfit_extras") == [(3, [("night", "true")])]
+
+
 def test_the_running_service_withdraws_values_when_a_delete_arrives_late(feed, tmp_path):
     job = feed(MetricsService, trip_messages=[as_message(trip(1))], route_messages=[as_message(route_record(1, 1))])
     queries = job.start("200 milliseconds")
