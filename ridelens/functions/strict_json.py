@@ -47,7 +47,7 @@ def decode(value: Column | str, reader: Reader) -> Column:
 
     def convert_or_none(raw: bytes | None, parser: json.JSONDecoder) -> Any:
         try:
-            return reader.convert(_parse(raw, parser))
+            return _read(raw, parser, reader)
         except Refused:
             return None
 
@@ -59,7 +59,7 @@ def refusal(value: Column | str, reader: Reader) -> Column:
 
     def reason(raw: bytes | None, parser: json.JSONDecoder) -> str | None:
         try:
-            reader.convert(_parse(raw, parser))
+            _read(raw, parser, reader)
         except Refused as refused:
             return str(refused)
         return None
@@ -126,7 +126,7 @@ def _per_message(function: Callable[[bytes | None, json.JSONDecoder], Any], arro
     return F.arrow_udf(decode_json, from_arrow_type(arrow_type)).asNondeterministic()
 
 
-def _parse(raw: bytes | None, parser: json.JSONDecoder) -> Any:
+def _read(raw: bytes | None, parser: json.JSONDecoder, reader: Reader) -> Any:
     if raw is None:
         raise Refused("no value")
     try:
@@ -135,11 +135,13 @@ def _parse(raw: bytes | None, parser: json.JSONDecoder) -> Any:
         if _SURROGATE_ESCAPE.search(text):
             # Half a surrogate pair has no UTF-8 form, and fails here.
             _spell(document).encode()
+        return reader.convert(document)
     except UnicodeError:
         raise Refused("not UTF-8") from None
-    except (json.JSONDecodeError, RecursionError):
+    except json.JSONDecodeError:
         raise Refused("not JSON") from None
-    return document
+    except RecursionError:
+        raise Refused("nested too deeply") from None
 
 
 def _refuse(reason: str) -> NoReturn:

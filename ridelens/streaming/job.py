@@ -21,6 +21,7 @@ from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.workspace import cached
 
 ROWS_PER_TASK = 100_000
+MIN_TASKS = 4
 
 _log = logging.getLogger(__name__)
 
@@ -108,4 +109,5 @@ class StreamJob(ABC):
 
         The union moves it from the stream's session, where adaptive execution is off, to the job's own.
         """
-        return no_rows(self.spark, batch.schema).union(batch).coalesce(math.ceil(row_count / ROWS_PER_TASK))
+        task_count = max(MIN_TASKS, math.ceil(row_count / ROWS_PER_TASK))
+        return no_rows(self.spark, batch.schema).union(batch).coalesce(task_count)

@@ -153,3 +153,9 @@ def test_only_valid_envelopes_load(spark, with_extras):
     invalid += [envelope(9) | {"schema": None}, envelope(9) | {"schema": "{}"}, envelope(9) | {"payload": []}, b"@\x8a"]
     loaded = envelopes.decode_envelopes(messages_of(spark, valid + invalid), with_extras=with_extras)
     assert rows_of(loaded, "source_seq", "metricid") == [(seq, metric_id(seq)) for seq in range(len(valid))]
+
+
+def test_an_absurdly_nested_extra_value_stops_nothing(spark):
+    nested = json.dumps(envelope(1, deep="HERE")).replace('"HERE"', "[" * 1200 + "]" * 1200).encode()
+    loaded = envelopes.decode_envelopes(messages_of(spark, [envelope(0), nested]), with_extras=True)
+    assert rows_of(loaded, "source_seq") == [(0,)]
