@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ridelens.metrics import leaders
 from ridelens.operators.matching import narrowed
-from ridelens.operators.picks import first_per_key
+from ridelens.operators.picks import first_per_key, union_all
 from ridelens.schemas import ROUTE_LOG, TRIPS
 from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import KeyedTable
 from ridelens.streaming.job import StreamJob
+from ridelens.streaming.lookups import route_records
 from ridelens.workspace import cached
 
 
@@ -81,33 +82,41 @@ class LeastOccupiedRoute(StreamJob):
 
     def store(self, batch: DataFrame, commit: str) -> None:
         is_trip = F.col("seq").isNotNull()
-        route_log = read_table(self.spark, self.route_log, ROUTE_LOG)
         if self.table.is_new(before=commit):
-            self._keep_best(leaders.with_route_type(batch.where(is_trip), route_log), commit)
+            self._start_over(batch.where(is_trip), commit)
             return
 
         archive = leaders.keyed_occupancies(read_table(self.spark, self.trips, TRIPS))
         holders = self.table.read(before=commit).withColumnRenamed("transport_type", "held_type")
-        challengers = batch.where(is_trip).unionByName(_affected_trips(archive, batch.where(~is_trip)))
-        with cached(challengers.unionByName(holders, allowMissingColumns=True)) as field:
-            typed = leaders.with_route_type(field, narrowed(route_log, "msg_key", field.select("msg_key")))
-            with cached(first_per_key(typed, ["transport_type", "held_type"], "occupancy", "seq")) as best:
-                all_hold = best.where(F.col("transport_type") == F.col("held_type")).count() == holders.count()
-                self._keep_best(best if all_hold else leaders.with_route_type(archive, route_log), commit)
+        affected = _affected_trips(archive, batch.where(~is_trip))
+        with (
+            cached(union_all([batch.where(is_trip), affected, holders])) as field,
+            route_records(self.route_log, field.select("msg_key")) as records,
+            cached(_best_and_holders(leaders.with_route_type(field, records))) as best,
+        ):
+            if best.where(F.col("transport_type") == F.col("held_type")).count() == holders.count():
+                self.table.replace(leaders.emptiest_per_type(best), commit)
+            else:
+                self._start_over(archive, commit)
 
     def result(self) -> DataFrame:
         return self.table.read().select(
             "transport_type", F.col("msg_key").alias("route_id"), "seq", F.col("occupancy").alias("min_occupancy")
         )
 
-    def _keep_best(self, typed: DataFrame, commit: str) -> None:
+    def _start_over(self, trips: DataFrame, commit: str) -> None:
+        typed = leaders.with_route_type(trips, read_table(self.spark, self.route_log, ROUTE_LOG))
         self.table.replace(leaders.emptiest_per_type(typed), commit)
 
 
-def _affected_trips(trips: DataFrame, route_records: DataFrame) -> DataFrame:
-    """At least the trips that the records could apply to. The bound on ``ts`` lets the scan skip old files."""
-    since = route_records.agg(F.min(F.unix_micros("ts"))).first()[0]
+def _best_and_holders(typed: DataFrame) -> DataFrame:
+    return first_per_key(typed, ["transport_type", "held_type"], "occupancy", "seq")
+
+
+def _affected_trips(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """At least the trips that route ``changes`` could apply to. The bound on ``ts`` lets the scan skip old files."""
+    since = changes.agg(F.min(F.unix_micros("ts"))).first()[0]
     if since is None:
         return trips.limit(0)
     recent = trips.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
-    return narrowed(recent, "msg_key", route_records.select("msg_key"))
+    return narrowed(recent, "msg_key", changes.select("msg_key"))

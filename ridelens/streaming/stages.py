@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,10 @@ from ridelens.operators.picks import union_all
 from ridelens.reports.quality import tap
 from ridelens.routes.changelog import announced_routes, keyed_records
 from ridelens.schemas import METRICS, ROUTE_LOG, TRIPS, schema_of
-from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.streaming.job import StreamJob
 from ridelens.streaming.leaders import LeastOccupiedRoute
-from ridelens.streaming.totals import describe_route_totals
+from ridelens.streaming.lookups import describe_route_totals, route_records
 
 _TRIP_SCOPES = ("route_id", "msg_key", "transport_type", "passenger_name")
 
@@ -106,33 +106,18 @@ class TotalsStage(Stage):
         )
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        def changed(scope: str, *needed: str) -> DataFrame:
-            return batch.where(F.col("scope") == scope).dropna(subset=list(needed)).withColumn(scope, F.col("key"))
-
-        contenders = changed("passenger_name", "seq").select("key", "trip_count", "seq")
+        contenders = _changed(batch, "passenger_name").select("key", "trip_count", "seq")
         contenders = contenders.unionByName(self.passenger_leader.read(before=commit))
         self.passenger_leader.replace(contenders.orderBy(F.desc("trip_count"), "seq").limit(1), commit)
-        routes = describe_route_totals(
-            changed("route_id", "seq").select("route_id", "total_passengers", "seq", "ts"),
-            read_table(self.spark, self.route_log, ROUTE_LOG),
-        )
-        self.emit(
-            commit,
-            changed("msg_key", "seq").select(rows.metric_row(Metric.TOTAL_PASSENGERS, "total_passengers", group="key")),
-            changed("network", "total_capacity").select(rows.metric_row(Metric.TOTAL_CAPACITY, "total_capacity")),
-            changed("network", "total_capacity", "seq").select(
-                rows.metric_row(Metric.TOTAL_OCCUPANCY, occupancy_or_zero("total_passengers", "total_capacity"))
-            ),
-            changed("network", "best").select(rows.operator_record_row("best")),
-            changed("transport_type", "seq").select(
-                rows.type_row(Metric.AVERAGE_PASSENGERS, F.col("total_passengers") / F.col("trip_count"))
-            ),
-            self.passenger_leader.read().select(rows.passenger_leader_row("trip_count", "key")),
-            routes.select(
+        leader = self.passenger_leader.read().select(rows.passenger_leader_row("trip_count", "key"))
+
+        routes = _changed(batch, "route_id").select("route_id", "total_passengers", "seq", "ts")
+        with route_records(self.route_log, routes.select("route_id")) as records:
+            per_route = describe_route_totals(routes, records).select(
                 rows.route_passengers_row("total_passengers", "id", "transport_type"),
                 (~F.col("matched")).alias("is_withdrawn"),
-            ),
-        )
+            )
+            self.emit(commit, leader, per_route, *_plain_totals(batch))
 
 
 class PeakStage(Stage):
@@ -230,9 +215,31 @@ class EmptiestRouteStage(Stage):
 
 
 def _scopes(**keys: Column) -> Column:
+    """Repeat a record once for each group that it belongs to, as ``scope`` and ``key``."""
     return F.inline(F.array(*[F.struct(F.lit(scope).alias("scope"), key.alias("key")) for scope, key in keys.items()]))
 
 
+def _changed(batch: DataFrame, scope: str, needed: Sequence[str] = ("seq",)) -> DataFrame:
+    """One scope's changed groups that have the ``needed`` values, with their key under the scope's name."""
+    return batch.where(F.col("scope") == scope).dropna(subset=needed).withColumn(scope, F.col("key"))
+
+
+def _plain_totals(batch: DataFrame) -> list[DataFrame]:
+    """The metrics that can be read off a changed group by itself."""
+    network_occupancy = occupancy_or_zero("total_passengers", "total_capacity")
+    average = F.col("total_passengers") / F.col("trip_count")
+    return [
+        _changed(batch, scope, needed).select(row)
+        for scope, needed, row in [
+            ("msg_key", ["seq"], rows.metric_row(Metric.TOTAL_PASSENGERS, "total_passengers", group="key")),
+            ("transport_type", ["seq"], rows.type_row(Metric.AVERAGE_PASSENGERS, average)),
+            ("network", ["total_capacity"], rows.metric_row(Metric.TOTAL_CAPACITY, "total_capacity")),
+            ("network", ["total_capacity", "seq"], rows.metric_row(Metric.TOTAL_OCCUPANCY, network_occupancy)),
+            ("network", ["best"], rows.operator_record_row("best")),
+        ]
+    ]
+
+
 def _continue_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The hours that a batch added to, with its figures placed after the stored ones."""
     before = stored.select(*hourly.TYPE_AND_HOUR, F.struct("*").alias("before"))

@@ -8,29 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.occupancy import occupancy_or_zero
-from ridelens.metrics.rows import UNKNOWN_TYPE
 from ridelens.metrics.totals import route_totals, type_totals
-from ridelens.operators.matching import narrowed
 from ridelens.operators.picks import mark_first
-from ridelens.routes.changelog import keyed_records, with_route
+from ridelens.routes.changelog import keyed_records
 from ridelens.schemas import ROUTE_LOG, TRIPS
-from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import KeyedTable
 from ridelens.streaming.job import StreamJob
-
-
-def describe_route_totals(totals: DataFrame, route_log: DataFrame) -> DataFrame:
-    """Add to changed route totals the id and type that the route had at its last trip."""
-    records = narrowed(route_log, "msg_key", totals.select("route_id"))
-    matched = F.col("route").isNotNull()
-    return with_route(totals, records, ["id", "transport_type"], "route_id", unique_keys=True).select(
-        "route_id",
-        "total_passengers",
-        F.col("seq").alias("last_seq"),
-        matched.alias("matched"),
-        "route.id",
-        F.when(matched, F.coalesce("route.transport_type", F.lit(UNKNOWN_TYPE))).alias("transport_type"),
-    )
+from ridelens.streaming.lookups import describe_route_totals, route_records
 
 
 @dataclass(kw_only=True)
@@ -59,7 +43,8 @@ class PassengersPerRoute(StreamJob):
         return totals.where(F.col("seq").isNotNull())
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.table.upsert(describe_route_totals(batch, read_table(self.spark, self.route_log, ROUTE_LOG)), commit)
+        with route_records(self.route_log, batch.select("route_id")) as records:
+            self.table.upsert(describe_route_totals(batch, records), commit)
 
 
 @dataclass(kw_only=True)
