@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from abc import ABC, abstractmethod
 from concurrent.futures import Future
 from dataclasses import KW_ONLY, dataclass
@@ -14,14 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridelens.session import fitting_state_partitions
-from ridelens.sources.files import no_rows
 from ridelens.sources.inputs import open_source
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, KeyedTable
-from ridelens.workspace import cached
-
-ROWS_PER_TASK = 100_000
-MIN_TASKS = 4
+from ridelens.workspace import written_out
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +40,7 @@ class StreamJob(ABC):
     files_per_batch: int | None = None
 
     output_mode: ClassVar[str] = "append"
-    #: Whether a batch is a plain file scan, which is cheaper to read again than to cache.
+    #: Whether a batch is a plain file scan, which is cheaper to read again than to write out.
     is_plain_scan: ClassVar[bool] = False
 
     @property
@@ -97,17 +92,10 @@ class StreamJob(ABC):
         if self.is_plain_scan:
             self.store(batch, commit)
             return
-        with cached(batch):
-            # Spark saves a batch's state only if all of it is computed, also when its writes are skipped.
-            row_count = batch.count()
+        # Writing the batch out computes all of it exactly once, which Spark needs to save its state. A cache
+        # would not do: a stateful batch that is joined with itself misses it, and runs through the state again.
+        with written_out(batch, self.spark) as rows:
+            row_count = rows.count()
             _log.info("%s: batch %s has %d rows", type(self).__name__, commit, row_count)
             if row_count:
-                self.store(self._sized_to_fit(batch, row_count), commit)
-
-    def _sized_to_fit(self, batch: DataFrame, row_count: int) -> DataFrame:
-        """Keep a small batch from becoming one task and one file per state partition.
-
-        The union moves it from the stream's session, where adaptive execution is off, to the job's own.
-        """
-        task_count = max(MIN_TASKS, math.ceil(row_count / ROWS_PER_TASK))
-        return no_rows(self.spark, batch.schema).union(batch).coalesce(task_count)
+                self.store(rows, commit)

@@ -41,10 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint,
     Parquet also gives later steps column pruning and a true size to plan their joins with.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, rows.sparkSession, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def written_out(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read back in ``spark``, and only for as long as the context lasts.
+
+    It ends by removing the one new folder that it made, so that a long-running stream leaves nothing behind.
+    """
+    own_folder = new_folder(spark, "batch")
+    try:
+        yield _write_and_read(rows, spark, own_folder)
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
@@ -55,3 +66,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

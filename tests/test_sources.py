@@ -7,6 +7,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ridelens.jobs.metrics import export_metrics
@@ -16,7 +17,7 @@ from ridelens.sources.database import DatabaseTable
 from ridelens.sources.inputs import read_table
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, DailyTable, KeyedTable
-from ridelens.workspace import shared_folder
+from ridelens.workspace import materialize, shared_folder, written_out
 from tests.builders import as_frame, at, message, metric, route
 from tests.compare import rows_of
 
@@ -120,6 +121,16 @@ def test_exporting_metrics_adds_only_new_rows_and_columns(spark, tmp_path, datab
     assert rows_of(spark.read.jdbc(database_url, "metrics").where("doors IS NOT NULL"), "value", "doors") == [(1.0, 3)]
 
 
+def test_a_written_out_frame_removes_only_its_own_folder(spark):
+    neighbour = materialize(spark.range(2))
+    with written_out(spark.range(3), spark) as rows:
+        assert rows.count() == 3
+        folder = rows.inputFiles()[0].rpartition("/")[0]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        spark.read.parquet(folder)
+    assert neighbour.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(setting):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -16,7 +16,7 @@ from ridelens.streaming.ingest import OccupancyPerTrip, UniqueTrips
 from ridelens.streaming.loader import EvolvingMetricsLoader
 from ridelens.streaming.routes import RouteCache
 from ridelens.streaming.service import MetricsService
-from ridelens.streaming.totals import TypeTotals
+from ridelens.streaming.totals import PassengersPerRoute, TypeTotals
 from tests.builders import as_frame, as_message, at, envelope, message, metric, route_record, trip, write_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -84,6 +84,12 @@ def test_a_replayed_archive_streams_in_seq_order(spark, odd_folder, tmp_path):
     assert commits == sorted(commits) and len(set(commits)) == 4
 
 
+def test_a_batch_passes_through_the_state_store_once(feed):
+    query = feed(PassengersPerRoute, trips=[trip(1)], route_log=[route_record(seq, 1) for seq in range(100)]).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+
 def test_a_kill_during_the_first_start_does_not_block_the_next(feed, tmp_path):
     offsets = tmp_path / "checkpoint" / "offsets"
     offsets.mkdir(parents=True)
