@@ -1,13 +1,11 @@
-"""Spark sessions and their settings.
+"""The Spark session that the command line uses.
 
 The library itself works in any session: it depends neither on the time zone nor on ANSI mode.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -19,39 +17,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # With a file open for each metric, writes to the metrics table need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # One micro-batch of the metrics service generates more classes than the default cache holds.
+    # Streams run the same many plans in every micro-batch, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression takes several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_one_change_at_a_time = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("ridelens").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in a single process rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-@contextmanager
-def fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Streams that start within this get one state partition per core, if the session is local and untuned.
-
-    Spark's default of 200 cannot be coalesced later, and on one machine it alone takes gigabytes of heap.
-    """
-    with _one_change_at_a_time:
-        is_untuned = is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-        if is_untuned:
-            spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            if is_untuned:
-                spark.conf.unset(_SHUFFLE_PARTITIONS)
