@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.forest import label_pieces
 from ridelens.operators.picks import union_all
 from ridelens.operators.skew import HotKeys, salted_join
-from ridelens.workspace import materialize
+from ridelens.workspace import Room, lasting_room, materialize, scratch_room
 
 STEPS_PER_PLAN = 5
 LEVELS_PER_PLAN = 16
+LINKS_PER_TASK = 200_000
 
 _POOL = -1
 
@@ -24,28 +26,35 @@ def nodes_of(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` with the least node of its ``component`` and that component's ``size``, ignoring direction.
+def component_labels(links: DataFrame, room: Room) -> tuple[DataFrame, int]:
+    """A table in ``room`` of each ``node`` with a ``label`` that just its component has, and the number of nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the least hash, until no links are left. The graph is expected to shrink by a
-    constant share each time, so even a long chain takes only a logarithmic number of steps.
+    neighbour with the least hash. The graph is expected to shrink by a constant share each time, so
+    even a long chain takes only a logarithmic number of steps. Once a step leaves no more than
+    ``LINKS_PER_TASK`` links, one task joins up that rest. Direction is ignored.
     """
-    flipped = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    remaining = materialize(links.select("src", "dst").unionByName(flipped).distinct())
-    merges: list[DataFrame] = []
-    while not merges or not remaining.isEmpty():
-        choice = F.least(F.min(_shuffled("dst", len(merges))), _shuffled("src", len(merges)))
-        merges.append(materialize(remaining.groupBy("src").agg(choice["node"].alias("label"))))
-        remaining = materialize(_contract(remaining, merges[-1]))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = salted_join(earlier.toDF("node", "src"), labels, ["src"], "left")
-        labels = followed.select(F.col("node").alias("src"), F.coalesce("label", "src").alias("label"))
-    labels = materialize(labels)
-    components = labels.groupBy("label").agg(F.min("src").alias("component"), F.count("*").alias("size"))
-    return salted_join(labels, components, ["label"]).select(F.col("src").alias("node"), "component", "size")
+    ends = F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    with scratch_room(links.sparkSession) as steps:
+        remaining, link_count = steps.counted(links.select(ends).distinct())
+        merges: list[tuple[DataFrame, int]] = []
+        while not merges or link_count > LINKS_PER_TASK:
+            choice = F.least(F.min(_shuffled("dst", len(merges))), _shuffled("src", len(merges)))
+            merges.append(steps.counted(remaining.groupBy("src").agg(choice["node"].alias("label"))))
+            remaining, link_count = steps.counted(_contract(remaining, link_count, merges[-1][0]))
+
+        labels = remaining.coalesce(1).mapInArrow(label_pieces, merges[-1][0].schema)
+        for earlier, node_count in reversed(merges):
+            followed = salted_join(earlier.toDF("node", "src"), labels, ["src"], "left", node_count)
+            labels = followed.select(F.col("node").alias("src"), F.coalesce("label", "src").alias("label"))
+        return room.counted(labels.toDF("node", "label"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the least node of its ``component`` and that component's ``size``, ignoring direction."""
+    labels, node_count = component_labels(links, lasting_room(links.sparkSession))
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_join(labels, components, ["label"], row_count=node_count).select("node", "component", "size")
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -54,17 +63,19 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once. Of equally near sources the least wins.
     """
     hubs = HotKeys.find(links, ["src"])
-    frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        reached = (
-            hubs.join(links, frontier.withColumnRenamed("node", "src"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        )
-        frontier = materialize(reached.join(union_all(levels), "node", "anti"))
-        levels = [*levels, frontier] if len(levels) < LEVELS_PER_PLAN else [materialize(union_all(levels)), frontier]
-    return union_all(levels)
+    with scratch_room(links.sparkSession) as steps:
+        frontier, found = steps.counted(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+        levels = [frontier]
+        while found:
+            reached = (
+                hubs.join(links, frontier.withColumnRenamed("node", "src"))
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+            )
+            frontier, found = steps.counted(reached.join(union_all(levels), "node", "anti"))
+            earlier = levels if len(levels) < LEVELS_PER_PLAN else [steps.keep(union_all(levels))]
+            levels = [*earlier, frontier]
+        return materialize(union_all(levels))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -75,34 +86,35 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     ends = links.select("src", "weight").union(links.select("dst", F.lit(0))).toDF("node", "weight")
     outflows = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    nodes = materialize(outflows.withColumn("id", F.monotonically_increasing_id()))
-    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
-    if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    shares = materialize(_shares_with_pool(links, nodes, node_count))
-    hubs = HotKeys.find(shares, ["src"])
-    uniform = F.when(F.col("src") == _POOL, dead_ends / node_count).otherwise(1 / node_count)
-    scores = shares.select(F.col("dst").alias("src")).distinct().withColumn("score", uniform)
-    for done in range(1, iterations + 1):
-        received = (
-            hubs.join(shares, scores)
-            .groupBy(F.col("dst").alias("src"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-        )
-        scores = received.select("src", ((1 - damping) * uniform + damping * F.col("received")).alias("score"))
-        if done % STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, F.col("id") == F.col("src")).select("node", "score")
+    with scratch_room(links.sparkSession) as steps:
+        numbered = outflows.withColumn("id", F.monotonically_increasing_id())
+        nodes, (node_count, dead_ends) = steps.measured(numbered, F.count("*"), F.count_if(F.col("outflow") == 0))
+        if node_count == 0:
+            return outflows.select("node", F.lit(0.0).alias("score"))
+
+        shares, share_count = steps.counted(_shares_with_pool(links, nodes, node_count))
+        hubs = HotKeys.find(shares, ["src"], share_count)
+        uniform = F.when(F.col("src") == _POOL, dead_ends / node_count).otherwise(1 / node_count)
+        scores = shares.select(F.col("dst").alias("src")).distinct().withColumn("score", uniform)
+        for done in range(1, iterations + 1):
+            received = (
+                hubs.join(shares, scores)
+                .groupBy(F.col("dst").alias("src"))
+                .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+            )
+            scores = received.select("src", ((1 - damping) * uniform + damping * F.col("received")).alias("score"))
+            if done % STEPS_PER_PLAN == 0 and done < iterations:
+                scores = steps.keep(scores)
+        return materialize(nodes.join(scores, F.col("id") == F.col("src")).select("node", "score"))
 
 
 def _shuffled(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
 
 
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, link_count: int, labels: DataFrame) -> DataFrame:
     """Relabel one end, flip, and do so again. The links go both ways, so both ends have the same hubs."""
-    hubs = HotKeys.find(links, ["src"])
+    hubs = HotKeys.find(links, ["src"], link_count)
     for _ in range(2):
         links = hubs.join(links, labels).select(F.col("dst").alias("src"), F.col("label").alias("dst"))
     return links.where(F.col("src") != F.col("dst")).distinct()

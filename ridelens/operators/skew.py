@@ -6,14 +6,16 @@ runs again sends its rows to the same place. A poor sample costs balance, never
 
 from __future__ import annotations
 
+import json
 import math
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,11 @@ ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 16
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
-MAX_SALTED_KEYS = 256
 MIN_SALTED_ROWS = 50_000
 
 # Bucketizer compares doubles, which tell integers and their halves apart up to this size.
 _EXACT_IN_DOUBLE = 2**52
+_LOW_BITS = 12
 
 # A sum of doubles can differ in its last bit when a task runs again, so no salt may depend on one.
 _REPRODUCIBLE_TYPES = (IntegralType, StringType, TimestampType)
@@ -37,6 +39,41 @@ _REPRODUCIBLE_TYPES = (IntegralType, StringType, TimestampType)
 Digit = TypeVar("Digit", int, Column)
 
 
+@dataclass(frozen=True)
+class Sample:
+    """Key hashes and order values of about ``SAMPLES_PER_SLICE`` rows for each slice.
+
+    One sample serves every timeline over the same rows, or over rows that are distributed alike.
+    """
+
+    values: pa.Table
+
+    @classmethod
+    def draw(
+        cls, rows: DataFrame, key_sets: Iterable[Sequence[str]], order: Sequence[str] = (), row_count: int | None = None
+    ) -> Sample:
+        """Sample ``rows``, which are first counted unless ``row_count`` is given.
+
+        There are enough slices to bound their size, and to keep all cores busy as long as that does not
+        make more slices than a slice has rows.
+        """
+        columns = {_hash_sql(keys): F.expr(_hash_sql(keys)) for keys in key_sets if keys}
+        columns |= dict(zip(order, _position(rows, (), order)))
+        row_count = rows.count() if row_count is None else row_count
+        if row_count == 0:
+            return cls(pa.table({name: [] for name in columns}))
+        for_cores = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, math.isqrt(row_count))
+        slice_count = min(MAX_SLICES, max(for_cores, math.ceil(row_count / ROWS_PER_SLICE)))
+        numbers = rows.select(*[column.alias(str(place)) for place, column in enumerate(columns.values())])
+        drawn = numbers.sample(fraction=min(1.0, slice_count * SAMPLES_PER_SLICE / row_count), seed=0)
+        return cls(drawn.toArrow().rename_columns(list(columns)))
+
+    def positions(self, keys: Sequence[str], order: Sequence[str] = ()) -> list[tuple]:
+        """Each sampled row's key hash, if there are keys, followed by its values of ``order``."""
+        names = [_hash_sql(keys), *order] if keys else order
+        return list(zip(*[self.values[name].to_pylist() for name in names]))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Cuts each hot key's rows, lined up by ``order``, into consecutive stretches of about equal size.
@@ -53,40 +90,35 @@ class Slices:
     split_share: float = 0.0
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Choose the cuts from a sample of ``rows``. A key is hot if it fills two slices or more."""
-        sample = sorted(_sample(rows.select(*_position(rows, keys, order)), rows.count()))
+    def plan(cls, like: DataFrame | Sample, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """Choose the cuts from a sample, or from rows to sample. A key is hot if it fills two slices or more."""
+        sample = sorted((like if isinstance(like, Sample) else Sample.draw(like, [keys], order)).positions(keys, order))
         by_key = [list(positions) for _, positions in groupby(sample, lambda each: each[0] if keys else None)]
         step = SAMPLES_PER_SLICE
         cuts = [cut for positions in by_key for cut in positions[step : len(positions) - step + 1 : step]]
-        exact = [cut for cut in cuts if all(abs(part) < _EXACT_IN_DOUBLE for part in cut[:-1])]
         split_share = sum(len(positions) / len(sample) for positions in by_key if len(positions) >= 2 * step)
-        return cls(keys, order, _shortest_distinct(exact[: MAX_SLICES - 1], 2 if keys else 1), split_share)
+        return cls(keys, order, _shortest_distinct(cuts[: MAX_SLICES - 1], 2 if keys else 1), split_share)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``SLICE`` column: the number of cuts at or before each row.
-
-        Each part of a row's position is ranked among the cuts' values for that part. Read as the
-        digits of one number, the ranks order rows and cuts just as their positions do.
-        """
+        """Add the ``SLICE`` column: the number of distinct cuts at or before each row."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        *leading, last = [sorted({float(value) for value in values}) for values in zip(*self.cuts)]
-        # A second border just above each leading value gives that value an odd rank all to itself.
-        borders = [[border for value in values for border in (value, value + 0.5)] for values in leading] + [last]
-        ranked, ranks = _rank(rows, _position(rows, self.keys, self.order)[: len(borders)], borders)
-        if leading:
-            bases = [len(each) + 1 for each in borders]
-            cut_ranks = [[bisect_right(each, float(part)) for each, part in zip(borders, cut)] for cut in self.cuts]
-            cut_numbers = sorted({float(_as_number(each, bases)) for each in cut_ranks})
-            ranked, ranks = _rank(ranked, [_as_number(ranks, bases)], [cut_numbers])
-        return ranked.select(*rows.columns, ranks[0].cast("int").alias(SLICE))
+        parts, cut_parts = [], []
+        for part, values in zip(_position(rows, self.keys, self.order), zip(*self.cuts)):
+            if any(isinstance(value, int) and abs(value) >= _EXACT_IN_DOUBLE for value in values):
+                parts += [F.shiftright(part, _LOW_BITS), F.pmod(part, F.lit(1 << _LOW_BITS))]
+                cut_parts += zip(*[divmod(value, 1 << _LOW_BITS) for value in values])
+            else:
+                parts.append(part)
+                cut_parts.append(values)
+        ranked, passed = _cuts_passed(rows, parts, list(zip(*cut_parts)))
+        return ranked.select(*rows.columns, passed.cast("int").alias(SLICE))
 
     def is_split(self) -> Column:
         """Whether a row's key has more than one slice."""
         if not self.keys or not self.cuts:
             return F.lit(bool(self.cuts))
-        return _hash_is_among(self.keys, {cut[0] for cut in self.cuts})
+        return F.expr(_hash_is_among(self.keys, {cut[0] for cut in self.cuts}))
 
 
 @dataclass(frozen=True)
@@ -97,13 +129,14 @@ class HotKeys:
     shards: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hottest keys in a sample of ``rows``. All other keys join unsalted."""
-        row_count = rows.count()
-        sample = _sample(rows.selectExpr(_hash_sql(keys)), row_count) if row_count >= MIN_SALTED_ROWS else []
-        counts = Counter(key_hash for (key_hash,) in sample)
-        shards = {key: count // SAMPLES_PER_SLICE for key, count in counts.most_common(MAX_SALTED_KEYS)}
-        return cls(keys, {key: count for key, count in shards.items() if count > 1})
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+        """Find all keys that fill two slices or more. ``rows`` are counted unless ``row_count`` is given."""
+        row_count = rows.count() if row_count is None else row_count
+        if row_count < MIN_SALTED_ROWS:
+            return cls(keys, {})
+        counts = Counter(Sample.draw(rows, [keys], row_count=row_count).positions(keys))
+        slices = {key_hash: count // SAMPLES_PER_SLICE for (key_hash,), count in counts.items()}
+        return cls(keys, {key_hash: 1 << (count - 1).bit_length() for key_hash, count in slices.items() if count > 1})
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``table`` with few rows per key, by an inner, left, semi or anti join.
@@ -113,33 +146,26 @@ class HotKeys:
         """
         if not self.shards:
             return rows.join(table, list(self.keys), how)
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
-        listed = F.expr(f"map({entries})[{_hash_sql(self.keys)}]")
-        is_hot = _hash_is_among(self.keys, self.shards)
+        shard_count = self._shard_count()
         content = [field.name for field in rows.schema if isinstance(field.dataType, _REPRODUCIBLE_TYPES)]
-        salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *content), listed)).otherwise(0)
-        dealt = rows.withColumn("_shard", salt)
-        copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.when(is_hot, listed - 1).otherwise(0))))
+        dealt = rows.withColumn("_shard", F.pmod(F.hash(F.spark_partition_id(), *content), shard_count))
+        copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
         return dealt.join(copied, [*self.keys, "_shard"], how).drop("_shard")
 
+    def _shard_count(self) -> Column:
+        """The counts are powers of two, so a few set lookups serve any number of hot keys."""
+        by_count = defaultdict(list)
+        for key_hash, count in self.shards.items():
+            by_count[count].append(key_hash)
+        cases = " ".join(f"WHEN {_hash_is_among(self.keys, hashes)} THEN {count}" for count, hashes in by_count.items())
+        return F.expr(f"CASE {cases} ELSE 1 END")
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` of any size with few rows per key."""
-    return HotKeys.find(rows, keys).join(rows, table, how)
-
-
-def _sample(rows: DataFrame, row_count: int) -> list[tuple]:
-    """About ``SAMPLES_PER_SLICE`` rows for each slice.
 
-    There are enough slices to bound their size, and to keep all cores busy as long as that does not
-    make more slices than a slice has rows.
-    """
-    if row_count == 0:
-        return []
-    for_cores = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, math.isqrt(row_count))
-    slice_count = min(MAX_SLICES, max(for_cores, math.ceil(row_count / ROWS_PER_SLICE)))
-    fraction = min(1.0, slice_count * SAMPLES_PER_SLICE / row_count)
-    return [tuple(row) for row in rows.sample(fraction=fraction, seed=0).collect()]
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
+) -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``table`` of any size with few rows per key."""
+    return HotKeys.find(rows, keys, row_count).join(rows, table, how)
 
 
 def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
@@ -155,12 +181,38 @@ def _shortest_distinct(cuts: list[tuple], width: int) -> list[tuple]:
     return [cut[:width] for cut in cuts]
 
 
+def _cuts_passed(rows: DataFrame, parts: Sequence[Column], cuts: Sequence[Sequence]) -> tuple[DataFrame, Column]:
+    """Count the cuts at or before each row's position.
+
+    Each part of a position is ranked among the cuts' values for that part. Read as the digits of one
+    number, the ranks order rows and cuts just as their positions do. As many digits as a double holds
+    are merged into one part at a time, until a single one is left.
+    """
+    *leading, last = [sorted({float(value) for value in values}) for values in zip(*cuts)]
+    # A second border just above each leading value gives that value an odd rank all to itself.
+    borders = [[border for value in values for border in (value, value + 0.5)] for values in leading] + [last]
+    ranked, ranks = _rank(rows, parts, borders)
+    if not leading:
+        return ranked, ranks[0]
+    bases = [len(each) + 1 for each in borders]
+    while math.prod(bases) > _EXACT_IN_DOUBLE:
+        bases.pop()
+
+    def merged(digits: Sequence[Digit]) -> list[Digit]:
+        return [_as_number(digits[: len(bases)], bases), *digits[len(bases) :]]
+
+    cut_ranks = [[bisect_right(each, float(part)) for each, part in zip(borders, cut)] for cut in cuts]
+    return _cuts_passed(ranked, merged(ranks), [merged(each) for each in cut_ranks])
+
+
 def _rank(rows: DataFrame, values: Sequence[Column], borders: Sequence[list[float]]) -> tuple[DataFrame, list[Column]]:
     """For each of ``values``, a column that counts its ``borders`` at or below it, by binary search."""
     inputs = [f"_value{len(rows.columns) + i}" for i in range(len(values))]
     outputs = [f"{name}_rank" for name in inputs]
-    splits = [[-math.inf, *each, math.inf] for each in borders]
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs)
+    bucketizer = Bucketizer(inputCols=inputs, outputCols=outputs)
+    # As JSON the borders reach the JVM in one call, where a list takes a call for every element.
+    splits = bucketizer._java_obj.splitsArray()
+    bucketizer._java_obj.set(splits, splits.jsonDecode(json.dumps([["-Inf", *each, "Inf"] for each in borders])))
     ranked = bucketizer.transform(rows.withColumns(dict(zip(inputs, values))))
     return ranked, [F.col(name).cast("long") for name in outputs]
 
@@ -174,10 +226,10 @@ def _as_number(ranks: Sequence[Digit], bases: Sequence[int]) -> Digit:
 
 def _hash_sql(keys: Sequence[str]) -> str:
     """A 52-bit hash of the key."""
-    return f"shiftright(xxhash64(`{'`, `'.join(keys)}`), 12)"
+    return f"shiftright(xxhash64(`{'`, `'.join(keys)}`), {_LOW_BITS})"
 
 
-def _hash_is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+def _hash_is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
     """Written as SQL because ``isin`` makes a call to the JVM for every element."""
     listed = ", ".join(f"{each}L" for each in sorted(hashes))
-    return F.expr(f"{_hash_sql(keys)} IN ({listed})")
+    return f"{_hash_sql(keys)} IN ({listed})"

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelens.operators.skew import SLICE, Slices
+from ridelens.operators.skew import SLICE, Sample, Slices
 
 _NEARLY_ALL = 0.9
 
@@ -61,12 +61,13 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str] = (),
         order: Sequence[str] = ("seq",),
-        like: DataFrame | None = None,
+        like: DataFrame | Sample | None = None,
     ) -> Timeline:
         """Line up ``rows`` by ``order``, which must be unique within a key. Null is a key like any other.
 
         Planning the slices reads the keys and the order once to count and once to sample. If ``rows``
-        is costly to compute, ``like`` names a cheaper frame in which they are distributed alike.
+        is costly to compute, ``like`` names a cheaper frame in which they are distributed alike, or a
+        sample that was drawn already.
         """
         slices = Slices.plan(rows if like is None else like, keys, order)
         return cls(slices.assign(rows), slices)

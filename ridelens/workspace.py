@@ -6,8 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,29 +36,66 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/ridelens/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the written table.
+@dataclass(frozen=True)
+class Room:
+    """A new folder for the intermediate tables of one computation.
 
-    This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint,
-    Parquet also gives later steps column pruning and a true size to plan their joins with.
+    Continuing from a written table cuts the lineage in a way that survives the loss of executors.
+    Unlike an RDD checkpoint, Parquet also gives later steps column pruning and a true size to plan
+    their joins with.
     """
-    return _write_and_read(rows, rows.sparkSession, new_folder(rows.sparkSession, "step"))
 
+    spark: SparkSession
+    folder: str
 
-@contextmanager
-def written_out(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read back in ``spark``, and only for as long as the context lasts.
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return the written table."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    It ends by removing the one new folder that it made, so that a long-running stream leaves nothing behind.
-    """
-    own_folder = new_folder(spark, "batch")
+    def measured(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+        """Like :meth:`keep`, with the values of ``aggregates`` over all rows, taken during the write."""
+        observation = Observation()
+        named = [each.alias(str(number)) for number, each in enumerate(aggregates)]
+        table = self.keep(rows.observe(observation, *named))
+        values = observation.get
+        return table, [values[str(number)] for number in range(len(aggregates))]
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`keep`, with the number of rows."""
+        table, (count,) = self.measured(rows, F.count("*"))
+        return table, count
+
+
+def lasting_room(spark: SparkSession) -> Room:
+    """Room for tables that a returned frame reads, and that must therefore stay."""
+    return Room(spark, new_folder(spark, "step"))
+
+
+@contextmanager
+def scratch_room(spark: SparkSession) -> Iterator[Room]:
+    """Room for as long as the context lasts. It ends by removing the one new folder that it made."""
+    own_folder = new_folder(spark, "scratch")
     try:
-        yield _write_and_read(rows, spark, own_folder)
+        yield Room(spark, own_folder)
     finally:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a lasting table and continue from there."""
+    return lasting_room(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def written_out(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read back in ``spark``, and only for as long as the context lasts."""
+    with scratch_room(spark) as room:
+        yield room.keep(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. Lost parts are recomputed."""
@@ -64,8 +104,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -30,7 +30,9 @@ def plain_page_rank(links):
     return scores
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [0, 40, graph.LINKS_PER_TASK])
+def test_a_long_chain_is_one_component(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
     stops = [f"stop {number:03d}" for number in range(300)]
     links = [*zip(stops, stops[1:]), ("loop", "loop"), ("y", "x"), ("nowhere", None)]
     expected = [(stop, stops[0], 300) for stop in stops] + [("loop", "loop", 1), ("x", "x", 2), ("y", "x", 2)]

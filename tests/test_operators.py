@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
 from collections import defaultdict
 from itertools import accumulate
 
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridelens.operators import matching
+from ridelens.operators import matching, skew
 from ridelens.operators.asof import as_of_join
 from ridelens.operators.skew import SLICE, HotKeys, Slices
 from ridelens.operators.timeline import Timeline, highest, lowest, row_count, total
@@ -84,8 +85,36 @@ def test_slices_split_a_key_whose_rows_share_one_instant(spark):
 
 def test_slices_keep_the_order_of_values_too_large_for_a_double(spark):
     rows = spark.range(2000).select((F.col("id") + 2**60).alias("at"), (-F.col("id")).alias("seq"))
-    counted = Timeline.of(rows, order=["at", "seq"]).running(place=row_count()).rows
-    assert counted.where(F.col("place") != 1 - F.col("seq")).isEmpty()
+    timeline = Timeline.of(rows, order=["at", "seq"])
+    assert timeline.sliced.select(SLICE).distinct().count() > 20
+    assert timeline.running(place=row_count()).rows.where(F.col("place") != 1 - F.col("seq")).isEmpty()
+
+
+def test_slices_split_rows_on_a_sentinel_date(spark):
+    end_of_time = F.lit("9999-12-31 00:00:00").cast("timestamp")
+    rows = spark.range(20_000).select(F.lit("hot").alias("key"), end_of_time.alias("ts"), F.col("id").alias("seq"))
+    sizes = Slices.plan(rows, ["key"], ["ts", "seq"]).assign(rows).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 2000
+
+
+def test_slices_count_cuts_with_more_digits_than_a_double_holds(spark):
+    chance = random.Random(4)
+
+    def wide():
+        return chance.randrange(-(2**63), 2**63)
+
+    cuts = sorted((wide(), wide(), wide()) for _ in range(3000))
+    rows = [(*cut[:same], *[wide() for _ in range(3 - same)]) for cut in cuts[::10] for same in range(4)]
+    sliced = Slices([], ["a", "b", "c"], cuts).assign(spark.createDataFrame(rows, "a long, b long, c long"))
+    assert_rows(sliced, [(*row, bisect_right(cuts, row)) for row in rows])
+
+
+def test_every_hot_key_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)
+    rows = spark.range(40_000).select((F.col("id") % 400).alias("key"), "id")
+    hot_keys = HotKeys.find(rows, ["key"])
+    assert len(hot_keys.shards) == 400
+    assert hot_keys.join(rows, spark.range(300).toDF("key")).count() == 30_000
 
 
 def test_as_of_join_takes_the_last_version_not_after_the_row(spark):
