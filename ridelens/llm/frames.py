@@ -52,6 +52,11 @@ def whole_row(rows: DataFrame, without: Iterable[str] = ()) -> Column:
     return F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in kept])
 
 
+def spare_name(rows: DataFrame) -> str:
+    """A column name that ``rows`` does not have."""
+    return "_" * (max(map(len, rows.columns)) + 1)
+
+
 def row_key(id_column: str, content: Column | str) -> Column:
     """A key that is never null and tells rows apart even if ids are null or repeat. Null ids sort last."""
     identifier = F.col(id_column)

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.decontamination import find_leaks
 from ridelens.llm.embedding_dedup import embedding_groups
+from ridelens.llm.language_model import score_documents
+from ridelens.llm.licenses import scan_licenses
 from ridelens.llm.packing import pack_documents
+from ridelens.llm.personal_data import DISCOVERED, RULES, find_personal_data
+from ridelens.llm.quality import fit_quality, score_quality, with_features
 from ridelens.llm.sharding import shuffle_into_shards
 from ridelens.llm.simhash import simhash_groups
 from ridelens.llm.tokenizing import WordEncoder
-from ridelens.llm.toxicity import fit_toxicity, score_toxicity
+from ridelens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from ridelens.workspace import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -24,6 +29,7 @@ EMBEDDING_COSINE = 0.98
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_DISTANCE = 4
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,9 +47,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice with its place and its differences in wording. A document without any has one null row."""
+    scanned = scan_licenses(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", F.inline_outer("notices")).withColumn("differences", F.array_join("differences", " "))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned without the labels of the held-out third."""
-    scored = with_toxicity(read_table(spark, folder, "documents"), folder)
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder), output="score")
     return _predictions(scored, _is_held_out_from_toxicity(), TOXIC_FROM)
 
 
@@ -74,6 +86,38 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of what the rules find, and all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in RULES],
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != DISCOVERED)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        count(DISCOVERED).alias("n_discovered"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from the corpus and from the good documents outside the held-out fifth."""
+    is_held_out = _is_in_fold(0, folds=5)
+    corpus = materialize(with_features(read_table(spark, folder, "documents")).select("doc_id", "features"))
+    trusted = read_table(spark, folder, "labels").where(~is_held_out & (F.col("quality") == 1))
+    return _predictions(score_quality(corpus, fit_quality(corpus, trusted), output="score"), is_held_out, GOOD_FROM)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of all documents outside the held-out fifth."""
+    scores = score_documents(read_table(spark, folder, "documents"), is_training=~_is_in_fold(1, folds=5))
+    return scores.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
+
+
 def pack_for_training(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The packed pieces with their ``ids``. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     encoder = WordEncoder(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -82,11 +126,10 @@ def pack_for_training(documents: DataFrame, tokenizer_folder: str | None = None)
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
 
 
-def with_toxicity(documents: DataFrame, folder: str) -> DataFrame:
-    """Add the ``score`` of the model of those labelled documents in ``folder`` that are not held out."""
-    spark = documents.sparkSession
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model of those labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~_is_held_out_from_toxicity())
-    return score_toxicity(documents, fit_toxicity(read_table(spark, folder, "documents"), labels), output="score")
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def _is_held_out_from_toxicity() -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import followed_by, row_sums, sigmoid
 from ridelens.llm.examples import SampleBound, labelled_texts
-from ridelens.llm.frames import on_workers, per_text
+from ridelens.llm.frames import on_workers, per_text, spare_name
 from ridelens.llm.logistic import fit_logistic
 from ridelens.llm.words import Words, text_runs
 from ridelens.workspace import scratch_room
@@ -76,8 +76,8 @@ class ClassModels:
         totals = _sums_by(context, masses, size) + freed
         stored = pooled[:, 0] > 1
         bigrams = pd.Index(followed_by(before[stored], word[stored]))
-        word_probabilities = word_masses / word_masses.sum(axis=0)
-        return cls(pd.Index(words), word_probabilities, freed / totals, bigrams, (masses / totals[context])[stored])
+        direct = np.vstack([masses[stored] / totals[context[stored]], np.zeros(2)])
+        return cls(pd.Index(words), word_masses / word_masses.sum(axis=0), freed / totals, bigrams, direct)
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The probability in each class of a ``word`` after the one ``before`` it."""
@@ -147,6 +147,12 @@ def score_toxicity(
     return documents.withColumn(output, per_text(lambda batch: own_model().scores(batch), text_column, pa.float64()))
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, to which :func:`score_toxicity` gives less than ``threshold``."""
+    score = spare_name(documents)
+    return score_toxicity(documents, model, text_column, score).where(F.col(score) < threshold).drop(score)
+
+
 def _continuation_counts(sample: DataFrame) -> DataFrame:
     """Per bigram and class, the distinct words before it in ``all`` examples, and in those of the ``trial`` model."""
     trigrams = sample.mapInArrow(_trigrams, "first long, before long, word long, label int, held_out boolean")
