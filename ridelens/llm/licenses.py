@@ -168,7 +168,7 @@ def _alignments(template: list[str], words: list[str], allowed: int) -> Iterator
         costs[row] = np.minimum.accumulate(direct - steps) + steps
     final = np.append(costs[-1], len(template))
     for beyond in np.flatnonzero(final[:-1] <= min(allowed, len(template) - 1)).tolist():
-        if final[beyond - 1] >= final[beyond] <= final[beyond + 1]:
+        if final[beyond - 1] >= final[beyond] < final[beyond + 1]:
             first, differences = _trace_back(costs, template, words, beyond)
             yield first, beyond, int(final[beyond]), differences
 
