@@ -12,6 +12,7 @@ import re
 import sys
 from collections.abc import Callable, Mapping
 from decimal import Decimal
+from functools import partial
 from typing import Any, NamedTuple, NoReturn
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DIGITS = re.compile(r"[+-]?[0-9]+")
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+_MARK = re.compile(r"[ \t\n\r]*([\[\]{},:]?)")
 
 
 class Refused(Exception):
@@ -35,6 +37,10 @@ class _Number(str):
     """A JSON number, as it was spelled."""
 
 
+class _Mark(str):
+    """A bracket or separator of JSON text."""
+
+
 class Reader(NamedTuple):
     """Converts one JSON value (``None`` if null or missing), or raises :class:`Refused`."""
 
@@ -94,13 +100,17 @@ def list_of(item: Reader) -> Reader:
 
 
 def open_record(members: Mapping[str, Reader], rest: str) -> Reader:
-    """Like :func:`record`, with the text of all other non-null members in a map named ``rest``."""
+    """Like :func:`record`, with the text of all other non-null members in a map named ``rest``.
+
+    Those members refuse nothing: half a surrogate pair in them stays an escape.
+    """
     known = record(members)
 
     def convert(value: Any) -> tuple:
         fields = known.convert(value)
         others = [(name, value[name]) for name in value if name not in members and value[name] is not None]
-        return *fields, [(name, each if type(each) is str else _spell(each)) for name, each in others]
+        texts = {_encodable(name): _encodable(each if type(each) is str else _spell(each)) for name, each in others}
+        return *fields, list(texts.items())
 
     return Reader(pa.struct([*known.arrow_type, (rest, pa.map_(pa.string(), pa.string()))]), convert)
 
@@ -130,18 +140,56 @@ def _read(raw: bytes | None, parser: json.JSONDecoder, reader: Reader) -> Any:
     if raw is None:
         raise Refused("no value")
     try:
-        text = raw.decode()
-        document = parser.decode(text)
-        if _SURROGATE_ESCAPE.search(text):
-            # Half a surrogate pair has no UTF-8 form, and fails here.
-            _spell(document).encode()
-        return reader.convert(document)
+        return reader.convert(_parse(raw.decode(), parser))
     except UnicodeError:
         raise Refused("not UTF-8") from None
     except json.JSONDecodeError:
         raise Refused("not JSON") from None
+
+
+def _parse(text: str, parser: json.JSONDecoder) -> Any:
+    try:
+        return parser.decode(text)
     except RecursionError:
-        raise Refused("nested too deeply") from None
+        return _parse_deep(text, parser)
+
+
+def _parse_deep(text: str, parser: json.JSONDecoder) -> Any:
+    """Keep the open containers on a list, so that no depth is too great. The parser still reads all that they hold."""
+    document: list = []
+    containers, at = [document], 0
+
+    def take(*marks: str) -> str:
+        nonlocal at
+        found = _MARK.match(text, at)
+        at = found.end()
+        return found[1] if found[1] in marks else _refuse("not JSON")
+
+    def scalar() -> Any:
+        nonlocal at
+        value, at = parser.raw_decode(text, at)
+        return value
+
+    def closing() -> str:
+        return "}" if type(containers[-1]) is dict else "]"
+
+    while True:
+        store = getattr(containers[-1], "append", None)
+        if store is None:
+            take("")
+            store = partial(containers[-1].__setitem__, scalar() if text.startswith('"', at) else _refuse("not JSON"))
+            take(":")
+        opening = take("", "[", "{")
+        store(value := [] if opening == "[" else {} if opening else scalar())
+        if opening:
+            containers.append(value)
+            if _MARK.match(text, at)[1] != closing():
+                continue
+        while len(containers) > 1 and take(",", closing()) != ",":
+            containers.pop()
+        if len(containers) == 1:
+            take("")
+            return document[0] if at == len(text) else _refuse("not JSON")
 
 
 def _refuse(reason: str) -> NoReturn:
@@ -149,20 +197,35 @@ def _refuse(reason: str) -> NoReturn:
 
 
 def _spell(value: Any) -> str:
-    if type(value) is dict:
-        return "{" + ",".join(f"{_spell(name)}:{_spell(each)}" for name, each in value.items()) + "}"
-    if type(value) is list:
-        return "[" + ",".join(map(_spell, value)) + "]"
-    return value if type(value) is _Number else json.dumps(value, ensure_ascii=False)
+    """Compact JSON text, for any depth. What is still to be written waits on a list, last part first."""
+    written, waiting = [], [value]
+    while waiting:
+        each = waiting.pop()
+        if type(each) is dict:
+            members = [part for name in each for part in (_Mark(","), name, _Mark(":"), each[name])]
+            waiting += reversed([_Mark("{"), *members[1:], _Mark("}")])
+        elif type(each) is list:
+            items = [part for item in each for part in (_Mark(","), item)]
+            waiting += reversed([_Mark("["), *items[1:], _Mark("]")])
+        else:
+            written.append(each if type(each) in (_Number, _Mark) else json.dumps(each, ensure_ascii=False))
+    return "".join(written)
+
+
+def _encodable(text: str) -> str:
+    return text.encode(errors="backslashreplace").decode()
 
 
 def _string(value: Any) -> str | None:
-    return value if type(value) is str or value is None else _refuse("not a string")
+    if type(value) is not str:
+        return None if value is None else _refuse("not a string")
+    # Half a surrogate pair has no UTF-8 form.
+    return value if value.isascii() or not _HALF_PAIR.search(value) else _refuse("not UTF-8")
 
 
 def _text(value: Any) -> str | None:
     if type(value) is str or value is None:
-        return value
+        return _string(value)
     return _refuse("not text") if isinstance(value, (dict, list)) else _spell(value)
 
 

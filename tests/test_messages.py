@@ -6,8 +6,11 @@ import json
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ridelens.functions import strict_json
 from ridelens.messages import envelopes, records
 from ridelens.plans import store
 from ridelens.reports.quality import message_defects
@@ -34,6 +37,8 @@ GOOD_TRIPS = [
     (b'{"routeId":[],"routeId":"last","capacity":1,"capacity":null}', "last", 0),
     (b'{"RouteId":"1","other":{"routeId":"2","capacity":[]}}', None, 0),
     (b'{"route\\u0049d":"\\ud83d\\ude8c\\u0000\\\\ud83d"}', "\U0001f68c\x00\\ud83d", 0),
+    (b'{"routeId":"1","remark":"cut \\ud83d","\\udc00":0}', "1", 0),
+    (b'{"routeId":"\\ud83d\\ude8c","deep":' + b"[" * 20_000 + b"]" * 20_000 + b"}", "\U0001f68c", 0),
 ]
 
 BAD_TRIPS = [
@@ -155,7 +160,26 @@ def test_only_valid_envelopes_load(spark, with_extras):
     assert rows_of(loaded, "source_seq", "metricid") == [(seq, metric_id(seq)) for seq in range(len(valid))]
 
 
-def test_an_absurdly_nested_extra_value_stops_nothing(spark):
-    nested = json.dumps(envelope(1, deep="HERE")).replace('"HERE"', "[" * 1200 + "]" * 1200).encode()
-    loaded = envelopes.decode_envelopes(messages_of(spark, [envelope(0), nested]), with_extras=True)
-    assert rows_of(loaded, "source_seq") == [(0,)]
+@pytest.mark.parametrize("depth", [1200, 50_000])
+def test_a_deeply_nested_extra_value_is_loaded_whole(spark, depth):
+    deep = '[{"a":' * depth + '1.50,"b":[]' + "},null]" * depth
+    messages = messages_of(spark, [json.dumps(envelope(1, deep="HERE"), indent=1).replace('"HERE"', deep).encode()])
+    assert envelopes.decode_envelopes(messages).count() == 1
+    assert envelopes.decode_envelopes(messages, with_extras=True).first().extra_values == {"deep": deep}
+
+
+@settings(max_examples=3000, deadline=None, derandomize=True, database=None)
+@given(parts=st.lists(st.sampled_from([*"[]{},: 1", '"a"', '"a":', "null", "[]", '{"b":2}']), max_size=9))
+def test_parsing_without_recursion_accepts_the_same_documents(parts):
+    def outcome(parse):
+        try:
+            return parse("".join(parts))
+        except (json.JSONDecodeError, strict_json.Refused):
+            return "refused"
+
+    assert outcome(lambda text: strict_json._parse_deep(text, json.JSONDecoder())) == outcome(json.loads)
+
+
+def test_half_an_emoji_in_an_extra_value_stays_an_escape(spark):
+    loaded = envelopes.decode_envelopes(messages_of(spark, [envelope(1, remark="cut \ud83d")]), with_extras=True)
+    assert loaded.first().extra_values == {"remark": "cut \\ud83d"}
