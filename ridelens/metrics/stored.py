@@ -42,23 +42,25 @@ def metric_by_id(requests: DataFrame, metrics: DataFrame) -> DataFrame:
 def serve_metric_requests(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each distinct lookup, with how often it was made, its HTTP ``status`` and the rows in its answer."""
     kind, argument, found = F.col("lookup_kind"), F.col("lookup_arg"), F.col("found")
-    wanted = F.when(kind == LIST_ALL, "").when(kind == BY_ID, canonical_uuid(argument)).when(kind == BY_TYPE, argument)
+    wanted = F.when(kind == BY_ID, canonical_uuid(argument)).when(kind == BY_TYPE, argument)
     lookups = requests.groupBy("lookup_kind", "lookup_arg").agg(F.count("*").alias("request_count"))
+    # Lookups that want nothing from the join keep their argument as its key, so they do not all meet under null.
     lookups = lookups.withColumns({"is_valid": wanted.isNotNull(), "wanted": F.coalesce(wanted, argument)})
     answers = (
-        metrics.agg(F.lit(LIST_ALL), F.lit(""), F.count("*"))
-        .union(metrics.select(F.lit(BY_ID), "metricid", F.lit(1)))
+        metrics.select(F.lit(BY_ID), "metricid", F.lit(1))
         .union(metrics.groupBy(F.lit(BY_TYPE), "metrictype").count())
         .toDF("lookup_kind", "wanted", "found")
     )
     status = (
-        F.when(~F.col("is_valid"), BAD_REQUEST)
+        F.when(kind == LIST_ALL, OK)
+        .when(~F.col("is_valid"), BAD_REQUEST)
         .when(found.isNotNull(), OK)
         .when(kind == BY_ID, NOT_FOUND)
         .otherwise(NO_CONTENT)
     )
+    size = F.when(kind == LIST_ALL, metrics.agg(F.count("*")).scalar()).when(F.col("is_valid"), found)
     return lookups.join(answers, ["lookup_kind", "wanted"], "left").select(
-        kind, argument, "request_count", status.alias("status"), F.coalesce(found, F.lit(0)).alias("row_count")
+        kind, argument, "request_count", status.alias("status"), F.coalesce(size, F.lit(0)).alias("row_count")
     )
 
 

@@ -7,15 +7,23 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# By default a stream ignores a new file that is dated a week before the newest, as restored or copied files are.
+_ANY_FILE_AGE = "36500000d"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VISIBLE = "[^_.]*"
+
 
 @dataclass(frozen=True)
 class ParquetSource:
     """A Parquet file or folder with a fixed schema.
 
+    A batch and a stream see the same rows: those of all files at any depth, in which a column that a file
+    lacks is taken from a folder named ``column=value`` above it.
+
     A stream takes all waiting files into one micro-batch, or ``files_per_batch`` of them, oldest first.
     """
 
@@ -25,15 +33,30 @@ class ParquetSource:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        """All rows that are there now."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        """All rows that are there now. Flat and plainly partitioned folders are left to Spark, which prunes them."""
+        reader, folder = self.spark.read.schema(self.schema), Folder(self.spark, self.path)
+        is_partitioned = folder.count(f"{_VISIBLE}=*") == folder.count(_VISIBLE)
+        if is_partitioned or not folder.count(f"{_VISIBLE}/{_VISIBLE}"):
+            return reader.parquet(self.path).select(*self.schema.names)
+        return self._with_folder_values(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:
         """All rows, present and future."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return self._with_folder_values(reader.parquet(self.path, recursiveFileLookup=True))
+
+    def _with_folder_values(self, rows: DataFrame) -> DataFrame:
+        root = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(self.spark, self.path).depth}}}"
+        path = F.col("_metadata.file_path")
+
+        def from_folder(name: str) -> Column:
+            escaped = F.get(F.regexp_extract_all(path, F.lit(f"{root}(?:/.*)?/{name}=([^/]*)/")), 0)
+            value = F.nullif(_unescaped(_unescaped(escaped)), F.lit(_NULL_PARTITION))
+            return F.when(path.contains(f"/{name}="), value.try_cast(self.schema[name].dataType))
+
+        return rows.select(*[F.coalesce(name, from_folder(name)).alias(name) for name in self.schema.names])
 
 
 class Folder:
@@ -47,6 +70,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+
     def child(self, name: str) -> str:
         """The path of a child, present or not."""
         return f"{self.path}/{name}"
@@ -55,11 +83,19 @@ class Folder:
         """Whether the child is present."""
         return self._files.exists(self._hadoop_path(self.child(name)))
 
+    def count(self, pattern: str) -> int:
+        """The number of paths below the folder that match a glob."""
+        return len(self._matches(pattern))
+
     def names_backwards(self, pattern: str) -> Iterator[str]:
         """The names of the children that match a glob, from the last in sorted order to the first."""
-        matches = self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
+        matches = self._matches(pattern)
         return (matches[i].getPath().getName() for i in reversed(range(len(matches))))
 
+    def bytes_of(self, name: str) -> int:
+        """The size of all files of a child."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -77,6 +113,9 @@ class Folder:
             self._files.setTimes(path, first_millisecond + int(path.getName().split("-")[1]), -1)
         self._reveal(staging, name)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._hadoop_path(self.child(pattern))) or []
+
     def _stage(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         staging = self.child(f"_staging-{uuid.uuid4().hex}")
         rows.write.parquet(staging, partitionBy=list(partition_by) or None)
@@ -90,3 +129,8 @@ class Folder:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo one layer of percent escapes. A folder's name has Spark's own, and its URI another."""
+    return F.url_decode(F.regexp_replace(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"), "[+]", "%2B"))

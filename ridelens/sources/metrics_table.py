@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,8 +24,6 @@ from ridelens.schemas import METRICS, schema_of
 from ridelens.sources.files import Folder, no_rows
 from ridelens.sources.tables import AppendTable
 
-MAX_EXTRA_COLUMNS = 1000
-
 #: Where a row came from: the group it describes, and the record or message that gave rise to it.
 PROVENANCE = schema_of(group_key=StringType(), record_kind=StringType(), source_seq=LongType())
 
@@ -41,6 +41,7 @@ _DECLARED_TYPES = {
 _BOOKKEEPING = schema_of(unfit_extras=MapType(StringType(), StringType()), family=StringType())
 _OTHER_FAMILY = "other"
 _FIRST_COMMIT = "initial"
+_COMPACTION = "compaction-"
 _TAKEN_NAMES = [*METRICS.names, *PROVENANCE.names, *_BOOKKEEPING.names, "commit", "extras"]
 
 
@@ -48,8 +49,8 @@ class MetricsTable:
     """Metric rows, partitioned so that reading one metric skips the others.
 
     Besides the eight standard columns the table has one nullable column for each extra field that
-    has been declared to it. An extra value that does not fit its column's type, or whose field
-    came after the first ``MAX_EXTRA_COLUMNS``, is kept as text in the map ``unfit_extras``.
+    has been declared to it. An extra value that does not fit its column's type is kept as text in
+    the map ``unfit_extras``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -58,6 +59,7 @@ class MetricsTable:
         self.extra_fields = AppendTable(
             spark, f"{path}/_extra/fields", "column_name string, declared_type string, first_seq long"
         )
+        self._plans = AppendTable(spark, f"{path}/_compactions/plans", "replaced string")
 
     def create(self, initial_rows: DataFrame | None = None) -> MetricsTable:
         """Create the table, empty or with ``initial_rows``, unless it exists."""
@@ -85,26 +87,26 @@ class MetricsTable:
 
     def read(self, metric_type: str | None = None) -> DataFrame:
         """The standard columns of all rows, or of those with exactly this ``metric_type``."""
-        rows = self._table().read()
+        rows = self._live_rows()
         if metric_type is not None:
             rows = rows.where((F.col("family") == _family(F.lit(metric_type))) & (F.col("metrictype") == metric_type))
         return rows.select(*METRICS.names)
 
     def read_with_provenance(self, commits: list[str] | None = None) -> DataFrame:
         """The standard and ``PROVENANCE`` columns of all rows, or of those that the ``commits`` added."""
-        rows = self._table().read_with_commit()
+        rows = self._live_rows()
         if commits is not None:
             rows = rows.where(F.col("commit").isin(commits))
         return rows.select(*METRICS.names, *PROVENANCE.names)
 
     def read_with_extras(self) -> DataFrame:
         """The standard and extra columns. Rows older than a column read null in it."""
-        return self._table(self._extra_columns()).read().drop("family", *PROVENANCE.names)
+        return self._live_rows(self._extra_columns()).drop("commit", "family", *PROVENANCE.names)
 
     def describe_extras(self) -> DataFrame:
         """One row per extra field, with its declaration and how many rows have a value for it."""
         columns = self._extra_columns()
-        rows = self._table(columns).read()
+        rows = self._live_rows(columns)
         filled = F.concat(_filled_fields(columns), F.coalesce(F.map_keys("unfit_extras"), F.array()))
         counts = rows.select(F.explode(filled).alias("column_name")).groupBy("column_name").count()
         return (
@@ -115,13 +117,51 @@ class MetricsTable:
             .drop("count")
         )
 
+    def compact(self, archive: MetricsTable, mark: Callable[[DataFrame], DataFrame]) -> None:
+        """Move the rows for which ``mark`` adds a true ``is_old`` to ``archive``, and rewrite the rest in few files.
+
+        The commits to replace are recorded first, so those made meanwhile stay, and a retry does the same
+        work. The rewrite takes their place the moment that it appears. For a single caller at a time.
+        """
+        done = self._last_compaction()
+        name = f"{_COMPACTION}{int(done.removeprefix(_COMPACTION) if done else 0) + 1:010d}"
+        if not self._plans.has(name):
+            present = [(commit,) for commit in self._table().commits_backwards()]
+            self._plans.append(self.spark.createDataFrame(present, self._plans.schema).coalesce(1), name)
+        columns = self._extra_columns()
+        marked = mark(self._live_rows(columns).where(self._is_replaced_by(name)))
+        if columns:
+            new_fields = self.extra_fields.read().join(archive.extra_fields.read(), "column_name", "anti")
+            archive.extra_fields.append(new_fields, name)
+        for table, is_old in ((archive, True), (self, False)):
+            table._table(columns).append(marked.where(F.col("is_old") == is_old).hint("rebalance", "family"), name)
+
+    def replaced_commits(self) -> list[str]:
+        """The commits that compaction has made obsolete. Their folders can be expired once no reader needs them."""
+        return self._replaced_by(self._last_compaction())
+
+    def _live_rows(self, columns: list[Row] | None = None) -> DataFrame:
+        """A compaction that appears between the two listings is left out, and what it replaces still counts."""
+        done = self._last_compaction()
+        is_later = F.col("commit").startswith(_COMPACTION) & (F.col("commit") > (done or ""))
+        return self._table(columns).read_with_commit().where(~is_later & ~self._is_replaced_by(done))
+
+    def _last_compaction(self) -> str | None:
+        return self._table().last_commit(f"{_COMPACTION}*")
+
+    def _replaced_by(self, compaction: str | None) -> list[str]:
+        return [row.replaced for row in self._plans.read(compaction).collect()] if compaction else []
+
+    def _is_replaced_by(self, compaction: str | None) -> Column:
+        return F.col("commit").isin(self._replaced_by(compaction))
+
     def _table(self, columns: list[Row] | None = None) -> AppendTable:
         extras = schema_of(**{each.stored_as: _column_type(each) for each in columns or []})
         return AppendTable(self.spark, self.path, schema_of(METRICS, PROVENANCE, extras, _BOOKKEEPING), ["family"])
 
     def _extra_columns(self) -> list[Row]:
-        oldest = self.extra_fields.read().orderBy("first_seq", "column_name").limit(MAX_EXTRA_COLUMNS)
-        return oldest.withColumn("stored_as", _safe_name(F.col("column_name"))).collect()
+        columns = self.extra_fields.read().withColumn("stored_as", _safe_name(F.col("column_name"))).collect()
+        return sorted(columns, key=lambda each: (each.first_seq, each.column_name))
 
 
 def _family(metric_type: Column) -> Column:
@@ -147,5 +187,9 @@ def _filled_fields(columns: list[Row]) -> Column:
 
 def _with_extra_columns(rows: DataFrame, columns: list[Row]) -> DataFrame:
     typed = {each.stored_as: F.col("extras")[F.lit(each.column_name)].try_cast(_column_type(each)) for each in columns}
-    unfit = F.map_filter("extras", lambda name, _: ~F.array_contains(_filled_fields(columns), name))
-    return rows.withColumns(typed).withColumn("unfit_extras", unfit)
+    # Binding the names to a variable computes them once per row rather than once per value.
+    unfit = F.transform(
+        F.array(_filled_fields(columns)),
+        lambda filled: F.map_filter("extras", lambda name, _: ~F.array_contains(filled, name)),
+    )
+    return rows.withColumns(typed).withColumn("unfit_extras", unfit[0])

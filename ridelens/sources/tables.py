@@ -7,7 +7,7 @@ of Parquet files. A commit that is already there is skipped.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,16 @@ from pyspark.sql.types import LongType, StringType, StructType
 from ridelens.operators.matching import rows_with_keys
 from ridelens.operators.picks import last_per_key
 from ridelens.schemas import schema_of
-from ridelens.sources.files import Folder, ParquetSource, no_rows
+from ridelens.sources.files import Folder, no_rows
 
-CHANGES_PER_SNAPSHOT = 16
+#: A keyed table gathers its changes into one version once they are spread over this many.
+CHANGES_PER_MERGE = 16
+#: At that point it writes a new snapshot instead, if their bytes amount to this share of the last one's.
+SNAPSHOT_SHARE = 0.25
 
 _COMMIT_NAME = re.compile(r"[A-Za-z0-9._-]+")
 _NUMBER = "[0-9]" * 10
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
 
 
 class AppendTable:
@@ -37,9 +40,13 @@ class AppendTable:
         self.partition_by = partition_by
         self.folder = Folder(spark, path)
 
-    def last_commit(self) -> str | None:
-        """The name that sorts last among the finished commits, if there are any."""
-        return next((name.removeprefix("commit=") for name in self.folder.names_backwards("commit=*")), None)
+    def commits_backwards(self, pattern: str = "*") -> Iterator[str]:
+        """The names of the finished commits that match a glob, from the last in sorted order to the first."""
+        return (name.removeprefix("commit=") for name in self.folder.names_backwards(f"commit={pattern}"))
+
+    def last_commit(self, pattern: str = "*") -> str | None:
+        """The name that sorts last among the finished commits that match a glob, if there are any."""
+        return next(self.commits_backwards(pattern), None)
 
     def has(self, commit: str) -> bool:
         """Whether the commit has finished."""
@@ -59,14 +66,15 @@ class AppendTable:
         """All rows, or those of one commit."""
         if commit is None:
             return self.read_with_commit().drop("commit")
-        return ParquetSource(self.spark, self.folder.child(f"commit={_checked(commit)}"), self.schema).read()
+        return self._load(self.folder.child(f"commit={_checked(commit)}"), self.schema)
 
     def read_with_commit(self) -> DataFrame:
         """All rows, each with the name of the ``commit`` that added it."""
         schema = schema_of(self.schema, commit=StringType())
-        if self.last_commit() is None:
-            return no_rows(self.spark, schema)
-        return ParquetSource(self.spark, self.folder.path, schema).read()
+        return no_rows(self.spark, schema) if self.last_commit() is None else self._load(self.folder.path, schema)
+
+    def _load(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).to(schema)
 
 
 class DailyTable:
@@ -97,8 +105,8 @@ class _Version(NamedTuple):
 class KeyedTable:
     """A table with one row per key, for a single writer.
 
-    An upsert writes only the changed rows; reading lays them over the last full snapshot, and
-    every ``CHANGES_PER_SNAPSHOT`` upserts a new snapshot is written. Of a key's rows the one with
+    An upsert writes only the changed rows, and reading lays them over the last full snapshot. The
+    snapshot is rewritten only when the changes are a real share of it. Of a key's rows the one with
     the greatest ``newest_by`` columns counts, and after that the one written last.
     """
 
@@ -120,12 +128,12 @@ class KeyedTable:
         """The current rows. ``before`` names the commit being made, which a retry must not see."""
         versions = self._live_versions(before)
         snapshot = self._load([each for each in versions if each.kind == _SNAPSHOT])
-        changed = [each for each in versions if each.kind == _CHANGES]
+        changed = [each for each in versions if each.kind != _SNAPSHOT]
         return (self._overlay(snapshot, self._load(changed)) if changed else snapshot).drop("_version")
 
     def has(self, commit: str) -> bool:
         """Whether the commit has finished."""
-        return any(self.folder.names_backwards(f"{_NUMBER}-{{{_SNAPSHOT},{_CHANGES}}}-{_checked(commit)}"))
+        return self.folder.count(f"{_NUMBER}-{{{_SNAPSHOT},{_MERGED},{_CHANGES}}}-{_checked(commit)}") > 0
 
     def is_new(self, before: str | None = None) -> bool:
         """Whether nothing has been written yet, apart from the commit ``before``."""
@@ -137,20 +145,32 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, commit: str) -> None:
         """Insert or replace rows, at most one per key, unless this commit has been made before."""
-        live_count = len(self._live_versions())
-        if live_count == 0:
+        live = self._live_versions()
+        if not live:
             self.replace(changes, commit)
-        elif live_count <= CHANGES_PER_SNAPSHOT:
+            return
+        *changed, snapshot = live
+        changes = self._without_stale(changes.to(self.schema)) if self.newest_by else changes.to(self.schema)
+        if len(changed) < CHANGES_PER_MERGE:
             self._write(changes, _CHANGES, commit)
+            return
+        pending = self._load(changed).unionByName(changes.withColumn("_version", F.lit(int(live[0].number) + 1)))
+        *change_bytes, snapshot_bytes = (self.folder.bytes_of("-".join(each)) for each in live)
+        if sum(change_bytes) < SNAPSHOT_SHARE * snapshot_bytes:
+            self._write(last_per_key(pending, self.keys, "_version"), _MERGED, commit)
         else:
-            current = self.read().withColumn("_version", F.lit(0))
-            self.replace(self._overlay(current, changes.to(self.schema).withColumn("_version", F.lit(1))), commit)
+            self.replace(self._overlay(self._load([snapshot]), pending), commit)
+
+    def _without_stale(self, changes: DataFrame) -> DataFrame:
+        """Leave out changes that are older than the stored row, so that whatever is written wins when read."""
+        stored = rows_with_keys(self.read().select(*self.keys, *self.newest_by), changes, self.keys)
+        both = changes.withColumn("_is_change", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        return last_per_key(both, self.keys, *self.newest_by, "_is_change").where("_is_change").drop("_is_change")
 
     def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only touched keys are regrouped, so a few changes do not make the snapshot shuffle."""
-        touched = rows_with_keys(snapshot, changes, self.keys)
-        resolved = last_per_key(touched.unionByName(changes), self.keys, *self.newest_by, "_version")
-        return rows_with_keys(snapshot, changes, self.keys, "anti").unionByName(resolved)
+        """One scan of the snapshot, which a few changes do not make shuffle."""
+        untouched = rows_with_keys(snapshot, changes, self.keys, "anti")
+        return untouched.unionByName(last_per_key(changes, self.keys, "_version"))
 
     def _write(self, rows: DataFrame, kind: str, commit: str) -> None:
         if self.has(commit):
@@ -165,11 +185,12 @@ class KeyedTable:
         return self.spark.read.schema(stored).parquet(*paths) if paths else no_rows(self.spark, stored)
 
     def _live_versions(self, before: str | None = None) -> list[_Version]:
-        """The last snapshot, if any, and the changes since."""
+        """From the newest back: the latest changes, the merged ones before them if any, and the last snapshot."""
         live: list[_Version] = []
         for name in self.folder.names_backwards(f"{_NUMBER}-*"):
             version = _Version(*name.split("-", 2))
-            if version.commit != before:
+            is_covered = version.kind != _SNAPSHOT and live and live[-1].kind == _MERGED
+            if version.commit != before and not is_covered:
                 live.append(version)
                 if version.kind == _SNAPSHOT:
                     break

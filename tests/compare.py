@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans.expected import expected_sql
 from ridelens.sources.inputs import INPUT_SCHEMAS
@@ -50,6 +51,21 @@ def assert_matches_sql(actual: DataFrame, name: str, folder: Path) -> None:
     assert_rows(found, rows_of(expected))
 
 
+@contextmanager
+def records_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that counts the records which Spark has read from files since the context began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+        stages = {stage for job in jobs if job for stage in job.stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    first_job = context.dagScheduler().numTotalJobs()
+    yield so_far
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [(value is not None, value) for value in (None if isinstance(each, float) else each for each in row)]

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.retainedStages": "100000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{QUICK_COMPILER_ONLY} -Dderby.system.home={scratch}",
     }

@@ -106,6 +106,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "result_messages": messages([result(seq) for seq in seqs(100)]),
         "route_catalog": [builders.route(each, **attributes() | {"capacity": 50}) for each in [-1, *range(1, 41)]],
         "route_requests": [request(seq) for seq in seqs(250)],
-        "metric_store": [metric(number) for number in range(60)],
+        "metric_store": [*map(metric, range(60)), builders.metric(60, metricid="x")],
         "metric_requests": [lookup() for _ in range(300)],
     }

@@ -19,7 +19,7 @@ from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, DailyTable, KeyedTable
 from ridelens.workspace import materialize, shared_folder, written_out
 from tests.builders import as_frame, at, message, metric, route
-from tests.compare import rows_of
+from tests.compare import records_read, rows_of
 
 
 def pairs(spark, **values):
@@ -40,7 +40,7 @@ def test_a_commit_is_made_once_and_a_failed_one_not_at_all(spark, tmp_path):
 
 
 def test_upserts_survive_compaction_and_retries(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(tables, "CHANGES_PER_MERGE", 2)
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.replace(pairs(spark, kept=0, changed=0), "initial")
     for step in [1, 2, 3, 3, 4]:
@@ -51,6 +51,28 @@ def test_upserts_survive_compaction_and_retries(spark, tmp_path, monkeypatch):
     assert not any("initial" in path or "step-2" in path for path in table.read().inputFiles())
 
 
+def test_small_upserts_never_rewrite_a_large_snapshot_and_a_read_scans_it_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_MERGE", 2)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
+    table.replace(spark.range(20_000).selectExpr("CAST(id AS STRING) AS key", "0 AS value"), "initial")
+    for step in range(1, 7):
+        table.upsert(pairs(spark, **{"0": step, str(step): -1}), f"step-{step}")
+    assert dict(rows_of(table.read().where("value <> 0"))) == {"0": 6} | dict.fromkeys("123456", -1)
+    assert dict(rows_of(table.read(before="step-6").where("value > 0"))) == {"0": 5}
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
+    with records_read(spark) as read:
+        assert table.read().count() == 20_000
+    assert read() < 21_000
+
+
+def test_a_field_beyond_the_thousandth_is_a_column_too(spark, tmp_path):
+    table = MetricsTable(spark, str(tmp_path)).create()
+    declared = spark.range(1001).selectExpr("'f' || id AS column_name", "'int32' AS declared_type", "id AS first_seq")
+    table.extra_fields.append(declared, "one")
+    table.append(as_frame(spark, "metric_store", [metric(1)]).withColumn("extras", F.expr("map('f1000', '7')")), "one")
+    assert rows_of(table.read_with_extras(), "f0", "f1000", "unfit_extras") == [(None, 7, [])]
+
+
 def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], newest_by=["value"])
     table.replace(pairs(spark, a=5, b=5), "initial")
