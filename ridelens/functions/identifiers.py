@@ -21,6 +21,15 @@ def stable_uuid(*parts: Column | str) -> Column:
     return F.concat_ws("-", digest.substr(1, 8), digest.substr(9, 4), with_version, with_variant, digest.substr(21, 12))
 
 
+def ordered_uuid(order: Column, *parts: Column | str) -> Column:
+    """A name-based UUID (version 8 layout) that starts with a 64-bit number, and as text sorts by it."""
+    number = F.lower(F.lpad(F.hex(order.bitwiseXOR(F.lit(-(2**63)))), 16, "0"))
+    digest = F.md5(F.concat_ws("\x1f", *parts))
+    with_version = F.concat(F.lit("8"), number.substr(13, 3))
+    with_variant = F.concat(F.lit("8"), number.substr(16, 1), digest.substr(1, 2))
+    return F.concat_ws("-", number.substr(1, 8), number.substr(9, 4), with_version, with_variant, digest.substr(3, 12))
+
+
 def route_number(route_id: Column) -> Column:
     """A route id of 1 to 18 plain digits as a number; null for any other text."""
     return F.when(route_id.rlike(_ROUTE_NUMBER), route_id.try_cast("long"))

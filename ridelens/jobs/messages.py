@@ -11,7 +11,7 @@ from ridelens.schemas import MESSAGES, QUARANTINE, ROUTE, ROUTE_LOG, TRIP, TRIPS
 from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import AppendTable, KeyedTable
 from ridelens.sources.topics import open_topic
-from ridelens.workspace import materialize
+from ridelens.workspace import materialize, written_out
 
 # Where a merged trip came from. A message is newer than any archived row, and sorts after it.
 ARCHIVE, MESSAGE = "archive", "message"
@@ -21,9 +21,12 @@ _TRIP_AGE = ("came_from", "seq")
 
 
 def publish_trips(spark: SparkSession, *, trips: str, output: str, run_id: str) -> DataFrame:
-    """Send trips to the topic ``output`` as JSON messages keyed by route id, and list the topic."""
+    """Send trips to the topic ``output`` as JSON messages keyed by route id, and list the topic.
+
+    They are sent in ``seq`` order, so a stream can take the topic's files one at a time.
+    """
     topic = open_topic(spark, output)
-    topic.publish(records.encode_trips(read_table(spark, trips, TRIPS)), run_id)
+    topic.publish_in_order(records.encode_trips(read_table(spark, trips, TRIPS)), run_id)
     return topic.read().select("seq", "msg_key", F.col("msg_value").cast("string"))
 
 
@@ -56,15 +59,15 @@ def merge_new_trips(spark: SparkSession, *, trips: str, trip_messages: str, outp
     The first run copies the archive; later ones write only their messages. Which version is newest
     depends on the records alone, so merging old messages again changes nothing.
     """
-    decoded = materialize(records.decode_trips(read_table(spark, trip_messages, MESSAGES)))
-    _quarantine(records.bad_messages(decoded, TRIP), output, run_id)
-    arrivals = _as_versions(records.accepted_trips(decoded), MESSAGE)
-    table = KeyedTable(spark, f"{output}/trips", arrivals.schema, _TRIP_KEY, _TRIP_AGE)
-    if table.is_new():
-        both = _as_versions(read_table(spark, trips, TRIPS), ARCHIVE).unionByName(arrivals)
-        table.replace(last_per_key(both, _TRIP_KEY, *_TRIP_AGE), run_id)
-    else:
-        table.upsert(last_per_key(arrivals, _TRIP_KEY, "seq"), run_id)
+    with written_out(records.decode_trips(read_table(spark, trip_messages, MESSAGES)), spark) as decoded:
+        _quarantine(records.bad_messages(decoded, TRIP), output, run_id)
+        arrivals = _as_versions(records.accepted_trips(decoded), MESSAGE)
+        table = KeyedTable(spark, f"{output}/trips", arrivals.schema, _TRIP_KEY, _TRIP_AGE)
+        if table.is_new():
+            both = _as_versions(read_table(spark, trips, TRIPS), ARCHIVE).unionByName(arrivals)
+            table.replace(last_per_key(both, _TRIP_KEY, *_TRIP_AGE), run_id)
+        else:
+            table.upsert(last_per_key(arrivals, _TRIP_KEY, "seq"), run_id)
     return table.read().drop("stand_in_id")
 
 

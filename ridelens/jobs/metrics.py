@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from ridelens.concurrency import run_together
 from ridelens.messages import envelopes
 from ridelens.metrics import rows, stored
+from ridelens.metrics.archive import Archive
 from ridelens.metrics.final import final_rows
-from ridelens.metrics.keyed_results import keyed_results
+from ridelens.metrics.keyed_results import keyed_results, listed
 from ridelens.metrics.names import Metric
 from ridelens.metrics.replay import history_parts
 from ridelens.operators.picks import union_all
@@ -23,34 +25,43 @@ from ridelens.sources.inputs import read_table
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, DailyTable
 from ridelens.sources.topics import open_topic
+from ridelens.workspace import scratch_room
+
+_log = logging.getLogger(__name__)
 
 
 def all_metrics(spark: SparkSession, *, trips: str, route_log: str, output: str, run_id: str) -> DataFrame:
     """Append the final values of all metrics to the metrics table at ``output``, and list them."""
-    archive = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
-    parts = {f"final-{run_id}-{metric.value}": partial(final_rows, metric, *archive) for metric in Metric}
-    return _store_parts(MetricsTable(spark, output), parts, "group_key").select(*rows.ROW_COLUMNS)
+    with scratch_room(spark) as room:
+        archive = Archive.scan(read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG), room)
+        parts = {f"final-{run_id}-{metric.value}": partial(final_rows, metric, archive) for metric in Metric}
+        return _store_parts(MetricsTable(spark, output), parts, "group_key").select(*rows.ROW_COLUMNS)
 
 
 def metrics_backfill(spark: SparkSession, *, trips: str, route_log: str, output: str, run_id: str) -> DataFrame:
-    """Append every metric's value after every record to the metrics table at ``output``, and list them."""
-    archive = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
-    parts = {f"history-{run_id}-{name}": compute for name, compute in history_parts(*archive).items()}
-    history = _store_parts(MetricsTable(spark, output), parts, "record_kind", "source_seq")
+    """Append every metric's value after every record to the metrics table at ``output``, and list them.
+
+    The ids of a metric's values sort in the order of their records, so its last value reads as the current one.
+    """
+    inputs = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
+    with scratch_room(spark) as room:
+        parts = {f"history-{run_id}-{name}": compute for name, compute in history_parts(*inputs, room).items()}
+        history = _store_parts(MetricsTable(spark, output), parts, order="position")
     return history.select("record_kind", F.col("source_seq").alias("seq"), *rows.ROW_COLUMNS)
 
 
 def raw_results(spark: SparkSession, *, trips: str, route_log: str, output: str, run_id: str) -> DataFrame:
     """Write each metric's own keyed results to a table of its name under ``output``, and list them."""
-    archive = read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG)
 
-    def publish(metric: Metric) -> DataFrame:
-        results = keyed_results(metric, *archive)
+    def publish(metric: Metric, archive: Archive) -> DataFrame:
+        results = keyed_results(metric, archive)
         table = AppendTable(spark, f"{output}/{metric.value}", results.schema)
         table.append(results, run_id)
-        return table.read(run_id).select(F.lit(metric.value).alias("metrictype"), "*")
+        return listed(metric, table.read(run_id))
 
-    return union_all(run_together(spark, *[partial(publish, metric) for metric in Metric]))
+    with scratch_room(spark) as room:
+        archive = Archive.scan(read_table(spark, trips, TRIPS), read_table(spark, route_log, ROUTE_LOG), room)
+        return union_all(run_together(spark, *[partial(publish, metric, archive) for metric in Metric]))
 
 
 def encode_envelopes(spark: SparkSession, *, metric_store: str, output: str, run_id: str) -> DataFrame:
@@ -61,12 +72,45 @@ def encode_envelopes(spark: SparkSession, *, metric_store: str, output: str, run
 
 
 def export_metrics(spark: SparkSession, *, metrics_table: str, output: str) -> DataFrame:
-    """Copy the rows of a metrics table that the database table at ``jdbc:url#table`` lacks, and list that table."""
+    """Copy the rows of a metrics table that the database table at ``jdbc:url#table`` lacks, and list that table.
+
+    Rows that do not fit it are reported and left where they are. Extra values that fit no column go along as JSON.
+    If the database refuses a column, the job fails before it has inserted anything.
+    """
+    metrics = MetricsTable(spark, metrics_table).read_with_extras()
+    for reason, count in metrics.groupBy(stored.misfit_reason()).count().dropna().collect():
+        _log.warning("%d rows of %s are not exported: %s", count, metrics_table, reason)
+    fitting = metrics.where(stored.misfit_reason().isNull())
+    if set(metrics.columns) == {*METRICS.names, "unfit_extras"}:
+        fitting = fitting.drop("unfit_extras")
+    else:
+        fitting = fitting.withColumn("unfit_extras", F.nullif(F.to_json("unfit_extras"), F.lit("{}")))
     database = DatabaseTable(spark, output)
-    database.insert_missing(MetricsTable(spark, metrics_table).read_with_extras().drop("unfit_extras"))
+    database.insert_missing(fitting)
     return database.read(METRICS)
 
 
+def archive_metric_history(
+    spark: SparkSession,
+    *,
+    output: str,
+    metrics_table: str | None = None,
+    metric_store: str | None = None,
+    retention_hours: int = 168,
+) -> DataFrame:
+    """Move a metrics table's old rows to the archive under ``output``, merge its small files, and list both tables.
+
+    Every series keeps its current row, however old, and other jobs may go on appending. ``metrics_table`` is
+    by default a folder under ``output``; if it is new, it starts with the rows at ``metric_store``.
+    """
+    live = MetricsTable(spark, metrics_table or f"{output}/metrics")
+    live.create(read_table(spark, metric_store, METRICS) if metric_store else None)
+    archive = MetricsTable(spark, f"{output}/archive")
+    live.compact(archive, partial(stored.with_age, retention_hours=retention_hours))
+    tables = {"live": live, "archive": archive}
+    return union_all(table.read().withColumn("stored_in", F.lit(name)) for name, table in tables.items())
+
+
 def metric_daily_summary(spark: SparkSession, *, metric_store: str, output: str) -> DataFrame:
     """Replace the days that ``metric_store`` covers in the daily summary table, and list the table."""
     summary = stored.metric_daily_summary(read_table(spark, metric_store, METRICS))
@@ -83,12 +127,14 @@ def approx_weekly_riders(spark: SparkSession, *, trips: str, output: str) -> Dat
     return riders.approx_weekly_riders(table.read())
 
 
-def _store_parts(table: MetricsTable, parts: dict[str, Callable[[], DataFrame]], *identity: str) -> DataFrame:
+def _store_parts(
+    table: MetricsTable, parts: dict[str, Callable[[], DataFrame]], *identity: str, order: str | None = None
+) -> DataFrame:
     """Store each part as a commit of its name, so that a retry computes only what is missing, and read them back."""
 
     def store(commit: str) -> None:
         if not table.has(commit):
-            table.append(rows.stamped(parts[commit](), commit, *identity), commit)
+            table.append(rows.stamped(parts[commit](), commit, *identity, order=order), commit)
 
     table.create()
     run_together(table.spark, *[partial(store, commit) for commit in parts])

@@ -4,41 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ridelens.metrics import hourly, leaders, rows, totals
+from ridelens.metrics.archive import Archive
 from ridelens.metrics.names import Metric
-from ridelens.routes.changelog import announced_routes
+from ridelens.metrics.rows import uniform_row
 
 
-def final_rows(metric: Metric, trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def final_rows(metric: Metric, archive: Archive) -> DataFrame:
     """One metric's rows over the whole archive. A passenger total whose route is unknown gives none."""
-    value = "metricvalue"
-    match metric:
-        case Metric.PASSENGERS_PER_ROUTE:
-            source = totals.passengers_per_route(trips, route_log, ["id", "transport_type"]).where("matched")
-            row = rows.route_passengers_row(value, "id", "transport_type")
-        case Metric.AVAILABLE_SEATS:
-            source, row = announced_routes(route_log), rows.seats_row()
-        case Metric.OCCUPANCY_PER_TRIP:
-            source, row = trips, rows.trip_occupancy_row()
-        case Metric.TOTAL_PASSENGERS:
-            source, row = totals.total_passengers(trips), rows.metric_row(metric, value, group="msg_key")
-        case Metric.TOTAL_CAPACITY:
-            source, row = totals.total_seating_capacity(route_log), rows.metric_row(metric, value)
-        case Metric.TOTAL_OCCUPANCY:
-            source, row = totals.total_occupancy(trips, route_log), rows.metric_row(metric, value)
-        case Metric.AVERAGE_PASSENGERS:
-            source, row = totals.avg_passengers_per_type(trips), rows.type_row(metric, value)
-        case Metric.PEAK_PASSENGERS:
-            source, row = totals.type_with_max_passengers(trips), rows.type_row(metric, value)
-        case Metric.LEAST_OCCUPIED_ROUTE:
-            source = leaders.least_occupied_route_per_type(trips, route_log)
-            row = rows.emptiest_route_row(value, "route_id")
-        case Metric.MAX_OPERATOR_OCCUPANCY:
-            source, row = leaders.operator_with_max_occupancy(trips), rows.operator_record_row(value)
-        case Metric.PASSENGER_WITH_MOST_TRIPS:
-            source, row = leaders.passenger_with_most_trips(trips), rows.passenger_leader_row(value, "passenger_name")
-        case Metric.MOST_USED_TYPE:
-            source, row = hourly.most_used_type_hourly(trips), rows.hourly_record_row(metric, value)
-        case Metric.LEAST_OCCUPIED_TYPE:
-            source, row = hourly.least_occupied_type_hourly(trips), rows.hourly_record_row(metric, value)
-    return source.select(row).select("row.*")
+    result = archive.result(metric)
+    known = result.where("matched") if metric is Metric.PASSENGERS_PER_ROUTE else result
+    return known.select(uniform_row(metric)).select("row.*")

@@ -1,4 +1,7 @@
-"""What each metric stood at after every single record, as a live dashboard would have shown it."""
+"""What each metric stood at after every single record, as a live dashboard would have shown it.
+
+A function's timelines are all planned from one sample of the trips. ``like`` gives one that was drawn already.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +10,15 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.occupancy import occupancy_or_zero
 from ridelens.metrics import hourly, leaders
+from ridelens.operators.skew import Sample
 from ridelens.operators.timeline import Timeline, highest, lowest, row_count, total
 from ridelens.routes.changelog import announced_routes
-from ridelens.workspace import materialize
+from ridelens.workspace import Room, lasting_room
 
 TRIP_RECORD, ROUTE_RECORD = "trip", "route"
 
 
-def with_running_passengers(trips: DataFrame, key: str, name: str, like: DataFrame | None = None) -> DataFrame:
+def with_running_passengers(trips: DataFrame, key: str, name: str, like: Sample) -> DataFrame:
     """Add the column ``name``: the passengers of the trip's ``key`` so far, or null without a key."""
     counted = F.when(F.col(key).isNotNull(), F.col("current_passengers"))
     return Timeline.of(trips, [key], like=like).running(**{name: total(counted)}).rows
@@ -23,8 +27,9 @@ def with_running_passengers(trips: DataFrame, key: str, name: str, like: DataFra
 def passengers_per_route_history(trips: DataFrame) -> DataFrame:
     """After every trip, the passenger totals of its route id and of its message key."""
     counts = trips.select("seq", "route_id", "msg_key", "current_passengers")
-    by_route = with_running_passengers(counts, "route_id", "route_total")
-    by_both = with_running_passengers(by_route, "msg_key", "key_total", like=counts)
+    sample = Sample.draw(counts, [["route_id"], ["msg_key"]], ["seq"])
+    by_route = with_running_passengers(counts, "route_id", "route_total", sample)
+    by_both = with_running_passengers(by_route, "msg_key", "key_total", sample)
     return by_both.select("seq", "route_id", "route_total", "msg_key", "key_total")
 
 
@@ -34,11 +39,11 @@ def seating_capacity_history(route_log: DataFrame) -> DataFrame:
     return Timeline.of(records).running(total_capacity=total("capacity")).rows
 
 
-def type_passengers_history(trips: DataFrame) -> DataFrame:
+def type_passengers_history(trips: DataFrame, like: Sample | None = None) -> DataFrame:
     """After every trip, its type's trip count, passenger sum, average, and the peak of that sum."""
     typed = trips.where(F.col("transport_type").isNotNull()).select("seq", "transport_type", "current_passengers")
     timeline = (
-        Timeline.of(typed, ["transport_type"])
+        Timeline.of(typed, ["transport_type"], like=like)
         .running(trip_count=row_count(), total_passengers=total("current_passengers"))
         .running(peak_passengers=highest("total_passengers"))
     )
@@ -46,16 +51,26 @@ def type_passengers_history(trips: DataFrame) -> DataFrame:
     return timeline.rows.select("seq", "transport_type", "trip_count", "total_passengers", average, "peak_passengers")
 
 
-def total_occupancy_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def total_occupancy_history(trips: DataFrame, route_log: DataFrame, like: Sample | None = None) -> DataFrame:
     """Network passengers, announced capacity and occupancy after every trip and route record.
 
     The two tables have no common ``seq``, so they are merged by ``ts``, routes first. A total is
     null until its first record.
     """
+    return numbered_occupancy_history(trips, route_log, like).drop("position")
+
+
+def numbered_occupancy_history(trips: DataFrame, route_log: DataFrame, like: Sample | None = None) -> DataFrame:
+    """:func:`total_occupancy_history` with each record's ``position`` in the merged order."""
     routes = announced_routes(route_log).select("seq", "ts", F.lit(0).alias("is_trip"), "capacity")
     rides = trips.select("seq", "ts", F.lit(1).alias("is_trip"), "current_passengers")
-    timeline = Timeline.of(routes.unionByName(rides, allowMissingColumns=True), order=["ts", "is_trip", "seq"])
-    return timeline.running(total_passengers=total("current_passengers"), total_capacity=total("capacity")).rows.select(
+    order = ["ts", "is_trip", "seq"]
+    sample = like and like.with_constant("is_trip", 1).including(routes, [], order)
+    timeline = Timeline.of(routes.unionByName(rides, allowMissingColumns=True), order=order, like=sample).running(
+        position=row_count(), total_passengers=total("current_passengers"), total_capacity=total("capacity")
+    )
+    return timeline.rows.select(
+        "position",
         F.when(F.col("is_trip") == 1, TRIP_RECORD).otherwise(ROUTE_RECORD).alias("record_kind"),
         "seq",
         "ts",
@@ -65,10 +80,15 @@ def total_occupancy_history(trips: DataFrame, route_log: DataFrame) -> DataFrame
     )
 
 
-def least_occupied_route_history(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def least_occupied_route_history(
+    trips: DataFrame, route_log: DataFrame, like: Sample | None = None, room: Room | None = None
+) -> DataFrame:
     """After every trip with a known route, the emptiest trip so far among the routes of that type."""
-    rated = materialize(leaders.with_route_type(leaders.keyed_occupancies(trips), route_log).drop("ts"))
-    timeline = Timeline.of(rated, ["transport_type"]).running(leader=lowest(_entry("occupancy", "msg_key")))
+    typed = leaders.with_route_type(leaders.keyed_occupancies(trips), route_log, like).drop("ts")
+    rated, count = (room or lasting_room(trips.sparkSession)).counted(typed)
+    # The routes' types may be spread quite unlike the trips' copies of them, so they get a sample of their own.
+    sample = Sample.draw(rated, [["transport_type"]], ["seq"], count)
+    timeline = Timeline.of(rated, ["transport_type"], like=sample).running(leader=lowest(_entry("occupancy", "msg_key")))
     return timeline.rows.select(
         "seq",
         "transport_type",
@@ -78,7 +98,7 @@ def least_occupied_route_history(trips: DataFrame, route_log: DataFrame) -> Data
     )
 
 
-def with_occupancy_record(rated: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_occupancy_record(rated: DataFrame, like: Sample) -> DataFrame:
     """Add ``overall_max``, the highest occupancy so far but at least 0, and the ``leader_name`` who set it above 0."""
     contender = F.when(F.col("occupancy") > 0, _entry(-F.col("occupancy"), "operator_name"))
     overall = Timeline.of(rated, like=like).running(leader=lowest(contender)).rows
@@ -92,25 +112,28 @@ def with_occupancy_record(rated: DataFrame, like: DataFrame | None = None) -> Da
 def operator_occupancy_history(trips: DataFrame) -> DataFrame:
     """After every trip, its operator's highest occupancy, and the overall record with its holder."""
     rated = leaders.operator_trips(trips)
-    per_operator = Timeline.of(rated, ["operator_name"]).running(operator_max=highest("occupancy")).rows
-    return with_occupancy_record(per_operator, like=rated).drop("occupancy")
+    sample = Sample.draw(rated, [["operator_name"]], ["seq"], trips.count())
+    per_operator = Timeline.of(rated, ["operator_name"], like=sample).running(operator_max=highest("occupancy")).rows
+    return with_occupancy_record(per_operator, sample).drop("occupancy")
 
 
-def running_leader(trips: DataFrame) -> DataFrame:
+def running_leader(trips: DataFrame, like: Sample | None = None) -> DataFrame:
     """After every trip, the passenger with the most trips so far. Drawing level does not take the lead."""
     named = trips.where(F.col("passenger_name").isNotNull()).select("seq", "passenger_name")
-    counted = Timeline.of(named, ["passenger_name"]).running(passenger_trips=row_count()).rows
+    sample = like or Sample.draw(named, [["passenger_name"]], ["seq"], trips.count())
+    counted = Timeline.of(named, ["passenger_name"], like=sample).running(passenger_trips=row_count()).rows
     contender = _entry(-F.col("passenger_trips"), "passenger_name")
-    overall = Timeline.of(counted, like=named).running(leader=lowest(contender)).rows
+    overall = Timeline.of(counted, like=sample).running(leader=lowest(contender)).rows
     return overall.select(
         *counted.columns, F.col("leader.holder").alias("leader_name"), (-F.col("leader.score")).alias("leader_trips")
     )
 
 
-def hourly_leader_history(trips: DataFrame) -> DataFrame:
+def hourly_leader_history(trips: DataFrame, like: Sample | None = None) -> DataFrame:
     """After every trip, its hour's count and occupancy sum, and the all-time highest count and lowest sum."""
     typed = hourly.typed_trips(trips)
-    timeline = Timeline.of(hourly.with_hour_progress(typed), like=typed).running(
+    sample = like or Sample.draw(typed, [hourly.TYPE_AND_HOUR], ["seq"], trips.count())
+    timeline = Timeline.of(hourly.with_hour_progress(typed, sample), like=sample).running(
         most=lowest(_entry(-F.col("hour_trips"), "transport_type")),
         least=lowest(F.when(hourly.may_set_new_low(), _entry("hour_occupancy", "transport_type"))),
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import HOUR, hour_start, shifted
 from ridelens.functions.occupancy import occupancy_or_zero
 from ridelens.operators.picks import first_per_key, mark_first
+from ridelens.operators.skew import SLICE, Sample, Slices
 from ridelens.operators.timeline import Timeline, highest, row_count, total
 from ridelens.workspace import materialize
 
@@ -17,6 +20,9 @@ GRACE_HOURS = 23
 #: Mean occupancies are compared at this many decimals, so that the order of addition decides no tie.
 COMPARED_DECIMALS = 6
 
+#: The most distinct hours, some twenty years of them, whose first arrivals are collected.
+MAX_LISTED_HOURS = 200_000
+
 TYPE_AND_HOUR = ("transport_type", "hour_start")
 
 
@@ -49,7 +55,7 @@ def least_occupied_first() -> list[Column]:
     return [F.round(mean_occupancy(), COMPARED_DECIMALS), F.col("transport_type")]
 
 
-def with_hour_progress(typed: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_hour_progress(typed: DataFrame, like: DataFrame | Sample | None = None) -> DataFrame:
     """Add ``hour_trips`` and ``hour_occupancy``: the count and sum of the trip's type and hour so far."""
     timeline = Timeline.of(typed, TYPE_AND_HOUR, like=like)
     return timeline.running(hour_trips=row_count(), hour_occupancy=total("occupancy")).rows
@@ -63,25 +69,45 @@ def may_set_new_low() -> Column:
     return (F.col("hour_trips") == 1) | (F.col("occupancy") < 0)
 
 
-def with_stream_time(typed: DataFrame) -> DataFrame:
-    """Add ``stream_time``: the latest ``ts`` among the trips that have arrived so far."""
-    return Timeline.of(typed).running(stream_time=highest("ts")).rows
+def with_stream_hour(typed: DataFrame) -> DataFrame:
+    """Add ``stream_hour``: the latest ``hour_start`` among the trips that have arrived so far.
+
+    It moves only when the first trip of a later hour arrives. Those arrivals enter the plan as constants,
+    so no trip is shuffled. With more than ``MAX_LISTED_HOURS`` hours, the trips are lined up instead.
+    """
+    firsts = typed.groupBy(F.unix_micros("hour_start").alias("hour")).agg(F.min("seq").alias("seq"))
+    arrivals = firsts.select("seq", "hour").limit(MAX_LISTED_HOURS + 1).collect()
+    if len(arrivals) > MAX_LISTED_HOURS:
+        return Timeline.of(typed).running(stream_hour=highest("hour_start")).rows
+    cuts, hours = [], []
+    for seq, hour in sorted(arrivals):
+        if not hours or hour > hours[-1]:
+            cuts.append((seq,))
+            hours.append(hour)
+    reached = F.get(F.from_json(F.lit(json.dumps(hours)), "array<long>"), F.col(SLICE) - 1)
+    return Slices([], ["seq"], cuts).assign(typed).withColumn("stream_hour", F.timestamp_micros(reached)).drop(SLICE)
 
 
 def is_late(stream_time: Column, grace_hours: int = GRACE_HOURS) -> Column:
-    """Whether the trip's hour and the grace after it are over by ``stream_time``."""
+    """Whether the trip's hour and the grace after it are over by ``stream_time``, of which only the hour matters."""
     return stream_time >= shifted("hour_start", (1 + grace_hours) * HOUR)
 
 
 def late_data(trips: DataFrame) -> DataFrame:
-    """The trips that arrive after their hour has closed, which the live hourly metrics drop."""
-    return with_stream_time(typed_trips(trips).drop("occupancy")).where(is_late(F.col("stream_time")))
+    """The trips that arrive after their hour has closed, which the live hourly metrics drop.
+
+    ``stream_time`` is the latest ``ts`` so far. Only a trip of the latest hour can set it, so no others are lined up.
+    """
+    clocked = with_stream_hour(typed_trips(trips).drop("occupancy"))
+    needed = clocked.where(is_late(F.col("stream_hour")) | (F.col("hour_start") == F.col("stream_hour")))
+    timed = Timeline.of(materialize(needed.drop("stream_hour"))).running(stream_time=highest("ts")).rows
+    return timed.where(is_late(F.col("stream_time")))
 
 
 def hourly_trip_counts(trips: DataFrame) -> DataFrame:
     """Per type and hour, all its trips and those that came in time for the live metrics to count them."""
-    on_time = F.count_if(~is_late(F.col("stream_time"))).alias("on_time_trips")
-    return with_stream_time(typed_trips(trips)).groupBy(*TYPE_AND_HOUR).agg(F.count("*").alias("trip_count"), on_time)
+    on_time = F.count_if(~is_late(F.col("stream_hour"))).alias("on_time_trips")
+    return with_stream_hour(typed_trips(trips)).groupBy(*TYPE_AND_HOUR).agg(F.count("*").alias("trip_count"), on_time)
 
 
 def hourly_occupancy_sums(trips: DataFrame) -> DataFrame:

@@ -5,51 +5,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.occupancy import rounded_occupancy
 from ridelens.messages.records import json_object, wire_fields
-from ridelens.metrics import hourly, leaders, totals
+from ridelens.metrics.archive import Archive
 from ridelens.metrics.names import Metric
-from ridelens.routes.changelog import announced_routes
 from ridelens.schemas import ROUTE_ATTRIBUTES, TRIP
 
 # The keys of the one-row metrics, and what stands for the occupancy of a trip without seats.
 CAPACITY_KEY, NETWORK_KEY, NO_OCCUPANCY = "totalCapacity", "global", "N/A"
 
+#: The metrics with one result per record, which its ``seq`` tells from the others of its key.
+PER_RECORD = (Metric.AVAILABLE_SEATS, Metric.OCCUPANCY_PER_TRIP)
+#: The metrics with one result per type and ``hour_start``, and the figure of the hour that each one gives.
+PER_HOUR = {Metric.MOST_USED_TYPE: "trip_count", Metric.LEAST_OCCUPIED_TYPE: "occupancy_sum"}
 
-def keyed_results(metric: Metric, trips: DataFrame, route_log: DataFrame) -> DataFrame:
-    """One metric's final results as a ``msg_key`` and a JSON ``msg_value``.
+# The member that holds the number, in the results that are JSON objects.
+_VALUE_MEMBERS = {
+    Metric.PASSENGERS_PER_ROUTE: "totalPassengers",
+    Metric.OCCUPANCY_PER_TRIP: "occupancyPercentage",
+    Metric.LEAST_OCCUPIED_ROUTE: "value",
+    Metric.MAX_OPERATOR_OCCUPANCY: "value",
+}
 
-    Passenger totals of unknown routes are included. The two hourly metrics give every hour's count
-    or sum, keyed by type, and add the ``hour_start``.
+
+def keyed_results(metric: Metric, archive: Archive) -> DataFrame:
+    """One metric's final results as :func:`keyed_messages`. Passenger totals of unknown routes are included."""
+    return keyed_messages(metric, archive.hours if metric in PER_HOUR else archive.result(metric))
+
+
+def keyed_messages(metric: Metric, result: DataFrame) -> DataFrame:
+    """A metric's rows as a ``msg_key`` and a JSON ``msg_value``.
+
+    A per-record message has its record's ``seq`` and ``ts``, and an hourly one the start of its hour as ``ts``.
     """
-    key, value, period = F.col("transport_type"), F.col("metricvalue"), []
+    key, value = F.col("transport_type"), F.col(PER_HOUR.get(metric, "metricvalue"))
     match metric:
         case Metric.PASSENGERS_PER_ROUTE:
-            source, key, value = totals.passengers_per_route(trips, route_log), F.col("route_id"), _route_total_json()
+            key, value = F.col("route_id"), _route_total_json()
         case Metric.AVAILABLE_SEATS:
-            source, key, value = announced_routes(route_log), F.col("msg_key"), F.col("capacity")
+            key, value = F.col("msg_key"), F.col("capacity")
         case Metric.OCCUPANCY_PER_TRIP:
-            source, key, value = totals.occupancy_per_trip(trips), F.col("msg_key"), _trip_json()
+            key, value = F.col("msg_key"), _trip_json()
         case Metric.TOTAL_PASSENGERS:
-            source, key = totals.total_passengers(trips), F.col("msg_key")
+            key = F.col("msg_key")
         case Metric.TOTAL_CAPACITY:
-            source, key = totals.total_seating_capacity(route_log), F.lit(CAPACITY_KEY)
+            key = F.lit(CAPACITY_KEY)
         case Metric.TOTAL_OCCUPANCY:
-            source, key = totals.total_occupancy(trips, route_log), F.lit(NETWORK_KEY)
-        case Metric.AVERAGE_PASSENGERS:
-            source = totals.avg_passengers_per_type(trips)
-        case Metric.PEAK_PASSENGERS:
-            source = totals.type_with_max_passengers(trips)
+            key = F.lit(NETWORK_KEY)
         case Metric.LEAST_OCCUPIED_ROUTE:
-            source, value = leaders.least_occupied_route_per_type(trips, route_log), _pair_json("route_id")
+            value = _pair_json("route_id")
         case Metric.MAX_OPERATOR_OCCUPANCY:
-            source, key, value = leaders.operator_with_max_occupancy(trips), F.lit(NETWORK_KEY), _pair_json("label")
+            key, value = F.lit(NETWORK_KEY), _pair_json("label")
         case Metric.PASSENGER_WITH_MOST_TRIPS:
-            source, key = leaders.passenger_with_most_trips(trips), F.col("passenger_name")
-        case Metric.MOST_USED_TYPE:
-            source, value, period = hourly.hourly_occupancy_sums(trips), F.col("trip_count"), ["hour_start"]
-        case Metric.LEAST_OCCUPIED_TYPE:
-            source, value, period = hourly.hourly_occupancy_sums(trips), F.col("occupancy_sum"), ["hour_start"]
-    return source.select(key.alias("msg_key"), value.cast("string").alias("msg_value"), *period)
+            key = F.col("passenger_name")
+    header = ["seq", "ts"] if metric in PER_RECORD else [F.col("hour_start").alias("ts")] if metric in PER_HOUR else []
+    return result.select(*header, key.alias("msg_key"), value.cast("string").alias("msg_value"))
+
+
+def listed(metric: Metric, messages: DataFrame) -> DataFrame:
+    """A metric's messages in the columns that all metrics share. ``metricvalue`` is the number in the message."""
+    text = F.col("msg_value").cast("string")
+    number = F.get_json_object(text, f"$.{_VALUE_MEMBERS[metric]}") if metric in _VALUE_MEMBERS else text
+    return messages.select(
+        F.lit(metric.value).alias("metrictype"),
+        "msg_key",
+        text.alias("msg_value"),
+        (F.col("ts") if metric in PER_HOUR else F.lit(None)).cast("timestamp_ltz").alias("hour_start"),
+        (F.col("seq") if metric in PER_RECORD else F.lit(None)).cast("long").alias("seq"),
+        number.try_cast("double").alias("metricvalue"),
+    )
 
 
 def _route_total_json() -> Column:
@@ -61,9 +85,9 @@ def _route_total_json() -> Column:
 def _trip_json() -> Column:
     fields = wire_fields(name for name in TRIP.names if name != "passenger_name")
     known, unknown = (
-        json_object(*fields, each.alias("occupancyPercentage")) for each in (F.col("metricvalue"), F.lit(NO_OCCUPANCY))
+        json_object(*fields, each.alias("occupancyPercentage")) for each in (rounded_occupancy(), F.lit(NO_OCCUPANCY))
     )
-    return F.when(F.col("metricvalue").isNotNull(), known).otherwise(unknown)
+    return F.when(F.col("capacity") > 0, known).otherwise(unknown)
 
 
 def _pair_json(label: str) -> Column:

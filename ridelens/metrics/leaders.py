@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.occupancy import occupancy
 from ridelens.operators.picks import first_per_key, mark_first
+from ridelens.operators.skew import Sample
 from ridelens.routes.changelog import with_route
 
 
@@ -22,9 +23,9 @@ def keyed_occupancies(trips: DataFrame) -> DataFrame:
     return rated.select("seq", "ts", "msg_key", occupancy().alias("occupancy"))
 
 
-def with_route_type(rows: DataFrame, route_log: DataFrame) -> DataFrame:
+def with_route_type(rows: DataFrame, route_log: DataFrame, like: Sample | None = None) -> DataFrame:
     """Add the ``transport_type`` that each row's route had at the time; rows without one are left out."""
-    routed = with_route(rows, route_log, ["transport_type"]).select(*rows.columns, "route.transport_type")
+    routed = with_route(rows, route_log, ["transport_type"], like=like).select(*rows.columns, "route.transport_type")
     return routed.where(F.col("transport_type").isNotNull())
 
 
@@ -33,9 +34,9 @@ def emptiest_per_type(rated: DataFrame) -> DataFrame:
     return first_per_key(rated, ["transport_type"], "occupancy", "seq")
 
 
-def least_occupied_route_per_type(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+def least_occupied_route_per_type(trips: DataFrame, route_log: DataFrame, like: Sample | None = None) -> DataFrame:
     """For each type, the route of the emptiest single trip. The type is the route's, not the trip's copy."""
-    return emptiest_per_type(with_route_type(keyed_occupancies(trips), route_log)).select(
+    return emptiest_per_type(with_route_type(keyed_occupancies(trips), route_log, like)).select(
         "transport_type", F.col("msg_key").alias("route_id"), "seq", F.col("occupancy").alias("metricvalue")
     )
 
@@ -47,7 +48,12 @@ def record_label(highest_occupancy: Column) -> Column:
 
 def operator_with_max_occupancy(trips: DataFrame) -> DataFrame:
     """The highest occupancy of any operator's trip, at least 0, without the operator's name."""
-    best = operator_trips(trips).agg(F.max("occupancy").alias("best")).dropna()
+    return occupancy_record(operator_trips(trips))
+
+
+def occupancy_record(rated: DataFrame) -> DataFrame:
+    """The highest ``occupancy``, at least 0, with its ``label``; no row if there is none."""
+    best = rated.agg(F.max("occupancy").alias("best")).dropna()
     return best.select(record_label(F.col("best")).alias("label"), F.greatest("best", F.lit(0.0)).alias("metricvalue"))
 
 

@@ -11,21 +11,26 @@ from ridelens.metrics import history, rows
 from ridelens.metrics.history import ROUTE_RECORD, TRIP_RECORD
 from ridelens.metrics.leaders import operator_trips
 from ridelens.metrics.names import Metric
+from ridelens.metrics.totals import trip_sample
+from ridelens.operators.skew import Sample
 from ridelens.routes.changelog import announced_routes, with_route
-from ridelens.workspace import materialize
+from ridelens.workspace import Room
 
 
-def history_parts(trips: DataFrame, route_log: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def history_parts(trips: DataFrame, route_log: DataFrame, room: Room) -> dict[str, Callable[[], DataFrame]]:
     """The history in independent parts, by name, so that each can be computed and stored by itself.
 
-    A part has the ``record_kind`` and ``source_seq`` of each record, followed by the uniform metric columns.
+    A part has the ``record_kind`` and ``source_seq`` of each record, its ``position`` in the order of the
+    metric's values, and the uniform metric columns. The trips are counted and sampled once for all parts.
     """
+    sample = trip_sample(trips)
     return {
-        "route-passengers": lambda: _route_passengers(trips, route_log),
+        "route-passengers": lambda: _route_passengers(trips, route_log, sample, room),
         "seats": lambda: _emit(announced_routes(route_log), rows.seats_row(), kind=F.lit(ROUTE_RECORD)),
         "trip-occupancy": lambda: _emit(trips, rows.trip_occupancy_row()),
         "key-passengers": lambda: _emit(
-            _running_passengers(trips, "msg_key"), rows.metric_row(Metric.TOTAL_PASSENGERS, "total", group="msg_key")
+            _running_passengers(trips, "msg_key", sample),
+            rows.metric_row(Metric.TOTAL_PASSENGERS, "total", group="msg_key"),
         ),
         "capacity": lambda: _emit(
             history.seating_capacity_history(route_log),
@@ -33,44 +38,47 @@ def history_parts(trips: DataFrame, route_log: DataFrame) -> dict[str, Callable[
             kind=F.lit(ROUTE_RECORD),
         ),
         "network-occupancy": lambda: _emit(
-            history.total_occupancy_history(trips, route_log).where(F.col("occupancy").isNotNull()),
+            history.numbered_occupancy_history(trips, route_log, sample).where(F.col("occupancy").isNotNull()),
             rows.metric_row(Metric.TOTAL_OCCUPANCY, "occupancy"),
             kind=F.col("record_kind"),
+            position="position",
         ),
         "types": lambda: _emit(
-            history.type_passengers_history(trips),
+            history.type_passengers_history(trips, sample),
             rows.type_row(Metric.AVERAGE_PASSENGERS, "avg_passengers"),
             rows.type_row(Metric.PEAK_PASSENGERS, "peak_passengers"),
         ),
         "emptiest-routes": lambda: _emit(
-            history.least_occupied_route_history(trips, route_log),
+            history.least_occupied_route_history(trips, route_log, sample, room),
             rows.emptiest_route_row("min_occupancy", "leader_route"),
         ),
         "operators": lambda: _emit(
-            history.with_occupancy_record(operator_trips(trips)), rows.operator_record_row("overall_max")
+            history.with_occupancy_record(operator_trips(trips), sample), rows.operator_record_row("overall_max")
         ),
         "passengers": lambda: _emit(
-            history.running_leader(trips), rows.passenger_leader_row("leader_trips", "leader_name")
+            history.running_leader(trips, sample), rows.passenger_leader_row("leader_trips", "leader_name")
         ),
         "hours": lambda: _emit(
-            history.hourly_leader_history(trips),
+            history.hourly_leader_history(trips, sample),
             rows.hourly_record_row(Metric.MOST_USED_TYPE, "most_used_trips", "most_used_type"),
             rows.hourly_record_row(Metric.LEAST_OCCUPIED_TYPE, "least_occupancy", "least_occupied_type"),
         ),
     }
 
 
-def _running_passengers(trips: DataFrame, key: str) -> DataFrame:
+def _running_passengers(trips: DataFrame, key: str, sample: Sample) -> DataFrame:
     keyed = trips.where(F.col(key).isNotNull()).select("seq", "ts", key, "current_passengers")
-    return history.with_running_passengers(keyed, key, "total").drop("current_passengers")
+    return history.with_running_passengers(keyed, key, "total", sample).drop("current_passengers")
 
 
-def _route_passengers(trips: DataFrame, route_log: DataFrame) -> DataFrame:
-    running = materialize(_running_passengers(trips, "route_id"))
-    matched = with_route(running, route_log, ["id", "transport_type"], "route_id").where(F.col("route").isNotNull())
+def _route_passengers(trips: DataFrame, route_log: DataFrame, sample: Sample, room: Room) -> DataFrame:
+    running = room.keep(_running_passengers(trips, "route_id", sample))
+    routed = with_route(running, route_log, ["id", "transport_type"], "route_id", like=sample)
+    matched = routed.where(F.col("route").isNotNull())
     return _emit(matched, rows.route_passengers_row("total", "route.id", "route.transport_type"))
 
 
-def _emit(records: DataFrame, *metric_rows: Column, kind: Column | None = None) -> DataFrame:
-    kind = F.lit(TRIP_RECORD) if kind is None else kind
-    return records.select(kind.alias("record_kind"), F.col("seq").alias("source_seq"), F.inline(F.array(*metric_rows)))
+def _emit(records: DataFrame, *metric_rows: Column, kind: Column | None = None, position: str = "seq") -> DataFrame:
+    source = {"record_kind": F.lit(TRIP_RECORD) if kind is None else kind, "source_seq": F.col("seq")}
+    described = [column.alias(name) for name, column in (source | {"position": F.col(position)}).items()]
+    return records.select(*described, F.inline(F.array(*metric_rows)))

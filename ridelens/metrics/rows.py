@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import whole_second
-from ridelens.functions.identifiers import route_number, stable_uuid
+from ridelens.functions.identifiers import ordered_uuid, route_number, stable_uuid
 from ridelens.functions.occupancy import rounded_occupancy
 from ridelens.metrics.leaders import record_label
 from ridelens.metrics.names import Metric
@@ -90,7 +90,38 @@ def hourly_record_row(metric: Metric, value: str, holder: str = "transport_type"
     return metric_row(metric, value, transport_type=holder)
 
 
-def stamped(rows: DataFrame, commit: str, *identity: str) -> DataFrame:
-    """Add the emission time, and a UUID derived from the commit, the metric and the ``identity`` columns."""
-    metric_id = stable_uuid(F.lit(commit), "metrictype", *identity)
+def uniform_row(metric: Metric) -> Column:
+    """The ``row`` for a row of the metric's own result."""
+    value = "metricvalue"
+    match metric:
+        case Metric.PASSENGERS_PER_ROUTE:
+            return route_passengers_row(value, "id", "transport_type")
+        case Metric.AVAILABLE_SEATS:
+            return seats_row()
+        case Metric.OCCUPANCY_PER_TRIP:
+            return trip_occupancy_row()
+        case Metric.TOTAL_PASSENGERS:
+            return metric_row(metric, value, group="msg_key")
+        case Metric.TOTAL_CAPACITY | Metric.TOTAL_OCCUPANCY:
+            return metric_row(metric, value)
+        case Metric.AVERAGE_PASSENGERS | Metric.PEAK_PASSENGERS:
+            return type_row(metric, value)
+        case Metric.LEAST_OCCUPIED_ROUTE:
+            return emptiest_route_row(value, "route_id")
+        case Metric.MAX_OPERATOR_OCCUPANCY:
+            return operator_record_row(value)
+        case Metric.PASSENGER_WITH_MOST_TRIPS:
+            return passenger_leader_row(value, "passenger_name")
+        case Metric.MOST_USED_TYPE | Metric.LEAST_OCCUPIED_TYPE:
+            return hourly_record_row(metric, value)
+
+
+def stamped(rows: DataFrame, commit: str, *identity: str, order: str | None = None) -> DataFrame:
+    """Add the emission time, and a UUID derived from the commit, the metric and the ``identity`` columns.
+
+    A commit's rows share their time, and readers break that tie by id. So a commit that holds several
+    values of a series names the ``order`` column by which their ids must sort.
+    """
+    parts = (F.lit(commit), "metrictype", *identity)
+    metric_id = ordered_uuid(F.col(order), *parts) if order else stable_uuid(*parts)
     return rows.withColumns({"metricid": metric_id, "metrictime": whole_second(F.current_timestamp())})

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.clock import utc_date
+from ridelens.functions.clock import HOUR, utc_date
 from ridelens.functions.identifiers import canonical_uuid
+from ridelens.messages.envelopes import MAX_TEXT_LENGTH
 from ridelens.metrics.names import Metric
 from ridelens.operators.skew import salted_join
 from ridelens.operators.timeline import Timeline, highest
@@ -121,6 +122,29 @@ def metric_regressions(metrics: DataFrame) -> DataFrame:
     )
 
 
+def with_age(metrics: DataFrame, retention_hours: int) -> DataFrame:
+    """Add ``is_old``: the row lies further back than the retention, counted from the newest, and is not current.
+
+    A series' current row is its last by time and then by id.
+    """
+    newest = metrics.agg(F.max(F.unix_micros("metrictime"))).first()[0] or 0
+    is_expired = F.unix_micros("metrictime") < newest - retention_hours * HOUR
+    last = _as_series(metrics).groupBy(*SERIES).agg(F.max(F.struct("metrictime", "metricid")).alias("last"))
+    spared = last.select("last.*", F.lit(True).alias("_is_current")).where(is_expired)
+    marked = metrics.join(spared.distinct(), ["metricid", "metrictime"], "left")
+    return marked.withColumn("is_old", is_expired & F.col("_is_current").isNull()).drop("_is_current")
+
+
+def misfit_reason() -> Column:
+    """Why a row does not fit the database's metrics table; null if it does."""
+    longest_text = F.greatest(*[F.length(name) for name in SERIES if name != "routeid"])
+    return (
+        F.when(~canonical_uuid(F.col("metricid")).eqNullSafe(F.col("metricid")), "id is not a lower-case UUID")
+        .when(~_is_finite(), "value is not finite")
+        .when(longest_text > MAX_TEXT_LENGTH, "text is too long")
+    )
+
+
 def _is_finite() -> Column:
     return F.abs("metricvalue") < math.inf
 

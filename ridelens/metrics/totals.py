@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.clock import hour_start
 from ridelens.functions.occupancy import occupancy_or_zero, rounded_occupancy
 from ridelens.operators.picks import union_all
+from ridelens.operators.skew import Sample
 from ridelens.operators.timeline import Timeline
 from ridelens.routes.changelog import announced_routes, latest_routes, with_route
 from ridelens.schemas import ROUTE
 
 
+def trip_sample(trips: DataFrame, trip_count: int | None = None) -> Sample:
+    """One sample from which every metric's timeline over these trips can be planned."""
+    keys = [["route_id"], ["msg_key"], ["passenger_name"], ["transport_type"], ["transport_type", "hour_start"]]
+    return Sample.draw(trips.withColumn("hour_start", hour_start()), keys, ["ts", "seq"], trip_count)
+
+
 def route_totals(trips: DataFrame) -> DataFrame:
     """Per route id, its ``total_passengers`` and the ``seq`` and ``ts`` of its last trip to arrive."""
     return (
@@ -37,12 +43,17 @@ def type_totals(trips: DataFrame) -> DataFrame:
     )
 
 
-def passengers_per_route(trips: DataFrame, route_log: DataFrame, columns: Sequence[str] = ROUTE.names) -> DataFrame:
-    """Passengers summed per route id, with the ``columns`` of the route as it was at its last trip."""
-    return with_route(route_totals(trips), route_log, columns, "route_id", unique_keys=True).select(
+def passengers_per_route(trips: DataFrame, route_log: DataFrame) -> DataFrame:
+    """Passengers summed per route id, with the route as it was at its last trip."""
+    return with_last_route(route_totals(trips), route_log)
+
+
+def with_last_route(per_route: DataFrame, route_log: DataFrame) -> DataFrame:
+    """Each row of :func:`route_totals` as a ``metricvalue``, with the route as it was at its last trip."""
+    return with_route(per_route, route_log, ROUTE.names, "route_id", unique_keys=True).select(
         "route_id",
         F.col("route").isNotNull().alias("matched"),
-        *[f"route.{name}" for name in columns],
+        *[f"route.{name}" for name in ROUTE.names],
         F.col("total_passengers").alias("metricvalue"),
     )
 
@@ -96,10 +107,10 @@ def avg_passengers_per_type(trips: DataFrame) -> DataFrame:
     return type_totals(trips).withColumnRenamed("avg_passengers", "metricvalue")
 
 
-def type_with_max_passengers(trips: DataFrame) -> DataFrame:
+def type_with_max_passengers(trips: DataFrame, like: Sample | None = None) -> DataFrame:
     """For each type, the peak of its own running passenger sum. Types are not compared."""
     typed = trips.where(F.col("transport_type").isNotNull()).select("seq", "transport_type", "current_passengers")
-    peaks = Timeline.of(typed, ["transport_type"]).peak_total("current_passengers")
+    peaks = Timeline.of(typed, ["transport_type"], like=like).peak_total("current_passengers")
     return peaks.withColumnsRenamed({"total": "total_passengers", "peak": "metricvalue"})
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.skew import Sample
 from ridelens.operators.timeline import Timeline, highest
 
 _VERSION, _PROBE = 0, 1
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, into: str, *, unique_keys: bool = False) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, key: str, into: str, *, unique_keys: bool = False, like: Sample | None = None
+) -> DataFrame:
     """Add to ``rows`` the struct ``into``: the version of their ``key`` that applied at their ``ts``.
 
     That is the version with the greatest ``ts`` not after the row's, and among those the highest
@@ -20,12 +23,16 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, into: str, *, uni
     the work is their sum, not the product that a range join would make of a busy key.
 
     ``unique_keys`` says that ``rows`` has one row per key, so that only ``versions`` is sampled for skew.
+    ``like`` is a sample of the key, ``ts`` and ``seq`` of ``rows`` that was drawn already.
     """
     details = [name for name in versions.columns if name not in (key, "ts", "seq")]
     changes = versions.where(F.col(key).isNotNull()).select(
         key, "ts", "seq", F.lit(_VERSION).alias("_side"), F.struct("ts", "seq", *details).alias("_version")
     )
     merged = rows.withColumn("_side", F.lit(_PROBE)).unionByName(changes, allowMissingColumns=True)
-    timeline = Timeline.of(merged, [key], ["ts", "_side", "seq"], like=changes if unique_keys else None)
+    order = ["ts", "_side", "seq"]
+    if like is not None:
+        like = like.with_constant("_side", _PROBE).including(changes, [key], order)
+    timeline = Timeline.of(merged, [key], order, like=changes if unique_keys else like)
     carried = timeline.running(**{into: highest("_version")}).rows
     return carried.where(F.col("_side") == _PROBE).select(*rows.columns, into)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,8 @@ class Sample:
     """
 
     values: pa.Table
+    #: The share of the rows that was drawn.
+    fraction: float = 1.0
 
     @classmethod
     def draw(
@@ -65,8 +68,20 @@ class Sample:
         for_cores = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, math.isqrt(row_count))
         slice_count = min(MAX_SLICES, max(for_cores, math.ceil(row_count / ROWS_PER_SLICE)))
         numbers = rows.select(*[column.alias(str(place)) for place, column in enumerate(columns.values())])
-        drawn = numbers.sample(fraction=min(1.0, slice_count * SAMPLES_PER_SLICE / row_count), seed=0)
-        return cls(drawn.toArrow().rename_columns(list(columns)))
+        fraction = min(1.0, slice_count * SAMPLES_PER_SLICE / row_count)
+        return cls(numbers.sample(fraction=fraction, seed=0).toArrow().rename_columns(list(columns)), fraction)
+
+    def with_constant(self, name: str, value: int) -> Sample:
+        """The sample of the same rows with one more column, which has the same value in all."""
+        return Sample(self.values.append_column(name, pa.repeat(value, len(self.values))), self.fraction)
+
+    def including(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sample:
+        """A sample of these rows together with further ``rows``. The denser part is thinned to match the other."""
+        parts = [self, Sample.draw(rows, [keys], order)]
+        fraction, names = min(part.fraction for part in parts), parts[1].values.column_names
+        chance = np.random.default_rng(0)
+        thinned = [part.values.filter(chance.random(len(part.values)) < fraction / part.fraction) for part in parts]
+        return Sample(pa.concat_tables([each.select(names) for each in thinned], promote_options="permissive"), fraction)
 
     def positions(self, keys: Sequence[str], order: Sequence[str] = ()) -> list[tuple]:
         """Each sampled row's key hash, if there are keys, followed by its values of ``order``."""

@@ -113,3 +113,8 @@ def grace_period_losses(spark: SparkSession, folder: str) -> DataFrame:
 def route_headways(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps between each route's departures, and the wait that they cause."""
     return journeys.route_headways(*read_inputs(spark, folder, "trips"))
+
+
+def rider_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's new passengers keep riding in the later weeks."""
+    return riders.rider_retention(*read_inputs(spark, folder, "trips"))

@@ -55,3 +55,8 @@ def metric_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 def metric_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """How often each stored all-time record got worse, which it never should."""
     return stored.metric_regressions(*read_inputs(spark, folder, "metric_store"))
+
+
+def archive_metric_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored metrics after old rows have moved to an archive and small files have been merged."""
+    return run_job(jobs.archive_metric_history, spark, folder)

@@ -75,10 +75,10 @@ def grace_period_losses(trips: DataFrame, choices: Sequence[int] = GRACE_CHOICES
 
     A longer grace loses fewer trips but keeps more hours open; this shows what each hour buys.
     """
-    losses = {hours: F.count_if(hourly.is_late(F.col("stream_time"), hours)) for hours in choices}
+    losses = {hours: F.count_if(hourly.is_late(F.col("stream_hour"), hours)) for hours in choices}
     entries = [F.struct(F.lit(hours).alias("grace_hours"), late.alias("late_trips")) for hours, late in losses.items()]
     return (
-        hourly.with_stream_time(hourly.typed_trips(trips))
+        hourly.with_stream_hour(hourly.typed_trips(trips))
         .groupBy("transport_type")
         .agg(F.count("*").alias("trip_count"), F.array(*entries).alias("choices"))
         .select("transport_type", F.inline("choices"), "trip_count")

@@ -1,13 +1,15 @@
-"""Counting passengers in bounded memory."""
+"""Counting passengers: by sketches in bounded memory, and exactly by weekly cohort."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import utc_date
+from ridelens.operators.picks import union_all
+from ridelens.workspace import materialize
 
 #: HyperLogLog sketches have 2 ** 13 registers, for a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -68,6 +70,38 @@ def approx_frequent_passengers(trips: DataFrame, min_share: float = 0.001) -> Da
     )
 
 
+def rider_retention(trips: DataFrame) -> DataFrame:
+    """For each week's new passengers, how many ride in every later week and how many never do again.
+
+    A week is named by its Monday, in UTC, and a passenger's cohort is the week of their earliest trip. Weeks
+    in which nobody rides are left out. Trips without a name, or with an empty one, belong to nobody.
+    """
+    week = F.date_sub(utc_date(), F.weekday(utc_date()))
+    rides = trips.where(F.col("passenger_name") != "").select("passenger_name", week.alias("week"))
+    # A passenger's weeks are bounded by the calendar, however many trips they make.
+    riders = rides.groupBy("passenger_name").agg(F.collect_set("week").alias("weeks"))
+    spans = riders.select(F.array_min("weeks").alias("cohort_week"), F.array_max("weeks").alias("last_week"), "weeks")
+    activity = materialize(
+        spans.select("cohort_week", "last_week", F.explode("weeks").alias("week_start"))
+        .groupBy("cohort_week", "week_start")
+        .agg(F.count("*").alias("active"), F.count_if(F.col("week_start") == F.col("last_week")).alias("leaving"))
+    )
+    all_weeks = activity.agg(F.collect_set("week_start")).scalar()
+    grid = activity.select("cohort_week").distinct().select("*", all_weeks.alias("weeks"))
+    grid = grid.select("cohort_week", F.explode("weeks").alias("week_start")).where("week_start >= cohort_week")
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("active", "leaving")]
+    cohort = Window.partitionBy("cohort_week")
+    size, gone = F.sum("leaving").over(cohort), F.sum("leaving").over(cohort.orderBy("week_start")) - F.col("leaving")
+    return union_all([activity, grid]).groupBy("cohort_week", "week_start").agg(*counts).select(
+        "cohort_week",
+        "week_start",
+        size.alias("cohort_size"),
+        F.col("active").alias("active_riders"),
+        gone.alias("lost_riders"),
+        (F.col("active") / size).alias("retention"),
+    )
+
+
 def _rider_sketch() -> Column:
     """The sketch would ignore an empty string, which is a name too, so it is fed hashes."""
     name = F.col("passenger_name")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.asof import as_of_join
 from ridelens.operators.picks import last_per_key
+from ridelens.operators.skew import Sample
 from ridelens.operators.timeline import Timeline
 from ridelens.schemas import ROUTE, ROUTE_ATTRIBUTES
 from ridelens.workspace import materialize
@@ -48,14 +49,20 @@ def latest_routes(route_log: DataFrame, columns: Sequence[str] = ("ts", *ROUTE.n
 
 
 def with_route(
-    rows: DataFrame, route_log: DataFrame, columns: Sequence[str], key: str = "msg_key", *, unique_keys: bool = False
+    rows: DataFrame,
+    route_log: DataFrame,
+    columns: Sequence[str],
+    key: str = "msg_key",
+    *,
+    unique_keys: bool = False,
+    like: Sample | None = None,
 ) -> DataFrame:
     """Add the struct ``route``: the ``columns`` of the route named by ``key``, as it was at the row's ``ts``.
 
     It is null if the route was unknown or deleted at that time.
     """
     records = keyed_records(route_log).select(F.col("msg_key").alias(key), "ts", "seq", "is_delete", *columns)
-    joined = as_of_join(rows, records, key, "route", unique_keys=unique_keys)
+    joined = as_of_join(rows, records, key, "route", unique_keys=unique_keys, like=like)
     return joined.withColumn("route", F.when(~F.col("route.is_delete"), F.col("route")))
 
 

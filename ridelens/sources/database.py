@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
@@ -84,4 +85,5 @@ class DatabaseTable:
 
 
 def _uuid_borders() -> list[str]:
-    return [f"'{digit}'" for digit in "123456789abcdef"]
+    """Whole UUIDs, so that they compare with a column of the type UUID as well as with text."""
+    return [f"'{uuid.UUID(int=part * 2**128 // CONNECTIONS)}'" for part in range(1, CONNECTIONS)]

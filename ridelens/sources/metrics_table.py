@@ -42,7 +42,7 @@ _BOOKKEEPING = schema_of(unfit_extras=MapType(StringType(), StringType()), famil
 _OTHER_FAMILY = "other"
 _FIRST_COMMIT = "initial"
 _COMPACTION = "compaction-"
-_TAKEN_NAMES = [*METRICS.names, *PROVENANCE.names, *_BOOKKEEPING.names, "commit", "extras"]
+_TAKEN_NAMES = [*METRICS.names, *PROVENANCE.names, *_BOOKKEEPING.names, "commit", "extras", "is_old"]
 
 
 class MetricsTable:
@@ -133,8 +133,8 @@ class MetricsTable:
         if columns:
             new_fields = self.extra_fields.read().join(archive.extra_fields.read(), "column_name", "anti")
             archive.extra_fields.append(new_fields, name)
-        for table, is_old in ((archive, True), (self, False)):
-            table._table(columns).append(marked.where(F.col("is_old") == is_old).hint("rebalance", "family"), name)
+        for table, commit, is_old in ((archive, f"from-{name}", True), (self, name, False)):
+            table._table(columns).append(marked.where(F.col("is_old") == is_old).hint("rebalance", "family"), commit)
 
     def replaced_commits(self) -> list[str]:
         """The commits that compaction has made obsolete. Their folders can be expired once no reader needs them."""

@@ -168,8 +168,8 @@ class HourlyStage(Stage):
 
     def store(self, batch: DataFrame, commit: str) -> None:
         stored = self.hours.read(before=commit)
-        clock = F.greatest("stream_time", stored.agg(F.max("latest_ts")).scalar())
-        on_time = hourly.with_stream_time(batch).where(~hourly.is_late(clock))
+        clock = F.greatest("stream_hour", stored.agg(F.max("latest_ts")).scalar())
+        on_time = hourly.with_stream_hour(batch).where(~hourly.is_late(clock))
         low = F.when(hourly.may_set_new_low(), F.struct(F.col("hour_occupancy").alias("value"), "seq"))
         added = (
             hourly.with_hour_progress(on_time, like=batch)

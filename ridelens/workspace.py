@@ -48,17 +48,19 @@ class Room:
     spark: SparkSession
     folder: str
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return the written table."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def measured(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    def measured(
+        self, rows: DataFrame, *aggregates: Column, partition_by: str | None = None
+    ) -> tuple[DataFrame, list[Any]]:
         """Like :meth:`keep`, with the values of ``aggregates`` over all rows, taken during the write."""
         observation = Observation()
         named = [each.alias(str(number)) for number, each in enumerate(aggregates)]
-        table = self.keep(rows.observe(observation, *named))
+        table = self.keep(rows.observe(observation, *named), partition_by)
         values = observation.get
         return table, [values[str(number)] for number in range(len(aggregates))]
 

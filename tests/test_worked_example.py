@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from ridelens.metrics import history, hourly, leaders, totals
+from ridelens.metrics.archive import Archive
 from ridelens.metrics.final import final_rows
 from ridelens.metrics.keyed_results import keyed_results
 from ridelens.metrics.names import Metric
 from ridelens.routes.changelog import route_change_feed
+from ridelens.workspace import lasting_room
 from tests.builders import as_frame, at, route_record, trip
 from tests.compare import assert_rows, rows_of
 
@@ -80,10 +82,15 @@ def trips(spark):
     return as_frame(spark, "trips", records)
 
 
+@pytest.fixture(scope="module")
+def archive(spark, trips, route_log):
+    return Archive.scan(trips, route_log, lasting_room(spark))
+
+
 @pytest.mark.parametrize("metric", Metric)
-def test_published_metric(trips, route_log, metric):
+def test_published_metric(archive, metric):
     expected = [(metric.value, *row[:-1], "", row[-1]) for row in EXPECTED[metric]]
-    assert rows_of(final_rows(metric, trips, route_log)) == expected
+    assert rows_of(final_rows(metric, archive)) == expected
 
 
 def test_metrics_as_their_names_read(trips, route_log):
@@ -110,8 +117,8 @@ def test_only_the_update_is_a_change(route_log):
 
 def test_keyed_results(spark, trips, route_log):
     seatless = trip(10, route_id=None, transport_type=None, passenger_name=None, capacity=0, current_passengers=0)
-    all_trips = trips.union(as_frame(spark, "trips", [seatless]))
-    results = {each: rows_of(keyed_results(each, all_trips, route_log), "msg_key", "msg_value") for each in Metric}
+    archive = Archive.scan(trips.union(as_frame(spark, "trips", [seatless])), route_log, lasting_room(spark))
+    results = {each: rows_of(keyed_results(each, archive), "msg_key", "msg_value") for each in Metric}
 
     assert dict(results[Metric.PASSENGERS_PER_ROUTE])["2"] == (
         '{"routeID":2,"origin":"North","destination":"South","capacity":100,'
