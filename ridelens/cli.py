@@ -15,16 +15,19 @@ from ridelens.jobs import listings, messages, metrics, routes
 from ridelens.plans.directory import named_queries, public_functions
 from ridelens.session import build_session
 from ridelens.streaming.alerts import CrowdingAlerts
+from ridelens.streaming.catalog import CatalogService
 from ridelens.streaming.hourly import HourlyTripCounts, LastHourLeaders
 from ridelens.streaming.ingest import OccupancyPerTrip, RouteIngest, TripIngest, UniqueTrips
 from ridelens.streaming.leaders import Leaders, LeastOccupiedRoute
 from ridelens.streaming.loader import EvolvingMetricsLoader, MetricsLoader
 from ridelens.streaming.routes import RouteCache, RouteTable
-from ridelens.streaming.service import MetricsService
+from ridelens.streaming.service import KeyedResultsService, MetricsService
 from ridelens.streaming.totals import NetworkOccupancy, PassengersPerRoute, TypeTotals
 
 STREAMS = (
     MetricsService,
+    KeyedResultsService,
+    CatalogService,
     MetricsLoader,
     EvolvingMetricsLoader,
     TripIngest,
@@ -106,10 +109,12 @@ def _add_command(add_parser: Callable, target: Callable, run: Callable, show: in
 
 def _add_keyword_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            is_required = parameter.default is parameter.empty
+        option, is_required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+        if parameter.annotation == "bool":
+            command.add_argument(option, action="store_true")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(
-                f"--{name.replace('_', '-')}",
+                option,
                 type=int if parameter.annotation.startswith("int") else str,
                 required=is_required,
                 default=None if is_required else parameter.default,

@@ -10,7 +10,7 @@ from ridelens.messages.records import encode_routes
 from ridelens.operators.picks import union_all
 from ridelens.routes import catalog, changelog
 from ridelens.schemas import ROUTE, ROUTE_LOG, ROUTE_REQUESTS
-from ridelens.sources.files import Folder
+from ridelens.sources.files import Folder, ParquetSource
 from ridelens.sources.inputs import read_table
 from ridelens.sources.route_table import route_table
 from ridelens.sources.tables import AppendTable, save_snapshot
@@ -34,7 +34,9 @@ def route_catalog_service(
 
     What each request does is first recorded in a journal, and everything else is written from there.
     A run begins by completing the last journal entry, so after a stop at any point every request
-    still takes effect exactly once.
+    still takes effect exactly once. A request that turns up after later ones is applied all the same,
+    unless one of those saved its route; then it is rejected as ``superseded``. Only the routes of
+    ``route_catalog`` can be addressed, so it makes no difference how the requests are spread over runs.
     """
     routes = route_table(spark, output)
     if routes.is_new():
@@ -52,13 +54,15 @@ def route_catalog_service(
             routes.upsert(catalog.saved_routes(decisions), entry)
         return decisions
 
-    waiting = read_table(spark, route_requests, ROUTE_REQUESTS)
+    waiting, first_created = read_table(spark, route_requests, ROUTE_REQUESTS), None
     last_entry = next(journal.names_backwards("[0-9]*"), None)
     if last_entry:
-        waiting = waiting.where(F.col("seq") > carry_out(last_entry).agg(F.max("seq")).first()[0])
+        decided = ParquetSource(spark, journal.path, carry_out(last_entry).select("seq", "outcome", "id").schema).read()
+        waiting = waiting.join(decided, "seq", "anti")
+        first_created = decided.where(F.col("outcome") == catalog.CREATED).agg(F.min("id")).first()[0]
     if not waiting.isEmpty():
         entry = f"{int(last_entry or 0) + 1:010d}"
-        journal.add(entry, catalog.decide_requests(routes.read(), waiting))
+        journal.add(entry, catalog.decide_requests(routes.read(), waiting, first_created))
         carry_out(entry)
     return routes.read()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans.launch import run_stream
-from ridelens.streaming import alerts, hourly, ingest, leaders, routes, service, totals
+from ridelens.streaming import alerts, catalog, hourly, ingest, leaders, routes, service, totals
 
 
 def metrics_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +13,16 @@ def metrics_service(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream(service.MetricsService, spark, folder)
 
 
+def stream_raw_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each metric's own keyed results, published live beside the envelopes."""
+    return run_stream(service.KeyedResultsService, spark, folder)
+
+
+def stream_route_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every route request from the live catalog, with the messages that it sent."""
+    return run_stream(catalog.CatalogService, spark, folder)
+
+
 def stream_occupancy_per_trip(spark: SparkSession, folder: str) -> DataFrame:
     """An occupancy metric row for every trip message."""
     return run_stream(ingest.OccupancyPerTrip, spark, folder)

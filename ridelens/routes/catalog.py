@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.picks import last_per_key
@@ -19,24 +19,41 @@ NOT_FOUND = "not_found"
 ROUTES_TOPIC, CHANGES_TOPIC = "Routes", "DBInfo"
 
 
-def decide_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def highest_id() -> Column:
+    """The aggregate after which new ids count on: the highest id, or 0 if there is none."""
+    return F.coalesce(F.max("id"), F.lit(0))
+
+
+def with_stored_route(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the ``id`` that a request names and that route's ``stored`` attributes, with any other catalog columns."""
+    verb = F.col("verb")
+    named_id = F.when(verb == UPDATE, F.col("path_id")).when(verb == ADD, F.col("body_id"))
+    stored = catalog.withColumn("stored", F.struct(*ROUTE_ATTRIBUTES)).drop(*ROUTE_ATTRIBUTES)
+    return salted_join(with_default_capacity(requests).withColumn("id", named_id), stored, ["id"], "left")
+
+
+def decide_requests(catalog: DataFrame, requests: DataFrame, first_created: int | None = None) -> DataFrame:
     """Add to each request its ``outcome``, the ``id`` it saves, and that route's ``stored`` attributes.
 
     A request that names a catalog id overwrites that route. Any other add creates one, and new ids
-    count up from the catalog's highest in request order. Everything else is rejected: an update
-    never inserts, and it cannot address a route that the same batch creates.
+    count up from the catalog's highest in request order. Everything else is rejected: an update never
+    inserts, and it cannot address a route that a request created. Those have the ids from ``first_created`` on.
+
+    If the catalog has the ``last_seq`` applied to each route, a request from before that is rejected too.
     """
-    verb = F.col("verb")
-    named_id = F.when(verb == UPDATE, F.col("path_id")).when(verb == ADD, F.col("body_id"))
-    stored = catalog.select("id", F.struct(*ROUTE_ATTRIBUTES).alias("stored"))
-    looked_up = salted_join(with_default_capacity(requests).withColumn("id", named_id), stored, ["id"], "left")
-    decided = looked_up.withColumn(
-        "outcome", F.when(F.col("stored").isNotNull(), OVERWRITTEN).when(verb == ADD, CREATED).otherwise(REJECTED)
+    addressable = catalog if first_created is None else catalog.where(F.col("id") < first_created)
+    is_superseded = F.col("last_seq") > F.col("seq") if "last_seq" in catalog.columns else F.lit(False)
+    outcome = (
+        F.when(is_superseded, REJECTED)
+        .when(F.col("stored").isNotNull(), OVERWRITTEN)
+        .when(F.col("verb") == ADD, CREATED)
+        .otherwise(REJECTED)
     )
+    decided = with_stored_route(addressable, requests).withColumn("outcome", outcome)
     creates = F.col("outcome") == CREATED
     numbered = Timeline.of(decided, like=requests).running(position=total(creates.cast("int"))).rows
-    highest_id = catalog.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    saved_id = F.when(creates, highest_id + F.col("position")).when(F.col("outcome") == OVERWRITTEN, F.col("id"))
+    new_id = catalog.agg(highest_id()).scalar() + F.col("position")
+    saved_id = F.when(creates, new_id).when(F.col("outcome") == OVERWRITTEN, F.col("id"))
     return numbered.select(*requests.columns, "outcome", saved_id.alias("id"), "stored")
 
 
@@ -47,8 +64,9 @@ def saves(decisions: DataFrame) -> DataFrame:
 
 def rejections(decisions: DataFrame) -> DataFrame:
     """The requests that change nothing, with the ``reason``."""
-    reason = F.when(F.col("verb") == UPDATE, NOT_FOUND).otherwise("unknown_verb")
-    return decisions.where(F.col("outcome") == REJECTED).drop("outcome", "id", "stored").withColumn("reason", reason)
+    has_route = F.col("stored").isNotNull() if "stored" in decisions.columns else F.lit(False)
+    reason = F.when(has_route, "superseded").when(F.col("verb") == UPDATE, NOT_FOUND).otherwise("unknown_verb")
+    return decisions.where(F.col("outcome") == REJECTED).withColumn("reason", reason).drop("outcome", "id", "stored")
 
 
 def saved_routes(decisions: DataFrame) -> DataFrame:

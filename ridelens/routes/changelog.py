@@ -24,7 +24,8 @@ def with_default_capacity(routes: DataFrame) -> DataFrame:
 
 def keyed_records(route_log: DataFrame) -> DataFrame:
     """The records and deletes that have a key. The others belong to no route."""
-    return with_default_capacity(route_log.where(F.col("msg_key").isNotNull()))
+    keyed = route_log.where(F.col("msg_key").isNotNull())
+    return with_default_capacity(keyed) if "capacity" in keyed.columns else keyed
 
 
 def announced_routes(route_log: DataFrame) -> DataFrame:

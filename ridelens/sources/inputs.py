@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ridelens import schemas
 from ridelens.sources.database import DatabaseTable
 from ridelens.sources.files import ParquetSource
-from ridelens.sources.topics import KafkaTopic, open_topic
+from ridelens.sources.topics import KafkaTopic, is_kafka, open_topic
 
 INPUT_SCHEMAS = {
     "trips": schemas.TRIPS,
@@ -24,11 +24,15 @@ INPUT_SCHEMAS = {
 
 
 def open_source(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    messages_per_batch: int | None = None,
 ) -> ParquetSource | KafkaTopic:
     """The Parquet file or folder at ``location``, or the topic at ``kafka://host:port/name``."""
-    if location.startswith("kafka://"):
-        return open_topic(spark, location)
+    if is_kafka(location):
+        return open_topic(spark, location, messages_per_batch)
     return ParquetSource(spark, location, schema, files_per_batch)
 
 

@@ -22,6 +22,10 @@ class FolderTopic:
         self.table = AppendTable(spark, path, MESSAGES)
         self.last_seq = KeyedTable(spark, f"{path}/_numbering/last_seq", "seq long")
 
+    def create(self) -> None:
+        """Make the folder, so that a stream can follow the topic before its first message."""
+        self.table.folder.create()
+
     def publish(self, messages: DataFrame, commit: str) -> None:
         """Append keyed messages. Without a ``ts`` they get the present time.
 
@@ -48,11 +52,18 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. Publishing is at least once."""
+    """A Kafka topic; needs Spark's Kafka connector. Publishing is at least once.
+
+    A stream takes all waiting messages into one micro-batch, or ``messages_per_batch`` of them.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    messages_per_batch: int | None = None
+
+    def create(self) -> None:
+        """The brokers create a topic when it is first used."""
 
     def publish(self, messages: DataFrame, commit: str) -> None:
         """Send keyed messages. The commit name travels in a header, by which consumers can spot a repeat."""
@@ -69,7 +80,13 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """All messages, present and future."""
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self._subscription))
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.stream_options))
+
+    @property
+    def stream_options(self) -> dict[str, str]:
+        """The options of Spark's streaming Kafka source."""
+        bound = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
+        return self._subscription | bound
 
     @property
     def _subscription(self) -> dict[str, str]:
@@ -81,17 +98,24 @@ class KafkaTopic:
         }
 
 
-def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
+def is_kafka(location: str) -> bool:
+    """Whether the location has the form ``kafka://host:port/name``."""
+    return location.startswith("kafka://")
+
+
+def open_topic(spark: SparkSession, location: str, messages_per_batch: int | None = None) -> FolderTopic | KafkaTopic:
     """The topic at ``kafka://host:port/name``, or else in the folder ``location``."""
-    address = urlsplit(location)
-    if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.strip("/"))
+    if is_kafka(location):
+        address = urlsplit(location)
+        return KafkaTopic(spark, address.netloc, address.path.strip("/"), messages_per_batch)
     return FolderTopic(spark, location)
 
 
 def to_kafka_records(messages: DataFrame, commit: str) -> DataFrame:
-    """Messages in the columns of the Kafka sink. Tasks send in parallel, so ``seq`` goes along in a header."""
-    headers = {"commit": F.lit(commit)} | ({"seq": F.col("seq").cast("string")} if "seq" in messages.columns else {})
+    """Messages in the columns of the Kafka sink. It sets neither order nor time, so those go along in headers."""
+    carried = {"seq": F.col("seq"), "ts": F.unix_micros("ts")}
+    headers = {name: number.cast("string") for name, number in carried.items() if name in messages.columns}
+    headers["commit"] = F.lit(commit)
     entries = [F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in headers.items()]
     return messages.select(
         F.col("msg_key").cast("binary").alias("key"),
@@ -105,11 +129,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
     Without a ``seq`` header, offset and partition give a unique number that keeps each key's order.
     """
-    header = F.get(F.filter("headers", lambda each: each["key"] == "seq"), 0)["value"]
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda each: each["key"] == name), 0)["value"].cast("string").try_cast("long")
+
     by_offset = F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")
     return records.select(
-        F.coalesce(header.cast("string").try_cast("long"), by_offset).alias("seq"),
-        F.col("timestamp").alias("ts"),
+        F.coalesce(header("seq"), by_offset).alias("seq"),
+        F.coalesce(F.timestamp_micros(header("ts")), "timestamp").alias("ts"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )

@@ -12,7 +12,7 @@ from ridelens.operators.picks import last_per_key
 from ridelens.operators.timeline import Timeline, highest
 from ridelens.schemas import TRIPS
 from ridelens.sources.tables import KeyedTable
-from ridelens.streaming.job import StreamJob
+from ridelens.streaming.job import BatchForm, StreamJob
 from ridelens.workspace import cached
 
 _RUN = "route_id string, first_seq long, last_seq long, trip_count long, peak_occupancy double"
@@ -31,7 +31,8 @@ class CrowdingAlerts(StreamJob):
     crowded_percent: int = 80
     min_trips: int = 3
 
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
+    needs_order = True
 
     @property
     def open_runs(self) -> KeyedTable:

@@ -7,18 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.clock import DAY, shifted
 from ridelens.metrics import hourly
 from ridelens.schemas import TRIPS
 from ridelens.sources.tables import KeyedTable
 from ridelens.streaming.job import StreamJob
 
+# Spark's watermark starts at 1970 and would close all earlier hours. This moves even the year 1 beyond that.
+_CLOCK_SHIFT = 2000 * 366 * DAY
+
 
 @dataclass(kw_only=True)
 class HourlyTripCounts(StreamJob):
     """Keep trip counts and occupancy sums per type and hour, and forget an hour once its grace is over.
 
     The watermark moves between micro-batches, so a trip that is late within its own batch still counts.
-    It starts at 1970, so earlier hours are closed from the outset.
     """
 
     trips: str
@@ -31,8 +34,9 @@ class HourlyTripCounts(StreamJob):
         return KeyedTable(self.spark, f"{self.output}/hours", schema, hourly.TYPE_AND_HOUR)
 
     def updates(self) -> DataFrame:
-        typed = hourly.typed_trips(self.follow(self.trips, TRIPS)).withWatermark("ts", f"{hourly.GRACE_HOURS} hours")
-        return hourly.usage_per_type(typed, F.window("ts", "1 hour")).withColumn("hour_start", F.col("window.start"))
+        typed = hourly.typed_trips(self.follow(self.trips, TRIPS)).withColumn("ts", shifted("ts", _CLOCK_SHIFT))
+        usage = hourly.usage_per_type(typed.withWatermark("ts", f"{hourly.GRACE_HOURS} hours"), F.window("ts", "1 hour"))
+        return usage.withColumn("hour_start", shifted("window.start", -_CLOCK_SHIFT)).drop("window")
 
     def store(self, batch: DataFrame, commit: str) -> None:
         self.table.upsert(batch, commit)

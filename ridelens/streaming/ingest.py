@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ridelens.messages import records
 from ridelens.metrics import rows
-from ridelens.operators.matching import unseen_rows
 from ridelens.schemas import MESSAGES, QUARANTINE, ROUTE, ROUTE_LOG, TRIP, TRIPS
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable
-from ridelens.streaming.job import StreamJob
+from ridelens.streaming.firsts import FirstArrivals
+from ridelens.streaming.job import BatchForm, StreamJob
 
 _log = logging.getLogger(__name__)
 
@@ -22,6 +22,8 @@ _log = logging.getLogger(__name__)
 class DecodingJob(StreamJob):
     """A job that reads a raw topic."""
 
+    batch_form = BatchForm.CACHED
+
     @property
     def quarantine(self) -> AppendTable:
         """The messages that the job could not use, with their original bytes and the reason."""
@@ -37,7 +39,10 @@ class DecodingJob(StreamJob):
 
 @dataclass(kw_only=True)
 class TripIngest(DecodingJob):
-    """Append the decoded trip messages to a trip archive."""
+    """Append the decoded trip messages to a trip archive.
+
+    With ``files_per_batch``, the archive's files follow ``seq``, so that it can be streamed in the same way.
+    """
 
     trip_messages: str
 
@@ -53,7 +58,11 @@ class TripIngest(DecodingJob):
 
     def store(self, batch: DataFrame, commit: str) -> None:
         self.report(records.bad_messages(batch, TRIP), commit)
-        self.table.append(records.accepted_trips(batch), commit)
+        trips = records.accepted_trips(batch)
+        if self.files_per_batch:
+            self.table.append_in_order(trips.repartitionByRange("seq"), commit)
+        else:
+            self.table.append(trips, commit)
 
 
 @dataclass(kw_only=True)
@@ -108,21 +117,21 @@ class OccupancyPerTrip(DecodingJob):
 class UniqueTrips(StreamJob):
     """Append each trip id's first record, and every trip without an id, to a table.
 
-    A repeat may come any time later, so no id can ever be forgotten. The table's own id column is
-    that memory, which spares the state store a second copy that only grows.
+    A repeat may come any time later, so the state store never forgets an id.
     """
 
     trips: str
 
-    is_plain_scan = True
+    output_mode = "update"
+    arrivals = FirstArrivals("trip_id", "seq")
 
     @property
     def table(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.output}/trips", TRIPS)
 
     def updates(self) -> DataFrame:
-        return self.follow(self.trips, TRIPS)
+        return self.arrivals.announced(self.follow(self.trips, TRIPS), self.allow_disorder)
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        anonymous = batch.where(F.col("trip_id").isNull())
-        self.table.append(unseen_rows(batch, self.table.read(), "trip_id").unionByName(anonymous), commit)
+        anonymous = self.arrivals.records(batch).where(F.col("trip_id").isNull())
+        self.table.append(self.arrivals.firsts(batch).unionByName(anonymous), commit)

@@ -6,20 +6,40 @@ import logging
 from abc import ABC, abstractmethod
 from concurrent.futures import Future
 from dataclasses import KW_ONLY, dataclass
+from enum import Enum, auto
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridelens.sources.files import Folder
 from ridelens.sources.inputs import open_source
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, KeyedTable
-from ridelens.workspace import written_out
+from ridelens.workspace import cached, scratch_room
+
+OUT_OF_ORDER = (
+    "The input does not arrive in seq order. Start anew with all files in one batch or with a copy made by "
+    "replay_in_order, or set allow_disorder to go by the order of arrival."
+)
 
 _log = logging.getLogger(__name__)
 
 
+class BatchForm(Enum):
+    """How a micro-batch is held while several writes use it."""
+
+    #: A plain file scan is cheapest to read again.
+    SCAN = auto()
+    #: Costly work without state is cached. Lost parts are recomputed.
+    CACHED = auto()
+    #: Writing a batch out computes all of it exactly once, which Spark needs to save its state. A cache would
+    #: not do: a stateful batch that is joined with itself misses it, and runs through the state again.
+    WRITTEN = auto()
+
+
 @dataclass
 class StreamJob(ABC):
     """Follows its inputs, writes under ``output``, and keeps offsets and state under ``checkpoint``.
@@ -27,9 +47,10 @@ class StreamJob(ABC):
     Spark repeats the last micro-batch after a failure. Each batch therefore has a commit name made of
     the query's lasting id and the batch number, and the tables skip a commit that they already hold.
 
-    Jobs whose results depend on the order of arrival expect files to appear in ``seq`` order. Within
-    one micro-batch any order will do, and by default a batch takes all files that are waiting. To
-    take an archive ``files_per_batch`` at a time, first put it in order with ``replay_in_order``.
+    By default a batch takes all that is waiting; ``files_per_batch`` bounds it for folders and
+    ``messages_per_batch`` for Kafka. Within one batch any order will do. A job whose result depends on the
+    order fails if a later batch brings a lower ``seq``, unless ``allow_disorder`` tells it to take that batch
+    as the later one. ``replay_in_order`` copies an archive into files that follow ``seq``.
     """
 
     spark: SparkSession
@@ -37,10 +58,13 @@ class StreamJob(ABC):
     output: str
     checkpoint: str
     files_per_batch: int | None = None
+    messages_per_batch: int | None = None
+    allow_disorder: bool = False
 
     output_mode: ClassVar[str] = "append"
-    #: Whether a batch is a plain file scan, which is cheaper to read again than to write out.
-    is_plain_scan: ClassVar[bool] = False
+    batch_form: ClassVar[BatchForm] = BatchForm.WRITTEN
+    #: Whether every batch's ``seq`` must lie above those of the batches before.
+    needs_order: ClassVar[bool] = False
 
     @property
     @abstractmethod
@@ -68,7 +92,7 @@ class StreamJob(ABC):
         writer = self.updates().writeStream.outputMode(self.output_mode).option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query_id: Future[str] = Future()
-        writer = writer.foreachBatch(lambda batch, number: self._handle(batch, f"{query_id.result()}-{number:010d}"))
+        writer = writer.foreachBatch(lambda batch, number: self._handle(batch, query_id.result(), number))
         query = writer.trigger(**trigger).start()
         query_id.set_result(query.id)
         return query
@@ -84,16 +108,33 @@ class StreamJob(ABC):
 
     def follow(self, location: str, schema: StructType) -> DataFrame:
         """An input as a stream with a fixed schema."""
-        return open_source(self.spark, location, schema, self.files_per_batch).stream()
-
-    def _handle(self, batch: DataFrame, commit: str) -> None:
-        if self.is_plain_scan:
-            self.store(batch, commit)
-            return
-        # Writing the batch out computes all of it exactly once, which Spark needs to save its state. A cache
-        # would not do: a stateful batch that is joined with itself misses it, and runs through the state again.
-        with written_out(batch, self.spark) as rows:
-            row_count = rows.count()
-            _log.info("%s: batch %s has %d rows", type(self).__name__, commit, row_count)
-            if row_count:
-                self.store(rows, commit)
+        return open_source(self.spark, location, schema, self.files_per_batch, self.messages_per_batch).stream()
+
+    def _handle(self, batch: DataFrame, query_id: str, number: int) -> None:
+        commit = f"{query_id}-{number:010d}"
+        if self.needs_order:
+            self._check_order(batch, number)
+        match self.batch_form:
+            case BatchForm.SCAN:
+                self.store(batch, commit)
+            case BatchForm.CACHED:
+                with cached(batch):
+                    self.store(batch, commit)
+            case BatchForm.WRITTEN:
+                with scratch_room(self.spark) as room:
+                    rows, row_count = room.counted(batch)
+                    _log.info("%s: batch %s has %d rows", type(self).__name__, commit, row_count)
+                    if row_count:
+                        self.store(rows, commit)
+
+    def _check_order(self, batch: DataFrame, number: int) -> None:
+        """Each batch leaves the highest ``seq`` so far as the name of a folder, where the next one looks for it."""
+        marks = f"{self.checkpoint}/highest_seq"
+        reached = [int(name) for name in Folder(self.spark, f"{marks}/{number - 1}").names_backwards("*")]
+        lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+        if highest is not None:
+            if reached and lowest < max(reached) and not self.allow_disorder:
+                raise ValueError(f"seq {lowest} came after seq {max(reached)}. {OUT_OF_ORDER}")
+            reached.append(highest)
+        if reached:
+            Folder(self.spark, f"{marks}/{number}/{max(reached)}").create()

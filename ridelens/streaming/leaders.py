@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ridelens.metrics import leaders
 from ridelens.operators.matching import narrowed
 from ridelens.operators.picks import first_per_key, union_all
+from ridelens.routes.changelog import with_route
 from ridelens.schemas import ROUTE_LOG, TRIPS
 from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import KeyedTable
-from ridelens.streaming.job import StreamJob
-from ridelens.streaming.lookups import route_records
-from ridelens.workspace import cached
+from ridelens.streaming.job import BatchForm, StreamJob
+from ridelens.streaming.lookups import RouteVersions, earliest_time, is_from
+from ridelens.workspace import written_out
 
 
 @dataclass(kw_only=True)
@@ -62,61 +63,70 @@ class Leaders(StreamJob):
 class LeastOccupiedRoute(StreamJob):
     """Keep the emptiest trip of each transport type, going by its route as it was at the trip's time.
 
-    The two inputs may arrive in any order. A route record makes the job look up again the trips
-    that it could apply to. Only if that moves a leader out of its type are all trips read again.
+    The two inputs may arrive in any order. The job also keeps each route's emptiest trip of every type
+    that it has had, so a record that changes a route's type makes it look again at that route's trips only.
     """
 
     trips: str
     route_log: str
 
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
 
     @property
     def table(self) -> KeyedTable:
         schema = "seq long, ts timestamp_ltz, msg_key string, occupancy double, transport_type string"
         return KeyedTable(self.spark, f"{self.output}/emptiest_trips", schema)
 
+    @property
+    def per_route(self) -> KeyedTable:
+        best = "seq: long, ts: timestamp_ltz, occupancy: double, transport_type: string"
+        schema = f"msg_key string, best array<struct<{best}>>"
+        return KeyedTable(self.spark, f"{self.output}/emptiest_per_route", schema, ["msg_key"])
+
+    @property
+    def versions(self) -> RouteVersions:
+        return RouteVersions(self.spark, f"{self.output}/route_types", self.route_log, ["transport_type"])
+
     def updates(self) -> DataFrame:
-        routes = self.follow(self.route_log, ROUTE_LOG).select("msg_key", "ts")
-        return leaders.keyed_occupancies(self.follow(self.trips, TRIPS)).unionByName(routes, allowMissingColumns=True)
+        trips = leaders.keyed_occupancies(self.follow(self.trips, TRIPS))
+        return union_all([trips, self.versions.wrapped(self.follow(self.route_log, ROUTE_LOG))])
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        is_trip = F.col("seq").isNotNull()
-        if self.table.is_new(before=commit):
-            self._start_over(batch.where(is_trip), commit)
-            return
-
-        archive = leaders.keyed_occupancies(read_table(self.spark, self.trips, TRIPS))
-        holders = self.table.read(before=commit).withColumnRenamed("transport_type", "held_type")
-        affected = _affected_trips(archive, batch.where(~is_trip))
-        with (
-            cached(union_all([batch.where(is_trip), affected, holders])) as field,
-            route_records(self.route_log, field.select("msg_key")) as records,
-            cached(_best_and_holders(leaders.with_route_type(field, records))) as best,
-        ):
-            if best.where(F.col("transport_type") == F.col("held_type")).count() == holders.count():
-                self.table.replace(leaders.emptiest_per_type(best), commit)
-            else:
-                self._start_over(archive, commit)
+        changes, trips = self.versions.add(batch, commit), batch.where(F.col("record").isNull()).drop("record")
+        if self.per_route.is_new(before=commit):
+            self.per_route.replace(_best_per_route(trips, self.versions.table.read()), commit)
+        else:
+            stored = self.per_route.read(before=commit)
+            with written_out(trips.unionByName(self._affected_trips(changes, stored)), self.spark) as fresh:
+                keys = fresh.select("msg_key").distinct()
+                held = _as_trips(stored.join(keys, "msg_key", "semi")).drop("transport_type")
+                with written_out(held, self.spark) as holders, self.versions.of(keys) as versions:
+                    self.per_route.upsert(_best_per_route(fresh.unionByName(holders), versions), commit)
+        typed = _as_trips(self.per_route.read()).where(F.col("transport_type").isNotNull())
+        self.table.replace(leaders.emptiest_per_type(typed), commit)
 
     def result(self) -> DataFrame:
         return self.table.read().select(
             "transport_type", F.col("msg_key").alias("route_id"), "seq", F.col("occupancy").alias("min_occupancy")
         )
 
-    def _start_over(self, trips: DataFrame, commit: str) -> None:
-        typed = leaders.with_route_type(trips, read_table(self.spark, self.route_log, ROUTE_LOG))
-        self.table.replace(leaders.emptiest_per_type(typed), commit)
+    def _affected_trips(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """At least the trips that ``changes`` apply to, and their routes' earlier ones if a best trip is among them."""
+        trips = leaders.keyed_occupancies(read_table(self.spark, self.trips, TRIPS))
+        since, keys = earliest_time(changes), changes.select("msg_key")
+        if since is None:
+            return trips.limit(0)
+        if _as_trips(narrowed(stored, "msg_key", keys)).where(is_from(since)).isEmpty():
+            trips = trips.where(is_from(since))
+        return narrowed(trips, "msg_key", keys)
 
 
-def _best_and_holders(typed: DataFrame) -> DataFrame:
-    return first_per_key(typed, ["transport_type", "held_type"], "occupancy", "seq")
+def _best_per_route(trips: DataFrame, versions: DataFrame) -> DataFrame:
+    """Trips without a known type count as one more type, so a route that has only those still gets its row."""
+    typed = with_route(trips, versions, ["transport_type"]).select(*trips.columns, "route.transport_type")
+    best = first_per_key(typed, ["msg_key", "transport_type"], "occupancy", "seq")
+    return best.groupBy("msg_key").agg(F.collect_list(F.struct("seq", "ts", "occupancy", "transport_type")).alias("best"))
 
 
-def _affected_trips(trips: DataFrame, changes: DataFrame) -> DataFrame:
-    """At least the trips that route ``changes`` could apply to. The bound on ``ts`` lets the scan skip old files."""
-    since = changes.agg(F.min(F.unix_micros("ts"))).first()[0]
-    if since is None:
-        return trips.limit(0)
-    recent = trips.where(F.col("ts") >= F.timestamp_micros(F.lit(since)))
-    return narrowed(recent, "msg_key", changes.select("msg_key"))
+def _as_trips(per_route: DataFrame) -> DataFrame:
+    return per_route.select("msg_key", F.inline("best"))

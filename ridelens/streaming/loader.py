@@ -11,8 +11,10 @@ from ridelens.messages.envelopes import decode_envelopes
 from ridelens.operators.matching import unseen_rows
 from ridelens.operators.skew import salted_join
 from ridelens.schemas import MESSAGES, METRICS
+from ridelens.sources.files import ParquetSource
 from ridelens.sources.inputs import read_table
 from ridelens.sources.metrics_table import MetricsTable
+from ridelens.streaming.firsts import FirstArrivals
 from ridelens.streaming.job import StreamJob
 from ridelens.workspace import cached
 
@@ -22,12 +24,16 @@ class MetricsLoader(StreamJob):
     """Append the rows of valid envelopes to the metrics table, and skip all other messages.
 
     A new table starts with the rows at ``metric_store``, if given. An id is loaded once; nothing is
-    ever updated or deleted.
+    ever updated or deleted. The stream also follows the table's own ids, and so learns of other writers' rows.
     """
 
     result_messages: str
     metric_store: str | None = None
 
+    output_mode = "update"
+    arrivals = FirstArrivals("metricid", "source_seq")
+    keeps_extras = False
+
     @property
     def table(self) -> MetricsTable:
         return MetricsTable(self.spark, f"{self.output}/metrics")
@@ -36,14 +42,12 @@ class MetricsLoader(StreamJob):
         self.table.create(read_table(self.spark, self.metric_store, METRICS) if self.metric_store else None)
 
     def updates(self) -> DataFrame:
-        return decode_envelopes(self.follow(self.result_messages, MESSAGES))
+        decoded = decode_envelopes(self.follow(self.result_messages, MESSAGES), with_extras=self.keeps_extras)
+        stored = ParquetSource(self.spark, self.table.path, METRICS).stream()
+        return self.arrivals.announced(decoded, self.allow_disorder, stored)
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.table.append(self.new_rows(batch), commit)
-
-    def new_rows(self, batch: DataFrame) -> DataFrame:
-        """The first row of each id that the table does not hold yet."""
-        return unseen_rows(batch, self.table.read(), "metricid", "source_seq")
+        self.table.append(self.arrivals.firsts(batch), commit)
 
     def result(self) -> DataFrame:
         return self.table.read_with_provenance().select(*METRICS.names, "source_seq")
@@ -56,12 +60,11 @@ class EvolvingMetricsLoader(MetricsLoader):
     declares the field with that type.
     """
 
-    def updates(self) -> DataFrame:
-        return decode_envelopes(self.follow(self.result_messages, MESSAGES), with_extras=True)
+    keeps_extras = True
 
     def store(self, batch: DataFrame, commit: str) -> None:
         fields = self.table.extra_fields
-        with cached(self.new_rows(batch)) as loaded:
+        with cached(self.arrivals.firsts(batch)) as loaded:
             declarations = loaded.select("source_seq", "extra_values", F.posexplode("declared")).select(
                 F.col("col.field").alias("column_name"),
                 F.col("col.type").alias("declared_type"),

@@ -1,38 +1,81 @@
-"""Looking up routes from within a micro-batch."""
+"""Looking up routes from within a micro-batch, without reading the changelog for each one."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ridelens.metrics.rows import UNKNOWN_TYPE
 from ridelens.operators.matching import narrowed
-from ridelens.routes.changelog import with_route
+from ridelens.operators.timeline import Timeline
+from ridelens.routes.changelog import keyed_records
 from ridelens.schemas import ROUTE_LOG
+from ridelens.sources.files import no_rows
 from ridelens.sources.inputs import read_table
+from ridelens.sources.tables import AppendTable
 from ridelens.workspace import cached
 
 
-def route_records(location: str, keys: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The changelog at ``location`` as it is now, for at least the keys in the only column of ``keys``.
+class RouteVersions:
+    """A stored copy of the changelog at ``route_log`` with only the records that change one of the ``columns``.
 
-    A lookup reads its records several times. Those of a small batch are cached, so the log is scanned once.
+    It answers every lookup as the full changelog does. Re-sends never enter it and cost no scan of the changelog.
     """
-    route_log = read_table(keys.sparkSession, location, ROUTE_LOG).drop("origin", "destination", "operator_name")
-    needed = narrowed(route_log, "msg_key", keys)
-    return nullcontext(route_log) if needed is route_log else cached(needed)
-
-
-def describe_route_totals(totals: DataFrame, route_log: DataFrame) -> DataFrame:
-    """Add to route totals the id and type that the route had at its last trip."""
-    matched = F.col("route").isNotNull()
-    return with_route(totals, route_log, ["id", "transport_type"], "route_id", unique_keys=True).select(
-        "route_id",
-        "total_passengers",
-        F.col("seq").alias("last_seq"),
-        matched.alias("matched"),
-        "route.id",
-        F.when(matched, F.coalesce("route.transport_type", F.lit(UNKNOWN_TYPE))).alias("transport_type"),
-    )
+
+    def __init__(self, spark: SparkSession, path: str, route_log: str, columns: Sequence[str]) -> None:
+        self.spark, self.route_log, self.columns = spark, route_log, columns
+        fields = [ROUTE_LOG[name] for name in ("seq", "ts", "msg_key", "is_delete", *columns)]
+        self.table = AppendTable(spark, path, StructType(fields))
+
+    def wrapped(self, route_log: DataFrame) -> DataFrame:
+        """Each keyed record as the struct ``record``, which can travel in one stream with other rows."""
+        return keyed_records(route_log).select(F.struct(*self.table.schema.names).alias("record"))
+
+    def add(self, batch: DataFrame, commit: str) -> DataFrame:
+        """Store the new versions among a batch's :meth:`wrapped` records, and return them."""
+        records = batch.where(F.col("record").isNotNull()).select("record.*")
+        if not self.table.has(commit) and not records.isEmpty():
+            if self.table.last_commit() is None:
+                self.table.append(self._changes(records, records.limit(0)), commit)
+            else:
+                self._extend(records, commit)
+        return self.table.read(commit) if self.table.has(commit) else no_rows(self.spark, self.table.schema)
+
+    def of(self, keys: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The versions of at least the keys in the only column of ``keys``.
+
+        A lookup reads its versions several times. Those of a small batch are cached, so the table is scanned once.
+        """
+        versions = self.table.read()
+        needed = narrowed(versions, "msg_key", keys)
+        return nullcontext(versions) if needed is versions else cached(needed)
+
+    def _extend(self, records: DataFrame, commit: str) -> None:
+        """A change may be dated before a re-send that was passed over, and so make that one a change back."""
+        with self.of(records.select("msg_key")) as stored, cached(self._changes(records, stored)) as changes:
+            since = earliest_time(changes)
+            if since is not None:
+                later = keyed_records(read_table(self.spark, self.route_log, ROUTE_LOG)).where(is_from(since))
+                keys = changes.select("msg_key").distinct()
+                followers = narrowed(later, "msg_key", keys).join(keys, "msg_key", "semi").select(*records.columns)
+                self.table.append(self._changes(changes.unionByName(followers), stored), commit)
+
+    def _changes(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+        merged = stored.withColumn("is_new", F.lit(0)).unionByName(records.withColumn("is_new", F.lit(1)))
+        imaged = merged.withColumn("image", F.struct(F.when(~F.col("is_delete"), F.struct(*self.columns))))
+        compared = Timeline.of(imaged, ["msg_key"], ["ts", "seq", "is_new"]).with_previous("image").rows
+        is_change = (F.col("is_new") == 1) & ~F.col("image").eqNullSafe(F.col("previous.image"))
+        return compared.where(is_change).select(*records.columns)
+
+
+def earliest_time(rows: DataFrame) -> int | None:
+    """The least ``ts`` in microseconds, if there are any rows."""
+    return rows.agg(F.min(F.unix_micros("ts"))).first()[0]
+
+
+def is_from(micros: int) -> Column:
+    """Whether ``ts`` is at or after the instant, in a form that lets a scan skip older files."""
+    return F.col("ts") >= F.timestamp_micros(F.lit(micros))

@@ -3,7 +3,7 @@
 It is three layers of streams, each following the tables of the one before::
 
     trip and route messages -> ingest -> typed trips and changelog, quarantines
-                            -> stages -> log of changed values
+                            -> stages -> log of changed values, and each metric's keyed topic if wanted
                             -> publisher -> metrics table and results topic
 """
 
@@ -18,12 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelens.concurrency import run_together
 from ridelens.messages.envelopes import envelope_messages
 from ridelens.metrics import rows
+from ridelens.metrics.keyed_results import PER_RECORD
 from ridelens.operators.picks import last_per_key
 from ridelens.sources.metrics_table import MetricsTable
-from ridelens.sources.topics import open_topic
+from ridelens.sources.topics import is_kafka, open_topic
 from ridelens.streaming import stages
 from ridelens.streaming.ingest import RouteIngest, TripIngest
-from ridelens.streaming.job import StreamJob
+from ridelens.streaming.job import BatchForm, StreamJob
+from ridelens.streaming.keyed_topics import KeyedTopics
 
 _STAGES = {
     "per_record": stages.PerRecordStage,
@@ -41,7 +43,7 @@ class Publisher(StreamJob):
     state: str
     results_topic: str
 
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
 
     @property
     def table(self) -> MetricsTable:
@@ -66,6 +68,8 @@ class MetricsService:
     The values equal those of the batch metrics over the decodable messages, except that the two
     hourly metrics ignore late trips. Neither batch boundaries nor restarts change them, nor whether
     a route record arrives before or after the trips that it applies to.
+
+    ``files_per_batch`` bounds the batches of every layer, and ``messages_per_batch`` those read from Kafka.
     """
 
     spark: SparkSession
@@ -76,6 +80,8 @@ class MetricsService:
     checkpoint: str
     results_topic: str | None = None
     files_per_batch: int | None = None
+    messages_per_batch: int | None = None
+    allow_disorder: bool = False
 
     def start(self, interval: str) -> list[StreamingQuery]:
         """Start all streams, each taking a micro-batch every ``interval``."""
@@ -94,34 +100,50 @@ class MetricsService:
     def result(self) -> DataFrame:
         """The current value of every metric and group."""
         changes = stages.change_log(self.spark, self._state).read_with_commit()
-        is_final = F.col("metrictype").isin([metric.value for metric in stages.PerRecordStage.metrics])
+        is_final = F.col("metrictype").isin([metric.value for metric in PER_RECORD])
         latest = last_per_key(changes.where(~is_final), ["metrictype", "group_key"], "commit")
         return changes.where(is_final).unionByName(latest.where(~F.col("is_withdrawn"))).select(*rows.ROW_COLUMNS)
 
     def layers(self) -> list[list[StreamJob]]:
         """The service's streams, grouped so that each group reads only what earlier ones write."""
+        # Kafka numbers each partition by itself, so there the order of arrival is the only one.
+        allow_disorder = self.allow_disorder or is_kafka(self.trip_messages)
+
+        def job(kind: type[StreamJob], name: str, output: str, **inputs: str | None) -> StreamJob:
+            bounds = {"files_per_batch": self.files_per_batch, "messages_per_batch": self.messages_per_batch}
+            places = {"output": output, "checkpoint": f"{self.checkpoint}/{name}"}
+            return kind(self.spark, **inputs, **places, **bounds, allow_disorder=allow_disorder)
 
-        def places(name: str, output: str) -> dict[str, str]:
-            return {"output": output, "checkpoint": f"{self.checkpoint}/{name}"}
-
-        trips = TripIngest(
-            self.spark,
-            trip_messages=self.trip_messages,
-            files_per_batch=self.files_per_batch,
-            **places("trip_ingest", f"{self.output}/trip_ingest"),
-        )
-        routes = RouteIngest(
-            self.spark,
-            route_messages=self.route_messages,
-            files_per_batch=self.files_per_batch,
-            **places("route_ingest", f"{self.output}/route_ingest"),
-        )
+        trips = job(TripIngest, "trip_ingest", f"{self.output}/trip_ingest", trip_messages=self.trip_messages)
+        routes = job(RouteIngest, "route_ingest", f"{self.output}/route_ingest", route_messages=self.route_messages)
         typed = {"trips": trips.table.folder.path, "route_log": routes.table.folder.path}
-        metrics = [stage(self.spark, **typed, **places(name, self._state)) for name, stage in _STAGES.items()]
+        metrics = [job(stage, name, self._state, **typed, keyed_topics=self._keyed) for name, stage in _STAGES.items()]
         topic = self.results_topic or f"{self.output}/results"
-        publisher = Publisher(self.spark, state=self._state, results_topic=topic, **places("publisher", self.output))
+        publisher = job(Publisher, "publisher", self.output, state=self._state, results_topic=topic)
         return [[trips, routes], metrics, [publisher]]
 
     @property
     def _state(self) -> str:
         return f"{self.output}/state"
+
+    @property
+    def _keyed(self) -> str | None:
+        return None
+
+
+@dataclass(kw_only=True)
+class KeyedResultsService(MetricsService):
+    """Run the metrics service, and also publish each metric's own keyed results live, on a topic per metric.
+
+    ``keyed_topics`` is a folder, by default one under ``output``, or the beginning of the Kafka topics' names.
+    """
+
+    keyed_topics: str | None = None
+
+    def result(self) -> DataFrame:
+        """The last message published for every result that still stands."""
+        return KeyedTopics(self.spark, self._keyed).latest()
+
+    @property
+    def _keyed(self) -> str:
+        return self.keyed_topics or f"{self.output}/keyed"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from ridelens.functions.occupancy import occupancy, occupancy_or_zero
-from ridelens.metrics import hourly, rows, totals
+from ridelens.metrics import hourly, leaders, rows, totals
+from ridelens.metrics.keyed_results import PER_HOUR, PER_RECORD, keyed_messages
 from ridelens.metrics.names import Metric
 from ridelens.operators.picks import union_all
 from ridelens.reports.quality import tap
 from ridelens.routes.changelog import announced_routes, keyed_records
-from ridelens.schemas import METRICS, ROUTE_LOG, TRIPS, schema_of
+from ridelens.schemas import METRICS, ROUTE, ROUTE_LOG, TRIPS, schema_of
 from ridelens.sources.tables import AppendTable, KeyedTable
-from ridelens.streaming.job import StreamJob
+from ridelens.streaming.job import BatchForm, StreamJob
+from ridelens.streaming.keyed_topics import KeyedTopics
 from ridelens.streaming.leaders import LeastOccupiedRoute
-from ridelens.streaming.lookups import describe_route_totals, route_records
+from ridelens.streaming.lookups import RouteVersions
 
 _TRIP_SCOPES = ("route_id", "msg_key", "transport_type", "passenger_name")
 
@@ -36,6 +38,7 @@ class Stage(StreamJob):
 
     trips: str
     route_log: str
+    keyed_topics: str | None = None
 
     @property
     def table(self) -> AppendTable:
@@ -51,19 +54,30 @@ class Stage(StreamJob):
         stamped = rows.stamped(changes.withColumn("is_withdrawn", is_withdrawn), commit, "group_key")
         self.table.append(stamped, commit)
 
+    def publish(
+        self, commit: str, results: Mapping[Metric, DataFrame], withdrawn: Mapping[Metric, DataFrame] | None = None
+    ) -> None:
+        """Send changed results to the keyed topics, if there are any, and a null value for each ``withdrawn`` key."""
+        if self.keyed_topics:
+            messages = {metric: keyed_messages(metric, result) for metric, result in results.items()}
+            for metric, keys in (withdrawn or {}).items():
+                messages[metric] = union_all([messages[metric], keys.toDF("msg_key")])
+            KeyedTopics(self.spark, self.keyed_topics).publish(messages, commit)
+
 
 class PerRecordStage(Stage):
     """The seats of each route record and the occupancy of each trip, which need no state."""
 
-    metrics = (Metric.AVAILABLE_SEATS, Metric.OCCUPANCY_PER_TRIP)
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
 
     def updates(self) -> DataFrame:
-        seats = announced_routes(self.follow(self.route_log, ROUTE_LOG)).select(rows.seats_row())
-        return seats.unionByName(self.follow(self.trips, TRIPS).select(rows.trip_occupancy_row()))
+        inputs = announced_routes(self.follow(self.route_log, ROUTE_LOG)), self.follow(self.trips, TRIPS)
+        return union_all(each.withColumn("feeds", F.lit(metric.value)) for metric, each in zip(PER_RECORD, inputs))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.emit(commit, batch)
+        results = {metric: batch.where(F.col("feeds") == metric.value) for metric in PER_RECORD}
+        self.emit(commit, *_as_rows(results))
+        self.publish(commit, results)
 
 
 class TotalsStage(Stage):
@@ -78,8 +92,12 @@ class TotalsStage(Stage):
     def passenger_leader(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/passenger_leader", "key string, trip_count long, seq long")
 
+    @property
+    def versions(self) -> RouteVersions:
+        return RouteVersions(self.spark, f"{self.output}/route_versions", self.route_log, ROUTE.names)
+
     def updates(self) -> DataFrame:
-        network = F.lit("")
+        network, route_log = F.lit(""), self.follow(self.route_log, ROUTE_LOG)
         trips = tap(self.follow(self.trips, TRIPS), "trip_flow").select(
             _scopes(network=network, **{name: F.col(name) for name in _TRIP_SCOPES}),
             "seq",
@@ -87,11 +105,11 @@ class TotalsStage(Stage):
             "current_passengers",
             F.when(F.col("operator_name").isNotNull(), occupancy()).alias("operator_occupancy"),
         )
-        routes = keyed_records(self.follow(self.route_log, ROUTE_LOG)).select(
+        routes = keyed_records(route_log).select(
             _scopes(network=network, route_id=F.col("msg_key")),
             F.when(~F.col("is_delete"), F.col("capacity")).alias("seats"),
         )
-        return (
+        sums = (
             trips.unionByName(routes, allowMissingColumns=True)
             .where(F.col("key").isNotNull())
             .groupBy("scope", "key")
@@ -104,26 +122,31 @@ class TotalsStage(Stage):
                 F.sum("seats").alias("total_capacity"),
             )
         )
+        return union_all([sums, self.versions.wrapped(route_log)])
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        contenders = _changed(batch, "passenger_name").select("key", "trip_count", "seq")
-        contenders = contenders.unionByName(self.passenger_leader.read(before=commit))
+        holder = self.passenger_leader.read(before=commit)
+        contenders = _changed(batch, "passenger_name").select("key", "trip_count", "seq").unionByName(holder)
         self.passenger_leader.replace(contenders.orderBy(F.desc("trip_count"), "seq").limit(1), commit)
-        leader = self.passenger_leader.read().select(rows.passenger_leader_row("trip_count", "key"))
+        leader = self.passenger_leader.read()
+        results = _plain_totals(batch)
+        results[Metric.PASSENGER_WITH_MOST_TRIPS] = leader.toDF("passenger_name", "metricvalue", "seq")
+        overtaken = {Metric.PASSENGER_WITH_MOST_TRIPS: holder.join(leader, "key", "anti").select("key")}
 
+        self.versions.add(batch, commit)
         routes = _changed(batch, "route_id").select("route_id", "total_passengers", "seq", "ts")
-        with route_records(self.route_log, routes.select("route_id")) as records:
-            per_route = describe_route_totals(routes, records).select(
-                rows.route_passengers_row("total_passengers", "id", "transport_type"),
-                (~F.col("matched")).alias("is_withdrawn"),
-            )
-            self.emit(commit, leader, per_route, *_plain_totals(batch))
+        with self.versions.of(routes.select("route_id")) as versions:
+            per_route = totals.with_last_route(routes, versions)
+            row, is_unknown = rows.uniform_row(Metric.PASSENGERS_PER_ROUTE), ~F.col("matched")
+            self.emit(commit, per_route.select(row, is_unknown.alias("is_withdrawn")), *_as_rows(results))
+            self.publish(commit, results | {Metric.PASSENGERS_PER_ROUTE: per_route}, overtaken)
 
 
 class PeakStage(Stage):
     """The peak of each type's running passenger sum. A batch's own peak starts from the stored sum."""
 
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
+    needs_order = True
 
     @property
     def peaks(self) -> KeyedTable:
@@ -143,7 +166,9 @@ class PeakStage(Stage):
             )
         )
         self.peaks.replace(merged, commit)
-        self.emit(commit, self.peaks.read().select(rows.type_row(Metric.PEAK_PASSENGERS, "peak")))
+        results = {Metric.PEAK_PASSENGERS: self.peaks.read().withColumnRenamed("peak", "metricvalue")}
+        self.emit(commit, *_as_rows(results))
+        self.publish(commit, results)
 
 
 class HourlyStage(Stage):
@@ -153,7 +178,8 @@ class HourlyStage(Stage):
     moves only between micro-batches, which would make the records depend on where batches end.
     """
 
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
+    needs_order = True
 
     @property
     def hours(self) -> KeyedTable:
@@ -190,12 +216,14 @@ class HourlyStage(Stage):
             busiest.select(rows.hourly_record_row(Metric.MOST_USED_TYPE, "trip_count")),
             emptiest.select(rows.hourly_record_row(Metric.LEAST_OCCUPIED_TYPE, "low.value")),
         )
+        touched = hours.where(F.col("last_seq") >= batch.agg(F.min("seq")).scalar())
+        self.publish(commit, dict.fromkeys(PER_HOUR, touched))
 
 
 class EmptiestRouteStage(Stage):
     """The emptiest route of each type. A late route record can leave a type without any trip."""
 
-    is_plain_scan = True
+    batch_form = BatchForm.SCAN
 
     @property
     def tracker(self) -> LeastOccupiedRoute:
@@ -208,10 +236,15 @@ class EmptiestRouteStage(Stage):
 
     def store(self, batch: DataFrame, commit: str) -> None:
         self.tracker.store(batch, commit)
-        row = rows.emptiest_route_row("occupancy", "msg_key")
-        current = self.tracker.table.read()
-        vanished = self.tracker.table.read(before=commit).join(current, "transport_type", "anti")
+        metric, names = Metric.LEAST_OCCUPIED_ROUTE, {"msg_key": "route_id", "occupancy": "metricvalue"}
+        earlier, current = (self.tracker.table.read(before).withColumnsRenamed(names) for before in (commit, None))
+        row, vanished = rows.uniform_row(metric), earlier.join(current, "transport_type", "anti")
         self.emit(commit, current.select(row), vanished.select(row, F.lit(True).alias("is_withdrawn")))
+        self.publish(commit, {metric: current}, {metric: vanished.select("transport_type")})
+
+
+def _as_rows(results: Mapping[Metric, DataFrame]) -> list[DataFrame]:
+    return [result.select(rows.uniform_row(metric)) for metric, result in results.items()]
 
 
 def _scopes(**keys: Column) -> Column:
@@ -224,20 +257,21 @@ def _changed(batch: DataFrame, scope: str, needed: Sequence[str] = ("seq",)) ->
     return batch.where(F.col("scope") == scope).dropna(subset=needed).withColumn(scope, F.col("key"))
 
 
-def _plain_totals(batch: DataFrame) -> list[DataFrame]:
-    """The metrics that can be read off a changed group by itself."""
+def _plain_totals(batch: DataFrame) -> dict[Metric, DataFrame]:
+    """The results that can be read off a changed group by itself."""
+
+    def valued(scope: str, needed: Sequence[str], value: Column) -> DataFrame:
+        return _changed(batch, scope, needed).select(scope, value.alias("metricvalue"))
+
     network_occupancy = occupancy_or_zero("total_passengers", "total_capacity")
-    average = F.col("total_passengers") / F.col("trip_count")
-    return [
-        _changed(batch, scope, needed).select(row)
-        for scope, needed, row in [
-            ("msg_key", ["seq"], rows.metric_row(Metric.TOTAL_PASSENGERS, "total_passengers", group="key")),
-            ("transport_type", ["seq"], rows.type_row(Metric.AVERAGE_PASSENGERS, average)),
-            ("network", ["total_capacity"], rows.metric_row(Metric.TOTAL_CAPACITY, "total_capacity")),
-            ("network", ["total_capacity", "seq"], rows.metric_row(Metric.TOTAL_OCCUPANCY, network_occupancy)),
-            ("network", ["best"], rows.operator_record_row("best")),
-        ]
-    ]
+    record = valued("network", ["best"], F.greatest("best", F.lit(0.0)))
+    return {
+        Metric.TOTAL_PASSENGERS: valued("msg_key", ["seq"], F.col("total_passengers")),
+        Metric.AVERAGE_PASSENGERS: valued("transport_type", ["seq"], F.col("total_passengers") / F.col("trip_count")),
+        Metric.TOTAL_CAPACITY: valued("network", ["total_capacity"], F.col("total_capacity")),
+        Metric.TOTAL_OCCUPANCY: valued("network", ["total_capacity", "seq"], network_occupancy),
+        Metric.MAX_OPERATOR_OCCUPANCY: record.withColumn("label", leaders.record_label(F.col("metricvalue"))),
+    }
 
 
 def _continue_hours(stored: DataFrame, added: DataFrame) -> DataFrame:

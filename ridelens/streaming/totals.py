@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.occupancy import occupancy_or_zero
+from ridelens.metrics.rows import UNKNOWN_TYPE
 from ridelens.metrics.totals import route_totals, type_totals
-from ridelens.operators.picks import mark_first
-from ridelens.routes.changelog import keyed_records
+from ridelens.operators.picks import mark_first, union_all
+from ridelens.routes.changelog import keyed_records, with_route
 from ridelens.schemas import ROUTE_LOG, TRIPS
 from ridelens.sources.tables import KeyedTable
 from ridelens.streaming.job import StreamJob
-from ridelens.streaming.lookups import describe_route_totals, route_records
+from ridelens.streaming.lookups import RouteVersions
 
 
 @dataclass(kw_only=True)
@@ -37,14 +38,29 @@ class PassengersPerRoute(StreamJob):
         )
         return KeyedTable(self.spark, f"{self.output}/route_totals", schema, ["route_id"])
 
+    @property
+    def versions(self) -> RouteVersions:
+        return RouteVersions(self.spark, f"{self.output}/route_versions", self.route_log, ["id", "transport_type"])
+
     def updates(self) -> DataFrame:
-        touched = self.follow(self.route_log, ROUTE_LOG).select(F.col("msg_key").alias("route_id"))
-        totals = route_totals(self.follow(self.trips, TRIPS).unionByName(touched, allowMissingColumns=True))
-        return totals.where(F.col("seq").isNotNull())
+        route_log = self.follow(self.route_log, ROUTE_LOG)
+        touched = route_log.select(F.col("msg_key").alias("route_id"))
+        totals = route_totals(union_all([self.follow(self.trips, TRIPS), touched]))
+        return union_all([totals.where(F.col("seq").isNotNull()), self.versions.wrapped(route_log)])
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        with route_records(self.route_log, batch.select("route_id")) as records:
-            self.table.upsert(describe_route_totals(batch, records), commit)
+        self.versions.add(batch, commit)
+        totals, matched = batch.where(F.col("record").isNull()).drop("record"), F.col("route").isNotNull()
+        with self.versions.of(totals.select("route_id")) as versions:
+            described = with_route(totals, versions, self.versions.columns, "route_id", unique_keys=True).select(
+                "route_id",
+                "total_passengers",
+                F.col("seq").alias("last_seq"),
+                matched.alias("matched"),
+                "route.id",
+                F.when(matched, F.coalesce("route.transport_type", F.lit(UNKNOWN_TYPE))).alias("transport_type"),
+            )
+            self.table.upsert(described, commit)
 
 
 @dataclass(kw_only=True)

@@ -8,14 +8,29 @@ from contextlib import contextmanager
 import pytest
 
 from ridelens.jobs import listings, messages, metrics, routes
+from ridelens.messages.records import decode_routes
+from ridelens.metrics.names import Metric
+from ridelens.metrics.stored import latest_metric_values
 from ridelens.schemas import ROUTE
 from ridelens.sources.files import Folder
 from ridelens.sources.inputs import input_paths
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import KeyedTable
 from ridelens.sources.topics import open_topic
-from tests.builders import as_message, message, request, route, trip, write_tables
-from tests.compare import assert_matches_sql, rows_of
+from tests.builders import (
+    as_frame,
+    as_message,
+    at,
+    message,
+    metric,
+    metric_id,
+    request,
+    route,
+    route_record,
+    trip,
+    write_tables,
+)
+from tests.compare import assert_matches_sql, records_read, rows_of, run_sql
 
 REQUESTS = [
     request(1, "POST", capacity=None),
@@ -26,6 +41,11 @@ REQUESTS = [
     request(6, "DELETE", path_id=3),
 ]
 
+DECODERS = [
+    (messages.decode_trips, "trip_messages", "trips", "read_trips"),
+    (messages.decode_routes, "route_messages", "route_log", "read_routes"),
+]
+
 
 @pytest.fixture
 def stopped_before(monkeypatch):
@@ -60,14 +80,24 @@ def test_each_request_takes_effect_once_across_a_stop_and_new_requests(spark, tm
     routes.route_catalog_service(spark, **catalog_places)
     table = routes.route_catalog_service(spark, **catalog_places)
 
-    assert rows_of(table, "id", "capacity", "last_seq") == [(3, 9, 5), (7, 50, 3), (8, 80, 8), (9, 70, 7)]
+    assert rows_of(table, "id", "capacity", "last_seq") == [(3, 9, 5), (7, 50, 3), (8, 0, 1), (9, 70, 7)]
     sent = rows_of(open_topic(spark, f"{tmp_path}/out/topics/Routes").read(), "seq", "msg_key", "msg_value")
-    assert [row[:2] for row in sent] == [(1, "8"), (2, "7"), (3, "7"), (5, "3"), (7, "9"), (8, "8")]
+    assert [row[:2] for row in sent] == [(1, "8"), (2, "7"), (3, "7"), (5, "3"), (7, "9")]
     assert json.loads(sent[0][2])["capacity"] == 0
-    assert rows_of(open_topic(spark, f"{tmp_path}/updates").read(), "seq") == [(2,), (5,), (8,)]
+    assert rows_of(open_topic(spark, f"{tmp_path}/updates").read(), "seq") == [(2,), (5,)]
     assert rows_of(listings.list_routes(spark, service_output=catalog_places["output"])) == rows_of(table)
     rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
-    assert rows_of(rejects, "seq", "reason") == [(4, "not_found"), (6, "unknown_verb")]
+    assert rows_of(rejects, "seq", "reason") == [(4, "not_found"), (6, "unknown_verb"), (8, "not_found")]
+    assert_matches_sql(table, "route_catalog_service", tmp_path)
+
+
+def test_a_straggling_request_is_applied_or_rejected_with_a_reason(spark, tmp_path):
+    write_tables(tmp_path, route_catalog=[route(3), route(7)], route_requests=[request(10, "PUT", path_id=7)])
+    places = input_paths(str(tmp_path), "route_catalog", "route_requests") | {"output": str(tmp_path / "out")}
+    routes.route_catalog_service(spark, **places)
+    write_tables(tmp_path, route_requests=[request(seq, "PUT", path_id=seq, capacity=1) for seq in (3, 7)])
+    assert rows_of(routes.route_catalog_service(spark, **places), "id", "capacity", "last_seq") == [(3, 1, 3), (7, 50, 10)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejects"), "seq", "reason") == [(7, "superseded")]
 
 
 def test_adding_writes_the_extended_catalog(spark, tmp_path, catalog_places):
@@ -111,8 +141,60 @@ def test_a_stopped_backfill_is_completed_without_doubles(spark, tmp_path, odd_fo
         metrics.metrics_backfill(spark, **places)
     history = metrics.metrics_backfill(spark, **places)
     assert_matches_sql(history, "metrics_backfill", odd_folder)
+    current = dict(rows_of(latest_metric_values(MetricsTable(spark, str(tmp_path)).read()), "metrictype", "metricvalue"))
+    for each, query in [(Metric.TOTAL_CAPACITY, "total_seating_capacity"), (Metric.TOTAL_OCCUPANCY, "total_occupancy")]:
+        assert [(current[each.value],)] == rows_of(run_sql(odd_folder, query), "metricvalue")
     metrics.all_metrics(spark, **places)
     final = metrics.all_metrics(spark, **places)
 
     stored = rows_of(MetricsTable(spark, str(tmp_path)).read().dropna(subset="metrictime"), "metricid")
     assert len(stored) == len(set(stored)) == history.count() + final.count()
+
+
+@pytest.mark.parametrize("job", [metrics.all_metrics, metrics.raw_results])
+def test_all_thirteen_metrics_take_at_most_eight_scans_of_the_trips(spark, tmp_path, job):
+    trips = [trip(seq, route_id=str(seq % 5), current_passengers=seq % 50) for seq in range(20_000)]
+    write_tables(tmp_path, trips=[*trips, trip(-1, ts=at("12:00"), current_passengers=-1)], route_log=[route_record(1, 1)])
+    with records_read(spark) as read:
+        job(spark, **input_paths(str(tmp_path), "trips", "route_log"), output=f"{tmp_path}/out", run_id="one")
+    assert len(trips) < read() < 8.1 * len(trips)
+
+
+@pytest.mark.parametrize(("job", "source", "table", "query"), DECODERS)
+def test_decoding_writes_a_typed_table_and_a_quarantine(spark, tmp_path, odd_folder, job, source, table, query):
+    decoded = job(spark, **input_paths(str(odd_folder), source), output=str(tmp_path), run_id="one")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/{table}").drop("commit"), query, odd_folder)
+    bad = spark.read.parquet(f"{odd_folder}/{source}.parquet").join(decoded.where("status = 'bad'"), "seq", "semi")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), *bad.columns) == rows_of(bad) != []
+
+
+def test_envelopes_are_written_to_the_results_topic(spark, tmp_path, odd_folder):
+    places = input_paths(str(odd_folder), "metric_store") | {"output": str(tmp_path), "run_id": "one"}
+    listed = metrics.encode_envelopes(spark, **places)
+    sent = open_topic(spark, str(tmp_path)).read().selectExpr("CAST(msg_value AS STRING)")
+    assert rows_of(sent) == rows_of(listed, "envelope") != []
+
+
+def test_the_change_feed_is_written_to_its_topic(spark, tmp_path, odd_folder):
+    feed = routes.route_change_feed(spark, **input_paths(str(odd_folder), "route_log"), output=str(tmp_path), run_id="one")
+    sent = decode_routes(open_topic(spark, str(tmp_path)).read()).where("msg_key = CAST(id AS STRING)")
+    assert rows_of(sent, "seq", *ROUTE.names) == rows_of(feed, "seq", *ROUTE.names) != []
+
+
+def test_archiving_survives_a_stop_and_keeps_rows_appended_meanwhile(spark, tmp_path, stopped_before):
+    live = MetricsTable(spark, f"{tmp_path}/metrics").create()
+    live.extra_fields.append(spark.sql("SELECT 'doors' column_name, 'int32' declared_type, 1 first_seq"), "one")
+    for number, (day, route_id) in enumerate([(0, 1), (1, 2), (3, 1), (10, 1)]):
+        row = as_frame(spark, "metric_store", [metric(number, metrictime=at("10:00", day), routeid=route_id)])
+        live.append(row.selectExpr("*", f"map('doors', '{number}') AS extras"), f"run-{number}")
+    with stopped_before("/metrics/commit=compaction"):
+        metrics.archive_metric_history(spark, output=str(tmp_path))
+    live.append(as_frame(spark, "metric_store", [metric(4, metrictime=at("09:00", day=10))]), "meanwhile")
+
+    expected = sorted((metric_id(number), "live" if number else "archive") for number in range(5))
+    for _ in range(2):
+        assert rows_of(metrics.archive_metric_history(spark, output=str(tmp_path)), "metricid", "stored_in") == expected
+    assert rows_of(MetricsTable(spark, f"{tmp_path}/archive").read_with_extras(), "doors") == [(0,)]
+    assert rows_of(live.read_with_extras(), "doors") == [(None,), (1,), (2,), (3,)]
+    assert live.read().selectExpr("input_file_name()").distinct().count() == 1
+    assert {"run-0", "meanwhile"} < set(live.replaced_commits())

@@ -11,10 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ridelens.jobs.metrics import export_metrics
-from ridelens.schemas import METRICS, ROUTE
+from ridelens.schemas import MESSAGES, METRICS, ROUTE
 from ridelens.sources import tables, topics
 from ridelens.sources.database import DatabaseTable
-from ridelens.sources.inputs import read_table
+from ridelens.sources.inputs import open_source, read_table
 from ridelens.sources.metrics_table import MetricsTable
 from ridelens.sources.tables import AppendTable, DailyTable, KeyedTable
 from ridelens.workspace import materialize, shared_folder, written_out
@@ -143,6 +143,21 @@ def test_exporting_metrics_adds_only_new_rows_and_columns(spark, tmp_path, datab
     assert rows_of(spark.read.jdbc(database_url, "metrics").where("doors IS NOT NULL"), "value", "doors") == [(1.0, 3)]
 
 
+def test_exporting_reports_misfits_and_carries_values_that_fit_no_column(spark, tmp_path, database_url, caplog):
+    misfits = [metric(1, metricid="x"), metric(2, metricvalue=float("nan")), metric(3, operatorname="x" * 256)]
+    table = MetricsTable(spark, str(tmp_path)).create(as_frame(spark, "metric_store", misfits))
+    table.extra_fields.append(spark.sql("SELECT 'doors' column_name, 'int32' declared_type, 1 first_seq"), "later")
+    table.append(as_frame(spark, "metric_store", [metric(4)]).selectExpr("*", "map('doors', 'many') extras"), "later")
+    export_metrics(spark, metrics_table=str(tmp_path), output=f"{database_url}#metrics")
+    assert rows_of(spark.read.jdbc(database_url, "metrics"), "doors", "unfit_extras") == [(None, '{"doors":"many"}')]
+    assert caplog.text.count("1 rows of") == 3
+
+
+def test_a_kafka_stream_can_be_bounded(spark):
+    source = open_source(spark, "kafka://one:9092/Trips", MESSAGES, messages_per_batch=500)
+    assert source.stream_options["maxOffsetsPerTrigger"] == "500"
+
+
 def test_a_written_out_frame_removes_only_its_own_folder(spark):
     neighbour = materialize(spark.range(2))
     with written_out(spark.range(3), spark) as rows:

@@ -8,20 +8,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ridelens.cli import STREAMS as ALL_STREAMS
+from ridelens.messages import records
+from ridelens.metrics.archive import Archive
+from ridelens.metrics.hourly import late_data
+from ridelens.metrics.keyed_results import PER_HOUR, keyed_results, listed
+from ridelens.metrics.names import Metric
 from ridelens.metrics.rows import ROW_COLUMNS
 from ridelens.schemas import METRICS
-from ridelens.sources.inputs import INPUT_SCHEMAS, input_paths
+from ridelens.sources.inputs import INPUT_SCHEMAS, input_paths, read_inputs
 from ridelens.sources.metrics_table import MetricsTable
-from ridelens.streaming import alerts, hourly, ingest, leaders, loader, routes, service, totals
+from ridelens.streaming import alerts, catalog, hourly, ingest, leaders, loader, routes, service, totals
 from ridelens.streaming.job import StreamJob
+from ridelens.workspace import scratch_room
 from tests.builders import write_tables
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import odd_tables
 
 PIECES = 3
 
 STREAMS = {
     "metrics_service": (service.MetricsService, ["trip_messages", "route_messages"]),
+    "stream_raw_results": (service.KeyedResultsService, ["trip_messages", "route_messages"]),
+    "stream_route_catalog": (catalog.CatalogService, ["route_requests"]),
+    "stream_occupancy_per_trip": (ingest.OccupancyPerTrip, ["trip_messages"]),
+    "stream_hourly_trip_counts": (hourly.HourlyTripCounts, ["trips"]),
     "load_metrics": (loader.MetricsLoader, ["result_messages"]),
     "ensure_metrics_table": (loader.EvolvingMetricsLoader, ["result_messages"]),
     "read_trips": (ingest.TripIngest, ["trip_messages"]),
@@ -55,13 +66,30 @@ def crash_after_storing(job: StreamJob) -> None:
 
 def assert_service_outputs_agree(spark, job: service.MetricsService) -> None:
     stored = MetricsTable(spark, f"{job.output}/metrics").read_with_provenance()
-    assert set(rows_of(job.result())) <= set(rows_of(stored, *ROW_COLUMNS))
+    assert set(rows_of(service.MetricsService.result(job))) <= set(rows_of(stored, *ROW_COLUMNS))
     assert stored.groupBy("metricid").count().where(F.col("count") > 1).isEmpty()
     places = {"output": f"{job.output}/copy", "checkpoint": f"{job.checkpoint}/copy"}
     published = loader.MetricsLoader(spark, result_messages=f"{job.output}/results", **places).catch_up()
     assert_rows(published.select(*METRICS.names), rows_of(stored, *METRICS.names))
 
 
+def assert_keyed_results_equal_batch(spark, result, folder) -> None:
+    trip_messages, route_messages = read_inputs(spark, str(folder), "trip_messages", "route_messages")
+    with scratch_room(spark) as room:
+        trips = room.keep(records.accepted_trips(records.decode_trips(trip_messages)))
+        route_log = room.keep(records.accepted_routes(records.decode_routes(route_messages)))
+        whole, on_time = (Archive.scan(each, route_log, room) for each in (trips, trips.join(late_data(trips), "seq", "anti")))
+        parts = [listed(metric, keyed_results(metric, on_time if metric in PER_HOUR else whole)) for metric in Metric]
+        assert_rows(result, [row for part in parts for row in rows_of(part)])
+
+
+def assert_hours_count_at_least_their_on_time_trips(result, folder) -> None:
+    counted = {(kind, hour): count for kind, hour, count, _ in rows_of(result)}
+    for kind, hour, trip_count, on_time in rows_of(run_sql(folder, "hourly_trip_counts")):
+        assert on_time <= counted.pop((kind, hour), 0) <= trip_count
+    assert not counted
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, run_ahead, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
@@ -82,8 +110,16 @@ def outcomes(spark, run_ahead, tmp_path_factory):
                     crash_after_storing(stream)
                     stream.drain()
             job.drain()
-        assert_matches_sql(job.result(), name, folder)
-        if job_class is service.MetricsService:
+        match name:
+            case "stream_raw_results":
+                assert_keyed_results_equal_batch(spark, job.result(), folder)
+            case "stream_hourly_trip_counts":
+                assert_hours_count_at_least_their_on_time_trips(job.result(), folder)
+            case "stream_occupancy_per_trip":
+                assert_matches_sql(job.result().drop("metricid"), "occupancy_rows_without_ids", folder)
+            case _:
+                assert_matches_sql(job.result(), name, folder)
+        if isinstance(job, service.MetricsService):
             assert_service_outputs_agree(spark, job)
 
     return run_ahead(test_stream_equals_batch, check)
@@ -92,3 +128,7 @@ def outcomes(spark, run_ahead, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_equals_batch(outcomes, name):
     outcomes[frozenset([name])].result()
+
+
+def test_every_stream_is_crashed():
+    assert {job_class for job_class, _ in STREAMS.values()} == set(ALL_STREAMS)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import Observation
 
 from ridelens.jobs.messages import replay_in_order
 from ridelens.plans.streams import stream_occupancy_per_trip
 from ridelens.reports.quality import tap
-from ridelens.sources import metrics_table
-from ridelens.sources.inputs import input_paths
 from ridelens.streaming.alerts import CrowdingAlerts
 from ridelens.streaming.hourly import HourlyTripCounts
 from ridelens.streaming.ingest import OccupancyPerTrip, UniqueTrips
@@ -21,18 +18,6 @@ from tests.builders import as_frame, as_message, at, envelope, message, metric,
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
-    """Add rows to the named inputs, and return a job over them that resumes where the last one stopped."""
-
-    def job_with(job_class, **tables):
-        write_tables(tmp_path, **tables)
-        places = {"output": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint"}
-        return job_class(spark, **input_paths(str(tmp_path), *tables), **places)
-
-    return job_with
-
-
 def test_an_hour_takes_late_trips_for_23_hours_and_is_then_forgotten(feed):
     feed(HourlyTripCounts, trips=[trip(1, ts=at("10:00")), trip(2, ts=at("09:59", day=1))]).drain()
     feed(HourlyTripCounts, trips=[trip(3, ts=at("10:30")), trip(4, ts=at("10:00", day=1))]).drain()
@@ -122,14 +107,6 @@ def test_declared_fields_become_typed_columns(feed):
     ]
 
 
-def test_fields_beyond_the_widest_table_keep_their_values(feed, monkeypatch):
-    monkeypatch.setattr(metrics_table, "MAX_EXTRA_COLUMNS", 1)
-    declared = [("doors", "int32"), ("night", "boolean")]
-    job = feed(EvolvingMetricsLoader, result_messages=[message(1, envelope(1, declared, doors=3, night=True))])
-    assert rows_of(job.catch_up()) == [("doors", "int32", 1, 1, 0), ("night", "boolean", 1, 1, 0)]
-    assert rows_of(job.table.read_with_extras(), "doors", "unfit_extras") == [(3, [("night", "true")])]
-
-
 def test_the_running_service_withdraws_values_when_a_delete_arrives_late(feed, tmp_path):
     job = feed(MetricsService, trip_messages=[as_message(trip(1))], route_messages=[as_message(route_record(1, 1))])
     queries = job.start("200 milliseconds")
