@@ -56,28 +56,31 @@ class ClassModels:
     bigram_probabilities: np.ndarray
 
     @classmethod
-    def estimate(cls, before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> ClassModels:
-        """From the hashes of distinct bigrams and their continuation counts in each class."""
-        codes, words = pd.factorize(np.concatenate([before, word]))
-        context, last = np.split(codes, 2)
-        size = len(words) + 1
-
-        word_counts = _sums_by(last, counts > 0, size)
+    def estimate(cls, words: pa.Table, bigrams: pa.Table) -> ClassModels:
+        """From continuation counts in the columns ``ordinary`` and ``toxic``.
+
+        ``words`` has a row for every ``word``, with the mass that discounting has ``freed`` among its followers.
+        ``bigrams`` has one for every ``before`` and ``word`` that were seen together more than once.
+        """
+        # A fixed order makes the sums, and so the scores, the same to the last bit in every run.
+        words, bigrams = words.sort_by("word"), bigrams.sort_by([("before", "ascending"), ("word", "ascending")])
+        index = pd.Index(_hashes(words["word"]))
+        word_counts = np.vstack([_by_class(words), np.zeros(2)])
         pooled_words = word_counts.sum(axis=1, keepdims=True)
-        word_shares = _class_shares(word_counts, fallback=np.ones(2))
-        spread = DISCOUNT * max(np.count_nonzero(pooled_words), 1) / size
+        word_shares = _class_shares(word_counts, word_counts.sum(axis=0), fallback=np.ones(2))
+        spread = DISCOUNT * max(np.count_nonzero(pooled_words), 1) / len(word_counts)
         word_masses = np.maximum(pooled_words - DISCOUNT, 0) * word_shares + spread
 
-        pooled = counts.sum(axis=1, keepdims=True)
-        discounts = np.where(pooled > 1, DISCOUNT, pooled)
-        masses = (pooled - discounts) * _class_shares(counts, fallback=word_shares[last])
-        freed = _sums_by(context, discounts, size)
+        before, word, counts = _hashes(bigrams["before"]), _hashes(bigrams["word"]), _by_class(bigrams)
+        context = index.get_indexer(before)
+        shares = _class_shares(counts, word_counts.sum(axis=0), fallback=word_shares[index.get_indexer(word)])
+        masses = (counts.sum(axis=1, keepdims=True) - DISCOUNT) * shares
+        freed = np.append(words["freed"].to_numpy(), 0.0)[:, None]
         freed[freed == 0] = 1
-        totals = _sums_by(context, masses, size) + freed
-        stored = pooled[:, 0] > 1
-        bigrams = pd.Index(followed_by(before[stored], word[stored]))
-        direct = np.vstack([masses[stored] / totals[context[stored]], np.zeros(2)])
-        return cls(pd.Index(words), word_masses / word_masses.sum(axis=0), freed / totals, bigrams, direct)
+        totals = np.column_stack([np.bincount(context, each, len(freed)) for each in masses.T]) + freed
+        direct = np.vstack([masses / totals[context], np.zeros(2)])
+        pairs = pd.Index(followed_by(before, word))
+        return cls(index, word_masses / word_masses.sum(axis=0), freed / totals, pairs, direct)
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The probability in each class of a ``word`` after the one ``before`` it."""
@@ -126,13 +129,14 @@ def fit_toxicity(
     with scratch_room(documents.sparkSession) as room:
         sample = labelled_texts(texts, marks, (ORDINARY, TOXIC), bound, room)
         sample = sample.select("text", "label", (F.pmod("lot", F.lit(CALIBRATION_FOLDS)) == 0).alias("held_out"))
-        counts = _continuation_counts(sample).toArrow()
+        counts = room.keep(_continuation_counts(sample))
         trial = on_workers(documents.sparkSession, _models_from(counts, "trial"))
         ratio = per_text(lambda batch: trial().log_ratios(batch), "text", pa.float64())
         held_out = sample.where("held_out").select(ratio.alias("ratio"), "label").dropna().toArrow()
+        classes = _models_from(counts, "all")
     held_out = held_out.sort_by([("ratio", "ascending"), ("label", "ascending")])
     calibration = _calibrate(held_out["ratio"].to_numpy(), held_out["label"].to_numpy())
-    return ToxicityModel(_models_from(counts, "all"), *calibration)
+    return ToxicityModel(classes, *calibration)
 
 
 def score_toxicity(
@@ -176,18 +180,20 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({name: each.view(np.int64) for name, each in hashes.items()} | marks)
 
 
-def _models_from(counts: pa.Table, name: str) -> ClassModels:
-    by_class = np.column_stack([counts[f"{name}{label}"].to_numpy() for label in (ORDINARY, TOXIC)])
-    before, word = (counts[each].to_numpy().view(np.uint64) for each in ("before", "word"))
-    # A fixed order makes the sums, and so the scores, the same to the last bit in every run.
-    seen = np.flatnonzero(by_class.any(axis=1))
-    seen = seen[np.argsort(followed_by(before[seen], word[seen]))]
-    return ClassModels.estimate(before[seen], word[seen], by_class[seen])
+def _models_from(counts: DataFrame, name: str) -> ClassModels:
+    """Most bigrams were seen once. They count only toward their words, so they are summed up and never collected."""
+    pooled = F.col("ordinary") + F.col("toxic")
+    bigrams = counts.select("before", "word", f"{name}{ORDINARY}", f"{name}{TOXIC}")
+    bigrams = bigrams.toDF("before", "word", "ordinary", "toxic").where(pooled > 0)
+    as_last = bigrams.select("word", F.sign("ordinary"), F.sign("toxic"), F.lit(0.0))
+    as_first = bigrams.select("before", F.lit(0.0), F.lit(0.0), F.when(pooled > 1, DISCOUNT).otherwise(1.0))
+    columns = ["ordinary", "toxic", "freed"]
+    words = as_last.union(as_first).toDF("word", *columns).groupBy("word").sum(*columns).toDF("word", *columns)
+    return ClassModels.estimate(words.toArrow(), bigrams.where(pooled > 1).toArrow())
 
 
-def _class_shares(counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    """Each expression's rate in each class relative to its pooled rate, moved to ``fallback`` unless it is a marker."""
-    sizes = counts.sum(axis=0)
+def _class_shares(counts: np.ndarray, sizes: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+    """Each expression's rate in classes of these ``sizes`` over its pooled rate, or ``fallback`` if it is no marker."""
     if not sizes.all():
         return np.broadcast_to(fallback, counts.shape)
     marker, incidental = (sizes * [1, ratio] / (sizes @ [1, ratio]) for ratio in (MARKER_RATIO, INCIDENTAL_RATIO))
@@ -214,5 +220,9 @@ def _previous(hashes: np.ndarray, words: Words) -> np.ndarray:
     return shifted
 
 
-def _sums_by(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(codes, column, size) for column in values.T]).astype(np.float64)
+def _hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
+def _by_class(counts: pa.Table) -> np.ndarray:
+    return np.column_stack([counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()])

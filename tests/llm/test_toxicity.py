@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,11 +42,15 @@ def test_each_class_model_sums_to_one_after_any_word(model):
 
 
 def test_without_markers_both_classes_are_the_pooled_kneser_ney_model():
-    before, word = np.array([[1, 1, 2, 3], [2, 3, 3, 1]], np.uint64)
-    models = ClassModels.estimate(before, word, np.array([[2, 2], [1, 1], [3, 3], [1, 1]]))
+    # The bigrams are 1-2, 1-3, 2-3 and 3-1.
+    counts = {"ordinary": [2, 1, 3, 1], "toxic": [2, 1, 3, 1]}
+    bigrams = pa.table({"before": [1, 1, 2, 3], "word": [2, 3, 3, 1], **counts})
+    freed = [2 * DISCOUNT, DISCOUNT, DISCOUNT]
+    words = pa.table({"word": [1, 2, 3], "ordinary": [1, 1, 2], "toxic": [1, 1, 2], "freed": freed})
+    models, (before, word) = ClassModels.estimate(words, bigrams), np.array([[1], [3]], np.uint64)
     word_probability = (4 - DISCOUNT + DISCOUNT * 3 / 4) / 8
     expected = (2 - DISCOUNT) / 6 + 2 * DISCOUNT / 6 * word_probability
-    assert models.probabilities(before[1:2], word[1:2])[0] == pytest.approx([expected, expected])
+    assert models.probabilities(before, word)[0] == pytest.approx([expected, expected])
 
 
 def test_unseen_documents_of_any_length_are_told_apart(spark, as_if_large, model):
