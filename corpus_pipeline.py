@@ -6,6 +6,8 @@ result is written as Parquet and read back for the next. All but the last return
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.llm import queries
@@ -13,6 +15,7 @@ from ridelens.llm.decontamination import drop_contaminated
 from ridelens.llm.personal_data import redact_personal_data
 from ridelens.llm.simhash import drop_near_duplicates
 from ridelens.llm.toxicity import drop_toxic
+from ridelens.session import build_session
 from ridelens.workspace import materialize, scratch_room
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = room.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="the folder that holds <table>.parquet")
+    parser.add_argument("--save", required=True, help="write the packed pieces to this new Parquet folder")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.save)

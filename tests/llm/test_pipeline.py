@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import zlib
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ridelens.llm import queries
+from ridelens.llm import queries, statements
+from ridelens.llm.__main__ import main
 from ridelens.workspace import materialize
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
 from tests.llm.test_personal_data import plain_spans
@@ -26,6 +29,13 @@ COPIES = [(500, CLEAN[1][1]), (501, f"{CLEAN[0][1]} postscript"), CLEAN[2], (508
 LEAKED = [(502, f"{prose(502)} {ITEM} {prose(503)}")]
 
 
+def run_statement(statement, folder, *tables):
+    with duckdb.connect() as database:
+        for name in tables:
+            database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        return in_order(database.sql(statement).fetchall())
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
@@ -83,3 +93,19 @@ def test_digests_describe_the_generated_documents(spark, data_root):
         assert (row.size, row.text_crc32) == (len(row.text.encode()) + 1, zlib.crc32(row.text.encode()))
         assert row.fingerprint == f"{plain_fingerprint(row.text):016x}"
         assert (row.base_sha256, row.n_ip) == (hashlib.sha256(listed.encode()).hexdigest(), listed.count("ip:"))
+
+
+def test_the_command_line_saves_a_query_that_equals_its_sql(spark, data_root, tmp_path):
+    main(["benchmark_leaks", "--tables", str(data_root / "sf0.001"), "--save", f"{tmp_path}/leaks"])
+    expected = run_statement(statements.BENCHMARK_LEAKS_SQL, data_root / "sf0.001", "documents", "benchmark")
+    assert in_order(spark.read.parquet(f"{tmp_path}/leaks")) == expected != []
+
+
+def test_embedding_duplicates_equal_their_sql(spark, data_root, tmp_path):
+    given = queries.read_table(spark, str(data_root / "sf0.001"), "embeddings")
+    nudged = F.transform("embedding", lambda value: value + F.lit(0.01).cast("float"))
+    near = given.where("vec_id < 50").withColumns({"vec_id": F.col("vec_id") + 1000, "embedding": nudged})
+    pq.write_table(given.union(near).toArrow(), tmp_path / "embeddings.parquet")
+    expected = run_statement(statements.EMBEDDING_DUPLICATES_SQL, tmp_path, "embeddings")
+    assert in_order(queries.embedding_duplicates(spark, str(tmp_path))) == expected
+    assert sum(not kept for *_, kept in expected) == 50
