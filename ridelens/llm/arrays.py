@@ -25,6 +25,24 @@ def followed_by(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(first * _GOLDEN + second)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of evenly spread 64-bit hashes, and where each hash stands among them.
+
+    Sorting values is far faster than sorting positions. So the positions ride in the hashes' low bits, which
+    leaves only the few hashes that agree in all other bits to be put in order.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(hashes)]
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], places
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

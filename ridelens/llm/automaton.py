@@ -64,12 +64,14 @@ class BackoffAutomaton:
 
         ``word_mass`` is what the add-half counts of all words, and of the one unknown word, add up to.
         """
-        symbols = len(counts[0])
+        symbols, counts = len(counts[0]), list(counts)
         probabilities, states = (counts[0] + 0.5) / word_mass, np.array([ROOT])
         arcs, targets, weights, failure_targets, failure_weights = [], [], [], [states], [np.zeros(1)]
         for length, (grams, count) in enumerate(zip(orders, counts), start=1):
             if length > 1:
                 context = counts[length - 2][grams.prefix]
+                # Counts by hash can be too high, but no n-gram is more frequent than its beginning.
+                count = counts[length - 1] = np.minimum(count, context)
                 strength = smoothing.strength(context)
                 probabilities = (count + strength * probabilities[grams.suffix]) / (context + strength)
             # An n-gram that is no state, being unseen or of the highest order, leads where its suffix does.

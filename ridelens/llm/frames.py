@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -68,6 +68,12 @@ def with_id(rows: DataFrame, id_column: str, fields: str) -> StructType:
     return StructType([StructField("id", rows.select(id_column).schema[0].dataType), *StructType.fromDDL(fields)])
 
 
+def dealt_evenly(rows: DataFrame, number_column: str, groups: int) -> GroupedData:
+    """Group by an integer below ``groups``, dealt to the tasks in turn. A hash would give some many and others none."""
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number_column).groupBy(number_column)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, table_rows: int, keys: list[str], how: str = "left", row_count: int | None = None
 ) -> DataFrame:

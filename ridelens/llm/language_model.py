@@ -19,9 +19,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import followed_by, offsets_of, ranges, row_sums, scramble
+from ridelens.llm.arrays import distinct_hashes, followed_by, offsets_of, ranges, row_sums, scramble
 from ridelens.llm.automaton import BackoffAutomaton, Grams, Smoothing
-from ridelens.llm.frames import with_id
+from ridelens.llm.frames import dealt_evenly, with_id
 from ridelens.llm.words import Words, text_runs
 
 _BEGIN, _END = scramble(np.array([1, 2], np.uint64))
@@ -68,11 +68,11 @@ def score_documents(
 
     # The task that read a row is part of the hash, which spreads even identical rows.
     block = F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(blocks))
-    dealt = rows.withColumn("block", block).repartition("block").groupBy("block")
+    dealt = dealt_evenly(rows.withColumn("block", block.cast("int")), "block", blocks)
     questions = dealt.applyInArrow(lambda texts: exchange.ask(texts), f"{_ADDRESS}, keys binary, counts binary")
     by_shard = questions.groupBy("length", "shard")
     answers = by_shard.applyInArrow(lambda asked: exchange.answer(asked), f"{_ADDRESS}, counts binary")
-    answered = dealt.cogroup(answers.groupBy("asker"))
+    answered = dealt.cogroup(dealt_evenly(answers.withColumn("asker", F.col("asker").cast("int")), "asker", blocks))
     scores = answered.applyInArrow(lambda texts, counts: exchange.score(texts, counts), with_id(rows, "id", _SCORES))
     size = F.lit(train_tokens).cast("long").alias("train_tokens")
     scores = scores.select("id", "is_training", "n_tokens", "n_known", size, "base_score", "score")
@@ -85,16 +85,17 @@ class _Block:
     def __init__(self, rows: pa.Table, order: int, key_bits: int) -> None:
         hashes, self.offsets = _token_hashes(rows["text"].combine_chunks())
         is_training = np.repeat(rows["is_training"].to_numpy(), np.diff(self.offsets))
-        words, self.stream = np.unique(hashes, return_inverse=True)
+        words, self.stream = distinct_hashes(hashes)
         no_history = np.zeros(len(words), np.int32)
         #: For each order, the sorted keys of the distinct n-grams, their parts and their counts in this block.
         self.keys, self.orders = [words], [Grams(np.arange(len(words)), no_history, no_history)]
         self.counts = [np.bincount(self.stream[is_training], minlength=len(words))]
-        runs, gram_from = hashes, self.stream.astype(np.int32)
+        gram_from = self.stream.copy()
         for length in range(2, order + 1):
-            runs = followed_by(runs[:-1], hashes[length - 1 :])
             starts = ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - length + 1, 0))
-            keys, grams = np.unique(runs[starts] >> np.uint64(64 - key_bits), return_inverse=True)
+            # A key is made from that of the prefix, so a state has one arc per word even if keys collide.
+            runs = followed_by(self.keys[-1][gram_from[starts]], hashes[starts + length - 1])
+            keys, grams = distinct_hashes(runs >> (64 - key_bits) << (64 - key_bits))
             start = np.empty(len(keys), np.int32)
             start[grams] = starts
             self.keys.append(keys)
@@ -122,8 +123,7 @@ class _Exchange:
         """A block's questions, one for each shard that owns some of its n-grams."""
         block, asker, questions = _Block(rows, self.order, self.key_bits), rows["block"][0].as_py(), []
         for length, (keys, counts) in enumerate(zip(block.keys, block.counts), start=1):
-            owner = (keys >> np.uint64((64 if length == 1 else self.key_bits) - 32)) * np.uint64(self.shards) >> 32
-            shards, starts = np.unique(owner, return_index=True)
+            shards, starts = np.unique((keys >> 32) * self.shards >> 32, return_index=True)
             for shard, own_keys, own in zip(shards.tolist(), np.split(keys, starts[1:]), np.split(counts, starts[1:])):
                 parcel = {"keys": _pack(np.diff(own_keys, prepend=np.uint64(0))), "counts": _pack(own)}
                 questions.append({"asker": asker, "length": length, "shard": shard, **parcel})
@@ -132,7 +132,7 @@ class _Exchange:
     def answer(self, questions: pa.Table) -> pa.Table:
         """A shard's answers: the questions with the corpus's counts in place of the blocks' own."""
         asked = [np.cumsum(_unpack(each)) for each in questions["keys"].to_pylist()]
-        _, grams = np.unique(np.concatenate(asked), return_inverse=True)
+        _, grams = distinct_hashes(scramble(np.concatenate(asked)))
         totals = np.bincount(grams, np.concatenate([_unpack(each) for each in questions["counts"].to_pylist()]))
         answers = np.split(totals[grams], offsets_of([len(each) for each in asked])[1:-1])
         return questions.select(["asker", "length", "shard"]).append_column("counts", [list(map(_pack, answers))])
@@ -199,8 +199,11 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress unsigned numbers byte position by byte position, so that their leading zeros cost nothing."""
-    return zstandard.compress(numbers.astype("<u8").view("8u1").T.tobytes(), 1)
+    """Compress unsigned numbers byte position by byte position, each with its own code, so unused bits cost nothing."""
+    stream = zstandard.ZstdCompressor(1).compressobj(8 * len(numbers))
+    positions = np.ascontiguousarray(numbers.astype("<u8").view("8u1").T)
+    blocks = [stream.compress(each) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for each in positions]
+    return b"".join(blocks) + stream.flush()
 
 
 def _unpack(packed: bytes) -> np.ndarray:

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import cut_rows
-from ridelens.llm.frames import on_workers, with_id
+from ridelens.llm.arrays import bounded_runs, cut_rows
+from ridelens.llm.frames import dealt_evenly, on_workers, with_id
 from ridelens.llm.tokenizing import TextEncoder
-from ridelens.llm.words import text_runs
+from ridelens.llm.words import byte_lengths
 
 #: How token ids are stored in the binary column ``ids``.
 ID_TYPE = np.dtype("<u4")
@@ -31,6 +31,8 @@ ID_TYPE = np.dtype("<u4")
 _CUT_FIELDS = "start long, doc_tokens long, ids binary, repeat long"
 _PLACED_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 _SEQUENCE_BITS = 32
+# An encoder that remembers words goes through its memory once for every run of texts, so the runs are long.
+_BYTES_AT_A_TIME = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[int] = Counter()
         for batch in batches:
-            for run in text_runs(batch["text"]):
+            for run in bounded_runs(byte_lengths(batch["text"]), _BYTES_AT_A_TIME):
                 ids, offsets = own_encoder().encode(batch["text"][run])
                 ended = np.insert(ids, offsets[1:], end_id).astype(narrow)
                 yield _pieces(batch[run], ended, offsets + np.arange(len(offsets)), capacity, seen)
@@ -101,14 +103,14 @@ def pack_documents(
         return _placed(pool, key[0].as_py(), ids, assign([len(each) for each in ids], capacity, cost, slack), cost)
 
     rows = documents.select(id_column, text_column, F.xxhash64(id_column, text_column)).toDF("id", "text", "content")
-    return (
+    pools = math.ceil(text_bytes / pool_bytes)
+    pieces = (
         rows.mapInArrow(cut, with_id(rows, "id", _CUT_FIELDS))
         .withColumn("lot", F.xxhash64("id", "start", "doc_tokens", "ids", "repeat"))
-        .withColumn("pool", F.pmod("lot", F.lit(math.ceil(text_bytes / pool_bytes))))
-        .groupBy("pool")
-        .applyInArrow(place, with_id(rows, "id", _PLACED_FIELDS))
-        .withColumnRenamed("id", id_column)
+        .withColumn("pool", F.pmod("lot", F.lit(pools)).cast("int"))
     )
+    placed = dealt_evenly(pieces, "pool", pools).applyInArrow(place, with_id(rows, "id", _PLACED_FIELDS))
+    return placed.withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

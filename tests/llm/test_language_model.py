@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ridelens.llm import language_model
 from ridelens.llm.automaton import Smoothing
 from ridelens.llm.language_model import score_documents
 from tests.compare import assert_rows
@@ -72,6 +73,14 @@ def test_the_usual_word_order_is_likelier_than_its_reverse(spark):
     assert forwards.score > forwards.base_score + 20 and backwards.score < backwards.base_score
 
 
+def test_colliding_keys_still_give_probabilities(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_FEWEST_KEY_BITS", 12)
+    monkeypatch.setattr(language_model, "_SPARE_KEY_BITS", -64)
+    frame = documents(spark, [(seed, prose(seed, 100)) for seed in range(100)])
+    scores = score_documents(frame, F.col("doc_id") < 30).collect()
+    assert len(scores) == 100 and all(-math.inf < row.score < 0 for row in scores)
+
+
 def test_the_texts_are_shuffled_once(spark, tmp_path):
     documents(spark, [(1, "a b"), (2, "b c")]).write.parquet(str(tmp_path / "documents"))
     scores = score_documents(spark.read.parquet(str(tmp_path / "documents")), F.col("doc_id") > 1)
