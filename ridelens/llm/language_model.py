@@ -4,6 +4,9 @@ The whole automaton grows with the corpus, so it is neither pruned nor ever in o
 into blocks. Each block sends the hashes of its distinct n-grams, with its own training counts, to the shards that
 own them. A shard adds the counts up and answers in the order asked. From the answers the block builds just the
 states and arcs that its texts can reach, and traverses them. However frequent an n-gram is, a block sends it once.
+
+If every block wrote to every shard, the parcels would grow in number with the square of the corpus. So the fan-out
+is bounded. Beyond it, a shard serves just one band of askers, and puts their merged questions to finer shards.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ _SPARE_KEY_BITS = 18
 _FEWEST_KEY_BITS = 48
 _DISTINCT_WORDS_AT_A_TIME = 4 << 20
 
-_ADDRESS = "asker long, length long, shard long"
+_ANSWERS = "asker long, length long, shard long, counts binary"
+_QUESTIONS = f"{_ANSWERS}, band long, keys binary"
 _SCORES = "is_training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -41,6 +45,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 << 20,
+    max_fan_out: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -50,28 +55,27 @@ def score_documents(
     the id, ``is_training``, ``n_tokens``, ``n_known`` (the tokens that training has), ``train_tokens`` (its size),
     ``base_score`` (by add-half word probabilities alone) and ``score``. Other input columns are ignored.
 
-    A task needs about 50 times ``block_bytes`` of memory. The value has no bearing on the result; raise it
-    for a corpus so large that there would be more blocks than a block has words.
+    A task needs about 50 times ``block_bytes`` of memory. The n-grams are shuffled once for up to ``max_fan_out``
+    blocks, twice for up to its square, and so on. Neither value has a bearing on the result.
 
     A null or empty text is the end token alone, and a long one is scored whole. Null ids are reported as they
     are. Repeated rows each count in training and each get the same score. With no training rows, there is only
     the unknown word and every score is 0. No rows give no rows.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
+    if order < 1 or max_fan_out < 2:
+        raise ValueError("The order must be at least 1 and the fan-out at least 2.")
     rows = documents.select(id_column, text_column, F.coalesce(is_training, F.lit(False)))
     rows = rows.toDF("id", "text", "is_training")
     text_bytes, train_tokens, vocabulary = _corpus_totals(rows)
     blocks = max(math.ceil(text_bytes / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     key_bits = min(64, max(_FEWEST_KEY_BITS, text_bytes.bit_length() + _SPARE_KEY_BITS))
-    exchange = _Exchange(order, key_bits, blocks, train_tokens + 0.5 * (vocabulary + 1), smoothing)
+    fan_out = math.ceil(blocks ** (1 / max(1, math.ceil(math.log(blocks, max_fan_out)))))
+    exchange = _Exchange(order, key_bits, fan_out, train_tokens + 0.5 * (vocabulary + 1), smoothing)
 
     # The task that read a row is part of the hash, which spreads even identical rows.
     block = F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(blocks))
     dealt = dealt_evenly(rows.withColumn("block", block.cast("int")), "block", blocks)
-    questions = dealt.applyInArrow(lambda texts: exchange.ask(texts), f"{_ADDRESS}, keys binary, counts binary")
-    by_shard = questions.groupBy("length", "shard")
-    answers = by_shard.applyInArrow(lambda asked: exchange.answer(asked), f"{_ADDRESS}, counts binary")
+    answers = _answers(dealt.applyInArrow(lambda texts: exchange.ask(texts), _QUESTIONS), exchange, fan_out, blocks)
     answered = dealt.cogroup(dealt_evenly(answers.withColumn("asker", F.col("asker").cast("int")), "asker", blocks))
     scores = answered.applyInArrow(lambda texts, counts: exchange.score(texts, counts), with_id(rows, "id", _SCORES))
     size = F.lit(train_tokens).cast("long").alias("train_tokens")
@@ -79,6 +83,18 @@ def score_documents(
     return scores.withColumnRenamed("id", id_column)
 
 
+def _answers(questions: DataFrame, exchange: _Exchange, shards: int, blocks: int) -> DataFrame:
+    """The answers to questions put to so many ``shards``. A shard that hears from all ``blocks`` knows them itself."""
+    asked = questions.groupBy("length", "shard", "band")
+    if shards >= blocks:
+        return asked.applyInArrow(lambda parcels: exchange.answer(parcels), _ANSWERS)
+    finer = shards * exchange.fan_out
+    passed_on = asked.applyInArrow(lambda parcels: exchange.pass_on(parcels, finer), _QUESTIONS)
+    returned = _answers(passed_on, exchange, finer, blocks).withColumn("origin", F.expr(f"shard div {exchange.fan_out}"))
+    paired = asked.cogroup(returned.groupBy("length", "origin", "asker"))
+    return paired.applyInArrow(lambda parcels, answers: exchange.answer(parcels, answers), _ANSWERS)
+
+
 class _Block:
     """The texts of a block as one ``stream`` of symbols, each between a begin and an end, with their n-grams."""
 
@@ -111,11 +127,11 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Exchange:
-    """The three steps that run on the executors. A shard owns one range of the keys of one n-gram length."""
+    """The steps that run on the executors. A shard owns one range of the keys of one n-gram length."""
 
     order: int
     key_bits: int
-    shards: int
+    fan_out: int
     word_mass: float
     smoothing: Smoothing
 
@@ -123,26 +139,26 @@ class _Exchange:
         """A block's questions, one for each shard that owns some of its n-grams."""
         block, asker, questions = _Block(rows, self.order, self.key_bits), rows["block"][0].as_py(), []
         for length, (keys, counts) in enumerate(zip(block.keys, block.counts), start=1):
-            shards, starts = np.unique((keys >> 32) * self.shards >> 32, return_index=True)
-            for shard, own_keys, own in zip(shards.tolist(), np.split(keys, starts[1:]), np.split(counts, starts[1:])):
-                parcel = {"keys": _pack(np.diff(own_keys, prepend=np.uint64(0))), "counts": _pack(own)}
-                questions.append({"asker": asker, "length": length, "shard": shard, **parcel})
+            questions += self._parcels(asker, length, keys, counts, self.fan_out)
         return pa.Table.from_pylist(questions)
 
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """A shard's answers: the questions with the corpus's counts in place of the blocks' own."""
-        asked = [np.cumsum(_unpack(each)) for each in questions["keys"].to_pylist()]
-        _, grams = distinct_hashes(scramble(np.concatenate(asked)))
-        totals = np.bincount(grams, np.concatenate([_unpack(each) for each in questions["counts"].to_pylist()]))
-        answers = np.split(totals[grams], offsets_of([len(each) for each in asked])[1:-1])
-        return questions.select(["asker", "length", "shard"]).append_column("counts", [list(map(_pack, answers))])
+    def pass_on(self, questions: pa.Table, shards: int) -> pa.Table:
+        """A band's questions to one shard, merged and put to the finer ``shards`` in the name of the band."""
+        keys, counts, _ = _merged(questions)
+        band, length = (questions[name][0].as_py() for name in ("band", "length"))
+        return pa.Table.from_pylist(list(self._parcels(band, length, keys, counts, shards)))
+
+    def answer(self, questions: pa.Table, from_finer_shards: pa.Table | None = None) -> pa.Table:
+        """A shard's answers: the questions with the corpus's counts in place of the askers' own."""
+        _, counts, asked = _merged(questions)
+        totals = counts if from_finer_shards is None else _counts_in_key_order(from_finer_shards)
+        answers = [_pack(totals[places]) for places in asked]
+        return questions.select(["asker", "length", "shard"]).append_column("counts", [answers])
 
     def score(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's scores, from the part of the automaton that its answers describe."""
         block = _Block(rows, self.order, self.key_bits)
-        parcels = answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"].to_pylist()
-        in_a_row = np.concatenate([_unpack(each) for each in parcels]).astype(np.int64)
-        counts = np.split(in_a_row, offsets_of([len(keys) for keys in block.keys])[1:-1])
+        counts = np.split(_counts_in_key_order(answers), offsets_of([len(keys) for keys in block.keys])[1:-1])
         automaton = BackoffAutomaton.build(block.orders, counts, self.word_mass, self.smoothing)
         return pa.table(
             {
@@ -155,6 +171,25 @@ class _Exchange:
             }
         )
 
+    def _parcels(self, asker: int, length: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[dict]:
+        owners, starts = np.unique((keys >> 32) * shards >> 32, return_index=True)
+        for shard, own_keys, own in zip(owners.tolist(), np.split(keys, starts[1:]), np.split(counts, starts[1:])):
+            address = {"asker": asker, "band": asker // self.fan_out, "length": length, "shard": shard}
+            yield address | {"keys": _pack(np.diff(own_keys, prepend=np.uint64(0))), "counts": _pack(own)}
+
+
+def _merged(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The questions' sorted distinct keys, their summed counts, and the places of each question's keys among them."""
+    asked = [np.cumsum(_unpack(each)) for each in questions["keys"].to_pylist()]
+    keys, places = distinct_hashes(np.concatenate(asked))
+    counts = np.bincount(places, np.concatenate([_unpack(each) for each in questions["counts"].to_pylist()]))
+    return keys, counts, np.split(places, offsets_of([len(each) for each in asked])[1:-1])
+
+
+def _counts_in_key_order(answers: pa.Table) -> np.ndarray:
+    parcels = answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"].to_pylist()
+    return np.concatenate([_unpack(each) for each in parcels]).astype(np.int64)
+
 
 def _corpus_totals(rows: DataFrame) -> tuple[int, int, int]:
     """The bytes of all texts, and the number of all and of distinct tokens in the training texts."""

@@ -53,13 +53,15 @@ def test_the_formula_is_a_distribution():
         assert sum(model.probability(history, word) for word in [*model.words, "unknown"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 10**6), (2, 10**6), (3, 8000), (5, 10**6)])
-def test_scores_equal_the_formula(spark, as_if_large, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"), [(1, 10**6, 64), (2, 10**6, 2), (3, 8000, 64), (3, 8000, 3), (5, 10**6, 64)]
+)
+def test_scores_equal_the_formula(spark, as_if_large, order, block_bytes, fan_out):
     texts = [f"{prose(seed, seed)} {prose(seed % 7, 9).upper()}" for seed in range(100)]
     rows = with_odd_rows([*texts, prose(1, 12_000), "a a a a a a a", "a a"])
     model = PlainModel([text for key, text in rows if key is not None and key % 4], order)
     frame = with_clashing_columns(documents(spark, rows))
-    scores = score_documents(frame, F.col("doc_id") % 4 > 0, order, block_bytes=block_bytes)
+    scores = score_documents(frame, F.col("doc_id") % 4 > 0, order, block_bytes=block_bytes, max_fan_out=fan_out)
     assert_rows(scores, [(key, bool(key is not None and key % 4), *model.describe(text)) for key, text in rows])
 
 
