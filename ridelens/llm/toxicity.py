@@ -1,12 +1,12 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Most of a toxic text is ordinary, so two independent models would differ mainly by noise and by topic. Here
-both start from the same pooled counts, and each takes its share of every expression. A word keeps a share
-of its own as far as the evidence says that it marks abuse, and otherwise is shared evenly. A rare bigram in
-turn backs off to the share of its last word.
+both start from the same pooled counts, and each takes its share of every expression. An expression keeps a
+share of its own as far as the evidence says that it marks abuse. A rare one backs off: a bigram to its last word,
+a word to its stems, so that unseen inflections of an insult are known, and a stem to even shares.
 
-Every count is a continuation count, the number of distinct words seen before the expression, so near copies
-and boilerplate count once. The log-likelihood ratio per word is mapped to a score on held-out examples.
+Every count is a continuation count: the number of distinct words seen before the expression, or with the stem. So
+near copies and boilerplate count once. The log-likelihood ratio per word is mapped to a score on held-out examples.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from ridelens.llm.arrays import followed_by, row_sums, sigmoid
 from ridelens.llm.examples import SampleBound, labelled_texts
 from ridelens.llm.frames import on_workers, per_text, spare_name
 from ridelens.llm.logistic import fit_logistic
-from ridelens.llm.words import Words, text_runs
+from ridelens.llm.words import Words, string_hashes, text_runs
 from ridelens.workspace import scratch_room
 
 ORDINARY, TOXIC = 0, 1
@@ -41,6 +42,8 @@ MARKER_SHARE = 1e-3
 #: One in so many examples is held out to calibrate the score.
 CALIBRATION_FOLDS = 4
 
+# A stem is so many leading letters. Their hash fills these bits of a word's key, so a key tells its stems.
+_STEM_MASKS = {4: np.uint64(0xFFFFFF00_00000000), 5: np.uint64(0xFFFFFFFF_00000000)}
 _BEFORE_TEXT = np.uint64(0)
 
 
@@ -48,6 +51,7 @@ _BEFORE_TEXT = np.uint64(0)
 class ClassModels:
     """Both interpolated models. Each table has a column per class, and a last row for what is unknown."""
 
+    #: The keys of the words, and of the stems that several words have. A stem stands for its unseen words.
     words: pd.Index
     word_probabilities: np.ndarray
     #: By the previous word, the weight of ``word_probabilities``.
@@ -63,19 +67,22 @@ class ClassModels:
         ``bigrams`` has one for every ``before`` and ``word`` that were seen together more than once.
         """
         # A fixed order makes the sums, and so the scores, the same to the last bit in every run.
-        words, bigrams = words.sort_by("word"), bigrams.sort_by([("before", "ascending"), ("word", "ascending")])
-        index = pd.Index(_hashes(words["word"]))
-        word_counts = np.vstack([_by_class(words), np.zeros(2)])
+        bigrams = bigrams.sort_by([("before", "ascending"), ("word", "ascending")])
+        index = pd.Index(_with_shared_stems(_hashes(words["word"])))
+        seen = index.get_indexer(_hashes(words["word"]))
+        word_counts, freed = np.zeros((len(index) + 1, 2)), np.zeros((len(index) + 1, 1))
+        word_counts[seen], freed[seen, 0] = _by_class(words), words["freed"].to_numpy()
+
         pooled_words = word_counts.sum(axis=1, keepdims=True)
-        word_shares = _class_shares(word_counts, word_counts.sum(axis=0), fallback=np.ones(2))
+        stem_shares = np.vstack([_stem_shares(index.to_numpy(), word_counts[:-1] > 0), np.ones(2)])
+        word_shares = _class_shares(word_counts, word_counts.sum(axis=0), fallback=stem_shares)
         spread = DISCOUNT * max(np.count_nonzero(pooled_words), 1) / len(word_counts)
-        word_masses = np.maximum(pooled_words - DISCOUNT, 0) * word_shares + spread
+        word_masses = np.maximum(pooled_words - DISCOUNT, 0) * word_shares + spread * stem_shares
 
         before, word, counts = _hashes(bigrams["before"]), _hashes(bigrams["word"]), _by_class(bigrams)
         context = index.get_indexer(before)
         shares = _class_shares(counts, word_counts.sum(axis=0), fallback=word_shares[index.get_indexer(word)])
         masses = (counts.sum(axis=1, keepdims=True) - DISCOUNT) * shares
-        freed = np.append(words["freed"].to_numpy(), 0.0)[:, None]
         freed[freed == 0] = 1
         totals = np.column_stack([np.bincount(context, each, len(freed)) for each in masses.T]) + freed
         direct = np.vstack([masses / totals[context], np.zeros(2)])
@@ -86,13 +93,16 @@ class ClassModels:
         """The probability in each class of a ``word`` after the one ``before`` it."""
         direct = self.bigram_probabilities[self.bigrams.get_indexer(followed_by(before, word))]
         weights = self.backoff_weights[self.words.get_indexer(before)]
-        return direct + weights * self.word_probabilities[self.words.get_indexer(word)]
+        entries = self.words.get_indexer(word)
+        for mask in reversed(_STEM_MASKS.values()):
+            entries[entries < 0] = self.words.get_indexer(word[entries < 0] & mask)
+        return direct + weights * self.word_probabilities[entries]
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Each text's toxic less its ordinary log-likelihood, per word; NaN if it has no words."""
         words = Words.plain(texts)
-        hashes = words.hashes()
-        each = self.probabilities(_previous(hashes, words), hashes)
+        keys = _word_keys(words)
+        each = self.probabilities(_previous(keys, words), keys)
         totals = row_sums(np.log(each[:, TOXIC] / each[:, ORDINARY]), words.offsets)
         return totals / np.where(words.counts > 0, words.counts, np.nan)
 
@@ -173,7 +183,7 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in text_runs(batch["text"]):
             words = Words.plain(batch["text"][run])
-            word = words.hashes()
+            word = _word_keys(words)
             before = _previous(word, words)
             hashes = {"first": _previous(before, words), "before": before, "word": word}
             marks = {name: np.repeat(batch[name][run], words.counts) for name in ("label", "held_out")}
@@ -192,15 +202,43 @@ def _models_from(counts: DataFrame, name: str) -> ClassModels:
     return ClassModels.estimate(words.toArrow(), bigrams.where(pooled > 1).toArrow())
 
 
+def _word_keys(words: Words) -> np.ndarray:
+    keys = string_hashes(words.vocabulary)
+    for letters, mask in reversed(_STEM_MASKS.items()):
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, letters).dictionary_encode()
+        keys = string_hashes(stems.dictionary)[stems.indices.to_numpy()] & mask | keys & ~mask
+    return keys[words.codes]
+
+
+def _with_shared_stems(keys: np.ndarray) -> np.ndarray:
+    counted = (np.unique(keys & mask, return_counts=True) for mask in _STEM_MASKS.values())
+    return np.unique(np.concatenate([keys, *(stems[words > 1] for stems, words in counted)]))
+
+
+def _stem_shares(keys: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+    """The class shares of each key's longest stem, from the distinct words that each class has with it."""
+    shares = np.ones(is_seen.shape)
+    for mask in _STEM_MASKS.values():
+        _, stem = np.unique(keys & mask, return_inverse=True)
+        counts = np.column_stack([np.bincount(stem, each)[stem] for each in is_seen.T])
+        shares = _class_shares(counts, is_seen.sum(axis=0), fallback=shares)
+    return shares
+
+
 def _class_shares(counts: np.ndarray, sizes: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    """Each expression's rate in classes of these ``sizes`` over its pooled rate, or ``fallback`` if it is no marker."""
+    """Each expression's rate in classes of these ``sizes`` over its pooled rate, as far as it is a marker.
+
+    Otherwise it takes over the ``fallback``, except as far as its own counts show it to be harmless.
+    """
     if not sizes.all():
         return np.broadcast_to(fallback, counts.shape)
     marker, incidental = (sizes * [1, ratio] / (sizes @ [1, ratio]) for ratio in (MARKER_RATIO, INCIDENTAL_RATIO))
-    belief = sigmoid(math.log(MARKER_SHARE) + counts @ np.log(marker / incidental))[:, None]
+    evidence = (counts @ np.log(marker / incidental))[:, None]
+    belief = sigmoid(math.log(MARKER_SHARE) + evidence)
     even = sizes / sizes.sum()
     own = (counts + even) / (counts.sum(axis=1, keepdims=True) + 1) / even
-    return belief * own + (1 - belief) * fallback
+    inherited = 1 + (fallback - 1) * np.exp(np.minimum(evidence, 0))
+    return belief * own + (1 - belief) * inherited
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -52,8 +52,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word of every text."""
-        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    entries = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.examples import SampleBound, labelled_texts
 from ridelens.llm.toxicity import DISCOUNT, ClassModels, drop_toxic, fit_toxicity, score_toxicity
 from ridelens.workspace import scratch_room
-from tests.llm.corpora import documents, in_order, prose, with_clashing_columns, with_odd_rows
+from tests.llm.corpora import VOCABULARY, documents, in_order, prose, with_clashing_columns, with_odd_rows
 
 # Made-up insults.
 INSULTS = ["blarg", "snorf", "Grubwit"]
@@ -42,12 +42,13 @@ def test_each_class_model_sums_to_one_after_any_word(model):
 
 
 def test_without_markers_both_classes_are_the_pooled_kneser_ney_model():
-    # The bigrams are 1-2, 1-3, 2-3 and 3-1.
+    # Three words without a common stem.
+    a, b, c = (number << 60 for number in (1, 2, 3))
     counts = {"ordinary": [2, 1, 3, 1], "toxic": [2, 1, 3, 1]}
-    bigrams = pa.table({"before": [1, 1, 2, 3], "word": [2, 3, 3, 1], **counts})
+    bigrams = pa.table({"before": [a, a, b, c], "word": [b, c, c, a], **counts})
     freed = [2 * DISCOUNT, DISCOUNT, DISCOUNT]
-    words = pa.table({"word": [1, 2, 3], "ordinary": [1, 1, 2], "toxic": [1, 1, 2], "freed": freed})
-    models, (before, word) = ClassModels.estimate(words, bigrams), np.array([[1], [3]], np.uint64)
+    words = pa.table({"word": [a, b, c], "ordinary": [1, 1, 2], "toxic": [1, 1, 2], "freed": freed})
+    models, (before, word) = ClassModels.estimate(words, bigrams), np.array([[a], [c]], np.uint64)
     word_probability = (4 - DISCOUNT + DISCOUNT * 3 / 4) / 8
     expected = (2 - DISCOUNT) / 6 + 2 * DISCOUNT / 6 * word_probability
     assert models.probabilities(before, word)[0] == pytest.approx([expected, expected])
@@ -60,6 +61,17 @@ def test_unseen_documents_of_any_length_are_told_apart(spark, as_if_large, model
     assert in_order(drop_toxic(documents(spark, clean + toxic), model, 0.7)) == in_order(clean)
 
 
+def test_an_unseen_inflection_counts_like_its_stem_but_a_known_harmless_word_does_not(spark):
+    def inflected(seed):
+        return " ".join(f"{prose(3 * seed + part, 25)} zorg{VOCABULARY[(seed + part) % 512]}" for part in range(3))
+
+    rows = [(n, inflected(n) if n % 8 == 0 else f"{prose(n)} zorgonia") for n in range(400)]
+    learned = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 8 == 0)) for n in range(400)]))
+    endings = ["zorgest zorging zorged", "zorgonia zorgonia zorgonia", "quopest quoping quoped"]
+    scores = learned.scores(pa.array([f"{prose(5000, 60)} {ending}" for ending in endings]))
+    assert (scores > 0.7).tolist() == [True, False, False]
+
+
 def test_odd_rows_pass_through_and_texts_without_words_score_zero(spark, model):
     rows = with_odd_rows([abusive(1), prose(2)])
     frame = with_clashing_columns(documents(spark, rows))
