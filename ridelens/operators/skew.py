@@ -53,12 +53,17 @@ class Sample:
 
     @classmethod
     def draw(
-        cls, rows: DataFrame, key_sets: Iterable[Sequence[str]], order: Sequence[str] = (), row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        key_sets: Iterable[Sequence[str]],
+        order: Sequence[str] = (),
+        row_count: int | None = None,
+        rows_per_slice: int | None = None,
     ) -> Sample:
         """Sample ``rows``, which are first counted unless ``row_count`` is given.
 
         There are enough slices to bound their size, and to keep all cores busy as long as that does not
-        make more slices than a slice has rows.
+        make more slices than a slice has rows. Wide rows call for fewer ``rows_per_slice`` than the default.
         """
         columns = {_hash_sql(keys): F.expr(_hash_sql(keys)) for keys in key_sets if keys}
         columns |= dict(zip(order, _position(rows, (), order)))
@@ -66,7 +71,7 @@ class Sample:
         if row_count == 0:
             return cls(pa.table({name: [] for name in columns}))
         for_cores = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, math.isqrt(row_count))
-        slice_count = min(MAX_SLICES, max(for_cores, math.ceil(row_count / ROWS_PER_SLICE)))
+        slice_count = min(MAX_SLICES, max(for_cores, math.ceil(row_count / (rows_per_slice or ROWS_PER_SLICE))))
         numbers = rows.select(*[column.alias(str(place)) for place, column in enumerate(columns.values())])
         fraction = min(1.0, slice_count * SAMPLES_PER_SLICE / row_count)
         return cls(numbers.sample(fraction=fraction, seed=0).toArrow().rename_columns(list(columns)), fraction)
@@ -81,7 +86,8 @@ class Sample:
         fraction, names = min(part.fraction for part in parts), parts[1].values.column_names
         chance = np.random.default_rng(0)
         thinned = [part.values.filter(chance.random(len(part.values)) < fraction / part.fraction) for part in parts]
-        return Sample(pa.concat_tables([each.select(names) for each in thinned], promote_options="permissive"), fraction)
+        joined = pa.concat_tables([each.select(names) for each in thinned], promote_options="permissive")
+        return Sample(joined, fraction)
 
     def positions(self, keys: Sequence[str], order: Sequence[str] = ()) -> list[tuple]:
         """Each sampled row's key hash, if there are keys, followed by its values of ``order``."""
