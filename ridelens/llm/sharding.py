@@ -68,11 +68,14 @@ class Permutation:
         return (right << half) | left
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key_column: str = "doc_id") -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, key_column: str = "doc_id", rows_per_slice: int = 20_000
+) -> DataFrame:
     """Add each row's ``row_number`` in key order, and the ``shard`` and ``slot`` that the shuffle gives it.
 
     All three count from 0 without gaps, and the shards' row counts are at most one apart. The result
-    depends on the rows and the seed, never on their order or partitioning.
+    depends on the rows and the seed, never on their order or partitioning. The rows are shuffled once, in
+    slices of the key range that are numbered side by side; ``rows_per_slice`` suits rows of a few kilobytes.
 
     Null keys come first, and a key that is not an integer is ordered by its hash. Rows with one key are
     ordered by a hash of their columns; identical rows each get a slot of their own. Texts, whether null,
@@ -93,7 +96,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key_column:
     }
     lined_up = rows.select(row.alias("row"), *[column.alias(name) for name, column in order.items()])
     size = rows.count()
-    sample = Sample.draw(lined_up, [], list(order), size)
+    sample = Sample.draw(lined_up, [], list(order), size, rows_per_slice)
     counted = Timeline.of(lined_up, order=list(order), like=sample).running(so_far=row_count()).rows
     numbered = counted.select("row", (F.col("so_far") - 1).alias("row_number"))
     placed = numbered.withColumn("position", _shuffle(Permutation(size, seed))("row_number"))
