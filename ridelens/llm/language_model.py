@@ -90,7 +90,8 @@ def _answers(questions: DataFrame, exchange: _Exchange, shards: int, blocks: int
         return asked.applyInArrow(lambda parcels: exchange.answer(parcels), _ANSWERS)
     finer = shards * exchange.fan_out
     passed_on = asked.applyInArrow(lambda parcels: exchange.pass_on(parcels, finer), _QUESTIONS)
-    returned = _answers(passed_on, exchange, finer, blocks).withColumn("origin", F.expr(f"shard div {exchange.fan_out}"))
+    origin = F.expr(f"shard div {exchange.fan_out}")
+    returned = _answers(passed_on, exchange, finer, blocks).withColumn("origin", origin)
     paired = asked.cogroup(returned.groupBy("length", "origin", "asker"))
     return paired.applyInArrow(lambda parcels, answers: exchange.answer(parcels, answers), _ANSWERS)
 

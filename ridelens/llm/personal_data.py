@@ -2,7 +2,7 @@
 
 The rules find the seeds: e-mail addresses, IP addresses, card numbers and phone numbers. Any other token that
 looks like an identifier is a candidate. The words beside each mention are its patterns, and patterns and distinct
-values form a graph. Round by round, a pattern is as confident as the values it goes with are trusted, and the
+values form a graph. In each iteration, a pattern is as confident as the values it goes with are trusted, and the
 confident patterns lend their trust to the candidates. A value that is trusted is marked wherever it occurs.
 """
 
@@ -82,7 +82,7 @@ _WORD = r"[\p{L}\p{M}]+"
 class Bootstrap:
     """How far trust spreads from the seeds."""
 
-    rounds: int = 4
+    iterations: int = 4
     #: A pattern's confidence is the trust in its distinct values over their number plus ``doubt``.
     min_confidence: float = 0.5
     doubt: float = 2.0
@@ -113,7 +113,8 @@ def find_personal_data(
     with scratch_room(spark) as room:
         found = keyed.where(F.col("text").rlike("[0-9_@]")).select("key", F.inline(_mentions(F.col("text"))))
         mentions, mention_count = room.counted(found)
-        trusted, trusted_count = _spread_trust(*_graph(mentions, keyed.select("text"), bootstrap, room), bootstrap, room)
+        edges, edge_count = _graph(mentions, keyed.select("text"), bootstrap, room)
+        trusted, trusted_count = _spread_trust(edges, edge_count, bootstrap, room)
         judged = look_up(mentions.drop("patterns"), trusted, trusted_count, ["value"], row_count=mention_count)
         accepted = judged.where(_is_seed() | F.col("trust").isNotNull())
         per_text = accepted.groupBy("key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("found"))
@@ -178,8 +179,8 @@ def _mention(kind: str, match: Column) -> Column:
     def patterns(before: Column, after: Column) -> Column:
         last, second_last = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2))
         phrases = [([last], True), ([second_last, last], True), ([F.get(after, 0), F.get(after, 1)], False)]
-        described = [F.struct(_phrase(*words).alias("phrase"), F.lit(side).alias("precedes")) for words, side in phrases]
-        return F.filter(F.array(*described), lambda pattern: pattern["phrase"].isNotNull())
+        hashed = [F.struct(_phrase(*words).alias("phrase"), F.lit(side).alias("precedes")) for words, side in phrases]
+        return F.filter(F.array(*hashed), lambda pattern: pattern["phrase"].isNotNull())
 
     around = let(_words(match["before"]), lambda left: let(_words(match["after"]), lambda right: patterns(left, right)))
     return F.struct(
@@ -218,7 +219,7 @@ def _spread_trust(edges: DataFrame, edge_count: int, bootstrap: Bootstrap, room:
     # Rounding keeps the order of a sum from deciding on which side of the threshold a pattern falls.
     confidence = F.round(F.sum(trust) / (F.count("*") + bootstrap.doubt), 9).alias("confidence")
     trusted, count, total = edges.select("value", F.lit(0.0).alias("trust")).limit(0), 0, None
-    for _ in range(bootstrap.rounds if edge_count else 0):
+    for _ in range(bootstrap.iterations if edge_count else 0):
         scored = hot_values.join(edges, trusted, "left").groupBy(*pattern).agg(confidence)
         confident = scored.where(F.col("confidence") >= bootstrap.min_confidence)
         vouched = hot_patterns.join(edges.where(~F.col("is_seed")), confident).groupBy("value")

@@ -49,8 +49,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice with its place and its differences in wording. A document without any has one null row."""
-    scanned = scan_licenses(read_table(spark, folder, "documents"))
-    return scanned.select("doc_id", F.inline_outer("notices")).withColumn("differences", F.array_join("differences", " "))
+    notices = scan_licenses(read_table(spark, folder, "documents")).select("doc_id", F.inline_outer("notices"))
+    return notices.withColumn("differences", F.array_join("differences", " "))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

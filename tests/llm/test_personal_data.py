@@ -75,7 +75,7 @@ def contexts():
 
 def test_rule_spans_equal_those_of_the_plain_patterns(spark, rows):
     frame = with_clashing_columns(documents(spark, rows))
-    found = find_personal_data(frame, Bootstrap(rounds=0))
+    found = find_personal_data(frame, Bootstrap(iterations=0))
     assert in_order(found.drop("spans")) == in_order(frame.drop("spans"))
     for row in found.collect():
         assert [tuple(span) for span in row.spans] == plain_spans(row.text), row.text
@@ -84,7 +84,7 @@ def test_rule_spans_equal_those_of_the_plain_patterns(spark, rows):
 
 def test_redaction_replaces_overlapping_spans_and_nothing_else(spark, as_if_large, rows):
     frame = with_clashing_columns(documents(spark, rows)).selectExpr("*", "-1L AS n_chars")
-    cleaned = redact_personal_data(frame, Bootstrap(rounds=0), length_column="n_chars")
+    cleaned = redact_personal_data(frame, Bootstrap(iterations=0), length_column="n_chars")
     expected = [(key, new, -1 if new == text else len(new)) for key, text in rows for new in [plain_redaction(text)]]
     assert cleaned.dtypes == frame.dtypes
     assert in_order(cleaned.select("doc_id", "text", "n_chars")) == in_order(expected)
@@ -99,7 +99,7 @@ def test_huge_runs_and_very_many_spans_neither_overflow_nor_crawl(spark):
 
 def test_a_confident_context_finds_identifiers_that_no_rule_knows(spark, contexts):
     handles = [f"night_owl{n}" for n in range(7)]
-    assert discovered(spark, contexts, rounds=1) == sorted(["202 555 0188", *handles, *handles])
+    assert discovered(spark, contexts, iterations=1) == sorted(["202 555 0188", *handles, *handles])
 
 
 def test_discovered_identifiers_teach_further_contexts(spark, as_if_large, contexts):
