@@ -32,7 +32,7 @@ _CUT_FIELDS = "start long, doc_tokens long, ids binary, repeat long"
 _PLACED_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 _SEQUENCE_BITS = 32
 # An encoder that remembers words goes through its memory once for every run of texts, so the runs are long.
-_BYTES_AT_A_TIME = 8 << 20
+_BYTES_AT_A_TIME = 4 << 20
 
 
 @dataclass(frozen=True)

@@ -9,18 +9,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ridelens.llm.arrays import bounded_runs, offsets_of
 from ridelens.llm.words import Words, byte_lengths
 
-#: A worker forgets the words that it has encoded once they take this much memory.
+#: Once the words that a worker has encoded take this much memory, it keeps only those of its current texts.
 MEMORY_BYTES = 64 << 20
 
 # The library's results are bulky, about as much per text as for this many more bytes of it.
 _BYTES_PER_CALL = 256 << 10
 _OVERHEAD_BYTES = 16
 
+# The library has a cost for every text, so new words go to it in lines, each word followed by a marker.
+_WORDS_PER_LINE = 256
+_AFTER_WORD = "\n"
+
 
 class TextEncoder:
     """Encodes whole texts, without added special tokens, truncation or padding."""
@@ -29,11 +33,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    @property
-    def highest_id(self) -> int:
-        """The greatest id that a text can get."""
-        return max(self.tokenizer.get_vocab().values())
+        #: The greatest id that a text can get.
+        self.highest_id: int = max(self.tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
@@ -55,30 +56,27 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer_file: str) -> None:
         super().__init__(tokenizer_file)
-        self._forget()
+        self.tokenizer.add_tokens([AddedToken(_AFTER_WORD, normalized=False)])
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(texts)
-        entries = self._entries_of(words.vocabulary.cast(pa.string()))
-        starts = self._offsets[entries]
-        return words.replaced(self._ids, starts, self._offsets[entries + 1] - starts)
-
-    def _entries_of(self, vocabulary: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MEMORY_BYTES:
-            self._forget()
-        places = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(vocabulary), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
+        ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known["word"], value_set=vocabulary)
+        recalled, old = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), old)
         new_words = vocabulary.take(new)
-        ids, offsets = super().encode(new_words)
-        self._words, self._ids, self._offsets = (
-            pa.concat_arrays([self._words, new_words]),
-            np.concatenate([self._ids, ids]),
-            np.concatenate([self._offsets, len(self._ids) + offsets[1:]]),
-        )
-        return entries
-
-    def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        learned = pa.table({"word": new_words, "ids": self._encode_words(new_words)})
+        self._known = pa.concat_tables([self._known if self._known.nbytes < MEMORY_BYTES else recalled, learned])
+        return pa.concat_tables([recalled, learned])["ids"].combine_chunks().take(np.argsort(np.append(old, new)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        borders = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
+        marked = pc.binary_join_element_wise(words, _AFTER_WORD, "")
+        ids, _ = super().encode(pc.binary_join(pa.ListArray.from_arrays(borders, marked), ""))
+        markers = np.flatnonzero(ids == self.tokenizer.token_to_id(_AFTER_WORD))
+        offsets = np.append(0, markers - np.arange(len(markers))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, markers))

@@ -33,6 +33,11 @@ def encoder():
     return WordEncoder(tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def plain_tokenizer():
+    return Tokenizer.from_file(tokenizer_file())
+
+
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(0)
@@ -92,10 +97,10 @@ def test_costs_are_more_even_than_when_sequences_are_filled_in_turn():
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(parts=st.lists(st.text(max_size=5) | st.sampled_from([*" \n\x1c\x85 ́Σ'", "'s", "<|endoftext|>"])))
-def test_encoding_word_by_word_equals_encoding_the_whole_text(encoder, parts):
+def test_encoding_word_by_word_equals_encoding_the_whole_text(encoder, plain_tokenizer, parts):
     text = "".join(parts)
     ids, _ = encoder.encode(pa.array([text]))
-    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == plain_tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
