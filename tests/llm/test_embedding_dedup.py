@@ -57,13 +57,15 @@ def rows():
     extremes = [centre * 1e300, centre * 1e-300, -centre, centre[:5], centre[:5] * 2]
     vectors = [each.tolist() for each in (*others, *chain, *crowd, *[centre] * 30, *near_misses, *extremes)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
-    labelled = [(each, 1) for each in vectors + unusable] + [(centre.tolist(), label) for label in (2, 2, 3, None, None)]
+    labelled = [(each, 1) for each in vectors + unusable]
+    labelled += [(centre.tolist(), label) for label in (2, 2, 3, None, None)]
     numbered = [(number, *each) for number, each in enumerate(labelled)]
     return [*numbered, numbered[5], (None, *labelled[6]), (None, [1.0, 2.0, 3.0], 1)]
 
 
 def test_groups_equal_those_of_computing_every_cosine(spark, rows):
-    assert in_order(embedding_groups(with_clashing_columns(embeddings(spark, rows)), within="label")) == plain_groups(rows)
+    groups = embedding_groups(with_clashing_columns(embeddings(spark, rows)), within="label")
+    assert in_order(groups) == plain_groups(rows)
 
 
 def test_tiles_of_crowded_buckets_count_every_link_once(spark, as_if_large, rows):

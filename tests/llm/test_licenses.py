@@ -22,7 +22,8 @@ def verdicts(text, scanner=SCANNER):
 def test_every_template_is_found_as_itself_even_in_a_comment():
     for seed, template in enumerate(common_templates()):
         comment = textwrap.indent(textwrap.fill(template.text.upper(), 50), " * ")
-        assert verdicts(f"{prose(seed, 200)}\n/*\n{comment}\n */\n{prose(seed + 1, 200)}") == [(template.license, "", True)]
+        text = f"{prose(seed, 200)}\n/*\n{comment}\n */\n{prose(seed + 1, 200)}"
+        assert verdicts(text) == [(template.license, "", True)]
 
 
 def test_the_template_that_a_block_holds_shrinks_it_most():
@@ -60,7 +61,8 @@ def test_differences_decide_whether_a_notice_is_confirmed(text, expected):
 
 def test_own_templates_need_a_cue():
     templates = [Template("House", "Share this with any friend of the house.")]
-    assert verdicts("PS: share this with any friend of the house", LicenseScanner(templates, "share")) == [("House", "", True)]
+    scanner = LicenseScanner(templates, "share")
+    assert verdicts("PS: share this with any friend of the house", scanner) == [("House", "", True)]
     with pytest.raises(ValueError, match="cue"):
         LicenseScanner(templates)
 

@@ -91,7 +91,8 @@ def test_redaction_replaces_overlapping_spans_and_nothing_else(spark, as_if_larg
 
 
 def test_huge_runs_and_very_many_spans_neither_overflow_nor_crawl(spark):
-    hostile = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "1." * 150_000, "a-" * 150_000 + " 7", "+1" + " (" * 99]
+    hostile = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "1." * 150_000]
+    hostile += ["a-" * 150_000 + " 7", "+1" + " (" * 99]
     texts = [*hostile, "x@" + "a." * 150_000 + "a", "é 10.0.0.1, " * 30_000]
     cleaned = [row.text for row in redact_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
     assert cleaned == [*hostile[:3], "[IP]." * 37_500, *hostile[4:], "[EMAIL]", "é [IP], " * 30_000]

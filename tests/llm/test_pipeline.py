@@ -72,7 +72,8 @@ def test_every_stage_takes_an_empty_table(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "folds"), [(queries.toxicity_scores, "toxic", 1, 3), (queries.quality_scores, "quality", 0, 5)]
+    ("query", "label", "fold", "folds"),
+    [(queries.toxicity_scores, "toxic", 1, 3), (queries.quality_scores, "quality", 0, 5)],
 )
 def test_classifiers_hold_on_generated_documents_that_they_have_not_seen(spark, data_root, query, label, fold, folds):
     tables = str(data_root / "sf0.1")

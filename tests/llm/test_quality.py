@@ -51,7 +51,8 @@ def test_the_risk_is_the_true_one_when_the_prior_is_right_and_never_negative():
 @pytest.mark.parametrize("prior", [0.6, 0.7])
 def test_no_nearby_model_has_a_lower_risk(prior):
     chance = np.random.default_rng(1)
-    features = np.column_stack([chance.normal(np.repeat([1.5, -1.5], [900, 400])[:, None], 1, (1300, 2)), np.ones(1300)])
+    means = np.repeat([1.5, -1.5], [900, 400])[:, None]
+    features = np.column_stack([chance.normal(means, 1, (1300, 2)), np.ones(1300)])
     risk = NonNegativeRisk(features[:300], partial(Loss.of, features[300:]), prior, ridge=1e-3)
     best = risk.minimise(np.zeros(3), max_steps=300, tolerance=1e-10)
     nearby = [total_risk(*risk.parts(best + step)) for step in chance.normal(0, 0.1, (200, 3))]

@@ -37,7 +37,8 @@ def test_neighbours_scatter_over_a_huge_range():
 def test_each_slot_holds_the_row_that_the_inverse_names(spark):
     sharded = shuffle_into_shards(documents(spark, ROWS), shards=7, seed=5).orderBy("row_number").collect()
     assert in_order(row[:2] for row in sharded) == in_order(ROWS)
-    assert [row.doc_id for row in sharded] == sorted((key for key, _ in ROWS), key=lambda key: -1 if key is None else key)
+    nulls_first = sorted((key for key, _ in ROWS), key=lambda key: -1 if key is None else key)
+    assert [row.doc_id for row in sharded] == nulls_first
     positions = [row.slot * 7 + row.shard for row in sharded]
     assert Permutation(len(ROWS), 5).number_at(positions).tolist() == list(range(len(ROWS)))
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from ridelens.llm import simhash
 from ridelens.llm.simhash import Ring, drop_near_duplicates, simhash_groups
-from tests.llm.corpora import ascii_words, documents, in_order, least_reachable, prose, with_clashing_columns, with_odd_rows
+from tests.llm.corpora import (
+    ascii_words,
+    documents,
+    in_order,
+    least_reachable,
+    prose,
+    with_clashing_columns,
+    with_odd_rows,
+)
 
 
 def plain_fingerprint(text):

@@ -19,8 +19,8 @@ INSULTS = ["blarg", "snorf", "Grubwit"]
 
 
 def abusive(seed, words=80):
-    chance = random.Random(seed)
-    return " ".join(chance.choice(INSULTS) + "!" if i % 25 == 7 else w for i, w in enumerate(prose(seed, words).split()))
+    chance, plain = random.Random(seed), prose(seed, words).split()
+    return " ".join(chance.choice(INSULTS) + "!" if place % 25 == 7 else word for place, word in enumerate(plain))
 
 
 def labels(spark, rows):
