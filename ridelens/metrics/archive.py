@@ -62,8 +62,8 @@ class Archive:
         """The metric's final rows, with the ``metricvalue`` and the columns that describe it."""
         match metric:
             case Metric.PASSENGERS_PER_ROUTE:
-                per_route = self._by("route_id").select("route_id", "total_passengers", "last_seq", "last_ts")
-                return totals.with_last_route(per_route.toDF("route_id", "total_passengers", "seq", "ts"), self.route_log)
+                sums = self._by("route_id").select("route_id", "total_passengers", "last_seq", "last_ts")
+                return totals.with_last_route(sums.toDF("route_id", "total_passengers", "seq", "ts"), self.route_log)
             case Metric.AVAILABLE_SEATS:
                 return announced_routes(self.route_log)
             case Metric.OCCUPANCY_PER_TRIP:

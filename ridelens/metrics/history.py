@@ -88,7 +88,8 @@ def least_occupied_route_history(
     rated, count = (room or lasting_room(trips.sparkSession)).counted(typed)
     # The routes' types may be spread quite unlike the trips' copies of them, so they get a sample of their own.
     sample = Sample.draw(rated, [["transport_type"]], ["seq"], count)
-    timeline = Timeline.of(rated, ["transport_type"], like=sample).running(leader=lowest(_entry("occupancy", "msg_key")))
+    emptiest = lowest(_entry("occupancy", "msg_key"))
+    timeline = Timeline.of(rated, ["transport_type"], like=sample).running(leader=emptiest)
     return timeline.rows.select(
         "seq",
         "transport_type",

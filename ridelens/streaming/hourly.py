@@ -35,7 +35,8 @@ class HourlyTripCounts(StreamJob):
 
     def updates(self) -> DataFrame:
         typed = hourly.typed_trips(self.follow(self.trips, TRIPS)).withColumn("ts", shifted("ts", _CLOCK_SHIFT))
-        usage = hourly.usage_per_type(typed.withWatermark("ts", f"{hourly.GRACE_HOURS} hours"), F.window("ts", "1 hour"))
+        watermarked = typed.withWatermark("ts", f"{hourly.GRACE_HOURS} hours")
+        usage = hourly.usage_per_type(watermarked, F.window("ts", "1 hour"))
         return usage.withColumn("hour_start", shifted("window.start", -_CLOCK_SHIFT)).drop("window")
 
     def store(self, batch: DataFrame, commit: str) -> None:

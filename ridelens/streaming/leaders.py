@@ -125,7 +125,8 @@ def _best_per_route(trips: DataFrame, versions: DataFrame) -> DataFrame:
     """Trips without a known type count as one more type, so a route that has only those still gets its row."""
     typed = with_route(trips, versions, ["transport_type"]).select(*trips.columns, "route.transport_type")
     best = first_per_key(typed, ["msg_key", "transport_type"], "occupancy", "seq")
-    return best.groupBy("msg_key").agg(F.collect_list(F.struct("seq", "ts", "occupancy", "transport_type")).alias("best"))
+    entry = F.struct("seq", "ts", "occupancy", "transport_type")
+    return best.groupBy("msg_key").agg(F.collect_list(entry).alias("best"))
 
 
 def _as_trips(per_route: DataFrame) -> DataFrame:

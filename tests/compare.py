@@ -58,7 +58,8 @@ def records_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
     def so_far() -> int:
         context.listenerBus().waitUntilEmpty()
-        jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+        job_ids = range(first_job, context.dagScheduler().numTotalJobs())
+        jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids)
         stages = {stage for job in jobs if job for stage in job.stageIds}
         return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 

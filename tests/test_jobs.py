@@ -96,7 +96,8 @@ def test_a_straggling_request_is_applied_or_rejected_with_a_reason(spark, tmp_pa
     places = input_paths(str(tmp_path), "route_catalog", "route_requests") | {"output": str(tmp_path / "out")}
     routes.route_catalog_service(spark, **places)
     write_tables(tmp_path, route_requests=[request(seq, "PUT", path_id=seq, capacity=1) for seq in (3, 7)])
-    assert rows_of(routes.route_catalog_service(spark, **places), "id", "capacity", "last_seq") == [(3, 1, 3), (7, 50, 10)]
+    saved = routes.route_catalog_service(spark, **places)
+    assert rows_of(saved, "id", "capacity", "last_seq") == [(3, 1, 3), (7, 50, 10)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejects"), "seq", "reason") == [(7, "superseded")]
 
 
@@ -141,7 +142,8 @@ def test_a_stopped_backfill_is_completed_without_doubles(spark, tmp_path, odd_fo
         metrics.metrics_backfill(spark, **places)
     history = metrics.metrics_backfill(spark, **places)
     assert_matches_sql(history, "metrics_backfill", odd_folder)
-    current = dict(rows_of(latest_metric_values(MetricsTable(spark, str(tmp_path)).read()), "metrictype", "metricvalue"))
+    latest = latest_metric_values(MetricsTable(spark, str(tmp_path)).read())
+    current = dict(rows_of(latest, "metrictype", "metricvalue"))
     for each, query in [(Metric.TOTAL_CAPACITY, "total_seating_capacity"), (Metric.TOTAL_OCCUPANCY, "total_occupancy")]:
         assert [(current[each.value],)] == rows_of(run_sql(odd_folder, query), "metricvalue")
     metrics.all_metrics(spark, **places)
@@ -154,7 +156,8 @@ def test_a_stopped_backfill_is_completed_without_doubles(spark, tmp_path, odd_fo
 @pytest.mark.parametrize("job", [metrics.all_metrics, metrics.raw_results])
 def test_all_thirteen_metrics_take_at_most_eight_scans_of_the_trips(spark, tmp_path, job):
     trips = [trip(seq, route_id=str(seq % 5), current_passengers=seq % 50) for seq in range(20_000)]
-    write_tables(tmp_path, trips=[*trips, trip(-1, ts=at("12:00"), current_passengers=-1)], route_log=[route_record(1, 1)])
+    negative = trip(-1, ts=at("12:00"), current_passengers=-1)
+    write_tables(tmp_path, trips=[*trips, negative], route_log=[route_record(1, 1)])
     with records_read(spark) as read:
         job(spark, **input_paths(str(tmp_path), "trips", "route_log"), output=f"{tmp_path}/out", run_id="one")
     assert len(trips) < read() < 8.1 * len(trips)
@@ -176,7 +179,8 @@ def test_envelopes_are_written_to_the_results_topic(spark, tmp_path, odd_folder)
 
 
 def test_the_change_feed_is_written_to_its_topic(spark, tmp_path, odd_folder):
-    feed = routes.route_change_feed(spark, **input_paths(str(odd_folder), "route_log"), output=str(tmp_path), run_id="one")
+    inputs = input_paths(str(odd_folder), "route_log")
+    feed = routes.route_change_feed(spark, **inputs, output=str(tmp_path), run_id="one")
     sent = decode_routes(open_topic(spark, str(tmp_path)).read()).where("msg_key = CAST(id AS STRING)")
     assert rows_of(sent, "seq", *ROUTE.names) == rows_of(feed, "seq", *ROUTE.names) != []
 

@@ -19,7 +19,9 @@ def test_requests_that_guess_ids_are_answered_as_if_one_by_one(feed, tmp_path):
         return chance.choice([None, -1, seq // 4 + chance.randint(-5, 15)] + [seq // 3] * 3)
 
     verbs = chance.choices(["POST", "POST", "PUT", "GET"], k=600)
-    requests = [request(seq, verb, path_id=guess(seq), body_id=guess(seq), capacity=seq % 2) for seq, verb in enumerate(verbs)]
+    requests = [
+        request(seq, verb, path_id=guess(seq), body_id=guess(seq), capacity=seq % 2) for seq, verb in enumerate(verbs)
+    ]
     job = feed(CatalogService, route_catalog=[], route_requests=requests)
     result = job.catch_up()
     assert_matches_sql(result, "stream_route_catalog", tmp_path)
@@ -40,7 +42,8 @@ def test_the_metrics_service_follows_the_routes_topic_in_bounded_batches(spark,
         checkpoint=f"{tmp_path}/live_checkpoint",
         files_per_batch=1,
     )
-    results = {name: (key, value) for name, key, value in rows_of(service.catch_up(), "metrictype", "msg_key", "msg_value")}
+    published = rows_of(service.catch_up(), "metrictype", "msg_key", "msg_value")
+    results = {name: (key, value) for name, key, value in published}
     assert len(results) == 13
     assert results[Metric.LEAST_OCCUPIED_ROUTE.value] == ("Tram", '{"key":"8","value":50.0}')
     leads = KeyedTopics(spark, f"{tmp_path}/live/keyed").topic(Metric.PASSENGER_WITH_MOST_TRIPS).read()

@@ -78,7 +78,8 @@ def assert_keyed_results_equal_batch(spark, result, folder) -> None:
     with scratch_room(spark) as room:
         trips = room.keep(records.accepted_trips(records.decode_trips(trip_messages)))
         route_log = room.keep(records.accepted_routes(records.decode_routes(route_messages)))
-        whole, on_time = (Archive.scan(each, route_log, room) for each in (trips, trips.join(late_data(trips), "seq", "anti")))
+        punctual = trips.join(late_data(trips), "seq", "anti")
+        whole, on_time = (Archive.scan(each, route_log, room) for each in (trips, punctual))
         parts = [listed(metric, keyed_results(metric, on_time if metric in PER_HOUR else whole)) for metric in Metric]
         assert_rows(result, [row for part in parts for row in rows_of(part)])
 
