@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import row_of_values
 from ridelens.llm.frames import look_up
 from ridelens.operators.graph import component_labels
-from ridelens.operators.skew import salted_join
+from ridelens.operators.skew import SLICE, Sample, Slices, salted_join
 from ridelens.workspace import Room
 
 _ONLY_BLOCK, _FIRST_BLOCK, _SECOND_BLOCK = 0, 1, 2
@@ -41,14 +41,27 @@ class Tiles:
 
 def with_block_counts(entries: DataFrame, keys: list[str], block_rows: int, room: Room) -> DataFrame:
     """Add ``blocks``: into how many an entry's bucket must be dealt for each to have about ``block_rows`` at most."""
-    crowded, count = room.counted(bucket_blocks(entries, keys, block_rows, smallest=block_rows + 1))
+    sizes = entries.groupBy(*keys).count().where(F.col("count") > block_rows)
+    crowded, count = room.counted(sizes.select(*keys, F.ceil(F.col("count") / block_rows).alias("blocks")))
     return look_up(entries, crowded, count, keys).fillna({"blocks": 1})
 
 
-def bucket_blocks(entries: DataFrame, keys: list[str], block_rows: int, smallest: int) -> DataFrame:
-    """The buckets that have at least ``smallest`` entries, with the ``blocks`` that they need."""
-    sizes = entries.groupBy(*keys).count().where(F.col("count") >= smallest)
-    return sizes.select(*keys, F.ceil(F.col("count") / block_rows).alias("blocks"))
+def in_new_company(entries: DataFrame, entry_count: int, block_rows: int, room: Room) -> DataFrame:
+    """The entries of a ``node`` in a ``bucket`` that can yield a new pair, with the ``blocks`` of that bucket.
+
+    A bucket yields none if it has one node, or the very same nodes as a lesser bucket. Most have one, so all entries
+    are shuffled only once, to find those out. A hot bucket goes through that step in slices.
+    """
+    slices = Slices.plan(Sample.draw(entries, [["bucket"]], ["node"], entry_count), ["bucket"], ["node"])
+    has_company = (F.count("*").over(Window.partitionBy("bucket", SLICE)) > 1) | slices.is_split()
+    marked = slices.assign(entries).select("node", "bucket", has_company.alias("has_company"))
+    shared, shared_count = room.counted(marked.where("has_company").drop("has_company"))
+
+    members = {"size": F.count("*"), "least": F.min("node"), "digest": F.bit_xor(F.xxhash64("node"))}
+    buckets = shared.groupBy("bucket").agg(*[column.alias(name) for name, column in members.items()])
+    firsts = buckets.groupBy(*members).agg(F.min("bucket").alias("bucket"))
+    blocks = firsts.select("bucket", F.ceil(F.col("size") / block_rows).alias("blocks"))
+    return salted_join(shared, blocks, ["bucket"], row_count=shared_count)
 
 
 def compare_in_tiles(

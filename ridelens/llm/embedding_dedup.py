@@ -4,8 +4,8 @@ Between unit vectors a cosine is a distance. A hash function projects a vector o
 it at random and cuts the line into cells; a table's bucket is the tuple of several such cells. Vectors that
 share a bucket in any table are candidates, and a link needs their exact cosine.
 
-Identical vectors are compared as one. Buckets are formed from ids alone, and a vector travels only to those
-in which it has company.
+Identical vectors are compared as one. Buckets are formed from ids and short keys alone, and a vector travels only
+to those in which it has new company. It travels without its keys, which are cheaper to compute again than to send.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import bounded_runs, scramble
-from ridelens.llm.buckets import Tiles, bucket_blocks, compare_in_tiles, least_ids
+from ridelens.llm.arrays import bounded_runs, followed_by, scramble
+from ridelens.llm.buckets import Tiles, compare_in_tiles, in_new_company, least_ids
 from ridelens.operators.forest import merge_roots
 from ridelens.operators.picks import union_all
 from ridelens.operators.skew import salted_join
@@ -34,15 +34,23 @@ CHANCE_MEETINGS = 0.05
 
 _VALUES_AT_A_TIME = 1 << 20
 _NARROWEST_RADIUS = 1e-3
+# A key has this many more bits than it takes to number the vectors. Keys that collide only add candidates.
+_SPARE_KEY_BITS = 7
+# Sums of products of multiples of this step are exact, so a vector gets the same keys in any batch and on any machine.
+_GRID_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
 class StableHashing:
-    """``tables`` buckets per vector, each from ``projections`` cells of the given ``width``."""
+    """``tables`` buckets per vector, each from ``projections`` cells of the given ``width``.
+
+    A bucket is the number of its table, followed by ``key_bits`` bits of a hash of the cells.
+    """
 
     tables: int
     projections: int
     width: float
+    key_bits: int
     seed: int
 
     @classmethod
@@ -53,27 +61,34 @@ class StableHashing:
         unrelated = _same_cell_chance(width / math.sqrt(2))
         projections = math.ceil(math.log(CHANCE_MEETINGS / max(vector_count, 1)) / math.log(unrelated))
         per_table = _same_cell_chance(CELL_WIDTH) ** projections
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-per_table)), projections, width, seed)
-
-    def buckets(self, vector: str) -> Column:
-        """The array of a usable vector's bucket in each table."""
-
-        def buckets_of(vectors: pa.Array) -> pa.Array:
-            found = np.empty((len(vectors), self.tables), np.int64)
-            for rows, matrix in _matrices(vectors):
-                found[rows] = self._hash(_unit_rows(matrix))
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-per_table))
+        return cls(tables, projections, width, vector_count.bit_length() + _SPARE_KEY_BITS, seed)
+
+    def buckets(self, vectors: pa.Array, scopes: pa.Array) -> np.ndarray:
+        """Each usable vector's bucket in each table. Its scope, given as a hash, is part of the key."""
+        cells = np.empty((len(vectors), self.tables), np.int64)
+        for rows, matrix in _matrices(vectors):
+            cells[rows] = self._cell_hashes(_unit_rows(matrix))
+        keys = followed_by(scopes.to_numpy().view(np.uint64)[:, None], cells.view(np.uint64)) >> (64 - self.key_bits)
+        return np.arange(self.tables) << self.key_bits | keys.view(np.int64)
+
+    def bucket_array(self, vector: str, scope: str) -> Column:
+        """The :meth:`buckets` of each row."""
+
+        def listed(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
+            found = self.buckets(vectors, scopes)
             return pa.FixedSizeListArray.from_arrays(found.ravel(), self.tables).cast(pa.list_(pa.int64()))
 
-        return F.arrow_udf(buckets_of, "array<long>")(vector)
+        return F.arrow_udf(listed, "array<long>")(vector, scope)
 
-    def _hash(self, units: np.ndarray) -> np.ndarray:
+    def _cell_hashes(self, units: np.ndarray) -> np.ndarray:
         functions = self.tables * self.projections
         chance = np.random.default_rng([self.seed, units.shape[1]])
-        directions = chance.standard_normal((units.shape[1], functions)) / self.width
+        directions = _on_grid(chance.standard_normal((units.shape[1], functions)))
         shifts, weights = chance.random(functions), scramble(np.arange(functions, dtype=np.uint64)).view(np.int64)
         parts = []
         for run in bounded_runs(np.full(len(units), functions), _VALUES_AT_A_TIME):
-            cells = np.floor(units[run] @ directions + shifts).astype(np.int64)
+            cells = np.floor(_on_grid(units[run]) @ directions / self.width + shifts).astype(np.int64)
             parts.append((cells * weights).reshape(-1, self.tables, self.projections).sum(axis=2))
         return np.concatenate(parts)
 
@@ -114,9 +129,10 @@ def embedding_groups(
     row_count = embeddings.count()
     hashing = StableHashing.tuned(threshold, recall, row_count, seed)
     with scratch_room(spark) as room:
-        added = {"node": F.monotonically_increasing_id(), "buckets": hashing.buckets("vector")}
-        points, point_count = room.counted(distinct.withColumns(added))
-        forests = room.keep(_forests(points, point_count * hashing.tables, threshold, block_rows))
+        points, point_count = room.counted(distinct.withColumn("node", F.monotonically_increasing_id()))
+        entries = points.select("node", F.explode(hashing.bucket_array("vector", "scope")).alias("bucket"))
+        candidates = in_new_company(entries, point_count * hashing.tables, block_rows, room)
+        forests = room.keep(_forests(candidates, points, hashing, threshold))
         grouped = lasting_room(spark).keep(_summaries(points, forests, room))
     component = F.coalesce("component_id", "id")
     return salted_join(rows.select("id", "identity"), grouped, ["identity"], "left", row_count).select(
@@ -140,20 +156,15 @@ def _identity() -> Column:
     return F.struct(*[F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")])
 
 
-def _forests(points: DataFrame, entry_count: int, threshold: float, block_rows: int) -> DataFrame:
+def _forests(candidates: DataFrame, points: DataFrame, hashing: StableHashing, threshold: float) -> DataFrame:
     """Rows of a linked node ``src``, a node ``dst`` that it can reach, and some of its ``links``."""
-    keys = ["table", "bucket"]
-    entries = points.select("node", "scope", F.posexplode("buckets").alias("table", "cells"))
-    entries = entries.select("node", "table", F.xxhash64("scope", "cells").alias("bucket"))
-    shared = salted_join(entries, bucket_blocks(entries, keys, block_rows, smallest=2), keys, row_count=entry_count)
-    loaded = shared.join(points, "node").select(
-        *shared.columns,
-        "copies",
-        "vector",
-        F.size("vector").alias("length"),
-        F.slice("buckets", 1, F.col("table")).alias("earlier"),
+    loaded = candidates.join(points.select("node", "copies", "scope", "vector"), "node")
+    return compare_in_tiles(
+        loaded.withColumn("length", F.size("vector")),
+        ["bucket", "scope", "length"],
+        partial(_forest, hashing, threshold),
+        "src long, dst long, links long",
     )
-    return compare_in_tiles(loaded, [*keys, "length"], partial(_forest, threshold), "src long, dst long, links long")
 
 
 def _summaries(points: DataFrame, forests: DataFrame, room: Room) -> DataFrame:
@@ -168,28 +179,31 @@ def _summaries(points: DataFrame, forests: DataFrame, room: Room) -> DataFrame:
     return totals.join(points.select("node", "identity"), "node").drop("node")
 
 
-def _forest(threshold: float, tiles: Tiles) -> pa.RecordBatch:
+def _forest(hashing: StableHashing, threshold: float, tiles: Tiles) -> pa.RecordBatch:
     nodes, codes = np.unique(tiles.rows["node"].to_numpy(), return_inverse=True)
     copies = tiles.rows["copies"].to_numpy()
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for left, right in _new_links(tiles, threshold):
+    for left, right in _new_links(tiles, hashing, threshold):
         np.add.at(links, codes[left], copies[right])
         np.add.at(links, codes[right], copies[left])
         roots = merge_roots(roots, codes[left], codes[right])
     return pa.record_batch({"src": nodes, "dst": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _new_links(tiles: Tiles, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _new_links(tiles: Tiles, hashing: StableHashing, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tile by tile, the rows that link and share no earlier table's bucket. So each link is found only once."""
     first, count = tiles.partners()
-    vectors, earlier = _Ragged(tiles.rows["vector"]), _Ragged(tiles.rows["earlier"])
+    vectors = tiles.rows["vector"]
+    values, offsets = vectors.values.to_numpy(), vectors.offsets.to_numpy()
+    all_buckets = hashing.buckets(vectors, tiles.rows["scope"])
+    tables = tiles.rows["bucket"].to_numpy() >> hashing.key_bits
     for start, end in zip(tiles.offsets, tiles.offsets[1:]):
-        units = _unit_rows(vectors.matrix(start, end))
+        units = _unit_rows(values[offsets[start] : offsets[end]].reshape(end - start, -1))
         askers, skipped = np.count_nonzero(count[start:end]), first[start] - start
         left, right = np.nonzero(units[:askers] @ units[skipped:].T >= threshold)
         right += skipped
         left, right = left[left < right], right[left < right]
-        for buckets in earlier.matrix(start, end).T:
+        for buckets in all_buckets[start:end, : tables[start]].T:
             if not len(left):
                 break
             apart = buckets[left] != buckets[right]
@@ -198,16 +212,6 @@ def _new_links(tiles: Tiles, threshold: float) -> Iterator[tuple[np.ndarray, np.
             yield start + left, start + right
 
 
-class _Ragged:
-    """A list column from which rows of equal length are cut as a matrix."""
-
-    def __init__(self, lists: pa.Array) -> None:
-        self.values, self.offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-
-    def matrix(self, start: int, end: int) -> np.ndarray:
-        return self.values[self.offsets[start] : self.offsets[end]].reshape(end - start, -1)
-
-
 def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, which of the vectors have it, and those as a matrix."""
     lengths = vectors.value_lengths().to_numpy()
@@ -222,6 +226,10 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRID_STEP) * _GRID_STEP
+
+
 def _same_cell_chance(ratio: float) -> float:
     """The chance that one projection puts two vectors in the same cell, if its width is ``ratio`` distances."""
     return math.erf(ratio / math.sqrt(2)) + 2 * math.expm1(-(ratio**2) / 2) / (math.sqrt(2 * math.pi) * ratio)

@@ -7,10 +7,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ridelens.llm import embedding_dedup
+from ridelens.llm.buckets import in_new_company
 from ridelens.llm.embedding_dedup import StableHashing, embedding_groups
+from ridelens.workspace import scratch_room
 from tests.llm.corpora import in_order, least_reachable, with_clashing_columns
 
 DIMENSIONS = 24
@@ -72,6 +76,28 @@ def test_tiles_of_crowded_buckets_count_every_link_once(spark, as_if_large, rows
     assert in_order(embedding_groups(embeddings(spark, rows), within="label", block_rows=8)) == plain_groups(rows)
 
 
+def test_colliding_keys_neither_repeat_a_link_nor_cross_labels(spark, monkeypatch, rows):
+    monkeypatch.setattr(embedding_dedup, "_SPARE_KEY_BITS", 1 - len(rows).bit_length())
+    assert in_order(embedding_groups(embeddings(spark, rows), within="label")) == plain_groups(rows)
+
+
+def test_a_vector_has_the_same_buckets_alone_as_in_a_batch():
+    hashing = StableHashing.tuned(0.98, 0.999, 10**6, seed=0)
+    vectors = pa.array(np.random.default_rng(2).standard_normal((50, DIMENSIONS)).tolist())
+    scopes = pa.array(range(50))
+    alone = [hashing.buckets(vectors[row : row + 1], scopes[row : row + 1]) for row in range(50)]
+    assert np.array_equal(np.vstack(alone), hashing.buckets(vectors, scopes))
+
+
+def test_only_buckets_with_new_company_are_compared_and_a_hot_one_stays_whole(spark):
+    members = {1: [7], 2: [7, 8], 3: [8, 7], 4: [7, 8, 9], 5: range(3000), 6: range(3000)}
+    entries = [(node, bucket) for bucket, nodes in members.items() for node in nodes]
+    expected = [(node, bucket, blocks) for bucket, blocks in {2: 1, 4: 1, 5: 30}.items() for node in members[bucket]]
+    with scratch_room(spark) as room:
+        found = in_new_company(spark.createDataFrame(entries, "node long, bucket long"), len(entries), 100, room)
+        assert in_order(found.select("node", "bucket", "blocks")) == in_order(expected)
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     chance = np.random.default_rng(1)
     firsts = [each / np.linalg.norm(each) for each in chance.standard_normal((1000, DIMENSIONS))]
