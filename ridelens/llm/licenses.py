@@ -2,8 +2,11 @@
 
 The text around cue words forms candidate blocks. A block is compressed alone, and then once with each template as
 a raw Zstandard dictionary: the more of a template it holds, the more that template shrinks it. The templates are
-ranked by this reduction, and the winners are aligned with the block word by word. That gives the notice's place
-and its exact differences in wording, which decide whether it really grants the template's license.
+ranked by this reduction and aligned with the block word by word. That gives the notice's place and its exact
+differences in wording, which decide whether it really grants the template's license.
+
+The reduction only orders the templates, since the prose around a short notice can cancel the few bytes that it
+saves. A template is left out only if the block lacks more of its words than may differ.
 """
 
 from __future__ import annotations
@@ -54,7 +57,6 @@ class LicenseScanner:
 
     templates: Sequence[Template] = tuple(common_templates())
     cues: str = CUES
-    min_reduction: float = 0.1
     min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
@@ -77,11 +79,12 @@ class LicenseScanner:
         return sorted(chosen, key=lambda notice: notice.start)
 
     def ranking(self, words: Sequence[str]) -> list[tuple[float, _Wording]]:
-        """The templates that shrink a block of these words enough, from the greatest reduction to the least."""
-        block = " ".join(words).encode()
+        """All templates that a block of these words can hold, from the greatest reduction to the least."""
+        block, present = " ".join(words).encode(), set(words)
+        possible = [each for each in self._wordings if sum(word not in present for word in each.words) <= each.allowed]
         alone = len(self._compressor.compress(block))
-        reductions = [((alone - len(each.compressor.compress(block))) / each.size, each) for each in self._wordings]
-        return sorted((each for each in reductions if each[0] >= self.min_reduction), key=lambda each: -each[0])
+        reductions = [((alone - len(each.compressor.compress(block))) / each.size, each) for each in possible]
+        return sorted(reductions, key=lambda each: -each[0])
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """Stretches around the cues. A long one is cut into overlapping blocks, so that each notice is whole in one."""
@@ -95,13 +98,12 @@ class LicenseScanner:
             yield from ((low, min(low + 2 * step, end)) for low in range(start, max(end - step, start + 1), step))
 
     def _matches(self, text: str, start: int, end: int) -> Iterator[tuple[int, Notice]]:
-        """Every close match of a winning template in the block, after the words that it gets right less wrong."""
+        """Every close match of a template in the block, after the words that it gets right less wrong."""
         tokens = list(_WORD.finditer(text, start, end))
         words = [_normal_form(token[0]) for token in tokens]
         for reduction, wording in self.ranking(words):
             size = len(wording.words)
-            allowed = int(round(size * (1 - self.min_similarity), 9))
-            for first, beyond, edits, differences in _alignments(wording.words, words, allowed):
+            for first, beyond, edits, differences in _alignments(wording.words, words, wording.allowed):
                 low, high = tokens[first].start(), tokens[beyond - 1].end()
                 if negation := _NEGATED.search(text, max(low - _NEGATION_REACH, 0), low):
                     low, differences = negation.start(), [f"+{negation[1].lower()}", *differences]
@@ -111,7 +113,7 @@ class LicenseScanner:
 
     @cached_property
     def _wordings(self) -> list[_Wording]:
-        return [_Wording(each) for each in self.templates]
+        return [_Wording(each, self.min_similarity) for each in self.templates]
 
     @cached_property
     def _compressor(self) -> zstandard.ZstdCompressor:
@@ -144,10 +146,11 @@ def scan_licenses(
 
 
 class _Wording:
-    """A template's words, and a compressor that has them as its dictionary."""
+    """A template's words, how many edits are allowed in them, and a compressor that has them as its dictionary."""
 
-    def __init__(self, template: Template) -> None:
+    def __init__(self, template: Template, min_similarity: float) -> None:
         self.license, self.words = template.license, _words_of(template.text)
+        self.allowed = int(round(len(self.words) * (1 - min_similarity), 9))
         spelled = f" {' '.join(self.words)} ".encode()
         # Zstandard does not index the last eight bytes of a dictionary, so those are padding.
         dictionary = zstandard.ZstdCompressionDict(spelled + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -159,8 +162,6 @@ def _alignments(template: list[str], words: list[str], allowed: int) -> Iterator
 
     Each is its first word, the word beyond its last, the edit distance and the differences.
     """
-    if sum(word not in words for word in template) > allowed:
-        return
     spelled, steps = np.array(words, object), np.arange(len(words) + 1)
     costs = np.zeros((len(template) + 1, len(words) + 1), np.int32)
     for row, word in enumerate(template, start=1):

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import textwrap
-from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from ridelens.llm.license_templates import Template, common_templates
@@ -15,6 +15,15 @@ SCANNER = LicenseScanner()
 MIT_NOTICE = max((each.text for each in common_templates() if each.license == "MIT"), key=len)
 
 
+class UnrankedScanner(LicenseScanner):
+    """Aligns every template with every block."""
+
+    def ranking(self, words):
+        block = " ".join(words).encode()
+        alone = len(self._compressor.compress(block))
+        return [((alone - len(each.compressor.compress(block))) / each.size, each) for each in self._wordings]
+
+
 def verdicts(text, scanner=SCANNER):
     return [(each.license, " ".join(each.differences), each.confirmed) for each in scanner.notices(text)]
 
@@ -33,7 +42,7 @@ def test_the_template_that_a_block_holds_shrinks_it_most():
 
 
 def test_ranking_discards_nothing_that_aligning_every_template_would_find():
-    unranked = replace(SCANNER, min_reduction=-100.0)
+    unranked = UnrankedScanner()
     for seed, template in enumerate(common_templates()):
         words = template.text.split()
         words[seed % len(words)] = "altered"
@@ -41,6 +50,31 @@ def test_ranking_discards_nothing_that_aligning_every_template_would_find():
         assert verdicts(text) == verdicts(text, unranked)
 
 
+def test_every_license_line_of_the_documents_is_found(data_root):
+    lines = {
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    }
+    table = pq.read_table(data_root / "sf0.1" / "documents.parquet")
+    ids, texts = table["doc_id"].to_pylist(), table["text"].combine_chunks().fill_null("")
+    found = {doc_id: [each.license for each in notices] for doc_id, notices in zip(ids, SCANNER.scan(texts))}
+    assert found[2193] == ["MIT"]
+    for doc_id, text in zip(ids, texts.to_pylist()):
+        assert found[doc_id] == [lines[line] for line in text.split("\n") if line in lines]
+
+
+def test_short_templates_are_kept_however_little_they_save_among_other_words(data_root):
+    texts = pq.read_table(data_root / "sf0.1" / "documents.parquet")["text"].drop_null().to_pylist()
+    contexts = [text.lower().split()[:140] for text in texts[:2000]]
+    for template in (each for each in common_templates() if len(each.text) <= 40):
+        scanner = LicenseScanner([template])
+        words = scanner._wordings[0].words
+        assert all(scanner.ranking([*around[:70], *words, *around[70:]]) for around in contexts), template
+
+
 # These notices are made up, some by corrupting a real one.
 @pytest.mark.parametrize(
     ("text", "expected"),
