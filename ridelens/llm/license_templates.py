@@ -12,7 +12,7 @@ class Template(NamedTuple):
     text: str
 
 
-#: An RE2 pattern, in any case, of which every notice has a match.
+#: An RE2 pattern, in any case, of which every template has a match. The scanner adds phrases from their wording.
 CUES = r"licen[cs]|copyright|rights reserved|permission|redistribut|public domain"
 
 #: Words that change what a notice means, besides numbers and the words of the licenses' identifiers.

@@ -7,14 +7,19 @@ differences in wording, which decide whether it really grants the template's lic
 
 The reduction only orders the templates, since the prose around a short notice can cancel the few bytes that it
 saves. A template is left out only if the block lacks more of its words than may differ.
+
+A reworded notice may have lost its cue words. Each template is therefore split into one phrase more than it allows
+edits. Every close match leaves one of them whole, and the text around these phrases forms blocks too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +35,8 @@ _LEVEL = 9
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _NEGATED = re.compile(r"\b(not|never) +\Z", re.IGNORECASE)
 _NEGATION_REACH = 16
+# Matches at least all that can stand between the normal forms of two words, a version's trailing zero included.
+_GAP = "[^a-z1-9]*"
 
 
 class Notice(NamedTuple):
@@ -65,7 +72,7 @@ class LicenseScanner:
 
     def scan(self, texts: pa.Array) -> list[list[Notice]]:
         """The notices of each text."""
-        has_cue = pc.match_substring_regex(texts, self.cues, ignore_case=True).to_pylist()
+        has_cue = pc.match_substring_regex(texts, self._cue_or_phrase, ignore_case=True).to_pylist()
         return [self.notices(text.as_py()) if is_candidate else [] for text, is_candidate in zip(texts, has_cue)]
 
     def notices(self, text: str) -> list[Notice]:
@@ -87,15 +94,29 @@ class LicenseScanner:
         return sorted(reductions, key=lambda each: -each[0])
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """Stretches around the cues. A long one is cut into overlapping blocks, so that each notice is whole in one."""
-        stretches: list[list[int]] = []
-        for cue in re.finditer(self.cues, text, re.IGNORECASE):
-            if not stretches or cue.start() - self._margin > stretches[-1][1]:
-                stretches.append([max(cue.start() - self._margin, 0), 0])
-            stretches[-1][1] = cue.end() + self._margin
+        """The stretches to search. A long one is cut into overlapping blocks, so that each notice is whole in one."""
+        starts = [*(token.start() for token in _WORD.finditer(text)), len(text)]
         step = 2 * max(self._margin, *(each.size for each in self._wordings))
-        for start, end in stretches:
-            yield from ((low, min(low + 2 * step, end)) for low in range(start, max(end - step, start + 1), step))
+        reach = max(each.reach for each in self._wordings)
+        for start, end in self._stretches(text, starts):
+            for low in range(start, max(end - step, start + 1), step):
+                beyond_notices = starts[min(bisect_left(starts, low + step) + reach, len(starts) - 1)]
+                yield low, min(max(low + 2 * step, beyond_notices), end)
+
+    def _stretches(self, text: str, starts: list[int]) -> list[list[int]]:
+        """The surroundings of the cues and phrases, merged. ``starts`` has each word's start, then the text's end."""
+        cues, words = re.finditer(self.cues, text, re.IGNORECASE), _words_of(text)
+        around = [(max(cue.start() - self._margin, 0), cue.end() + self._margin) for cue in cues]
+        for place, word in enumerate(words):
+            for phrase, reach in self._phrases.get(word, ()):
+                if tuple(words[place : place + len(phrase)]) == phrase:
+                    around.append((starts[max(place - reach, 0)], starts[min(place + reach, len(words))]))
+        stretches: list[list[int]] = []
+        for start, end in sorted(around):
+            if not stretches or start > stretches[-1][1]:
+                stretches.append([start, end])
+            stretches[-1][1] = max(stretches[-1][1], end)
+        return stretches
 
     def _matches(self, text: str, start: int, end: int) -> Iterator[tuple[int, Notice]]:
         """Every close match of a template in the block, after the words that it gets right less wrong."""
@@ -115,6 +136,23 @@ class LicenseScanner:
     def _wordings(self) -> list[_Wording]:
         return [_Wording(each, self.min_similarity) for each in self.templates]
 
+    @cached_property
+    def _phrases(self) -> dict[str, set[tuple[tuple[str, ...], int]]]:
+        """The templates' phrases by their first word, each with the reach of its template."""
+        by_first_word = {}
+        for wording in self._wordings:
+            for phrase in wording.phrases:
+                by_first_word.setdefault(phrase[0], set()).add((phrase, wording.reach))
+        return by_first_word
+
+    @cached_property
+    def _cue_or_phrase(self) -> str:
+        """An RE2 pattern, in any case, for the cues and for every spelling of the phrases."""
+        phrases = sorted({_GAP.join(map(re.escape, phrase)) for each in self._wordings for phrase in each.phrases})
+        # The dotted capital I is the one letter whose lower case is two code points, which RE2 does not fold.
+        spellings = "|".join(phrases).replace("licens", "licen[cs]").replace("İ".lower(), "İ")
+        return f"(?:{self.cues})|{spellings}"
+
     @cached_property
     def _compressor(self) -> zstandard.ZstdCompressor:
         return zstandard.ZstdCompressor(_LEVEL)
@@ -151,6 +189,11 @@ class _Wording:
     def __init__(self, template: Template, min_similarity: float) -> None:
         self.license, self.words = template.license, _words_of(template.text)
         self.allowed = int(round(len(self.words) * (1 - min_similarity), 9))
+        #: The most words that a match can have.
+        self.reach = len(self.words) + self.allowed
+        cuts = {len(self.words) * part // (self.allowed + 1) for part in range(self.allowed + 2)}
+        #: Runs of the words, of which the allowed edits cannot touch all.
+        self.phrases = [tuple(self.words[low:high]) for low, high in pairwise(sorted(cuts))]
         spelled = f" {' '.join(self.words)} ".encode()
         # Zstandard does not index the last eight bytes of a dictionary, so those are padding.
         dictionary = zstandard.ZstdCompressionDict(spelled + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,6 +26,12 @@ class UnrankedScanner(LicenseScanner):
         return [((alone - len(each.compressor.compress(block))) / each.size, each) for each in self._wordings]
 
 
+def matches_in(text, blocks):
+    """All matches, overlapping ones too, without their reductions, which depend on the block."""
+    found = (notice for start, end in blocks for _, notice in SCANNER._matches(text, start, end))
+    return {(each.license, each.start, each.end, *each.differences) for each in found}
+
+
 def verdicts(text, scanner=SCANNER):
     return [(each.license, " ".join(each.differences), each.confirmed) for each in scanner.notices(text)]
 
@@ -93,6 +101,36 @@ def test_differences_decide_whether_a_notice_is_confirmed(text, expected):
     assert verdicts(text) == expected
 
 
+# These notices are made up by rewording real ones.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Released under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Available under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("SPDX-Identifier: CC0-1.0", "CC0-1.0"),
+        ("All rights\n * reserved", "LicenseRef-All-Rights-Reserved"),
+        ("This is free and unencumbered software released into the commons.", "Unlicense"),
+    ],
+)
+def test_a_notice_without_a_cue_word_is_found(text, expected):
+    assert [each.license for each in SCANNER.scan(pa.array([text]))[0]] == [expected]
+
+
+def test_no_allowed_edits_hide_a_notice_that_searching_the_whole_text_finds():
+    chance = random.Random(3)
+    for seed, wording in enumerate(SCANNER._wordings * 5):
+        # Made-up corruptions of each template: a word is dropped, replaced or added.
+        words = list(wording.words)
+        for _ in range(wording.allowed):
+            place = chance.randrange(len(words))
+            words[place : place + 1] = chance.choice([[], ["altered"], ["added", words[place]]])
+        notice = chance.choice([" ", "\n * ", "_", " " * 500]).join(words).replace("licens", "licenc").upper()
+        text = f"{prose(seed, 150)} {notice} {prose(seed + 1, 150)}"
+        expected = matches_in(text, [(0, len(text))])
+        assert expected and expected <= matches_in(text, SCANNER._blocks(text))
+        assert SCANNER.scan(pa.array([text])) == [SCANNER.notices(text)]
+
+
 def test_own_templates_need_a_cue():
     templates = [Template("House", "Share this with any friend of the house.")]
     scanner = LicenseScanner(templates, "share")
