@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHANGED, UNCHANGED = "changed", "unchanged"
 
+#: The most adds that one task decides one by one.
+ADDS_PER_TASK = 500_000
+
 
 def answer_requests(catalog: DataFrame, requests: DataFrame, room: Room) -> DataFrame:
     """Add to each request its ``outcome`` and the ``id`` that it saves.
@@ -46,8 +51,7 @@ def answer_requests(catalog: DataFrame, requests: DataFrame, room: Room) -> Data
 
     if open_count:
         adds = with_newest_id(looked_up.where(is_add)).where(F.col("creates").isNull()).select("seq", "id", "newest_id")
-        settled = adds.repartition(1).sortWithinPartitions("seq").mapInArrow(_settle, "seq long, settled int")
-        both = looked_up.join(room.keep(settled), "seq", "left")
+        both = looked_up.join(_settle_open_adds(room.keep(adds), sample, room), "seq", "left")
         looked_up = both.withColumn("creates", F.coalesce("creates", "settled"))
 
     is_known = F.col("stored").isNotNull() | ((named > last_id) & (named <= F.col("newest_id")))
@@ -64,11 +68,44 @@ def answer_requests(catalog: DataFrame, requests: DataFrame, room: Room) -> Data
     return compared.select(*requests.columns, outcome.alias("outcome"), "id")
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide the open adds in order. Each may raise the newest id for the next, so this one step is sequential.
+def _settle_open_adds(adds: DataFrame, sample: Sample, room: Room) -> DataFrame:
+    """The ``seq`` of each open add, and ``settled``: 1 if it creates a route and 0 if it overwrites one.
+
+    The adds that bounds leave undecided depend on each other. They are taken in slices of bounded size, one after
+    the other, and only the number of routes created is carried from slice to slice.
+    """
+    is_undecided = F.col("settled").isNull()
+    turn = F.when(is_undecided, F.expr(f"(place - 1) div {ADDS_PER_TASK}")).otherwise(-1)
+    bounded, (undecided_count,) = room.measured(
+        _settle_by_bounds(adds, sample).withColumn("turn", turn), F.count_if(is_undecided), partition_by="turn"
+    )
+    parts, created = [bounded.where(F.col("turn") == -1).select("seq", "settled")], 0
+    for number in range(math.ceil(undecided_count / ADDS_PER_TASK)):
+        newest_id = (F.col("newest_id") + created).alias("newest_id")
+        rows = bounded.where(F.col("turn") == number).select("seq", "id", newest_id)
+        settled = rows.repartition(1).sortWithinPartitions("seq").mapInArrow(_settle, "seq long, settled int")
+        part, (created_here,) = room.measured(settled, F.sum("settled"))
+        parts.append(part)
+        created += created_here
+    return reduce(lambda left, right: left.unionByName(right), parts)
 
-    It sees three numbers for each add that guesses an id not yet given out, and no other request.
+
+def _settle_by_bounds(adds: DataFrame, sample: Sample) -> DataFrame:
+    """Add ``settled`` where the earlier open adds cannot change it, and the ``place`` among the adds where they can.
+
+    An add overwrites if its id is given out even without them, and creates if it is not even should they all create.
+    The routes created in this way are counted into ``newest_id``.
     """
+    named, newest_id = F.col("id"), F.col("newest_id")
+    counted = Timeline.of(adds, like=sample).running(may_create=total((named > newest_id).cast("int")))
+    # The running count includes the add itself.
+    settled = F.when(named <= newest_id, 0).when(named >= newest_id + F.col("may_create"), 1)
+    rows = counted.running(created=total(F.coalesce(settled, F.lit(0))), place=total(settled.isNull().cast("int"))).rows
+    return rows.select("seq", "id", "place", settled.alias("settled"), (newest_id + rows["created"]).alias("newest_id"))
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide one slice of adds in order. Each may raise the newest id for the next, so this step is sequential."""
     created = 0
     for batch in batches:
         verdicts = []

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from ridelens.metrics.names import Metric
+from ridelens.routes import answers
 from ridelens.streaming.catalog import CatalogService
 from ridelens.streaming.keyed_topics import KeyedTopics
 from ridelens.streaming.service import KeyedResultsService
-from tests.builders import as_message, request, route, trip, write_tables
+from ridelens.workspace import scratch_room
+from tests.builders import as_frame, as_message, request, route, trip, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -29,6 +33,36 @@ def test_requests_that_guess_ids_are_answered_as_if_one_by_one(feed, tmp_path):
     assert rows_of(job.rejects.read(), "seq") == rows_of(result.where("outcome = 'rejected'"), "seq")
 
 
+@pytest.mark.parametrize(
+    ("ids", "most_per_task"),
+    [
+        pytest.param(range(8, 308), 0, id="in order"),
+        pytest.param([None] * 100 + [*range(8, 108), 2**63 - 1], 0, id="given out or out of reach"),
+        pytest.param([8, *range(8, 208)], 50, id="one retry"),
+        pytest.param(random.Random(1).choices([None] * 30 + [*range(7, 300)], k=400), 50, id="shuffled"),
+    ],
+)
+def test_no_task_decides_a_whole_bulk_import(spark, monkeypatch, ids, most_per_task):
+    settle = answers._settle
+
+    def settle_few(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > most_per_task:
+            raise ValueError("One task got too many adds.")
+        return settle(batches)
+
+    monkeypatch.setattr(answers, "ADDS_PER_TASK", 50)
+    monkeypatch.setattr(answers, "_settle", settle_few)
+    known, expected = {7}, []
+    for seq, named in enumerate(ids):
+        expected.append((seq, "unchanged", named) if named in known else (seq, "created", max(known) + 1))
+        known.add(expected[-1][2])
+    requests = as_frame(spark, "route_requests", [request(seq, "POST", body_id=each) for seq, each in enumerate(ids)])
+    with scratch_room(spark) as room:
+        answered = answers.answer_requests(as_frame(spark, "route_catalog", [route(7)]), requests, room)
+        assert sorted(rows_of(answered, "seq", "outcome", "id")) == expected
+
+
 def test_the_metrics_service_follows_the_routes_topic_in_bounded_batches(spark, feed, tmp_path):
     requests = [request(1, "POST"), request(2, "PUT", path_id=8, transport_type="Tram")]
     feed(CatalogService, route_catalog=[route(7)], route_requests=requests).drain()
