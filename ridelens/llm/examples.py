@@ -6,12 +6,15 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.picks import union_all
 from ridelens.workspace import Room
 
+_CHOSEN_FIELDS = pa.schema({"label": pa.int32(), "lot": pa.int64()})
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -44,6 +47,7 @@ def labelled_texts(
     for label, lot, size in sorted(first_sizes.collect()):
         if used[label] + size <= bound.text_bytes:
             used[label] += size
-            chosen.append((label, lot))
-    wanted = documents.sparkSession.createDataFrame(chosen, "label int, lot long")
+            chosen.append({"label": label, "lot": lot})
+    # A plain list would become a Python RDD, for which every executor starts and keeps a second set of workers.
+    wanted = documents.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, _CHOSEN_FIELDS))
     return candidates.join(F.broadcast(wanted), ["label", "lot"], "semi")

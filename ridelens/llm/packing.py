@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.arrays import bounded_runs, cut_rows
+from ridelens.llm.arrays import cut_rows
 from ridelens.llm.frames import dealt_evenly, on_workers, with_id
+from ridelens.llm.memory import working_memory
 from ridelens.llm.tokenizing import TextEncoder
-from ridelens.llm.words import byte_lengths
+from ridelens.llm.words import text_runs
 
 #: How token ids are stored in the binary column ``ids``.
 ID_TYPE = np.dtype("<u4")
@@ -89,18 +90,22 @@ def pack_documents(
     narrow = np.min_scalar_type(max(encoder.highest_id, end_id))
     own_encoder = on_workers(documents.sparkSession, encoder)
 
+    def cut_run(rows: pa.RecordBatch, seen: Counter[int]) -> pa.RecordBatch:
+        ids, offsets = own_encoder().encode(rows["text"])
+        ended = np.insert(ids, offsets[1:], end_id).astype(narrow)
+        return _pieces(rows, ended, offsets + np.arange(len(offsets)), capacity, seen)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[int] = Counter()
         for batch in batches:
-            for run in bounded_runs(byte_lengths(batch["text"]), _BYTES_AT_A_TIME):
-                ids, offsets = own_encoder().encode(batch["text"][run])
-                ended = np.insert(ids, offsets[1:], end_id).astype(narrow)
-                yield _pieces(batch[run], ended, offsets + np.arange(len(offsets)), capacity, seen)
+            for run in text_runs(batch["text"], _BYTES_AT_A_TIME):
+                yield cut_run(batch[run], seen)
 
     def place(key: tuple, pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("lot")
-        ids = [np.frombuffer(each, narrow) for each in pool["ids"].to_pylist()]
-        return _placed(pool, key[0].as_py(), ids, assign([len(each) for each in ids], capacity, cost, slack), cost)
+        with working_memory():
+            pool = pool.sort_by("lot")
+            ids = [np.frombuffer(each, narrow) for each in pool["ids"].to_pylist()]
+            return _placed(pool, key[0].as_py(), ids, assign([len(each) for each in ids], capacity, cost, slack), cost)
 
     rows = documents.select(id_column, text_column, F.xxhash64(id_column, text_column)).toDF("id", "text", "content")
     pools = math.ceil(text_bytes / pool_bytes)

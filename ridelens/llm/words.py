@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from ridelens.llm.arrays import bounded_runs, followed_by, offsets_of, ranges
+from ridelens.llm.memory import working_memory
 
 #: A task works on this much text at a time, or on one text if that is longer.
 BYTES_AT_A_TIME = 2 << 20
@@ -75,6 +76,8 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
-    """Runs of texts that are small enough to process at once."""
-    return bounded_runs(byte_lengths(texts), BYTES_AT_A_TIME)
+def text_runs(texts: pa.Array, limit: int | None = None) -> Iterator[slice]:
+    """Runs of texts that are small enough to process at once. The memory that a run has freed is given back."""
+    for run in bounded_runs(byte_lengths(texts), limit or BYTES_AT_A_TIME):
+        with working_memory():
+            yield run
