@@ -1,10 +1,13 @@
 """What each metric stood at after every single record, as a live dashboard would have shown it.
 
-A function's timelines are all planned from one sample of the trips. ``like`` gives one that was drawn already.
+A function's timelines are all planned from one sample of the trips. ``like`` gives one that was drawn already,
+and ``log_like`` one of the route changelog.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +36,17 @@ def passengers_per_route_history(trips: DataFrame) -> DataFrame:
     return by_both.select("seq", "route_id", "route_total", "msg_key", "key_total")
 
 
-def seating_capacity_history(route_log: DataFrame) -> DataFrame:
+def seating_capacity_history(route_log: DataFrame, log_like: Sample | None = None) -> DataFrame:
     """After every route record, the ``total_capacity`` announced so far."""
     records = announced_routes(route_log).select("seq", "capacity")
-    return Timeline.of(records).running(total_capacity=total("capacity")).rows
+    return Timeline.of(records, like=log_like).running(total_capacity=total("capacity")).rows
 
 
 def type_passengers_history(trips: DataFrame, like: Sample | None = None) -> DataFrame:
     """After every trip, its type's trip count, passenger sum, average, and the peak of that sum."""
     typed = trips.where(F.col("transport_type").isNotNull()).select("seq", "transport_type", "current_passengers")
-    timeline = (
-        Timeline.of(typed, ["transport_type"], like=like)
-        .running(trip_count=row_count(), total_passengers=total("current_passengers"))
-        .running(peak_passengers=highest("total_passengers"))
+    timeline = Timeline.of(typed, ["transport_type"], like=like).running_with_peak(
+        "peak_passengers", "total_passengers", trip_count=row_count(), total_passengers=total("current_passengers")
     )
     average = (F.col("total_passengers") / F.col("trip_count")).alias("avg_passengers")
     return timeline.rows.select("seq", "transport_type", "trip_count", "total_passengers", average, "peak_passengers")
@@ -60,12 +61,15 @@ def total_occupancy_history(trips: DataFrame, route_log: DataFrame, like: Sample
     return numbered_occupancy_history(trips, route_log, like).drop("position")
 
 
-def numbered_occupancy_history(trips: DataFrame, route_log: DataFrame, like: Sample | None = None) -> DataFrame:
+def numbered_occupancy_history(
+    trips: DataFrame, route_log: DataFrame, like: Sample | None = None, log_like: Sample | None = None
+) -> DataFrame:
     """:func:`total_occupancy_history` with each record's ``position`` in the merged order."""
     routes = announced_routes(route_log).select("seq", "ts", F.lit(0).alias("is_trip"), "capacity")
     rides = trips.select("seq", "ts", F.lit(1).alias("is_trip"), "current_passengers")
     order = ["ts", "is_trip", "seq"]
-    sample = like and like.with_constant("is_trip", 1).including(routes, [], order)
+    logged = log_like.with_constant("is_trip", 0) if log_like else routes
+    sample = like and like.with_constant("is_trip", 1).including(logged, [], order)
     timeline = Timeline.of(routes.unionByName(rides, allowMissingColumns=True), order=order, like=sample).running(
         position=row_count(), total_passengers=total("current_passengers"), total_capacity=total("capacity")
     )
@@ -81,16 +85,20 @@ def numbered_occupancy_history(trips: DataFrame, route_log: DataFrame, like: Sam
 
 
 def least_occupied_route_history(
-    trips: DataFrame, route_log: DataFrame, like: Sample | None = None, room: Room | None = None
+    trips: DataFrame,
+    route_log: DataFrame,
+    like: Sample | None = None,
+    room: Room | None = None,
+    log_like: Sample | None = None,
 ) -> DataFrame:
     """After every trip with a known route, the emptiest trip so far among the routes of that type."""
-    typed = leaders.with_route_type(leaders.keyed_occupancies(trips), route_log, like).drop("ts")
+    typed = leaders.with_route_type(leaders.keyed_occupancies(trips), route_log, like, log_like).drop("ts")
     rated, count = (room or lasting_room(trips.sparkSession)).counted(typed)
     # The routes' types may be spread quite unlike the trips' copies of them, so they get a sample of their own.
     sample = Sample.draw(rated, [["transport_type"]], ["seq"], count)
     emptiest = lowest(_entry("occupancy", "msg_key"))
-    timeline = Timeline.of(rated, ["transport_type"], like=sample).running(leader=emptiest)
-    return timeline.rows.select(
+    timeline = Timeline.of(rated, ["transport_type"], like=sample).gathered("occupancy", "seq", "msg_key")
+    return timeline.running(leader=emptiest).rows.select(
         "seq",
         "transport_type",
         F.col("leader.holder").alias("leader_route"),
@@ -102,7 +110,8 @@ def least_occupied_route_history(
 def with_occupancy_record(rated: DataFrame, like: Sample) -> DataFrame:
     """Add ``overall_max``, the highest occupancy so far but at least 0, and the ``leader_name`` who set it above 0."""
     contender = F.when(F.col("occupancy") > 0, _entry(-F.col("occupancy"), "operator_name"))
-    overall = Timeline.of(rated, like=like).running(leader=lowest(contender)).rows
+    timeline = Timeline.of(rated, like=like).gathered("occupancy", "seq", "operator_name")
+    overall = timeline.running(leader=lowest(contender)).rows
     return overall.select(
         *rated.columns,
         F.coalesce(-F.col("leader.score"), F.lit(0.0)).alias("overall_max"),
@@ -124,25 +133,32 @@ def running_leader(trips: DataFrame, like: Sample | None = None) -> DataFrame:
     sample = like or Sample.draw(named, [["passenger_name"]], ["seq"], trips.count())
     counted = Timeline.of(named, ["passenger_name"], like=sample).running(passenger_trips=row_count()).rows
     contender = _entry(-F.col("passenger_trips"), "passenger_name")
-    overall = Timeline.of(counted, like=sample).running(leader=lowest(contender)).rows
+    timeline = Timeline.of(counted, like=sample).gathered("passenger_trips", "seq", "passenger_name")
+    overall = timeline.running(leader=lowest(contender)).rows
     return overall.select(
         *counted.columns, F.col("leader.holder").alias("leader_name"), (-F.col("leader.score")).alias("leader_trips")
     )
 
 
-def hourly_leader_history(trips: DataFrame, like: Sample | None = None) -> DataFrame:
-    """After every trip, its hour's count and occupancy sum, and the all-time highest count and lowest sum."""
+def hourly_leader_history(
+    trips: DataFrame,
+    like: Sample | None = None,
+    columns: Sequence[str] = (*hourly.TYPE_AND_HOUR, "hour_trips", "hour_occupancy"),
+) -> DataFrame:
+    """After every trip, the ``columns`` of its own hour, and the all-time highest count and lowest occupancy sum."""
     typed = hourly.typed_trips(trips)
     sample = like or Sample.draw(typed, [hourly.TYPE_AND_HOUR], ["seq"], trips.count())
-    timeline = Timeline.of(hourly.with_hour_progress(typed, sample), like=sample).running(
-        most=lowest(_entry(-F.col("hour_trips"), "transport_type")),
-        least=lowest(F.when(hourly.may_set_new_low(), _entry("hour_occupancy", "transport_type"))),
+    low = F.when(hourly.may_set_new_low(), _entry("hour_occupancy", "transport_type"))
+    measured = ["seq", "transport_type", "hour_trips", "low"]
+    progress = hourly.with_hour_progress(typed, sample).withColumn("low", low)
+    timeline = (
+        Timeline.of(progress.select(*dict.fromkeys([*measured, *columns])), like=sample)
+        .gathered(*measured)
+        .running(most=lowest(_entry(-F.col("hour_trips"), "transport_type")), least=lowest("low"))
     )
     return timeline.rows.select(
         "seq",
-        *hourly.TYPE_AND_HOUR,
-        "hour_trips",
-        "hour_occupancy",
+        *columns,
         F.col("most.holder").alias("most_used_type"),
         (-F.col("most.score")).alias("most_used_trips"),
         F.col("least.holder").alias("least_occupied_type"),

@@ -23,10 +23,12 @@ def keyed_occupancies(trips: DataFrame) -> DataFrame:
     return rated.select("seq", "ts", "msg_key", occupancy().alias("occupancy"))
 
 
-def with_route_type(rows: DataFrame, route_log: DataFrame, like: Sample | None = None) -> DataFrame:
+def with_route_type(
+    rows: DataFrame, route_log: DataFrame, like: Sample | None = None, log_like: Sample | None = None
+) -> DataFrame:
     """Add the ``transport_type`` that each row's route had at the time; rows without one are left out."""
-    routed = with_route(rows, route_log, ["transport_type"], like=like).select(*rows.columns, "route.transport_type")
-    return routed.where(F.col("transport_type").isNotNull())
+    routed = with_route(rows, route_log, ["transport_type"], like=like, log_like=log_like)
+    return routed.select(*rows.columns, "route.transport_type").where(F.col("transport_type").isNotNull())
 
 
 def emptiest_per_type(rated: DataFrame) -> DataFrame:

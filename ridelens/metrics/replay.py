@@ -13,7 +13,7 @@ from ridelens.metrics.leaders import operator_trips
 from ridelens.metrics.names import Metric
 from ridelens.metrics.totals import trip_sample
 from ridelens.operators.skew import Sample
-from ridelens.routes.changelog import announced_routes, with_route
+from ridelens.routes.changelog import announced_routes, log_sample, with_route
 from ridelens.workspace import Room
 
 
@@ -21,11 +21,11 @@ def history_parts(trips: DataFrame, route_log: DataFrame, room: Room) -> dict[st
     """The history in independent parts, by name, so that each can be computed and stored by itself.
 
     A part has the ``record_kind`` and ``source_seq`` of each record, its ``position`` in the order of the
-    metric's values, and the uniform metric columns. The trips are counted and sampled once for all parts.
+    metric's values, and the uniform metric columns. Each input is counted and sampled once for all parts.
     """
-    sample = trip_sample(trips)
+    sample, log_like = trip_sample(trips), log_sample(route_log)
     return {
-        "route-passengers": lambda: _route_passengers(trips, route_log, sample, room),
+        "route-passengers": lambda: _route_passengers(trips, route_log, sample, log_like),
         "seats": lambda: _emit(announced_routes(route_log), rows.seats_row(), kind=F.lit(ROUTE_RECORD)),
         "trip-occupancy": lambda: _emit(trips, rows.trip_occupancy_row()),
         "key-passengers": lambda: _emit(
@@ -33,12 +33,12 @@ def history_parts(trips: DataFrame, route_log: DataFrame, room: Room) -> dict[st
             rows.metric_row(Metric.TOTAL_PASSENGERS, "total", group="msg_key"),
         ),
         "capacity": lambda: _emit(
-            history.seating_capacity_history(route_log),
+            history.seating_capacity_history(route_log, log_like),
             rows.metric_row(Metric.TOTAL_CAPACITY, "total_capacity"),
             kind=F.lit(ROUTE_RECORD),
         ),
         "network-occupancy": lambda: _emit(
-            history.numbered_occupancy_history(trips, route_log, sample).where(F.col("occupancy").isNotNull()),
+            history.numbered_occupancy_history(trips, route_log, sample, log_like).where("occupancy IS NOT NULL"),
             rows.metric_row(Metric.TOTAL_OCCUPANCY, "occupancy"),
             kind=F.col("record_kind"),
             position="position",
@@ -49,7 +49,7 @@ def history_parts(trips: DataFrame, route_log: DataFrame, room: Room) -> dict[st
             rows.type_row(Metric.PEAK_PASSENGERS, "peak_passengers"),
         ),
         "emptiest-routes": lambda: _emit(
-            history.least_occupied_route_history(trips, route_log, sample, room),
+            history.least_occupied_route_history(trips, route_log, sample, room, log_like),
             rows.emptiest_route_row("min_occupancy", "leader_route"),
         ),
         "operators": lambda: _emit(
@@ -59,7 +59,7 @@ def history_parts(trips: DataFrame, route_log: DataFrame, room: Room) -> dict[st
             history.running_leader(trips, sample), rows.passenger_leader_row("leader_trips", "leader_name")
         ),
         "hours": lambda: _emit(
-            history.hourly_leader_history(trips, sample),
+            history.hourly_leader_history(trips, sample, columns=()),
             rows.hourly_record_row(Metric.MOST_USED_TYPE, "most_used_trips", "most_used_type"),
             rows.hourly_record_row(Metric.LEAST_OCCUPIED_TYPE, "least_occupancy", "least_occupied_type"),
         ),
@@ -71,9 +71,9 @@ def _running_passengers(trips: DataFrame, key: str, sample: Sample) -> DataFrame
     return history.with_running_passengers(keyed, key, "total", sample).drop("current_passengers")
 
 
-def _route_passengers(trips: DataFrame, route_log: DataFrame, sample: Sample, room: Room) -> DataFrame:
-    running = room.keep(_running_passengers(trips, "route_id", sample))
-    routed = with_route(running, route_log, ["id", "transport_type"], "route_id", like=sample)
+def _route_passengers(trips: DataFrame, route_log: DataFrame, sample: Sample, log_like: Sample) -> DataFrame:
+    running = _running_passengers(trips, "route_id", sample)
+    routed = with_route(running, route_log, ["id", "transport_type"], "route_id", like=sample, log_like=log_like)
     matched = routed.where(F.col("route").isNotNull())
     return _emit(matched, rows.route_passengers_row("total", "route.id", "route.transport_type"))
 

@@ -12,7 +12,14 @@ _VERSION, _PROBE = 0, 1
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, into: str, *, unique_keys: bool = False, like: Sample | None = None
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    into: str,
+    *,
+    unique_keys: bool = False,
+    like: Sample | None = None,
+    versions_like: Sample | None = None,
 ) -> DataFrame:
     """Add to ``rows`` the struct ``into``: the version of their ``key`` that applied at their ``ts``.
 
@@ -23,7 +30,8 @@ def as_of_join(
     the work is their sum, not the product that a range join would make of a busy key.
 
     ``unique_keys`` says that ``rows`` has one row per key, so that only ``versions`` is sampled for skew.
-    ``like`` is a sample of the key, ``ts`` and ``seq`` of ``rows`` that was drawn already.
+    ``like`` is a sample of the key, ``ts`` and ``seq`` of ``rows`` that was drawn already. With either,
+    ``rows`` is read only once. ``versions_like`` goes with ``like``, and is such a sample of ``versions``.
     """
     details = [name for name in versions.columns if name not in (key, "ts", "seq")]
     changes = versions.where(F.col(key).isNotNull()).select(
@@ -32,7 +40,8 @@ def as_of_join(
     merged = rows.withColumn("_side", F.lit(_PROBE)).unionByName(changes, allowMissingColumns=True)
     order = ["ts", "_side", "seq"]
     if like is not None:
-        like = like.with_constant("_side", _PROBE).including(changes, [key], order)
+        logged = versions_like.with_constant("_side", _VERSION) if versions_like else changes
+        like = like.with_constant("_side", _PROBE).including(logged, [key], order)
     timeline = Timeline.of(merged, [key], order, like=changes if unique_keys else like)
-    carried = timeline.running(**{into: highest("_version")}).rows
+    carried = timeline.running(F.col("_side") == _VERSION, **{into: highest("_version")}).rows
     return carried.where(F.col("_side") == _PROBE).select(*rows.columns, into)

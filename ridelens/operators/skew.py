@@ -80,10 +80,10 @@ class Sample:
         """The sample of the same rows with one more column, which has the same value in all."""
         return Sample(self.values.append_column(name, pa.repeat(value, len(self.values))), self.fraction)
 
-    def including(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sample:
+    def including(self, rows: DataFrame | Sample, keys: Sequence[str], order: Sequence[str]) -> Sample:
         """A sample of these rows together with further ``rows``. The denser part is thinned to match the other."""
-        parts = [self, Sample.draw(rows, [keys], order)]
-        fraction, names = min(part.fraction for part in parts), parts[1].values.column_names
+        parts = [self, rows if isinstance(rows, Sample) else Sample.draw(rows, [keys], order)]
+        fraction, names = min(part.fraction for part in parts), [_hash_sql(keys), *order] if keys else order
         chance = np.random.default_rng(0)
         thinned = [part.values.filter(chance.random(len(part.values)) < fraction / part.fraction) for part in parts]
         joined = pa.concat_tables([each.select(names) for each in thinned], promote_options="permissive")
@@ -141,6 +141,14 @@ class Slices:
             return F.lit(bool(self.cuts))
         return F.expr(_hash_is_among(self.keys, {cut[0] for cut in self.cuts}))
 
+    def of_key(self) -> Column:
+        """The numbers of all slices of a row's key, which must be split."""
+        numbers: dict[int, list[int]] = {}
+        for number, cut in enumerate(sorted(set(self.cuts))):
+            numbers.setdefault(cut[0] if self.keys else 0, [number]).append(number + 1)
+        key_hash = F.expr(_hash_sql(self.keys)) if self.keys else F.lit(0)
+        return F.from_json(F.lit(json.dumps(numbers)), "map<string, array<int>>")[key_hash.cast("string")]
+
 
 @dataclass(frozen=True)
 class HotKeys:

@@ -77,14 +77,42 @@ class Timeline:
         """The input rows with the columns added so far."""
         return self.sliced.drop(SLICE)
 
-    def running(self, **measures: Measure) -> Timeline:
-        """Add a column for each measure, over the key's rows up to and including the current one."""
+    def gathered(self, *measured: str) -> Timeline:
+        """Have the next step, whose measures read the ``measured`` columns, take its summary from the shuffled rows.
+
+        The input is then computed only once. Spark shares a shuffle only between readers of the same rows and
+        columns, so nothing changes if the rows have further columns, or if the summary needs only some keys.
+        """
+        if self.slices.split_share < _NEARLY_ALL or set(self.rows.columns) != {*self.slices.keys, *measured}:
+            return self
+        return Timeline(self.sliced.repartition(*self.slices.keys, SLICE), self.slices)
+
+    def running(self, has_value: Column | None = None, /, **measures: Measure) -> Timeline:
+        """Add a column for each measure, over the key's rows up to and including the current one.
+
+        If the measured values are null on all rows but those that meet ``has_value``, the summary reads only those.
+        """
         folds = {name: each.fold(each.value) for name, each in measures.items()}
-        rows = self.sliced.withColumns({name: fold.over(self._so_far) for name, fold in folds.items()})
+        rows = self._within_slices(folds).sliced
+        if self.slices.cuts:
+            summary = self._summarize(folds) if has_value is None else self._summarize_only(has_value, folds)
+            rows = self._continued(rows, summary, measures)
+        return Timeline(rows, self.slices)
+
+    def running_with_peak(self, peak: str, of: str, /, **measures: Measure) -> Timeline:
+        """Like :meth:`running`, and add the column ``peak``: the highest so far of the :func:`total` named ``of``.
+
+        A slice's own peak is raised by the total before it, so one summary of the shuffled rows serves all columns.
+        """
+        folds, own_peak = {name: each.fold(each.value) for name, each in measures.items()}, {peak: F.max(of)}
+        summed = self._within_slices(folds)
+        rows = summed._within_slices(own_peak).sliced
         if self.slices.cuts:
-            earlier = {name: each.fold(name).over(self._earlier_slices) for name, each in measures.items()}
-            merged = {name: each.merge(F.col("_context")[name], F.col(name)) for name, each in measures.items()}
-            rows = self._with_context(rows, self._summarize(folds), earlier).withColumns(merged).drop("_context")
+            start = F.coalesce(F.sum(of).over(self._earlier_slices), F.lit(0))
+            summary = summed._summarize(folds | own_peak).withColumn(peak, start + F.col(peak))
+            before = F.coalesce(F.col("_context")[of], F.lit(0))
+            raised = Measure(peak, F.max, lambda earlier, own: F.greatest(earlier, before + own))
+            rows = self._continued(rows, summary, measures | {peak: raised})
         return Timeline(rows, self.slices)
 
     def with_previous(self, *columns: str) -> Timeline:
@@ -127,6 +155,28 @@ class Timeline:
             rows = rows.withColumn(name, F.coalesce(name, F.col("_context")[name])).drop("_context")
         return Timeline(rows, self.slices)
 
+    def _within_slices(self, folds: dict[str, Column]) -> Timeline:
+        so_far = {name: fold.over(self._so_far) for name, fold in folds.items()}
+        return Timeline(self.sliced.withColumns(so_far), self.slices)
+
+    def _continued(self, rows: DataFrame, summary: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """Merge each row's values within its slice with those of the key's earlier slices."""
+        earlier = {name: each.fold(name).over(self._earlier_slices) for name, each in measures.items()}
+        merged = {name: each.merge(F.col("_context")[name], F.col(name)) for name, each in measures.items()}
+        return self._with_context(rows, summary, earlier).withColumns(merged).drop("_context")
+
+    def _summarize_only(self, has_value: Column, aggregates: dict[str, Column]) -> DataFrame:
+        """Summarize the rows that meet ``has_value``. Their keys' other slices each get a row of nulls."""
+        summary = Timeline(self.sliced.where(has_value), self.slices)._summarize(aggregates)
+        is_first = F.row_number().over(self._slice_order) == 1
+        targets = summary.withColumn("_targets", F.when(is_first, self.slices.of_key()).otherwise(F.array()))
+        copies = targets.withColumnRenamed(SLICE, "_own").withColumn(
+            SLICE, F.explode(F.array_append("_targets", F.col("_own")))
+        )
+        is_own = F.col(SLICE).eqNullSafe(F.col("_own"))
+        values = [F.max(F.when(is_own, F.col(name))).alias(name) for name in aggregates]
+        return copies.groupBy(*self.slices.keys, SLICE).agg(*values)
+
     def _summarize(self, aggregates: dict[str, Column]) -> DataFrame:
         """One row for each slice of each split key.
 

@@ -49,6 +49,12 @@ def latest_routes(route_log: DataFrame, columns: Sequence[str] = ("ts", *ROUTE.n
     return last_per_key(records, ["msg_key"], "seq").where(~F.col("is_delete")).drop("is_delete")
 
 
+def log_sample(route_log: DataFrame) -> Sample:
+    """One sample of the changelog for all its timelines, including lookups by ``msg_key`` and by ``route_id``."""
+    records = keyed_records(route_log).withColumn("route_id", F.col("msg_key"))
+    return Sample.draw(records, [["msg_key"], ["route_id"]], ["ts", "seq"])
+
+
 def with_route(
     rows: DataFrame,
     route_log: DataFrame,
@@ -57,13 +63,14 @@ def with_route(
     *,
     unique_keys: bool = False,
     like: Sample | None = None,
+    log_like: Sample | None = None,
 ) -> DataFrame:
     """Add the struct ``route``: the ``columns`` of the route named by ``key``, as it was at the row's ``ts``.
 
-    It is null if the route was unknown or deleted at that time.
+    It is null if the route was unknown or deleted at that time. ``log_like`` is a :func:`log_sample`.
     """
     records = keyed_records(route_log).select(F.col("msg_key").alias(key), "ts", "seq", "is_delete", *columns)
-    joined = as_of_join(rows, records, key, "route", unique_keys=unique_keys, like=like)
+    joined = as_of_join(rows, records, key, "route", unique_keys=unique_keys, like=like, versions_like=log_like)
     return joined.withColumn("route", F.when(~F.col("route.is_delete"), F.col("route")))
 
 

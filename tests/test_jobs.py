@@ -163,6 +163,23 @@ def test_all_thirteen_metrics_take_at_most_eight_scans_of_the_trips(spark, tmp_p
     assert len(trips) < read() < 8.1 * len(trips)
 
 
+def test_the_backfill_shares_its_scans_on_hot_null_and_repeated_keys(spark, tmp_path):
+    def varied(seq):
+        keys = {"route_id": ["1", "1", "2", "9", None][seq % 5], "passenger_name": ["Ada", "Bo", None][seq % 3]}
+        counts = {"current_passengers": seq % 50 - 20, "capacity": 50 if seq % 11 else 0}
+        details = {"transport_type": "Bus" if seq % 97 else None, "operator_name": "Red" if seq % 13 else None}
+        return trip(seq, ts=at(f"08:{seq}"), trip_id=f"T{seq // 2}", **keys, **counts, **details)
+
+    trips = [varied(seq) for seq in range(5000)]
+    deleted = route_record(3, 2, ts=at("09:00", day=2), is_delete=True)
+    write_tables(tmp_path, trips=trips, route_log=[route_record(1, 1), route_record(2, 2), deleted])
+    inputs = input_paths(str(tmp_path), "trips", "route_log")
+    with records_read(spark) as read:
+        history = metrics.metrics_backfill(spark, **inputs, output=f"{tmp_path}/out", run_id="one")
+    assert read() < 17 * len(trips)
+    assert_matches_sql(history, "metrics_backfill", tmp_path)
+
+
 @pytest.mark.parametrize(("job", "source", "table", "query"), DECODERS)
 def test_decoding_writes_a_typed_table_and_a_quarantine(spark, tmp_path, odd_folder, job, source, table, query):
     decoded = job(spark, **input_paths(str(odd_folder), source), output=str(tmp_path), run_id="one")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import matching, skew
 from ridelens.operators.asof import as_of_join
-from ridelens.operators.skew import SLICE, HotKeys, Slices
+from ridelens.operators.skew import SLICE, HotKeys, Sample, Slices
 from ridelens.operators.timeline import Timeline, highest, lowest, row_count, total
 from tests.builders import as_frame, at, route_record, trip
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, records_read, rows_of
 
 EXTREME_SEQS = [-(2**63), -(2**53) - 1, 2**53, 2**53 + 1, 2**63 - 1]
 
@@ -55,6 +55,23 @@ def test_running_measures_cross_slices(spark, skewed):
     assert_rows(result.rows, expected)
 
 
+def test_a_running_peak_equals_the_highest_running_total(spark, skewed):
+    gappy = [(key, seq, None if seq < 10**5 or seq % 3 == 0 else value) for key, seq, value in skewed]
+    timeline = Timeline.of(series(spark, gappy), ["key"])
+    chained = timeline.running(sum=total("value")).running(peak=highest("sum"))
+    assert_rows(timeline.running_with_peak("peak", "sum", sum=total("value")).rows, rows_of(chained.rows))
+
+
+def test_a_gathered_timeline_reads_its_rows_once(spark, skewed, tmp_path):
+    series(spark, skewed).write.parquet(f"{tmp_path}/rows")
+    timeline, low = Timeline.of(spark.read.parquet(f"{tmp_path}/rows")), lowest(F.struct("value", "seq", "key"))
+    expected = rows_of(timeline.running(low=low).rows, "seq", "low.seq")
+    with records_read(spark) as read:
+        assert rows_of(timeline.gathered("value", "seq", "key").running(low=low).rows, "seq", "low.seq") == expected
+    assert read() == len(skewed)
+    assert timeline.gathered("value", "seq") is timeline
+
+
 def test_neighbours_cross_slices(spark, skewed):
     result = Timeline.of(series(spark, skewed), ["key"]).with_previous("value").with_next().rows
     expected = []
@@ -134,6 +151,25 @@ def test_as_of_join_takes_the_last_version_not_after_the_row(spark):
     assert_rows(joined.select("seq", F.col("route.seq").alias("found")), [(row["seq"], applying(row)) for row in trips])
 
 
+def test_as_of_join_carries_a_version_across_slices_in_one_scan_of_the_rows(spark, tmp_path):
+    trips = [trip(seq, ts=at(f"10:{seq // 4}"), msg_key=["1", "2", "unlogged", None][seq % 4]) for seq in range(4000)]
+    starts = {0: ("1", 200), 1: ("1", 700), 2: ("2", 0), 3: (None, 0)}
+    log = [route_record(seq, 1, msg_key=key, ts=at(f"10:{minute}")) for seq, (key, minute) in starts.items()]
+    as_frame(spark, "trips", trips).write.parquet(f"{tmp_path}/trips")
+    rows = spark.read.parquet(f"{tmp_path}/trips")
+    like = Sample.draw(rows, [["msg_key"]], ["ts", "seq"])
+
+    def applying(row):
+        known = [each["seq"] for each in log if each["msg_key"] == row["msg_key"] and each["ts"] <= row["ts"]]
+        return max(known) if known and row["msg_key"] else None
+
+    with records_read(spark) as read:
+        joined = as_of_join(rows, as_frame(spark, "route_log", log), "msg_key", "route", like=like)
+        found = joined.select("seq", F.col("route.seq").alias("found"))
+        assert_rows(found, [(row["seq"], applying(row)) for row in trips])
+    assert read() == len(trips)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     rows = series(spark, skewed).repartition(5, "seq")
