metrics_service: stop scanning a micro-batch for what is already known

Symptom: One micro-batch scanned the typed trips 21 times: to count them, to pick out route records, and once for each per-record metric. Every published envelope was read back just to find its highest number.
Evidence: On 300,000 trip messages the service read 11,292,321 rows in 86 stages. Spark pushes no filter into a micro-batch, so each look at the route records also scanned all trips.
Fix: Counts are taken in the pass that writes a batch out or checks its order; the emptiest-route stream writes its narrow batch once; both per-record metrics come from one scan; a folder topic takes its highest number during the write. Checkpoints and stored tables keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 671 -> 536 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.64 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2675 -> 1900 s, shuffle 3.82 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 25.25 -> 20.42 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 662 -> 538 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.62 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -29,12 +29,13 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str, order: str = "
     return first_per_key(keyed, [key], order).join(known, key, "anti").select(*incoming.columns)
 
 
-def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def narrowed(table: DataFrame, key: str, wanted: DataFrame, wanted_count: int | None = None) -> DataFrame:
     """At least the rows of ``table`` whose ``key`` is in the only column of ``wanted``, without a shuffle.
 
     Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, as 8-byte hashes. Beyond that the table stays whole.
+    ``wanted`` is first counted unless ``wanted_count`` is given.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    if (wanted.count() if wanted_count is None else wanted_count) > MAX_BROADCAST_KEYS:
         return table
     hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "semi")

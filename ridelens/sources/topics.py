@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.schemas import MESSAGES
@@ -36,10 +36,9 @@ class FolderTopic:
         if "seq" in messages.columns:
             self.table.append(messages, commit)
             return
-        highest = F.coalesce(F.max("seq"), F.lit(0)).alias("seq")
-        earlier = self.last_seq.read(before=commit)
-        self.table.append(messages.withColumn("seq", _unique_number() + (earlier.agg(highest).first().seq + 1)), commit)
-        self.last_seq.replace(self.table.read(commit).select("seq").union(earlier).agg(highest), commit)
+        (earlier,) = self.last_seq.read(before=commit).first() or (0,)
+        last = self._append_numbered(messages.withColumn("seq", _unique_number() + (earlier + 1)), commit) or earlier
+        self.last_seq.replace(self.table.spark.range(last, last + 1, numPartitions=1).toDF("seq"), commit)
 
     def publish_in_order(self, messages: DataFrame, commit: str) -> None:
         """Append messages so that files and rows follow ``seq``. Ranges of it spread even a busy key over tasks."""
@@ -49,6 +48,15 @@ class FolderTopic:
         """All messages that are there now."""
         return self.table.read()
 
+    def _append_numbered(self, messages: DataFrame, commit: str) -> int | None:
+        """Returns the commit's highest ``seq``. That is taken during the write, so only a retry reads it back."""
+        highest = F.max("seq").alias("seq")
+        if self.table.has(commit):
+            return self.table.read(commit).agg(highest).first().seq
+        written = Observation()
+        self.table.append(messages.observe(written, highest), commit)
+        return written.get["seq"]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

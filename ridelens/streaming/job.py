@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from concurrent.futures import Future
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from enum import Enum, auto
-from typing import ClassVar
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -60,6 +60,8 @@ class StreamJob(ABC):
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
     allow_disorder: bool = False
+    #: The values of :meth:`measures` for the batch that is being stored.
+    measured: dict[str, Any] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     output_mode: ClassVar[str] = "append"
     batch_form: ClassVar[BatchForm] = BatchForm.WRITTEN
@@ -78,6 +80,11 @@ class StreamJob(ABC):
     def updates(self) -> DataFrame:
         """The streaming frame whose micro-batches go to :meth:`store`."""
 
+    def measures(self) -> dict[str, Column]:
+        """Aggregates to take while a batch is written out or its order is checked, to spare :meth:`store` a scan."""
+        order = {"lowest_seq": F.min("seq"), "highest_seq": F.max("seq")} if self.needs_order else {}
+        return {"rows": F.count("*")} | order
+
     @abstractmethod
     def store(self, batch: DataFrame, commit: str) -> None:
         """Write one micro-batch under the given commit name."""
@@ -111,9 +118,10 @@ class StreamJob(ABC):
         return open_source(self.spark, location, schema, self.files_per_batch, self.messages_per_batch).stream()
 
     def _handle(self, batch: DataFrame, query_id: str, number: int) -> None:
-        commit = f"{query_id}-{number:010d}"
+        commit, measures = f"{query_id}-{number:010d}", self.measures()
         if self.needs_order:
-            self._check_order(batch, number)
+            self.measured = dict(zip(measures, batch.agg(*measures.values()).first()))
+            self._check_order(self.measured["lowest_seq"], self.measured["highest_seq"], number)
         match self.batch_form:
             case BatchForm.SCAN:
                 self.store(batch, commit)
@@ -122,16 +130,16 @@ class StreamJob(ABC):
                     self.store(batch, commit)
             case BatchForm.WRITTEN:
                 with scratch_room(self.spark) as room:
-                    rows, row_count = room.counted(batch)
-                    _log.info("%s: batch %s has %d rows", type(self).__name__, commit, row_count)
-                    if row_count:
+                    rows, values = room.measured(batch, *measures.values())
+                    self.measured = dict(zip(measures, values))
+                    _log.info("%s: batch %s has %d rows", type(self).__name__, commit, self.measured["rows"])
+                    if self.measured["rows"]:
                         self.store(rows, commit)
 
-    def _check_order(self, batch: DataFrame, number: int) -> None:
+    def _check_order(self, lowest: int | None, highest: int | None, number: int) -> None:
         """Each batch leaves the highest ``seq`` so far as the name of a folder, where the next one looks for it."""
         marks = f"{self.checkpoint}/highest_seq"
         reached = [int(name) for name in Folder(self.spark, f"{marks}/{number - 1}").names_backwards("*")]
-        lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
         if highest is not None:
             if reached and lowest < max(reached) and not self.allow_disorder:
                 raise ValueError(f"seq {lowest} came after seq {max(reached)}. {OUT_OF_ORDER}")

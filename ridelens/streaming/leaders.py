@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.metrics import leaders
 from ridelens.operators.matching import narrowed
 from ridelens.operators.picks import first_per_key, union_all
+from ridelens.operators.skew import Sample
 from ridelens.routes.changelog import with_route
 from ridelens.schemas import ROUTE_LOG, TRIPS
 from ridelens.sources.inputs import read_table
 from ridelens.sources.tables import KeyedTable
-from ridelens.streaming.job import BatchForm, StreamJob
+from ridelens.streaming.job import StreamJob
 from ridelens.streaming.lookups import RouteVersions, earliest_time, is_from
 from ridelens.workspace import written_out
 
@@ -70,8 +71,6 @@ class LeastOccupiedRoute(StreamJob):
     trips: str
     route_log: str
 
-    batch_form = BatchForm.SCAN
-
     @property
     def table(self) -> KeyedTable:
         schema = "seq long, ts timestamp_ltz, msg_key string, occupancy double, transport_type string"
@@ -91,10 +90,15 @@ class LeastOccupiedRoute(StreamJob):
         trips = leaders.keyed_occupancies(self.follow(self.trips, TRIPS))
         return union_all([trips, self.versions.wrapped(self.follow(self.route_log, ROUTE_LOG))])
 
+    def measures(self) -> dict[str, Column]:
+        return super().measures() | {"trips": F.count("msg_key"), "records": F.count("record")}
+
     def store(self, batch: DataFrame, commit: str) -> None:
-        changes, trips = self.versions.add(batch, commit), batch.where(F.col("record").isNull()).drop("record")
+        changes = self.versions.add(batch, commit, self.measured["records"])
+        trips = batch.where(F.col("msg_key").isNotNull()).drop("record")
         if self.per_route.is_new(before=commit):
-            self.per_route.replace(_best_per_route(trips, self.versions.table.read()), commit)
+            sample = Sample.draw(trips, [["msg_key"]], ["ts", "seq"], self.measured["trips"])
+            self.per_route.replace(_best_per_route(trips, self.versions.table.read(), sample), commit)
         else:
             stored = self.per_route.read(before=commit)
             with written_out(trips.unionByName(self._affected_trips(changes, stored)), self.spark) as fresh:
@@ -121,9 +125,9 @@ class LeastOccupiedRoute(StreamJob):
         return narrowed(trips, "msg_key", keys)
 
 
-def _best_per_route(trips: DataFrame, versions: DataFrame) -> DataFrame:
+def _best_per_route(trips: DataFrame, versions: DataFrame, like: Sample | None = None) -> DataFrame:
     """Trips without a known type count as one more type, so a route that has only those still gets its row."""
-    typed = with_route(trips, versions, ["transport_type"]).select(*trips.columns, "route.transport_type")
+    typed = with_route(trips, versions, ["transport_type"], like=like).select(*trips.columns, "route.transport_type")
     best = first_per_key(typed, ["msg_key", "transport_type"], "occupancy", "seq")
     entry = F.struct("seq", "ts", "occupancy", "transport_type")
     return best.groupBy("msg_key").agg(F.collect_list(entry).alias("best"))

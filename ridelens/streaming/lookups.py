@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelens.operators.matching import narrowed
+from ridelens.operators.skew import Sample
 from ridelens.operators.timeline import Timeline
 from ridelens.routes.changelog import keyed_records
 from ridelens.schemas import ROUTE_LOG
@@ -34,28 +35,30 @@ class RouteVersions:
         """Each keyed record as the struct ``record``, which can travel in one stream with other rows."""
         return keyed_records(route_log).select(F.struct(*self.table.schema.names).alias("record"))
 
-    def add(self, batch: DataFrame, commit: str) -> DataFrame:
-        """Store the new versions among a batch's :meth:`wrapped` records, and return them."""
-        records = batch.where(F.col("record").isNotNull()).select("record.*")
-        if not self.table.has(commit) and not records.isEmpty():
+    def add(self, batch: DataFrame, commit: str, record_count: int) -> DataFrame:
+        """Store the new versions among a batch's ``record_count`` :meth:`wrapped` records, and return them."""
+        # A test of a field, unlike one of the whole struct, lets the scan skip the files that hold the other rows.
+        records = batch.where(F.col("record.msg_key").isNotNull()).select("record.*")
+        if record_count and not self.table.has(commit):
             if self.table.last_commit() is None:
-                self.table.append(self._changes(records, records.limit(0)), commit)
+                self.table.append(self._changes(records, records.limit(0), record_count), commit)
             else:
-                self._extend(records, commit)
+                self._extend(records, commit, record_count)
         return self.table.read(commit) if self.table.has(commit) else no_rows(self.spark, self.table.schema)
 
-    def of(self, keys: DataFrame) -> AbstractContextManager[DataFrame]:
+    def of(self, keys: DataFrame, key_count: int | None = None) -> AbstractContextManager[DataFrame]:
         """The versions of at least the keys in the only column of ``keys``.
 
         A lookup reads its versions several times. Those of a small batch are cached, so the table is scanned once.
         """
         versions = self.table.read()
-        needed = narrowed(versions, "msg_key", keys)
+        needed = narrowed(versions, "msg_key", keys, key_count)
         return nullcontext(versions) if needed is versions else cached(needed)
 
-    def _extend(self, records: DataFrame, commit: str) -> None:
+    def _extend(self, records: DataFrame, commit: str, record_count: int) -> None:
         """A change may be dated before a re-send that was passed over, and so make that one a change back."""
-        with self.of(records.select("msg_key")) as stored, cached(self._changes(records, stored)) as changes:
+        versions = self.of(records.select("msg_key"), record_count)
+        with versions as stored, cached(self._changes(records, stored)) as changes:
             since = earliest_time(changes)
             if since is not None:
                 later = keyed_records(read_table(self.spark, self.route_log, ROUTE_LOG)).where(is_from(since))
@@ -63,10 +66,12 @@ class RouteVersions:
                 followers = narrowed(later, "msg_key", keys).join(keys, "msg_key", "semi").select(*records.columns)
                 self.table.append(self._changes(changes.unionByName(followers), stored), commit)
 
-    def _changes(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+    def _changes(self, records: DataFrame, stored: DataFrame, row_count: int | None = None) -> DataFrame:
         merged = stored.withColumn("is_new", F.lit(0)).unionByName(records.withColumn("is_new", F.lit(1)))
         imaged = merged.withColumn("image", F.struct(F.when(~F.col("is_delete"), F.struct(*self.columns))))
-        compared = Timeline.of(imaged, ["msg_key"], ["ts", "seq", "is_new"]).with_previous("image").rows
+        keys, order = ["msg_key"], ["ts", "seq", "is_new"]
+        sample = Sample.draw(imaged, [keys], order, row_count)
+        compared = Timeline.of(imaged, keys, order, like=sample).with_previous("image").rows
         is_change = (F.col("is_new") == 1) & ~F.col("image").eqNullSafe(F.col("previous.image"))
         return compared.where(is_change).select(*records.columns)
 

@@ -14,6 +14,7 @@ from ridelens.metrics import hourly, leaders, rows, totals
 from ridelens.metrics.keyed_results import PER_HOUR, PER_RECORD, keyed_messages
 from ridelens.metrics.names import Metric
 from ridelens.operators.picks import union_all
+from ridelens.operators.skew import Sample
 from ridelens.reports.quality import tap
 from ridelens.routes.changelog import announced_routes, keyed_records
 from ridelens.schemas import METRICS, ROUTE, ROUTE_LOG, TRIPS, schema_of
@@ -75,9 +76,10 @@ class PerRecordStage(Stage):
         return union_all(each.withColumn("feeds", F.lit(metric.value)) for metric, each in zip(PER_RECORD, inputs))
 
     def store(self, batch: DataFrame, commit: str) -> None:
-        results = {metric: batch.where(F.col("feeds") == metric.value) for metric in PER_RECORD}
-        self.emit(commit, *_as_rows(results))
-        self.publish(commit, results)
+        feeds = {metric: F.col("feeds") == metric.value for metric in PER_RECORD}
+        row = F.coalesce(*[F.when(is_fed, rows.uniform_row(metric)) for metric, is_fed in feeds.items()])
+        self.emit(commit, batch.select(row.alias("row")))
+        self.publish(commit, {metric: batch.where(is_fed) for metric, is_fed in feeds.items()})
 
 
 class TotalsStage(Stage):
@@ -124,6 +126,10 @@ class TotalsStage(Stage):
         )
         return union_all([sums, self.versions.wrapped(route_log)])
 
+    def measures(self) -> dict[str, Column]:
+        routes = F.count(F.when(F.col("scope") == "route_id", F.col("seq")))
+        return super().measures() | {"routes": routes, "records": F.count("record")}
+
     def store(self, batch: DataFrame, commit: str) -> None:
         holder = self.passenger_leader.read(before=commit)
         contenders = _changed(batch, "passenger_name").select("key", "trip_count", "seq").unionByName(holder)
@@ -133,9 +139,9 @@ class TotalsStage(Stage):
         results[Metric.PASSENGER_WITH_MOST_TRIPS] = leader.toDF("passenger_name", "metricvalue", "seq")
         overtaken = {Metric.PASSENGER_WITH_MOST_TRIPS: holder.join(leader, "key", "anti").select("key")}
 
-        self.versions.add(batch, commit)
+        self.versions.add(batch, commit, self.measured["records"])
         routes = _changed(batch, "route_id").select("route_id", "total_passengers", "seq", "ts")
-        with self.versions.of(routes.select("route_id")) as versions:
+        with self.versions.of(routes.select("route_id"), self.measured["routes"]) as versions:
             per_route = totals.with_last_route(routes, versions)
             row, is_unknown = rows.uniform_row(Metric.PASSENGERS_PER_ROUTE), ~F.col("matched")
             self.emit(commit, per_route.select(row, is_unknown.alias("is_withdrawn")), *_as_rows(results))
@@ -155,10 +161,15 @@ class PeakStage(Stage):
     def updates(self) -> DataFrame:
         return self.follow(self.trips, TRIPS).select("seq", "transport_type", "current_passengers")
 
+    def measures(self) -> dict[str, Column]:
+        return super().measures() | {"typed": F.count("transport_type")}
+
     def store(self, batch: DataFrame, commit: str) -> None:
+        typed = batch.where(F.col("transport_type").isNotNull())
+        sample = Sample.draw(typed, [["transport_type"]], ["seq"], self.measured["typed"])
         start = F.coalesce(F.max("total"), F.lit(0))
         merged = (
-            union_all([self.peaks.read(before=commit), totals.type_with_max_passengers(batch)])
+            union_all([self.peaks.read(before=commit), totals.type_with_max_passengers(batch, sample)])
             .groupBy("transport_type")
             .agg(
                 (start + F.coalesce(F.max("total_passengers"), F.lit(0))).alias("total"),
@@ -197,8 +208,9 @@ class HourlyStage(Stage):
         clock = F.greatest("stream_hour", stored.agg(F.max("latest_ts")).scalar())
         on_time = hourly.with_stream_hour(batch).where(~hourly.is_late(clock))
         low = F.when(hourly.may_set_new_low(), F.struct(F.col("hour_occupancy").alias("value"), "seq"))
+        sample = Sample.draw(batch, [hourly.TYPE_AND_HOUR], ["seq"], self.measured["rows"])
         added = (
-            hourly.with_hour_progress(on_time, like=batch)
+            hourly.with_hour_progress(on_time, like=sample)
             .groupBy(*hourly.TYPE_AND_HOUR)
             .agg(
                 F.count("*").alias("trip_count"),
@@ -223,17 +235,20 @@ class HourlyStage(Stage):
 class EmptiestRouteStage(Stage):
     """The emptiest route of each type. A late route record can leave a type without any trip."""
 
-    batch_form = BatchForm.SCAN
-
     @property
     def tracker(self) -> LeastOccupiedRoute:
-        return LeastOccupiedRoute(
+        tracker = LeastOccupiedRoute(
             self.spark, trips=self.trips, route_log=self.route_log, output=self.output, checkpoint=self.checkpoint
         )
+        tracker.measured = self.measured
+        return tracker
 
     def updates(self) -> DataFrame:
         return self.tracker.updates()
 
+    def measures(self) -> dict[str, Column]:
+        return self.tracker.measures()
+
     def store(self, batch: DataFrame, commit: str) -> None:
         self.tracker.store(batch, commit)
         metric, names = Metric.LEAST_OCCUPIED_ROUTE, {"msg_key": "route_id", "occupancy": "metricvalue"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.occupancy import occupancy_or_zero
@@ -48,8 +48,11 @@ class PassengersPerRoute(StreamJob):
         totals = route_totals(union_all([self.follow(self.trips, TRIPS), touched]))
         return union_all([totals.where(F.col("seq").isNotNull()), self.versions.wrapped(route_log)])
 
+    def measures(self) -> dict[str, Column]:
+        return super().measures() | {"records": F.count("record")}
+
     def store(self, batch: DataFrame, commit: str) -> None:
-        self.versions.add(batch, commit)
+        self.versions.add(batch, commit, self.measured["records"])
         totals, matched = batch.where(F.col("record").isNull()).drop("record"), F.col("route").isNotNull()
         with self.versions.of(totals.select("route_id")) as versions:
             described = with_route(totals, versions, self.versions.columns, "route_id", unique_keys=True).select(

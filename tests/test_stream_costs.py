@@ -1,14 +1,16 @@
-"""After a large first batch, a small one costs about its own size, and still gives the right result."""
+"""A large first batch takes few scans, a small one after it costs about its own size, and the results stay right."""
 
 from __future__ import annotations
 
 import pytest
 
+from ridelens.sources.topics import FolderTopic
 from ridelens.streaming.ingest import UniqueTrips
 from ridelens.streaming.leaders import LeastOccupiedRoute
 from ridelens.streaming.loader import MetricsLoader
+from ridelens.streaming.service import MetricsService
 from ridelens.streaming.totals import PassengersPerRoute
-from tests.builders import at, envelope, message, route_record, trip
+from tests.builders import as_frame, as_message, at, envelope, message, route_record, trip
 from tests.compare import assert_matches_sql, records_read, rows_of
 
 LARGE = 10_000
@@ -22,6 +24,55 @@ def records_to_drain(job) -> int:
     return read()
 
 
+def service_messages() -> dict[str, list[dict]]:
+    """Made-up messages with a hot route, null keys and names, repeated trip ids, and one that is broken on purpose."""
+
+    def varied(seq):
+        keys = {"route_id": ["1", "1", "2", "9", None][seq % 5], "passenger_name": ["Ada", "Bo", None][seq % 3]}
+        counts = {"current_passengers": seq % 50 - 20, "capacity": 50 if seq % 11 else 0}
+        details = {"transport_type": "Bus" if seq % 97 else None, "operator_name": "Red" if seq % 13 else None}
+        return trip(seq, ts=at(f"08:{seq // 20}"), trip_id=f"T{seq // 2}", **keys, **counts, **details)
+
+    log = [route_record(1, 1), route_record(2, 2), route_record(3, 2), route_record(4, 3, msg_key=None)]
+    return {
+        "trip_messages": [*[as_message(varied(seq)) for seq in range(LARGE)], message(LARGE, b"{")],
+        "route_messages": [as_message(each) for each in [*log, route_record(5, 2, ts=at("12:00"), is_delete=True)]],
+    }
+
+
+def test_the_service_does_not_scan_a_batch_for_what_it_knows_already(feed, tmp_path):
+    job = feed(MetricsService, **service_messages())
+    assert records_to_drain(job) < 18 * LARGE
+    assert_matches_sql(job.result(), "metrics_service", tmp_path)
+
+
+def test_a_batch_without_usable_rows_changes_no_leader(feed, tmp_path):
+    unusable = [trip(1, msg_key=None), trip(2, capacity=0)]
+    assert feed(LeastOccupiedRoute, trips=unusable, route_log=[route_record(1, 1, msg_key=None)]).catch_up().isEmpty()
+    feed(LeastOccupiedRoute, trips=[], route_log=[route_record(2, 1)]).drain()
+    feed(LeastOccupiedRoute, trips=[trip(3)], route_log=[]).drain()
+    job = feed(LeastOccupiedRoute, trips=[trip(4, capacity=0)], route_log=[])
+    assert rows_of(job.catch_up()) == [("Bus", "1", 3, 50.0)]
+
+
+def test_a_topic_numbers_on_without_reading_its_messages_back(spark, tmp_path, monkeypatch):
+    def messages(key, count):
+        return as_frame(spark, "result_messages", [message(0, {}, msg_key=key)] * count).drop("seq")
+
+    topic = FolderTopic(spark, str(tmp_path))
+    with records_read(spark) as read:
+        topic.publish(messages("a", 100), "a")
+        topic.publish(messages("none", 0), "none")
+    assert read() < 100
+    with monkeypatch.context() as stopped_before_the_last_write:
+        stopped_before_the_last_write.setattr(topic.last_seq, "replace", lambda rows, commit: None)
+        topic.publish(messages("b", 100), "b")
+    topic.publish(messages("b", 100), "b")
+    topic.publish(messages("c", 100), "c")
+    seqs, keys = zip(*rows_of(topic.read(), "seq", "msg_key"))
+    assert len(set(seqs)) == 300 and list(keys) == sorted("abc" * 100)
+
+
 def test_a_new_trip_does_not_scan_the_seen_ids(feed):
     feed(UniqueTrips, trips=TRIPS).drain()
     job = feed(UniqueTrips, trips=[trip(LARGE), trip(LARGE + 1, trip_id="T7")])
