stream_raw_results: compute each keyed result only once

Symptom: Publishing keyed results scanned the whole micro-batch six more times, encoded every per-record message twice, and repeated the route lookup that the change log had just made.
Evidence: On 300,000 trip messages the query read 9,790,011 rows in 115 stages (13,958,269 in 151 before the last two commits). Sorting a topic reads its input twice, and each hourly topic scanned the batch for its lowest seq.
Fix: Per-record messages are encoded in one scan and sorted from a scratch table; route totals are looked up once for the log and the topic; the hourly topics use the lowest seq that the order check has found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1897 -> 1558 s, shuffle 1.05 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 5.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6304 -> 3333 s, shuffle 6.34 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 35.18 -> 28.41 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1970 -> 622 s, shuffle 1.04 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 4.98 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -34,7 +34,12 @@ def keyed_results(metric: Metric, archive: Archive) -> DataFrame:
 
 
 def keyed_messages(metric: Metric, result: DataFrame) -> DataFrame:
-    """A metric's rows as a ``msg_key`` and a JSON ``msg_value``.
+    """A metric's rows as messages with the :func:`message_fields`."""
+    return result.select(*message_fields(metric))
+
+
+def message_fields(metric: Metric) -> list[Column]:
+    """The ``msg_key`` and the JSON ``msg_value`` for a row of the metric's own result.
 
     A per-record message has its record's ``seq`` and ``ts``, and an hourly one the start of its hour as ``ts``.
     """
@@ -58,8 +63,9 @@ def keyed_messages(metric: Metric, result: DataFrame) -> DataFrame:
             key, value = F.lit(NETWORK_KEY), _pair_json("label")
         case Metric.PASSENGER_WITH_MOST_TRIPS:
             key = F.col("passenger_name")
-    header = ["seq", "ts"] if metric in PER_RECORD else [F.col("hour_start").alias("ts")] if metric in PER_HOUR else []
-    return result.select(*header, key.alias("msg_key"), value.cast("string").alias("msg_value"))
+    arrival = [F.col("seq"), F.col("ts")] if metric in PER_RECORD else []
+    hour = [F.col("hour_start").alias("ts")] if metric in PER_HOUR else []
+    return [*arrival, *hour, key.alias("msg_key"), value.cast("string").alias("msg_value")]
 
 
 def listed(metric: Metric, messages: DataFrame) -> DataFrame:

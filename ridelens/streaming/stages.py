@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import BooleanType, StringType
 
 from ridelens.functions.occupancy import occupancy, occupancy_or_zero
 from ridelens.metrics import hourly, leaders, rows, totals
-from ridelens.metrics.keyed_results import PER_HOUR, PER_RECORD, keyed_messages
+from ridelens.metrics.keyed_results import PER_HOUR, PER_RECORD, keyed_messages, message_fields
 from ridelens.metrics.names import Metric
 from ridelens.operators.picks import union_all
 from ridelens.operators.skew import Sample
@@ -23,6 +24,7 @@ from ridelens.streaming.job import BatchForm, StreamJob
 from ridelens.streaming.keyed_topics import KeyedTopics
 from ridelens.streaming.leaders import LeastOccupiedRoute
 from ridelens.streaming.lookups import RouteVersions
+from ridelens.workspace import written_out
 
 _TRIP_SCOPES = ("route_id", "msg_key", "transport_type", "passenger_name")
 
@@ -48,6 +50,10 @@ class Stage(StreamJob):
     def prepare(self) -> None:
         self.table.folder.create()
 
+    def computed_once(self, result: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A costly result, which is written out if it goes to the keyed topics as well as to the log."""
+        return written_out(result, self.spark) if self.keyed_topics else nullcontext(result)
+
     def emit(self, commit: str, *values: DataFrame) -> None:
         """Log frames of the struct ``row``, each with or without an ``is_withdrawn`` column."""
         changes = union_all(values).select("*", "row.*")
@@ -79,7 +85,15 @@ class PerRecordStage(Stage):
         feeds = {metric: F.col("feeds") == metric.value for metric in PER_RECORD}
         row = F.coalesce(*[F.when(is_fed, rows.uniform_row(metric)) for metric, is_fed in feeds.items()])
         self.emit(commit, batch.select(row.alias("row")))
-        self.publish(commit, {metric: batch.where(is_fed) for metric, is_fed in feeds.items()})
+        if self.keyed_topics:
+            self._publish_records(batch, feeds, commit)
+
+    def _publish_records(self, batch: DataFrame, feeds: Mapping[Metric, Column], commit: str) -> None:
+        """Encode both metrics' messages in one scan, since sorting them for their topics reads each of them twice."""
+        message = F.coalesce(*[F.when(is_fed, F.struct(*message_fields(metric))) for metric, is_fed in feeds.items()])
+        with written_out(batch.select("feeds", message.alias("message")), self.spark) as encoded:
+            messages = {metric: encoded.where(is_fed).select("message.*") for metric, is_fed in feeds.items()}
+            KeyedTopics(self.spark, self.keyed_topics).publish(messages, commit)
 
 
 class TotalsStage(Stage):
@@ -141,8 +155,10 @@ class TotalsStage(Stage):
 
         self.versions.add(batch, commit, self.measured["records"])
         routes = _changed(batch, "route_id").select("route_id", "total_passengers", "seq", "ts")
-        with self.versions.of(routes.select("route_id"), self.measured["routes"]) as versions:
-            per_route = totals.with_last_route(routes, versions)
+        with (
+            self.versions.of(routes.select("route_id"), self.measured["routes"]) as versions,
+            self.computed_once(totals.with_last_route(routes, versions)) as per_route,
+        ):
             row, is_unknown = rows.uniform_row(Metric.PASSENGERS_PER_ROUTE), ~F.col("matched")
             self.emit(commit, per_route.select(row, is_unknown.alias("is_withdrawn")), *_as_rows(results))
             self.publish(commit, results | {Metric.PASSENGERS_PER_ROUTE: per_route}, overtaken)
@@ -228,7 +244,7 @@ class HourlyStage(Stage):
             busiest.select(rows.hourly_record_row(Metric.MOST_USED_TYPE, "trip_count")),
             emptiest.select(rows.hourly_record_row(Metric.LEAST_OCCUPIED_TYPE, "low.value")),
         )
-        touched = hours.where(F.col("last_seq") >= batch.agg(F.min("seq")).scalar())
+        touched = hours.where(F.col("last_seq") >= F.lit(self.measured["lowest_seq"]))
         self.publish(commit, dict.fromkeys(PER_HOUR, touched))
 
 

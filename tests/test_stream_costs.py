@@ -8,10 +8,11 @@ from ridelens.sources.topics import FolderTopic
 from ridelens.streaming.ingest import UniqueTrips
 from ridelens.streaming.leaders import LeastOccupiedRoute
 from ridelens.streaming.loader import MetricsLoader
-from ridelens.streaming.service import MetricsService
+from ridelens.streaming.service import KeyedResultsService, MetricsService
 from ridelens.streaming.totals import PassengersPerRoute
 from tests.builders import as_frame, as_message, at, envelope, message, route_record, trip
 from tests.compare import assert_matches_sql, records_read, rows_of
+from tests.test_stream_restarts import assert_keyed_results_equal_batch
 
 LARGE = 10_000
 TRIPS = [trip(seq, route_id=str(seq % 50), current_passengers=1 + seq % 50) for seq in range(LARGE)]
@@ -46,6 +47,17 @@ def test_the_service_does_not_scan_a_batch_for_what_it_knows_already(feed, tmp_p
     assert_matches_sql(job.result(), "metrics_service", tmp_path)
 
 
+def test_keyed_results_are_computed_once_and_only_touched_hours_are_sent(spark, feed, tmp_path):
+    job = feed(KeyedResultsService, **service_messages())
+    assert records_to_drain(job) < 21 * LARGE
+    assert_keyed_results_equal_batch(spark, job.result(), tmp_path)
+
+    hours = FolderTopic(spark, f"{job.output}/keyed/MostUsedTransportTypeInLastHour")
+    sent, untyped = hours.read().count(), as_message(trip(LARGE + 1, transport_type=None))
+    feed(KeyedResultsService, trip_messages=[untyped], route_messages=[]).drain()
+    assert hours.read().count() == sent > 0
+
+
 def test_a_batch_without_usable_rows_changes_no_leader(feed, tmp_path):
     unusable = [trip(1, msg_key=None), trip(2, capacity=0)]
     assert feed(LeastOccupiedRoute, trips=unusable, route_log=[route_record(1, 1, msg_key=None)]).catch_up().isEmpty()
